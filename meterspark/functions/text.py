@@ -34,8 +34,8 @@ def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
     if isinstance(kind, T.DoubleType):
-        number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(kind))
-        return F.when(F.abs(number) < math.inf, number)
+        number = text.try_cast(kind)
+        return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
     if isinstance(kind, T.TimestampNTZType):
         return F.when(text.rlike(TIME_PATTERN), text.try_cast(kind))
     if isinstance(kind, T.StringType):

@@ -45,6 +45,13 @@ def hour_start(number: ColumnOrName) -> Column:
     return add_hours(time_literal(EPOCH), number)
 
 
+def microsecond_of_day(ts: ColumnOrName = "ts") -> Column:
+    """The number of microseconds since midnight."""
+    since_midnight = as_column(ts) - date_of(ts).cast("timestamp_ntz")
+    # An interval casts to its number of whole seconds.
+    return (since_midnight * 1_000_000).cast("bigint")
+
+
 def time_segments(ts: ColumnOrName) -> dict[str, Column]:
     """The ``month`` (1 to 12), ``dayofweek`` (Monday is 0) and ``hour`` of a timestamp."""
     return {"month": F.month(ts), "dayofweek": F.weekday(ts), "hour": F.hour(ts)}

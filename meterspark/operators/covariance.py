@@ -41,7 +41,10 @@ def covariances(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
         .alias(entry_name(i, j))
         for i, j in upper_triangle(len(columns))
     ]
-    means = [F.avg(name).alias(mean_name(i)) for i, name in enumerate(columns)]
+    means = [
+        F.when(varies[i], F.avg(name)).otherwise(F.min(name)).alias(mean_name(i))
+        for i, name in enumerate(columns)
+    ]
     complete = frame.dropna(subset=list(columns))
     return complete.groupBy(*keys).agg(F.count("*").alias("row_count"), *means, *entries)
 

@@ -20,6 +20,9 @@ from meterspark.operators.covariance import (
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import materialize
 
+# While trimming, the rows within this share of the limit form the core.
+CORE_SHARE_OF_LIMIT = 0.5
+
 
 class SingularCovarianceError(ValueError):
     """A covariance matrix has no inverse, so it defines no distance."""
@@ -56,6 +59,24 @@ class Baseline:
             raise ValueError("The baseline has no complete row to take the mean from.")
         return replace(self, covariance=covariance)
 
+    def pooled_with(self, other: "Baseline") -> "Baseline":
+        """The baseline of the rows of both."""
+        count = self.row_count + other.row_count
+        gap, other_share = other.mean - self.mean, other.row_count / max(count, 1)
+        scatter = (
+            self.covariance * (self.row_count - 1)
+            + other.covariance * (other.row_count - 1)
+            + np.outer(gap, gap) * self.row_count * other_share
+        )
+        mean = self.mean + gap * other_share
+        return Baseline(self.columns, count, mean, scatter / max(count - 1, 1))
+
+    def bound_on_distance(self, other: "Baseline", limit: float) -> float:
+        """A distance that no row exceeds whose distance from ``other`` is at most ``limit``."""
+        gap = other.mean - self.mean
+        stretch = np.linalg.eigvals(self.precision @ other.covariance).real.max()
+        return float((np.sqrt(abs(gap @ self.precision @ gap)) + np.sqrt(limit * stretch)) ** 2)
+
     def distance(self) -> Column:
         """A row's squared distance from the mean; null if one of its values is."""
         return _quadratic_form(
@@ -78,12 +99,22 @@ def trim_outliers(
     """Fit a baseline, drop for good the rows farther than ``limit``, and repeat on the rest.
 
     Yields each baseline with the number of rows that it drops, until one drops none.
+
+    Most rows lie in a core so far inside the limit that no small change of the baseline can reach
+    them. The core is summarised once and only the rim around it is read again for each fit; the
+    line between them is redrawn whenever the core is no longer certain to be safe.
     """
-    remaining = materialize(frame.select(*columns).dropna())
-    baseline = fit_baseline(remaining, columns)
+    core = materialize(frame.select(*columns).dropna())
+    rim, core_limit = core.limit(0), limit * CORE_SHARE_OF_LIMIT
+    baseline, anchor = fit_baseline(core, columns), None
     for _ in range(max_fits):
-        remaining = remaining.where(baseline.distance() <= limit)
-        following = fit_baseline(remaining, columns)
+        distance = baseline.distance()
+        if anchor is None or baseline.bound_on_distance(anchor, core_limit) >= limit:
+            rim = rim.union(core.where(distance > core_limit))
+            core, anchor = core.where(distance <= core_limit), baseline
+            core_summary = fit_baseline(core, columns)
+        rim = materialize(rim.where(distance <= limit))
+        following = core_summary.pooled_with(fit_baseline(rim, columns))
         dropped = baseline.row_count - following.row_count
         yield baseline, dropped
         if not dropped:

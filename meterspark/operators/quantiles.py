@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterspark.functions.numeric import magnitude_cell
 from meterspark.operators.joins import lookup
-from meterspark.sources.storage import materialize
+from meterspark.sources.storage import materialize, materialize_with_max
 
 HALF = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": HALF, "q3": Fraction(3, 4)}
@@ -54,9 +54,8 @@ def exact_quantiles(
     candidates = rows
     for resolution in RESOLUTIONS:
         cell = magnitude_cell("_value", resolution)
-        sizes = Observation()
         wanted = _cells_at_ranks(candidates.withColumn("_cell", cell), keys, quantiles.values())
-        wanted = materialize(wanted.observe(sizes, F.max("_unsorted_rows").alias("largest")))
+        wanted, largest = materialize_with_max(wanted, "_unsorted_rows")
         candidates = lookup(
             rows.withColumn("_cell", cell),
             wanted.select(*keys, "_cell", "_below", "value_count"),
@@ -65,7 +64,7 @@ def exact_quantiles(
             spread_by="_value",
             match_nulls=True,
         )
-        if (sizes.get["largest"] or 0) <= max_cell_rows:
+        if largest <= max_cell_rows:
             break
 
     values = _cells_at_ranks(candidates.withColumn("_cell", F.col("_value")), keys, quantiles.values())

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import hour_number, hour_start, is_on_the_hour, time_literal
+from meterspark.operators.joins import lookup
 from meterspark.schemas import require_columns
+from meterspark.sources.storage import materialize
 
 HOURS_PER_MASK = 64
 
@@ -168,11 +170,28 @@ def find_flat_runs(
 ) -> DataFrame:
     """List each run of at least ``min_hours`` consecutive hours in which all values are equal.
 
-    Returns the keys, ``run_start``, ``run_end``, ``run_hours`` and ``flat_value``.
+    Returns the keys, ``run_start``, ``run_end``, ``run_hours`` and ``flat_value``. Such a run
+    covers a whole block of half that length, so a first pass finds the flat blocks, and only they
+    and their neighbours are looked at hour by hour.
     """
+    block_hours = (min_hours + 1) // 2
+    values = (
+        frame.where(is_on_the_hour() & F.isnotnull(measure))
+        .select(*keys, hour_number().alias("hour"), measure)
+        .withColumn("block", F.floor(F.col("hour") / block_hours))
+    )
+    is_flat = (F.min(measure) == F.max(measure)) & (F.count("*") >= block_hours)
+    neighbourhood = F.sequence(F.col("block") - 1, F.col("block") + 1)
+    candidates = (
+        values.groupBy(*keys, "block")
+        .agg(is_flat.alias("is_flat"))
+        .where("is_flat")
+        .select(*keys, F.explode(neighbourhood).alias("block"))
+        .distinct()
+    )
     flat_hours = (
-        frame.where(is_on_the_hour() & F.col(measure).isNotNull())
-        .groupBy(*keys, hour_number().alias("hour"))
+        lookup(values, materialize(candidates), ["block", *keys], "left_semi")
+        .groupBy(*keys, "hour")
         .agg(F.min(measure).alias("flat_value"), F.max(measure).alias("highest"))
         .where(F.col("flat_value") == F.col("highest"))
     )

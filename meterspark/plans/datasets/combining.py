@@ -12,9 +12,9 @@ from meterspark.plans.weather.preparation import (
     LAGGED_MEASURES,
     SITE,
     add_local_time,
-    add_offset,
     clock_offsets,
     impute,
+    register_with_offsets,
 )
 from meterspark.sources.storage import materialize
 
@@ -37,12 +37,8 @@ def add_weather(rows: DataFrame, hourly: DataFrame) -> DataFrame:
 def enrich(
     readings: DataFrame, buildings: DataFrame, hourly: DataFrame, offsets: DataFrame
 ) -> DataFrame:
-    """Widen readings from stored hourly weather and offsets, neither losing nor adding a row.
-
-    The offsets ride along with the register, so the readings take part in only two joins.
-    """
-    register = add_offset(buildings, offsets, spread_by="building_id")
-    wide = add_weather(add_building(readings, register), hourly)
+    """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
+    wide = add_weather(add_building(readings, register_with_offsets(buildings, offsets)), hourly)
     columns = [name for name in wide.columns if name != "hour_offset"]
     return add_local_time(decode_meter(wide.select(*columns, "hour_offset")))
 

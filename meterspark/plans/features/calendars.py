@@ -7,7 +7,7 @@ from meterspark.functions.day_types import is_holiday, is_weekend
 from meterspark.functions.timestamps import date_of, time_segments
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building
-from meterspark.plans.weather.preparation import add_local_time, add_offset
+from meterspark.plans.weather.preparation import add_local_time, register_with_offsets
 
 
 def add_calendar(frame: DataFrame, ts: str = "ts") -> DataFrame:
@@ -26,7 +26,7 @@ def flag_closing_days(
     readings: DataFrame, buildings: DataFrame, offsets: DataFrame, site_holidays: DataFrame
 ) -> DataFrame:
     """Add ``site_id``, ``local_date`` and ``is_holiday``: 1 if the site is closed on that date."""
-    register = add_offset(buildings.select("building_id", "site_id"), offsets, "building_id")
+    register = register_with_offsets(buildings.select("building_id", "site_id"), offsets)
     dated = add_local_time(add_building(readings, register)).select(
         *readings.columns, "site_id", date_of("ts_local").alias("local_date")
     )

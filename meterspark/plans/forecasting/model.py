@@ -20,10 +20,16 @@ from meterspark.functions.numeric import degree_hours
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
 from meterspark.operators.timeseries import lag_name
-from meterspark.plans.datasets.combining import enrich
+from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.features.encoding import LABEL, apply_encodings, labelled_rows, learn_encodings
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
-from meterspark.plans.weather.preparation import LAG_HOURS, LAGGED_MEASURES, clock_offsets
+from meterspark.plans.weather.preparation import (
+    LAG_HOURS,
+    LAGGED_MEASURES,
+    add_local_time,
+    clock_offsets,
+    register_with_offsets,
+)
 from meterspark.schemas import BOOLEAN, DOUBLES, TEXT, schema_of
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.summaries import summary_table
@@ -89,8 +95,9 @@ class InputBuilder:
 
     def build(self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> DataFrame:
         """Add the ``INPUTS`` and ``is_seen`` to readings of any period."""
-        encoded = apply_encodings(readings, buildings, self.encodings)
-        features = self.preparation.transform(enrich(encoded, buildings, hourly, self.offsets))
+        register = register_with_offsets(buildings, self.offsets)
+        encoded = apply_encodings(readings, register, self.encodings)
+        features = self.preparation.transform(add_local_time(add_weather(encoded, hourly)))
         rain = {
             name: F.col("precip_depth_1_hr_bin").eqNullSafe(label).cast("int")
             for name, label in RAIN_INDICATORS.items()

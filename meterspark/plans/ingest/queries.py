@@ -10,6 +10,7 @@ from meterspark.operators.reshaping import stack_tables
 from meterspark.plans.ingest import loading
 from meterspark.plans.ingest.preparation import prepare_features
 from meterspark.schemas import DOUBLE, SPLITS, TEXT, schema_of
+from meterspark.sources.deliveries import read_delivery
 from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
@@ -35,6 +36,16 @@ def load_weather(spark: SparkSession, data_dir: str, output: str | None = None)
     return _load_splits(spark, data_dir, output, loading.load_weather_files)
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every delivered line that the loaders would set aside, to report back to its sender."""
+
+    def rejected(table: str) -> DataFrame:
+        name, file_format = loading.DELIVERED_FILES[table]
+        return read_delivery(spark, _archive(spark, data_dir), name).parse(file_format).rejected
+
+    return stack_tables("table_name", for_each(spark, loading.DELIVERED_FILES, rejected))
+
+
 def prepare_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from delivered files to stored features of both splits, resuming after a stop."""
     folder = Location.output(spark, output)

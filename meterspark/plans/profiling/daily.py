@@ -141,6 +141,12 @@ def segment_densities(segment_means: DataFrame) -> DataFrame:
     return daily_density(segment_means, ["segment", "segment_value"], "mean_reading")
 
 
+def day_type_densities(day_type_means: DataFrame) -> DataFrame:
+    """The density of the daily means that ``by_day_type`` gives, per value of either flag."""
+    flags = day_type_means.unpivot("mean_reading", ["is_holiday", "is_weekend"], "flag", "flag_value")
+    return daily_density(flags, ["flag", "flag_value"], "mean_reading")
+
+
 def _timed(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("ts")).withColumn("dt", date_of())
 

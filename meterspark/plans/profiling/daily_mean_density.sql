@@ -1,14 +1,4 @@
--- uses: daily_mean_by_segment
-WITH points AS (
-    SELECT segment, segment_value, stddev(mean_reading) * count(mean_reading) ** -0.2 AS h,
-           min(mean_reading) - 2 * h AS low, max(mean_reading) + 2 * h AS high,
-           unnest(range(100))::INTEGER AS point_no
-    FROM daily_mean_by_segment
-    GROUP BY segment, segment_value
-    HAVING count(DISTINCT mean_reading) > 1
-)
-SELECT segment, segment_value, point_no, x,
-       avg(exp(-0.5 * ((x - mean_reading) / h) ** 2) / (h * sqrt(2 * pi()))) AS density
-FROM (SELECT *, low + (high - low) * point_no / 99 AS x FROM points)
-JOIN daily_mean_by_segment USING (segment, segment_value)
-GROUP BY ALL
+-- uses: daily_densities
+SELECT variable AS segment, label::INTEGER AS segment_value, point_no, x, density
+FROM daily_densities
+WHERE kind = 'segment'

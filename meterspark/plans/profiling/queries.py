@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterspark.concurrency import run_together
+from meterspark.operators.distributions import daily_density
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import add_lags
 from meterspark.plans.datasets.combining import add_weather
@@ -76,11 +77,28 @@ def daily_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.segment_densities(daily_mean_by_segment(spark, data_dir))
 
 
+def daily_mean_density_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distribution of the daily mean in each quantile bin and each band."""
+    both = _stored_rollups(Tables(spark, data_dir), WEATHER_MEASURES)
+    means = daily.by_quantile_bin(*both).union(daily.by_band(*both))
+    return daily_density(means, ["variable_name", "bin"], "mean_reading")
+
+
+def daily_mean_density_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distribution of the daily mean on and off holidays, and on and off weekends."""
+    return daily.day_type_densities(daily_mean_by_day_type(spark, data_dir))
+
+
 def floor_area_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether newer buildings use more just because they are larger."""
     return daily.floor_area_by_age(materialize(_building_days(Tables(spark, data_dir))))
 
 
+def floor_area_density_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the distribution of the daily mean floor area in each bin of building age."""
+    return daily_density(floor_area_by_age_bin(spark, data_dir), ["age_bin"], "mean_square_feet")
+
+
 def reading_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the skew of the readings and how the logarithm removes it."""
     return shapes.reading_histograms(Tables(spark, data_dir).readings())

@@ -82,12 +82,17 @@ def learn_offsets(training_weather: DataFrame) -> DataFrame:
     return materialize(clock_offsets(impute(training_weather, ["air_temperature"])))
 
 
-def add_offset(frame: DataFrame, offsets: DataFrame, spread_by: str = "ts") -> DataFrame:
+def add_offset(frame: DataFrame, offsets: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Add the site's ``hour_offset`` in place of any earlier one; null for an unknown site."""
     table = offsets.select(*SITE, "hour_offset")
     return lookup(frame.drop("hour_offset"), table, SITE, spread_by=spread_by)
 
 
+def register_with_offsets(buildings: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Let the offsets ride along with the register, which saves the readings a join."""
+    return add_offset(buildings, offsets, spread_by="building_id")
+
+
 def add_local_time(frame: DataFrame) -> DataFrame:
     """Add ``ts_local`` with its ``month``, ``dayofweek`` and ``hour`` to rows with an offset."""
     local = frame.withColumn("ts_local", add_hours("ts", -F.col("hour_offset")))
@@ -95,5 +100,5 @@ def add_local_time(frame: DataFrame) -> DataFrame:
 
 
 def localize(frame: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add the offset and the local time to any rows that have a site and a time."""
+    """Add the offset and the local time to a table with one row per site and time."""
     return add_local_time(add_offset(frame, offsets))

@@ -8,6 +8,7 @@ import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ class FileFormat:
     header_names: Mapping[str, str] = field(default_factory=dict)
 
 
+class Parsed(NamedTuple):
+    """The typed ``rows`` with their folder, and the ``rejected`` lines with their file."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class Delivery:
     """All ``lines`` of some files, and the first of each file in ``headers``.
@@ -45,8 +53,8 @@ class Delivery:
     lines: DataFrame
     headers: DataFrame
 
-    def parse(self, file_format: FileFormat) -> tuple[DataFrame, DataFrame]:
-        """Return the typed rows with their ``folder``, and the rejected lines with their file.
+    def parse(self, file_format: FileFormat) -> Parsed:
+        """Bind each line to its file's header and type its fields.
 
         Absent columns, missing fields and unreadable values are null; unknown columns and surplus
         fields are ignored. A line that lacks a required value is rejected unless it is empty.
@@ -72,7 +80,7 @@ class Delivery:
         rows = typed.where(usable).select("folder", *file_format.schema.names)
         # A header holds names where values belong, so it is among the unusable lines, once.
         rejected = typed.where(~usable).select(*FILE_KEY, "line").exceptAll(headers)
-        return rows, rejected
+        return Parsed(rows, rejected)
 
 
 def read_delivery(spark: SparkSession, source: Source, file_name: str) -> Delivery:

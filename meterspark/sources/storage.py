@@ -11,14 +11,18 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_scoped_scratch: ContextVar[list["Location"]] = ContextVar("scoped_scratch")
+
 
 class Location:
     """A path on any file system that Spark can reach. ``location / name`` is a path below it."""
@@ -35,14 +39,32 @@ class Location:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Location":
-        """Make a new folder in the shared checkpoint folder that lasts until Spark exits."""
+        """Make a new folder in the shared checkpoint folder.
+
+        It is removed at the end of the enclosing ``scratch_scope``, or else when Spark exits.
+        """
         folder = cls(spark, checkpoint_folder(spark)) / f"meterspark-{uuid.uuid4().hex}"
         folder._file_system.mkdirs(folder._hadoop_path)
         folder._file_system.deleteOnExit(folder._hadoop_path)
+        _scoped_scratch.get([]).append(folder)
         return folder
 
+    @staticmethod
+    @contextmanager
+    def scratch_scope() -> Iterator[None]:
+        """Remove the scratch folders that are made inside the block when it ends."""
+        made: list[Location] = []
+        token = _scoped_scratch.set(made)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(token)
+            for folder in made:
+                folder._file_system.delete(folder._hadoop_path, True)
+                folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
     @classmethod
-    def output(cls, spark: SparkSession, path: "str | Location | None") -> "Location":
+    def output(cls, spark: SparkSession, path: str | None) -> "Location":
         """The output folder that a caller named, or a scratch folder if none was named."""
         return cls.scratch(spark) if path is None else cls(spark, path)
 
@@ -137,3 +159,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     table = Location.scratch(frame.sparkSession) / "rows"
     frame.write.parquet(table.path)
     return table.read_table(frame.schema)
+
+
+def materialize_with_max(frame: DataFrame, count: str) -> tuple[DataFrame, int]:
+    """Materialize ``frame`` and, in the same pass, find the largest value of a count column."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, F.max(count).alias("largest")))
+    return stored, observation.get["largest"] or 0

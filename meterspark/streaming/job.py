@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """Follow ``stream`` at the interval ``every``, or without one stop at its current end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.apply_batch(rows, f"batch-{number}"))
+            stream.writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", (self.output / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -40,3 +40,7 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        with Location.scratch_scope():
+            self.apply_batch(rows, f"batch-{number}")
