@@ -46,7 +46,7 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTER_COUNT, seed: int = 0) -> DataFrame:
     """Add each profile's k-means ``cluster_id`` and ``squared_distance`` from the cluster's mean."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))

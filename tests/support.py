@@ -1,17 +1,21 @@
 """Helpers to build small inputs and to compare results."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterspark import catalog, schemas
+from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 
 
@@ -46,6 +50,27 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def file_times(folder):
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def power_cut(before):
+    """Expect the block to die just as the fully written folder ``before`` would be published."""
+    publishing = Location.publishing
+
+    @contextmanager
+    def unreliable(location):
+        with publishing(location) as draft:
+            yield draft
+            if location.path.endswith(before):
+                raise RuntimeError("power cut")
+
+    with patch.object(Location, "publishing", unreliable), pytest.raises(Exception, match="power cut"):
+        yield
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
