@@ -1,17 +1,14 @@
 """Join a large table of facts to a lookup table of any size, with hot keys in the facts."""
 
 import operator
-import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Spark's broadcast threshold applies to compressed files; rows take about this much more in memory.
-IN_MEMORY_EXPANSION = 8
-MAX_BROADCAST_BYTES = 256 * 2**20
+from meterspark.operators.sizing import broadcast_limit, size_in_memory
+
 # The most that a task may hold in a hash table; beyond it a join sorts, which can spill.
 MAX_HASH_BYTES_PER_TASK = 32 * 2**20
 
@@ -73,25 +70,6 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def size_in_memory(table: DataFrame) -> int:
-    """Measure about how many bytes the rows of ``table`` take once decoded."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for column in table.schema:
-        if isinstance(column.dataType, T.StringType):
-            row_bytes += F.zeroifnull(F.octet_length(column.name))
-        elif isinstance(column.dataType, T.ArrayType):
-            row_bytes += 8 * F.zeroifnull(F.array_size(column.name))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of decoded rows to broadcast; negative if the session forbids broadcasts."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    on_disk = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return min(on_disk * IN_MEMORY_EXPANSION, MAX_BROADCAST_BYTES)
-
-
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Find the keys with very many rows from a sample. A miss costs time, never a row."""
     sampled = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)

@@ -5,10 +5,8 @@ are counted in order-preserving cells, the counts tell which few cells hold the
 only those cells are looked into. Nothing is sorted but cells and the values inside one cell.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +48,13 @@ def exact_quantiles(
         F.col(value).cast("double").alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     ).where(F.col("_value").isNotNull() & (F.col("_weight") > 0))
+    fractions = ", ".join(str(share.as_integer_ratio()) for share in quantiles.values())
+    shares = F.expr(f"array({fractions})").cast("array<struct<numerator: long, denominator: long>>")
 
     candidates = rows
     for resolution in RESOLUTIONS:
         cell = magnitude_cell("_value", resolution)
-        wanted = _cells_at_ranks(candidates.withColumn("_cell", cell), keys, quantiles.values())
+        wanted = _cells_at_ranks(candidates.withColumn("_cell", cell), keys, shares)
         wanted, largest = materialize_with_max(wanted, "_unsorted_rows")
         candidates = lookup(
             rows.withColumn("_cell", cell),
@@ -67,9 +67,14 @@ def exact_quantiles(
         if largest <= max_cell_rows:
             break
 
-    values = _cells_at_ranks(candidates.withColumn("_cell", F.col("_value")), keys, quantiles.values())
-    return values.groupBy(*keys, "value_count").agg(
-        *[_interpolate(share).alias(name) for name, share in quantiles.items()]
+    # What is left of a group is at most two distinct values for each quantile.
+    neighbours = (
+        _cells_at_ranks(candidates.withColumn("_cell", F.col("_value")), keys, shares)
+        .groupBy(*keys, "value_count")
+        .agg(F.sort_array(F.collect_list(F.struct("_below", "_cell"))).alias("_neighbours"))
+    )
+    return neighbours.withColumn("_quantiles", F.transform(shares, _interpolate)).select(
+        *keys, "value_count", *[F.col("_quantiles")[n].alias(name) for n, name in enumerate(quantiles)]
     )
 
 
@@ -118,7 +123,7 @@ def box_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def _cells_at_ranks(rows: DataFrame, keys: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
+def _cells_at_ranks(rows: DataFrame, keys: Sequence[str], shares: Column) -> DataFrame:
     """Count rows by ``_cell`` and keep the cells that hold a value next to a quantile's position.
 
     ``_below`` is the number of a group's values in lower cells. Rows that were picked through a
@@ -137,30 +142,28 @@ def _cells_at_ranks(rows: DataFrame, keys: Sequence[str], shares: Sequence[Fract
     else:
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         cells = cells.withColumns({"_below": below, "value_count": F.sum("_size").over(whole)})
-    holds_rank = [_starts_by(upper) & _reaches(lower) for lower, upper in map(_ranks, shares)]
-    return cells.where(reduce(operator.or_, holds_rank))
+    return cells.where(F.exists(shares, _holds_rank))
 
 
-def _ranks(share: Fraction) -> tuple[Column, Column]:
-    """The whole ranks on either side of a quantile's position, in exact integer arithmetic."""
-    scaled = f"(value_count - 1) * {share.numerator}"
-    return (
-        F.expr(f"({scaled}) div {share.denominator}"),
-        F.expr(f"({scaled} + {share.denominator - 1}) div {share.denominator}"),
-    )
+def _ranks(share: Column) -> tuple[Column, Column, Column]:
+    """The whole ranks around a quantile's position, and how far past the lower one it lies.
 
+    Integer arithmetic keeps a position that falls exactly on a rank from slipping off it.
+    """
+    scaled = (F.col("value_count") - 1) * share["numerator"]
+    lower = F.call_function("div", scaled, share["denominator"])
+    past_lower = scaled % share["denominator"] / share["denominator"]
+    return lower, lower + F.ceil(past_lower), past_lower
 
-def _starts_by(rank: Column) -> Column:
-    return F.col("_below") <= rank
 
+def _holds_rank(share: Column) -> Column:
+    lower, upper, _ = _ranks(share)
+    return (F.col("_below") <= upper) & (F.col("_below") + F.col("_size") > lower)
 
-def _reaches(rank: Column) -> Column:
-    return F.col("_below") + F.col("_size") > rank
 
+def _interpolate(share: Column) -> Column:
+    def value_at(rank: Column) -> Column:
+        return F.element_at(F.filter("_neighbours", lambda each: each["_below"] <= rank), -1)["_cell"]
 
-def _interpolate(share: Fraction) -> Column:
-    lower_rank, upper_rank = _ranks(share)
-    lower = F.max(F.when(_starts_by(lower_rank), F.col("_cell")))
-    upper = F.min(F.when(_reaches(upper_rank), F.col("_cell")))
-    past_lower = (F.col("value_count") - 1) * share.numerator % share.denominator
-    return lower + (upper - lower) * (past_lower / share.denominator)
+    lower, upper, past_lower = _ranks(share)
+    return value_at(lower) + (value_at(upper) - value_at(lower)) * past_lower

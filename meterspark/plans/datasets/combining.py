@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building, decode_meter
+from meterspark.operators.sizing import use_all_cores
 from meterspark.operators.timeseries import add_lags
 from meterspark.plans.weather.preparation import (
     LAG_HOURS,
@@ -38,7 +39,8 @@ def enrich(
     readings: DataFrame, buildings: DataFrame, hourly: DataFrame, offsets: DataFrame
 ) -> DataFrame:
     """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
-    wide = add_weather(add_building(readings, register_with_offsets(buildings, offsets)), hourly)
+    register = register_with_offsets(buildings, offsets)
+    wide = add_weather(add_building(use_all_cores(readings), register), hourly)
     columns = [name for name in wide.columns if name != "hour_offset"]
     return add_local_time(decode_meter(wide.select(*columns, "hour_offset")))
 

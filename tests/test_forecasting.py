@@ -142,6 +142,8 @@ def test_a_loaded_model_predicts_what_the_trained_one_did(spark, odd_dir, tmp_pa
 
 def test_importance_finds_the_features_that_made_the_readings(spark, tmp_path):
     tables = odd_rows()
+    # With one site, every building's target code holds the same share of wind.
+    tables["buildings"] = [(building, 13, *rest) for building, _, *rest in tables["buildings"]]
     wind = stated("impute_weather", write_tables(tmp_path / "weather", **tables)).to_pylist()
     tables["readings_train"] = [
         (building, 0, hour["ts"], float(np.expm1(2 + building % 5 + hour["wind_speed"] ** 0.5)))

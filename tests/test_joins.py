@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterspark.operators.joins import MAX_BROADCAST_BYTES, broadcast_limit, lookup, size_in_memory
+from meterspark.operators.joins import lookup
+from meterspark.operators.sizing import MAX_BROADCAST_BYTES, broadcast_limit, size_in_memory
 from tests.support import assert_same_rows, frame, tuples
 
 FACT_ROWS = 400_000
