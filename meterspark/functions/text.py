@@ -12,24 +12,28 @@ from meterspark.functions import ColumnOrName, as_column
 INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A field and the comma after it: either quoted, with inner quotes doubled, or plain.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*),'
 
 
-def csv_fields(line: ColumnOrName, width: int) -> Column:
-    """The fields of a comma-separated line as an array that covers at least the first ``width``.
+def csv_fields(line: ColumnOrName) -> Column:
+    """The fields of a comma-separated line, each still with its quotes.
 
-    Fields may be double-quoted, with inner quotes doubled. Only lines that hold a quote need
-    Spark's CSV parser; the others are split, which is several times faster.
+    ``from_csv`` would need their number in advance, and fails the job on a line with too many.
     """
     line = as_column(line)
-    names = [f"field_{position}" for position in range(width)]
-    record = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-    # Passing the record through a lambda parses the line once instead of once per field.
-    quoted = F.transform(F.array(record), lambda row: F.array(*[row[name] for name in names]))[0]
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The content of a field that may be double-quoted."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
-    """Read text as an integer, a finite number, a ``yyyy-MM-dd HH:mm:ss`` time or non-empty text."""
+    """Read an integer, a finite number, a ``yyyy-MM-dd HH:mm:ss`` time or non-empty text."""
     text = as_column(text)
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))

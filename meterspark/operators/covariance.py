@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A column counts as a combination of earlier ones if they leave less than this share of its variance.
+# A column depends on earlier ones if they leave less than this share of its variance unexplained.
 DEPENDENCE_TOLERANCE = 1e-12
 
 
@@ -63,7 +63,10 @@ def sweep(matrices: DataFrame, size: int, pivots: int) -> DataFrame:
         pivot, variance = F.col(entry_name(k, k)), F.col(f"variance_{k}")
         independent = pivot > DEPENDENCE_TOLERANCE * variance
         inverse = F.when(independent, 1 / pivot).otherwise(0.0)
-        swept = {"determinant": F.when(independent, F.col("determinant") * pivot / variance).otherwise(0.0)}
+        swept = {
+            "determinant": F.when(independent, F.col("determinant") * pivot / variance)
+            .otherwise(0.0)
+        }
         for i, j in upper_triangle(size):
             entry = F.col(entry_name(i, j))
             if i == j == k:

@@ -69,10 +69,14 @@ def histograms(
     per_variable = counts.groupBy(*keys, "variable").agg(F.map_from_entries(filled).alias("counts"))
 
     specs = F.array(
-        *[F.struct(*map(F.lit, (name, spec.count, spec.low, spec.width))) for name, spec in bins.items()]
+        *[
+            F.struct(*map(F.lit, (name, spec.count, spec.low, spec.width)))
+            for name, spec in bins.items()
+        ]
     ).cast("array<struct<name: string, count: int, low: double, width: double>>")
     spec, number = specs[F.col("variable")], F.col("bin")
-    return per_variable.withColumn("bin", F.explode(F.sequence(F.lit(0), spec["count"] - 1))).select(
+    every_bin = F.explode(F.sequence(F.lit(0), spec["count"] - 1))
+    return per_variable.withColumn("bin", every_bin).select(
         *keys,
         spec["name"].alias("variable_name"),
         number,
@@ -85,7 +89,7 @@ def histograms(
 def daily_density(
     daily: DataFrame, keys: Sequence[str], value: str, points: int = 100, reach: float = 2.0
 ) -> DataFrame:
-    """Estimate the Gaussian kernel density of daily figures per group: the outline of a violin plot.
+    """Estimate the Gaussian kernel density of daily figures per group, as a violin plot does.
 
     The bandwidth follows Scott's rule, and the ``points`` evenly spaced values ``x`` end ``reach``
     bandwidths past the extremes. A group without two distinct values gives no rows. ``daily`` has
@@ -105,7 +109,9 @@ def daily_density(
     x = F.col("low") - margin + F.col("point_no") * step
     z = (x - F.col(value)) / F.col("bandwidth")
     kernel = F.exp(-z * z / 2) / (F.col("bandwidth") * math.sqrt(math.tau))
-    return kernels.groupBy(*keys, "point_no").agg(F.min(x).alias("x"), F.avg(kernel).alias("density"))
+    return kernels.groupBy(*keys, "point_no").agg(
+        F.min(x).alias("x"), F.avg(kernel).alias("density")
+    )
 
 
 def distribution_distance(
@@ -128,6 +134,9 @@ def distribution_distance(
     ]
     return (
         running.groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in samples], F.max(F.abs(first - second)).alias("distance"))
+        .agg(
+            *[F.sum(name).alias(name) for name in samples],
+            F.max(F.abs(first - second)).alias("distance"),
+        )
         .where(F.col("distance").isNotNull())
     )

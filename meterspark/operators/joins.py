@@ -45,7 +45,9 @@ def lookup(
         salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
         facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
         # Equal keys hash alike only if their types agree.
-        table = table.withColumns({key: table[key].try_cast(facts.schema[key].dataType) for key in keys})
+        table = table.withColumns(
+            {key: table[key].try_cast(facts.schema[key].dataType) for key in keys}
+        )
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     strategy = "shuffle_hash" if size <= partitions * MAX_HASH_BYTES_PER_TASK else "merge"

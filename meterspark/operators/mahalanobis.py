@@ -90,7 +90,9 @@ def fit_baseline(frame: DataFrame, columns: Sequence[str]) -> Baseline:
     indexes = range(len(columns))
     mean = np.array([row[mean_name(i)] or 0.0 for i in indexes])
     covariance = np.array([[row[entry_name(i, j)] for j in indexes] for i in indexes])
-    return Baseline(columns, row.row_count, mean, covariance * row.row_count / max(row.row_count - 1, 1))
+    return Baseline(
+        columns, row.row_count, mean, covariance * row.row_count / max(row.row_count - 1, 1)
+    )
 
 
 def trim_outliers(
@@ -144,7 +146,9 @@ def score_by_group(
         .where((rows > size) & (F.col("determinant") >= min_determinant))
         .select(*keys, *map(mean_name, range(size)), *precision)
     )
-    score = _quadratic_form(columns, lambda i: F.col(mean_name(i)), lambda i, j: F.col(entry_name(i, j)))
+    score = _quadratic_form(
+        columns, lambda i: F.col(mean_name(i)), lambda i, j: F.col(entry_name(i, j))
+    )
     modelled = lookup(frame, materialize(models), keys, "inner", spread_by=columns[0])
     return modelled.select(*frame.columns, score.alias("score"))
 

@@ -58,7 +58,9 @@ class Moments:
     def correlations(self) -> np.ndarray:
         """Pearson's correlation of each pair; NaN where either column is constant."""
         spread = np.sqrt(self.squares) * np.sqrt(self.squares.T)
-        matrix = np.divide(self.products, spread, out=np.full_like(spread, np.nan), where=spread > 0)
+        matrix = np.divide(
+            self.products, spread, out=np.full_like(spread, np.nan), where=spread > 0
+        )
         np.fill_diagonal(matrix, np.sign(matrix.diagonal()))
         return matrix.clip(-1, 1)
 

@@ -38,11 +38,13 @@ def with_position(frame: DataFrame, order: Sequence[str], name: str) -> DataFram
 
 
 def top_k(frame: DataFrame, k: int, score: Column, tie_break: str) -> DataFrame:
-    """The ``k`` rows with the highest score and their ``place`` from 1; lower ``tie_break`` wins."""
+    """The ``k`` highest-scoring rows with their ``place`` from 1; the lower ``tie_break`` wins."""
     entries = frame.select(
         F.struct(-score, F.col(tie_break), F.struct(*frame.columns).alias("row")).alias("entry")
     )
-    podium = entries.orderBy("entry").limit(k).agg(F.sort_array(F.collect_list("entry")).alias("all"))
+    podium = (
+        entries.orderBy("entry").limit(k).agg(F.sort_array(F.collect_list("entry")).alias("all"))
+    )
     return podium.select(F.posexplode("all")).select((F.col("pos") + 1).alias("place"), "col.row.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.numeric import magnitude_cell
 from meterspark.operators.joins import lookup
-from meterspark.sources.storage import materialize, materialize_with_max
+from meterspark.sources.storage import materialize
 
 HALF = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": HALF, "q3": Fraction(3, 4)}
@@ -55,7 +55,7 @@ def exact_quantiles(
     for resolution in RESOLUTIONS:
         cell = magnitude_cell("_value", resolution)
         wanted = _cells_at_ranks(candidates.withColumn("_cell", cell), keys, shares)
-        wanted, largest = materialize_with_max(wanted, "_unsorted_rows")
+        wanted = materialize(wanted)
         candidates = lookup(
             rows.withColumn("_cell", cell),
             wanted.select(*keys, "_cell", "_below", "value_count"),
@@ -64,7 +64,7 @@ def exact_quantiles(
             spread_by="_value",
             match_nulls=True,
         )
-        if largest <= max_cell_rows:
+        if wanted.where(F.col("_unsorted_rows") > max_cell_rows).isEmpty():
             break
 
     # What is left of a group is at most two distinct values for each quantile.
@@ -74,7 +74,9 @@ def exact_quantiles(
         .agg(F.sort_array(F.collect_list(F.struct("_below", "_cell"))).alias("_neighbours"))
     )
     return neighbours.withColumn("_quantiles", F.transform(shares, _interpolate)).select(
-        *keys, "value_count", *[F.col("_quantiles")[n].alias(name) for n, name in enumerate(quantiles)]
+        *keys,
+        "value_count",
+        *[F.col("_quantiles")[n].alias(name) for n, name in enumerate(quantiles)],
     )
 
 
@@ -163,7 +165,8 @@ def _holds_rank(share: Column) -> Column:
 
 def _interpolate(share: Column) -> Column:
     def value_at(rank: Column) -> Column:
-        return F.element_at(F.filter("_neighbours", lambda each: each["_below"] <= rank), -1)["_cell"]
+        up_to_rank = F.filter("_neighbours", lambda each: each["_below"] <= rank)
+        return F.element_at(up_to_rank, -1)["_cell"]
 
     lower, upper, past_lower = _ranks(share)
     return value_at(lower) + (value_at(upper) - value_at(lower)) * past_lower

@@ -48,7 +48,9 @@ def fit_linear(
     """
     covariance = moments.products_about(moments.means)
     variances = covariance.diagonal()[:-1]
-    used = [i for i in (range(len(variances)) if features is None else features) if variances[i] > 0]
+    used = [
+        i for i in (range(len(variances)) if features is None else features) if variances[i] > 0
+    ]
     weights = np.zeros_like(variances)
     if used:
         ridge = penalty * (variances[used] if standardize else np.ones(len(used)))

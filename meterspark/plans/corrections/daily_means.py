@@ -13,7 +13,9 @@ from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_period
 
 METER_DAY = ["building_id", "meter", "dt"]
-DAILY_MEANS = schema_of(building_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, mean_reading=DOUBLE)
+DAILY_MEANS = schema_of(
+    building_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, mean_reading=DOUBLE
+)
 
 
 class DailyMeans:
@@ -35,18 +37,23 @@ class DailyMeans:
         readings = readings.dropna(subset=READING_KEY).withColumn("dt", date_of())
         updates = updates.dropna(subset=READING_KEY).withColumn("dt", date_of())
         initial = readings.groupBy(*METER_DAY).agg(
-            F.count("meter_reading").alias("reading_count"), F.avg("meter_reading").alias("mean_reading")
+            F.count("meter_reading").alias("reading_count"),
+            F.avg("meter_reading").alias("mean_reading"),
         )
         self.table.append(initial, "initial")
 
         batches = self._open_batches(updates)
         if batches:
             figures = materialize(_figures_per_batch(readings, updates, list(batches)))
-            touched = figures.select("batch", self.table.partition.alias("part")).distinct().collect()
+            touched = (
+                figures.select("batch", self.table.partition.alias("part")).distinct().collect()
+            )
             for month, name in batches.items():
                 fresh = figures.where(F.col("batch") == month).drop("batch")
                 stored = self.table.read(row.part for row in touched if row.batch == month)
-                self.table.replace(stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name)
+                self.table.replace(
+                    stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name
+                )
         return list(batches)
 
     def read(self) -> DataFrame:
@@ -71,12 +78,16 @@ def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[dat
 
     A backlog of several batches shares one pass over the readings.
     """
-    touched = updates.select(*METER_DAY, _arrival_month().alias("batch")).where(F.col("batch").isin(months))
+    touched = updates.select(*METER_DAY, _arrival_month().alias("batch")).where(
+        F.col("batch").isin(months)
+    )
     entries = readings.unionByName(updates, allowMissingColumns=True)
     is_original = F.isnull("received_at")
     known_by_then = is_original | (_arrival_month() <= F.col("batch"))
     keys = (
-        lookup(entries, materialize(touched.distinct()), METER_DAY, "inner", "ts", where=known_by_then)
+        lookup(
+            entries, materialize(touched.distinct()), METER_DAY, "inner", "ts", where=known_by_then
+        )
         .groupBy("batch", *METER_DAY, "ts")
         .agg(
             F.count_if(is_original).alias("stored_rows"),

@@ -8,7 +8,9 @@ from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
 
-def upsert_reading_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_reading_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge late and corrected readings into a stored copy of the readings; safe to run again."""
     tables = Tables(spark, data_dir)
     store = ReadingStore(Location.output(spark, output) / "readings")

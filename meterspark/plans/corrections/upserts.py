@@ -35,7 +35,9 @@ class ReadingStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Correct every stored row of an updated key and insert the keys that are new."""
-        winners = materialize(latest_per_key(updates.dropna(subset=READING_KEY), READING_KEY, ARRIVAL))
+        winners = materialize(
+            latest_per_key(updates.dropna(subset=READING_KEY), READING_KEY, ARRIVAL)
+        )
         stored = self.table.read_beside(winners)
 
         version = F.struct(*ARRIVAL, "meter_reading")
@@ -44,7 +46,9 @@ class ReadingStore:
             .select(*READING_KEY, F.greatest(version, "offered").alias("latest"))
             .select(*READING_KEY, "latest.*")
         )
-        known = lookup(stored.select(READING_KEY), winners.select(READING_KEY), READING_KEY, "left_semi")
+        known = lookup(
+            stored.select(READING_KEY), winners.select(READING_KEY), READING_KEY, "left_semi"
+        )
         inserted = winners.join(known.distinct(), READING_KEY, "left_anti")
         self.table.replace(corrected.unionByName(inserted), f"merge-{uuid.uuid4().hex}")
 

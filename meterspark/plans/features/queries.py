@@ -48,7 +48,9 @@ def categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
         RoleSelection(roles=["categorical"], keep=carried),
         CategoriesAsText(),
     ]
-    return PipelineModel(stages).transform(_clean_training_rows(Tables(spark, data_dir), lag_hours=0))
+    return PipelineModel(stages).transform(
+        _clean_training_rows(Tables(spark, data_dir), lag_hours=0)
+    )
 
 
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:

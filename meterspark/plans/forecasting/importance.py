@@ -35,7 +35,9 @@ def rank_features(
     moments from one pass. There are no rows if no meter type has readings in both halves.
     """
     builder = InputBuilder.fit(readings.where(half_conditions(cutoff)["train"]), buildings, hourly)
-    rows = builder.build(labelled_rows(readings), buildings, hourly).withColumn("half", half_name(cutoff))
+    rows = builder.build(labelled_rows(readings), buildings, hourly).withColumn(
+        "half", half_name(cutoff)
+    )
     moments = collect_moments(rows, [*INPUTS, LABEL], ["half", "meter_type", "is_seen"])
     trials = [
         (moments["train", name, True], is_seen, holdout)
@@ -60,4 +62,6 @@ def rank_features(
             gain_alone = with_none - holdout_error(inputs)
             scores.append((feature, group, without - with_all, gain_alone, without, with_all))
     ranked = sorted(scores, key=lambda score: (-score[2], score[0]))
-    return summary_table(readings.sparkSession, [(n, *score) for n, score in enumerate(ranked, 1)], RANKING)
+    return summary_table(
+        readings.sparkSession, [(n, *score) for n, score in enumerate(ranked, 1)], RANKING
+    )

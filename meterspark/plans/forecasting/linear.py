@@ -44,7 +44,12 @@ TYPE_MODELS = schema_of(
     holdout_rmse=DOUBLE,
 )
 BACKTEST = schema_of(
-    penalty=DOUBLE, fold_start=DATE, train_rows=BIGINT, test_rows=BIGINT, rmse=DOUBLE, is_best=BOOLEAN
+    penalty=DOUBLE,
+    fold_start=DATE,
+    train_rows=BIGINT,
+    test_rows=BIGINT,
+    rmse=DOUBLE,
+    is_best=BOOLEAN,
 )
 
 
@@ -116,7 +121,10 @@ def backtest_penalties(labelled: DataFrame) -> DataFrame:
         for start in months[1:][-FOLD_COUNT:]
     }
     errors = {
-        penalty: {start: fit_linear(train, penalty).rmse(by_month[start]) for start, train in folds.items()}
+        penalty: {
+            start: fit_linear(train, penalty).rmse(by_month[start])
+            for start, train in folds.items()
+        }
         for penalty in sorted(PENALTIES)
     }
     best = min(errors, key=lambda penalty: fmean(errors[penalty].values())) if folds else None
@@ -135,5 +143,9 @@ def temperature_models(readings: DataFrame, buildings: DataFrame, hourly: DataFr
     rows = add_weather(add_building(usable, buildings, "site_id"), hourly).withColumns(degrees)
     models = least_squares_by_group(rows, ["building_id", "meter"], list(degrees), "meter_reading")
     return decode_meter(models.where(F.col("row_count") >= MIN_ROWS_PER_METER)).withColumnsRenamed(
-        {"intercept": "base_load", "heating_degrees": "heating_slope", "cooling_degrees": "cooling_slope"}
+        {
+            "intercept": "base_load",
+            "heating_degrees": "heating_slope",
+            "cooling_degrees": "cooling_slope",
+        }
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import HOURS_PER_DAY
@@ -22,7 +22,9 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
     offset, so its hours are averaged by the raw clock and the 24 means rotated afterwards.
     """
     hourly = (
-        readings.where(is_of_type(readings, "electricity") & (F.col("meter_reading") > 0) & F.isnotnull("ts"))
+        readings.where(
+            is_of_type(readings, "electricity") & (F.col("meter_reading") > 0) & F.isnotnull("ts")
+        )
         .groupBy("building_id", F.hour("ts").alias("hour"))
         .agg(F.avg(F.log1p("meter_reading")).alias("level"))
     )
@@ -35,16 +37,19 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
         .where(F.size("hours") == HOURS_PER_DAY)
     )
     located = add_offset(add_building(curves, buildings, "site_id"), offsets, "building_id")
-    local_levels = F.transform(
-        F.lit(list(HOURS)),
-        lambda hour: F.col("hours")[F.pmod(hour + F.col("hour_offset"), F.lit(HOURS_PER_DAY))]["level"],
-    )
-    profile = F.transform(local_levels, lambda level: level - F.col("mean_level"))
+
+    def centred_level(local_hour: Column) -> Column:
+        raw_hour = F.pmod(local_hour + F.col("hour_offset"), F.lit(HOURS_PER_DAY))
+        return F.col("hours")[raw_hour]["level"] - F.col("mean_level")
+
+    profile = F.transform(F.lit(list(HOURS)), centred_level)
     return located.where(F.isnotnull("hour_offset")).select("building_id", profile.alias("profile"))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTER_COUNT, seed: int = 0) -> DataFrame:
-    """Add each profile's k-means ``cluster_id`` and ``squared_distance`` from the cluster's mean."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = CLUSTER_COUNT, seed: int = 0
+) -> DataFrame:
+    """Add each profile's k-means ``cluster_id`` and ``squared_distance`` from its centre."""
     profiles = materialize(profiles)
     if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))

@@ -21,7 +21,12 @@ from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
 from meterspark.operators.timeseries import lag_name
 from meterspark.plans.datasets.combining import add_weather
-from meterspark.plans.features.encoding import LABEL, apply_encodings, labelled_rows, learn_encodings
+from meterspark.plans.features.encoding import (
+    LABEL,
+    apply_encodings,
+    labelled_rows,
+    learn_encodings,
+)
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
 from meterspark.plans.weather.preparation import (
     LAG_HOURS,
@@ -59,7 +64,8 @@ FEATURES = {
         "wind_speed": ["wind_speed_sqrt"],
     },
     "lag": {
-        f"{name}_lags": [lag_name(name, lag) for lag in range(1, LAG_HOURS + 1)] for name in LAGGED_MEASURES
+        f"{name}_lags": [lag_name(name, lag) for lag in range(1, LAG_HOURS + 1)]
+        for name in LAGGED_MEASURES
     },
     "calendar": {
         "month": ["month_sin", "month_cos"],
@@ -107,7 +113,11 @@ class InputBuilder:
 
 def fit_regression(moments: Moments, is_seen: bool, inputs: Collection[str] = INPUTS) -> LinearFit:
     """Fit one type's regression on ``inputs``; that for unseen meters omits the building's code."""
-    used = [i for i, name in enumerate(INPUTS) if name in inputs and (is_seen or name != "building_code")]
+    used = [
+        i
+        for i, name in enumerate(INPUTS)
+        if name in inputs and (is_seen or name != "building_code")
+    ]
     return fit_linear(moments, RIDGE_PENALTY, standardize=True, features=used)
 
 
@@ -143,15 +153,23 @@ class ForecastModel:
         rows = self.inputs.build(readings, buildings, hourly).join(
             F.broadcast(regressions), ["meter_type", "is_seen"], "left"
         )
-        terms = [f"weights[{i}] * zeroifnull({name} - centre[{i}])" for i, name in enumerate(INPUTS)]
-        logarithm = F.coalesce(F.expr(" + ".join([f"centre[{len(INPUTS)}]", *terms])), F.lit(self.overall_mean))
+        terms = [
+            f"weights[{i}] * zeroifnull({name} - centre[{i}])" for i, name in enumerate(INPUTS)
+        ]
+        logarithm = F.coalesce(
+            F.expr(" + ".join([f"centre[{len(INPUTS)}]", *terms])), F.lit(self.overall_mean)
+        )
         bounded = F.least(F.greatest(logarithm, F.lit(0.0)), F.lit(MAX_LOG_FORECAST))
         return rows.withColumn("prediction", F.expm1(bounded)).drop("centre", "weights")
 
     def save(self, location: Location) -> None:
         """Store the whole model in a new folder, which appears only when it is complete."""
         with location.publishing() as draft:
-            coefficients = {"inputs": INPUTS, "regressions": self.regressions, "mean": self.overall_mean}
+            coefficients = {
+                "inputs": INPUTS,
+                "regressions": self.regressions,
+                "mean": self.overall_mean,
+            }
             (draft / "coefficients.json").write_json(coefficients)
             self.inputs.preparation.save((draft / "preparation").path)
             self.inputs.offsets.write.parquet((draft / "offsets").path)
@@ -162,7 +180,9 @@ class ForecastModel:
         """Read a saved model."""
         coefficients = (location / "coefficients.json").read_json()
         if coefficients["inputs"] != INPUTS:
-            raise ValueError(f"The model in {location} was trained on other inputs; train it again.")
+            raise ValueError(
+                f"The model in {location} was trained on other inputs; train it again."
+            )
         inputs = InputBuilder(
             FeaturePreparation.load((location / "preparation").path),
             (location / "offsets").read_table(),

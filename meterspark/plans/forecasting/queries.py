@@ -30,7 +30,9 @@ def baseline_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a readable model of log consumption per meter type and score it on the holdout."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
-    return linear.type_models(_labelled_features(readings, buildings, weather), find_cutoff(readings))
+    return linear.type_models(
+        _labelled_features(readings, buildings, weather), find_cutoff(readings)
+    )
 
 
 def backtest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,14 @@ def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.select(*READING, "meter_reading", "prediction")
 
 
-def predict_test_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_test_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on all clean readings, save the model, and store its forecast of every test row."""
     tables, folder = Tables(spark, data_dir), Location.output(spark, output)
-    hourly = for_each(spark, SPLITS, lambda split: materialize(hourly_weather(tables.weather(split))))
+    hourly = for_each(
+        spark, SPLITS, lambda split: materialize(hourly_weather(tables.weather(split)))
+    )
     trained = ForecastModel.fit(tables.readings("train"), tables.buildings(), hourly["train"])
     trained.save(folder / "model")
     model = ForecastModel.load(folder / "model")
@@ -78,7 +84,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buildings by the shape of their daily electricity use in local time."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
-    return load_shapes.cluster_profiles(load_shapes.daily_profiles(readings, buildings, learn_offsets(weather)))
+    return load_shapes.cluster_profiles(
+        load_shapes.daily_profiles(readings, buildings, learn_offsets(weather))
+    )
 
 
 def _labelled_features(readings: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -89,6 +97,9 @@ def _labelled_features(readings: DataFrame, buildings: DataFrame, weather: DataF
 def _weather_and_cutoff(tables: Tables) -> tuple[DataFrame, datetime | None]:
     hourly, cutoff = run_together(
         tables.spark,
-        [lambda: materialize(hourly_weather(tables.weather())), lambda: find_cutoff(tables.readings())],
+        [
+            lambda: materialize(hourly_weather(tables.weather())),
+            lambda: find_cutoff(tables.readings()),
+        ],
     )
     return hourly, cutoff

@@ -1,8 +1,8 @@
 """Load delivered CSV files into typed tables, setting unusable lines aside.
 
 Every loader takes a ``source``: a folder of files, a glob pattern of folders, a list of either, or
-a ``.parquet`` archive of their lines. It stores ``<output>/<table>`` and, with folder and file name,
-``<output>/rejected/<table>``.
+a ``.parquet`` archive of their lines. It stores the rows in ``<output>/<table>``, and the rejected
+lines, with their folder and file name, in ``<output>/rejected/<table>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,9 @@ from meterspark.sources.tables import Tables
 # The files call the time column 'timestamp'.
 TIME_HEADER = {"ts": "timestamp"}
 READINGS_FORMAT = FileFormat(
-    StructType([schemas.READINGS_TEST["row_id"], *schemas.READINGS_TRAIN]), ["building_id"], TIME_HEADER
+    StructType([schemas.READINGS_TEST["row_id"], *schemas.READINGS_TRAIN]),
+    ["building_id"],
+    TIME_HEADER,
 )
 BUILDINGS_FORMAT = FileFormat(schemas.BUILDINGS, ["building_id", "site_id"])
 WEATHER_FORMAT = FileFormat(schemas.WEATHER, ["site_id"], TIME_HEADER)

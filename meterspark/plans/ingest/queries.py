@@ -60,7 +60,10 @@ def narrow_types(spark: SparkSession, data_dir: str, output: str | None = None)
     def rewrite(name: str) -> list[tuple]:
         ranges = column_ranges(tables.read(name))
         (folder / name).write_table(narrow(tables.read(name), ranges))
-        return [(name, column, _as_float(low), _as_float(high), kind) for column, low, high, kind in ranges]
+        return [
+            (name, column, _as_float(low), _as_float(high), kind)
+            for column, low, high, kind in ranges
+        ]
 
     reports = for_each(spark, loading.DELIVERED_FILES, rewrite).values()
     return summary_table(spark, [row for report in reports for row in report], NARROWING_REPORT)

@@ -86,13 +86,17 @@ def by_site(building_days: DataFrame) -> DataFrame:
 
 def by_segment(site_hours: DataFrame, offsets: DataFrame) -> DataFrame:
     """The clean mean per raw date and local hour, weekday and month."""
-    segments = _on_local_clock(site_hours, offsets).unpivot(CLEAN_TOTALS, list(SEGMENTS), "segment", "segment_value")
+    segments = _on_local_clock(site_hours, offsets).unpivot(
+        CLEAN_TOTALS, list(SEGMENTS), "segment", "segment_value"
+    )
     return clean_means(segments, "segment", "segment_value", "dt")
 
 
 def by_day_type(site_hours: DataFrame, offsets: DataFrame) -> DataFrame:
     """The clean mean per local date, with that date's holiday and weekend flags."""
-    means = clean_means(_on_local_clock(site_hours, offsets), date_of("ts_local").alias("local_date"))
+    means = clean_means(
+        _on_local_clock(site_hours, offsets), date_of("ts_local").alias("local_date")
+    )
     return means.select(
         "local_date",
         is_holiday("local_date").alias("is_holiday"),
@@ -110,7 +114,10 @@ def by_quantile_bin(building_days: DataFrame, weather_hours: DataFrame) -> DataF
     edges = quantile_edges(both, BUILDING_BIN_COUNTS | WEATHER_BIN_COUNTS, "all_rows")
     by_building, by_weather = [
         _labelled(rollup, "bin", {name: quantile_bin(name, edges[name]) for name in variables})
-        for rollup, variables in ((building_days, BUILDING_BIN_COUNTS), (weather_hours, WEATHER_BIN_COUNTS))
+        for rollup, variables in (
+            (building_days, BUILDING_BIN_COUNTS),
+            (weather_hours, WEATHER_BIN_COUNTS),
+        )
     ]
     return clean_means(by_building.union(by_weather), "variable_name", "bin", "dt")
 
@@ -143,7 +150,9 @@ def segment_densities(segment_means: DataFrame) -> DataFrame:
 
 def day_type_densities(day_type_means: DataFrame) -> DataFrame:
     """The density of the daily means that ``by_day_type`` gives, per value of either flag."""
-    flags = day_type_means.unpivot("mean_reading", ["is_holiday", "is_weekend"], "flag", "flag_value")
+    flags = day_type_means.unpivot(
+        "mean_reading", ["is_holiday", "is_weekend"], "flag", "flag_value"
+    )
     return daily_density(flags, ["flag", "flag_value"], "mean_reading")
 
 

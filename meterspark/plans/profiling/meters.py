@@ -35,7 +35,9 @@ STEAM_SUSPECT = Suspect(building_id=1099, meter_type="steam", site_id=13, square
 
 def inventory(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """Each reporting building's register entry, its meter types and its number of rows."""
-    types = [F.when(F.bool_or(F.col("meter") == meter_code(name)), name) for name in sorted(METER_TYPES)]
+    types = [
+        F.when(F.bool_or(F.col("meter") == meter_code(name)), name) for name in sorted(METER_TYPES)
+    ]
     reporting = readings.groupBy("building_id").agg(
         F.array_compact(F.array(*types)).alias("meter_types"), F.count("*").alias("row_count")
     )
@@ -63,9 +65,15 @@ def summary_statistics(readings: DataFrame) -> DataFrame:
     return decode_meter(joined.select(*METER, *figures))
 
 
-def top_buildings(readings: DataFrame, meter_type: str = "steam", count: int = TOP_COUNT) -> DataFrame:
+def top_buildings(
+    readings: DataFrame, meter_type: str = "steam", count: int = TOP_COUNT
+) -> DataFrame:
     """The buildings with the highest mean reading of one meter type."""
-    means = _values_of(readings, meter_type).groupBy("building_id").agg(F.avg("meter_reading").alias("mean_reading"))
+    means = (
+        _values_of(readings, meter_type)
+        .groupBy("building_id")
+        .agg(F.avg("meter_reading").alias("mean_reading"))
+    )
     top = top_k(means, count, F.round("mean_reading", RANKING_DECIMALS), "building_id")
     return top.select("building_id", "place", "mean_reading")
 

@@ -63,7 +63,9 @@ def daily_mean_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily consumption across equally filled bins of building and weather variables."""
-    return daily.by_quantile_bin(*_stored_rollups(Tables(spark, data_dir), list(daily.WEATHER_BIN_COUNTS)))
+    return daily.by_quantile_bin(
+        *_stored_rollups(Tables(spark, data_dir), list(daily.WEATHER_BIN_COUNTS))
+    )
 
 
 def daily_mean_by_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
         folder / "shared",
         {
             "site_offsets": partial(clock_offsets, hourly),
-            "weather_hours": partial(add_weather, site_hours, hourly.select(*SITE_HOUR, *WEATHER_MEASURES)),
+            "weather_hours": partial(
+                add_weather, site_hours, hourly.select(*SITE_HOUR, *WEATHER_MEASURES)
+            ),
         },
     ).values()
 
@@ -57,10 +59,16 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
     profiles = _stages(
         folder,
         {
-            "daily_mean_by_quantile_bin": partial(daily.by_quantile_bin, building_days, weather_hours),
+            "daily_mean_by_quantile_bin": partial(
+                daily.by_quantile_bin, building_days, weather_hours
+            ),
             "building_vs_peers": partial(meters.against_peers, readings, buildings),
-            "correlation_matrix": partial(weather_effects.variable_correlations, readings, buildings, hourly),
-            "lag_correlation": partial(weather_effects.lag_correlations, readings, buildings, hourly),
+            "correlation_matrix": partial(
+                weather_effects.variable_correlations, readings, buildings, hourly
+            ),
+            "lag_correlation": partial(
+                weather_effects.lag_correlations, readings, buildings, hourly
+            ),
             "compare_weather_daily": weather_comparison,
             "floor_area_by_age_bin": partial(daily.floor_area_by_age, building_days),
             "feature_histograms": partial(shapes.variable_histograms, building_days, weather_hours),
@@ -75,7 +83,9 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
             "daily_mean_by_day_type": partial(daily.by_day_type, site_hours, offsets),
             "daily_mean_by_band": partial(daily.by_band, building_days, weather_hours),
             "top_steam_buildings": partial(meters.top_buildings, readings),
-            "top_precipitation_values": partial(weather_effects.common_values, weather_hours, "precip_depth_1_hr"),
+            "top_precipitation_values": partial(
+                weather_effects.common_values, weather_hours, "precip_depth_1_hr"
+            ),
             "building_vs_rest_daily": partial(meters.against_the_rest, readings),
             "problem_share": partial(faulty_share, readings),
             "weather_null_profile": null_profile,
@@ -87,7 +97,9 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
         folder,
         {
             "box_stats": partial(shapes.overview_boxes, profiles["daily_mean_by_meter"], buildings),
-            "daily_mean_density": partial(daily.segment_densities, profiles["daily_mean_by_segment"]),
+            "daily_mean_density": partial(
+                daily.segment_densities, profiles["daily_mean_by_segment"]
+            ),
         },
     )
 

@@ -56,12 +56,16 @@ def variable_histograms(building_days: DataFrame, weather_hours: DataFrame) -> D
         clean = rollup.where(F.col("clean_rows") > 0)
         return histograms(clean, spanning_bins(clean, bin_counts), weight="clean_rows")
 
-    return weighted(of_buildings, BUILDING_BIN_COUNTS).union(weighted(of_weather, WEATHER_BIN_COUNTS))
+    return weighted(of_buildings, BUILDING_BIN_COUNTS).union(
+        weighted(of_weather, WEATHER_BIN_COUNTS)
+    )
 
 
 def overview_boxes(meter_means: DataFrame, buildings: DataFrame) -> DataFrame:
     """Box statistics of each meter type's daily means, and of the buildings' floor areas."""
-    daily = meter_means.select(F.col("meter_type").alias("series"), F.col("mean_reading").alias("value"))
+    daily = meter_means.select(
+        F.col("meter_type").alias("series"), F.col("mean_reading").alias("value")
+    )
     areas = buildings.select(F.lit("square_feet"), "square_feet")
     return box_statistics(materialize(daily.union(areas)), ["series"], "value")
 

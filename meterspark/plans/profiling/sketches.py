@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterspark.functions.meters import METER_TYPES
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, decode_meter, measured
+from meterspark.schemas import DOUBLE, INT, schema_of
+from meterspark.sources.summaries import summary_table
 
 PERCENTS = (1, 25, 50, 75, 99)
 # A quantile sketch misses the true rank by at most one row in this many.
@@ -15,6 +17,7 @@ QUANTILE_ACCURACY = 1000
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 DISTINCT_PRECISION = 14
 FREQUENT_SHARE = 0.002
+CANDIDATES = schema_of(meter=INT, meter_reading=DOUBLE, candidate=DOUBLE)
 
 
 def site_quantiles(
@@ -31,7 +34,9 @@ def site_quantiles(
         )
         .withColumn("percent", F.lit(list(percents)))
     )
-    rows = groups.select("site_id", "meter", "reading_count", F.inline(F.arrays_zip("percent", "estimate")))
+    rows = groups.select(
+        "site_id", "meter", "reading_count", F.inline(F.arrays_zip("percent", "estimate"))
+    )
     return decode_meter(rows.select("site_id", "meter", "percent", "reading_count", "estimate"))
 
 
@@ -56,15 +61,30 @@ def frequent_values(readings: DataFrame, min_share: float = FREQUENT_SHARE) -> D
     per type. A second pass counts just those, so the countless rare values are never shuffled.
     """
     # Adding zero turns -0.0 into 0.0, which the sketch would otherwise count apart.
-    values = measured(readings).select("meter", (F.col("meter_reading") + 0.0).alias("meter_reading"))
+    values = measured(readings).select(
+        "meter", (F.col("meter_reading") + 0.0).alias("meter_reading")
+    )
     reading = F.col("meter_reading")
     by_type = values.select(
-        *[F.when(F.col("meter") == code, reading).alias(name) for code, name in enumerate(METER_TYPES)]
+        *[
+            F.when(F.col("meter") == code, reading).alias(name)
+            for code, name in enumerate(METER_TYPES)
+        ]
     )
     sketches = by_type.freqItems(list(METER_TYPES), min_share / 2).first()
-    candidates = sorted({value for sketch in sketches for value in sketch if value is not None})
-    candidate = F.when(reading.isin(candidates), reading).alias("meter_reading")
-    counts = values.groupBy("meter", candidate).agg(F.count("*").alias("count_estimate"))
+    named = [
+        (code, value, value)
+        for code, sketch in enumerate(sketches)
+        for value in sketch
+        if value is not None
+    ]
+    candidates = F.broadcast(summary_table(readings.sparkSession, named, CANDIDATES))
+    # All other values of a type are counted together, under null.
+    counts = (
+        values.join(candidates, ["meter", "meter_reading"], "left")
+        .groupBy("meter", F.col("candidate").alias("meter_reading"))
+        .agg(F.count("*").alias("count_estimate"))
+    )
     type_count = F.sum("count_estimate").over(Window.partitionBy("meter"))
     frequent = counts.withColumn("needed", min_share * type_count).where(
         reading.isNotNull() & (F.col("count_estimate") >= F.col("needed"))

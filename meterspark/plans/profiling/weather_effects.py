@@ -16,7 +16,9 @@ BUILDING_MEASURES = ("square_feet", "year_built", "floor_count")
 LAGS = range(LAG_HOURS + 1)
 
 
-def variable_correlations(readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> DataFrame:
+def variable_correlations(
+    readings: DataFrame, buildings: DataFrame, hourly: DataFrame
+) -> DataFrame:
     """Correlate the reading, the building measures and the stored ``hourly`` weather."""
     sited = add_building(readings, buildings, "site_id", *BUILDING_MEASURES)
     rows = add_weather(sited, hourly.select(*SITE_HOUR, *WEATHER_MEASURES))
@@ -27,17 +29,26 @@ def lag_correlations(readings: DataFrame, buildings: DataFrame, hourly: DataFram
     """Correlate the reading and the explored measures of the ``hourly`` weather at every lag."""
     lagged = [lag_name(name, lag) for name in EXPLORED_LAG_MEASURES for lag in LAGS]
     sited = add_building(readings, buildings, "site_id")
-    return correlate_with_lookup(sited, "meter_reading", hourly.select(*SITE_HOUR, *lagged), SITE_HOUR)
+    return correlate_with_lookup(
+        sited, "meter_reading", hourly.select(*SITE_HOUR, *lagged), SITE_HOUR
+    )
 
 
 def temperature_response(readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> DataFrame:
     """Correlate each meter's readings with the ``hourly`` air temperature at every lag."""
     sited = add_building(readings.where(is_known_meter()), buildings, "site_id")
     per_lag = [
-        F.struct(F.lit(lag).alias("lag_hours"), *pearson("meter_reading", lag_name("air_temperature", lag)))
+        F.struct(
+            F.lit(lag).alias("lag_hours"),
+            *pearson("meter_reading", lag_name("air_temperature", lag)),
+        )
         for lag in LAGS
     ]
-    meters = add_weather(sited, hourly).groupBy("building_id", "meter").agg(F.array(*per_lag).alias("lags"))
+    meters = (
+        add_weather(sited, hourly)
+        .groupBy("building_id", "meter")
+        .agg(F.array(*per_lag).alias("lags"))
+    )
     return decode_meter(meters.select("building_id", "meter", F.inline("lags")))
 
 

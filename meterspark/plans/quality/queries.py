@@ -53,7 +53,9 @@ def problem_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag readings from the operators' rules about sites, buildings, meters and time ranges."""
     tables = Tables(spark, data_dir)
-    return tagging.tag_with_rules(tables.readings(), tables.buildings(), tables.read("problem_rules"))
+    return tagging.tag_with_rules(
+        tables.readings(), tables.buildings(), tables.read("problem_rules")
+    )
 
 
 def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,9 @@ def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid readings and a quarantine, and count each building's rows by status."""
     tables = Tables(spark, data_dir)
-    stored = validation.sort_out(tables.readings(), tables.buildings(), Location.output(spark, output))
+    stored = validation.sort_out(
+        tables.readings(), tables.buildings(), Location.output(spark, output)
+    )
     return validation.status_counts(*stored)
 
 
@@ -80,7 +84,9 @@ def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_reading_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the meters that read zero, or one stuck value, for a day or longer."""
-    return find_flat_runs(_delivered_values(spark, data_dir), METER, "meter_reading", MIN_FLAT_HOURS)
+    return find_flat_runs(
+        _delivered_values(spark, data_dir), METER, "meter_reading", MIN_FLAT_HOURS
+    )
 
 
 def spotty_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +132,8 @@ def trimmed_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).readings().where(F.isnotnull("meter") & F.isnotnull("meter_reading"))
+    return (
+        Tables(spark, data_dir)
+        .readings()
+        .where(F.isnotnull("meter") & F.isnotnull("meter_reading"))
+    )

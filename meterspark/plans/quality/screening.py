@@ -50,7 +50,9 @@ def spotty_days(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def intensity_ratios(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """Compare each meter's median reading per square foot with the median of its type."""
-    medians = exact_quantiles(measured(readings), ["building_id", "meter"], "meter_reading", {"median": HALF})
+    medians = exact_quantiles(
+        measured(readings), ["building_id", "meter"], "meter_reading", {"median": HALF}
+    )
     sized = buildings.where(F.col("square_feet") > 0)
     intensities = materialize(
         add_building(medians, sized, "square_feet", how="inner").select(
@@ -89,12 +91,16 @@ def peel_outliers(readings: DataFrame, ratio: float = SUSPECT_RATIO) -> DataFram
             .groupBy("meter")
             .agg((F.sum("total") / F.sum("rows")).alias("mean"), F.max("mean_reading").alias("top"))
         )
-        ceilings = {row.meter: ratio * row.mean for row in types.collect() if 0 < ratio * row.mean < row.top}
+        ceilings = {
+            row.meter: ratio * row.mean for row in types.collect() if 0 < ratio * row.mean < row.top
+        }
         for code, ceiling in ceilings.items():
             history[code].append(ceiling)
     above = F.transform(_by_meter_code(history), lambda ceiling: F.col("mean_reading") > ceiling)
     removed_in = F.nullifzero(F.array_position(above, True)).cast("int").alias("removed_in_round")
-    return meters.select(meter_type().alias("meter_type"), "building_id", "mean_reading", removed_in)
+    return meters.select(
+        meter_type().alias("meter_type"), "building_id", "mean_reading", removed_in
+    )
 
 
 def scoring_values(readings: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -106,4 +112,6 @@ def scoring_values(readings: DataFrame, buildings: DataFrame, weather: DataFrame
 
 
 def _by_meter_code(values: Mapping[int, float | list[float]]) -> Column:
-    return F.coalesce(*[F.when(F.col("meter") == code, F.lit(value)) for code, value in values.items()])
+    return F.coalesce(
+        *[F.when(F.col("meter") == code, F.lit(value)) for code, value in values.items()]
+    )

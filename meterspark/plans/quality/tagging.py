@@ -6,10 +6,11 @@ stretches that don't overlap. A reading then falls in at most one stretch of its
 so the readings are joined once and never multiplied.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import date_of
+from meterspark.operators.intervals import flatten_intervals
 from meterspark.operators.joins import join_on, lookup
 from meterspark.operators.meters import FAULTY_METERS, Meters, add_building, is_faulty
 from meterspark.sources.storage import materialize
@@ -21,7 +22,8 @@ SCOPE = ["scope", "scope_id"]
 def faulty_share(readings: DataFrame, faulty: Meters = FAULTY_METERS) -> DataFrame:
     """The number of rows, of those from faulty meters, and their percentage to two decimals."""
     counts = readings.agg(
-        F.count("*").alias("row_count"), F.count_if(is_faulty(readings, faulty)).alias("tagged_count")
+        F.count("*").alias("row_count"),
+        F.count_if(is_faulty(readings, faulty)).alias("tagged_count"),
     )
     # Decimals, because a double cannot tell whether the percentage ends in exactly a half.
     percent = F.try_divide((100 * F.col("tagged_count")).cast("decimal(18,0)"), "row_count")
@@ -36,8 +38,12 @@ def tag_with_rules(readings: DataFrame, buildings: DataFrame, rules: DataFrame)
     and a rule that names neither a site nor a building matches nothing.
     """
     dated = readings.withColumn("day", date_of())
-    meter_days = materialize(add_building(dated.select(*METER_DAY).distinct(), buildings, "site_id"))
-    stretches = materialize(_flatten(_rules_per_meter_day(meter_days, rules)))
+    meter_days = materialize(
+        add_building(dated.select(*METER_DAY).distinct(), buildings, "site_id")
+    )
+    parts = materialize(_rules_per_meter_day(meter_days, rules))
+    untimed = parts.where(F.isnull("day"))
+    stretches = materialize(flatten_intervals(parts, METER_DAY, "rule_id").unionByName(untimed))
     ts = F.col("ts")
     inside = ts.isNull() | ((ts >= F.col("start")) & (ts < F.col("end")))
     tagged = lookup(dated, stretches, METER_DAY, spread_by="ts", match_nulls=True, where=inside)
@@ -50,9 +56,13 @@ def _rules_per_meter_day(meter_days: DataFrame, rules: DataFrame) -> DataFrame:
     # A meter answers to the rules filed under its building and to those filed under its site.
     scoped = meter_days.withColumns({"building": F.col("building_id"), "site": F.col("site_id")})
     scoped = scoped.unpivot([*METER_DAY, "site_id"], ["building", "site"], *SCOPE)
-    spans = scoped.groupBy(*SCOPE).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    spans = scoped.groupBy(*SCOPE).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
     applies = _any_or_equal("rule_site", "site_id") & _any_or_equal("rule_meter", "meter")
-    matches = join_on(scoped, _daily_parts(rules, spans), [*SCOPE, "day"], match_nulls=True, where=applies)
+    matches = join_on(
+        scoped, _daily_parts(rules, spans), [*SCOPE, "day"], match_nulls=True, where=applies
+    )
     return matches.groupBy(*METER_DAY, "start", "end").agg(F.min("rule_id").alias("rule_id"))
 
 
@@ -69,7 +79,8 @@ def _daily_parts(rules: DataFrame, spans: DataFrame) -> DataFrame:
     ).join(spans, SCOPE)
     first = F.greatest(date_of("valid_from"), "first_day")
     last = F.least(date_of("valid_to"), "last_day")
-    days = F.when(F.isnotnull("first_day") & (first <= last), F.sequence(first, last)).otherwise(F.array())
+    overlaps = F.isnotnull("first_day") & (first <= last)
+    days = F.when(overlaps, F.sequence(first, last)).otherwise(F.array())
     # Readings without a time belong to the null day, which only a rule without bounds covers.
     unbounded = F.isnull("valid_from") & F.isnull("valid_to")
     days = F.when(unbounded, F.array_append(days, F.lit(None).cast("date"))).otherwise(days)
@@ -83,19 +94,5 @@ def _daily_parts(rules: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _flatten(parts: DataFrame) -> DataFrame:
-    """Cut each meter's day wherever a part starts or ends, and give each cut its smallest rule."""
-    parts = materialize(parts)
-    edges = parts.select(*METER_DAY, F.explode(F.array("start", "end")).alias("edge")).distinct()
-    cuts = edges.withColumn("next_edge", F.lead("edge").over(Window.partitionBy(*METER_DAY).orderBy("edge")))
-    edge = F.col("edge")
-    covers = edge.isNull() | ((edge >= F.col("start")) & (edge < F.col("end")))
-    return (
-        join_on(cuts, parts, METER_DAY, match_nulls=True, where=covers)
-        .groupBy(*METER_DAY, edge.alias("start"), F.col("next_edge").alias("end"))
-        .agg(F.min("rule_id").alias("rule_id"))
-    )
-
-
 def _any_or_equal(wanted: str, actual: str) -> Column:
     return F.isnull(wanted) | (F.col(wanted) == F.col(actual))

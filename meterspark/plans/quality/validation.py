@@ -39,14 +39,22 @@ def check_key(table: DataFrame, key: Sequence[str], link: str, partners: DataFra
     return both.agg(*[F.max(name).alias(name) for name in both.columns])
 
 
-def sort_out(readings: DataFrame, buildings: DataFrame, output: Location) -> tuple[DataFrame, DataFrame]:
+def sort_out(
+    readings: DataFrame, buildings: DataFrame, output: Location
+) -> tuple[DataFrame, DataFrame]:
     """Store the ``valid`` readings and a ``quarantine`` of all others with their ``status``.
 
     Of identical rows one is valid, with their number in ``deliveries``, and the rest are repeats.
     """
     register = buildings.select("building_id", F.lit(True).alias("is_registered"))
-    checked = add_building(readings, register).select(*readings.columns, _first_flaw().alias("status"))
-    distinct = checked.where(F.isnull("status")).groupBy(*readings.columns).agg(F.count("*").alias("deliveries"))
+    checked = add_building(readings, register).select(
+        *readings.columns, _first_flaw().alias("status")
+    )
+    distinct = (
+        checked.where(F.isnull("status"))
+        .groupBy(*readings.columns)
+        .agg(F.count("*").alias("deliveries"))
+    )
     valid = (output / "valid").write_table(distinct)
 
     surplus = valid.withColumns({"deliveries": F.col("deliveries") - 1, "status": F.lit("repeat")})

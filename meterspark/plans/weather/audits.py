@@ -26,7 +26,8 @@ OUTLIER_SCORE = 16.27
 def null_profile(table: DataFrame) -> DataFrame:
     """The number and percentage of nulls in each column of any table."""
     counts = table.agg(
-        F.count("*").alias("_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in table.columns]
+        F.count("*").alias("_rows"),
+        *[F.count_if(F.isnull(name)).alias(name) for name in table.columns],
     )
     return counts.unpivot("_rows", table.columns, "column_name", "null_count").select(
         "column_name",
@@ -50,7 +51,9 @@ def curves_on_both_clocks(imputed: DataFrame) -> DataFrame:
     local_hour = F.pmod(F.col("hour") - peak_hour + WARMEST_LOCAL_HOUR, F.lit(HOURS_PER_DAY))
     return (
         temperature_curves(imputed)
-        .select(*SITE, "mean_air_temperature", F.col("hour").alias("raw"), local_hour.alias("local"))
+        .select(
+            *SITE, "mean_air_temperature", F.col("hour").alias("raw"), local_hour.alias("local")
+        )
         .unpivot([*SITE, "mean_air_temperature"], ["raw", "local"], "clock", "hour")
         .select(*SITE, "clock", "hour", "mean_air_temperature")
     )

@@ -42,7 +42,9 @@ def impute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_clock_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn each site's clock offset from its temperature peak and store it for any split."""
     temperatures = impute(Tables(spark, data_dir).weather(), ["air_temperature"])
-    return (Location.output(spark, output) / "site_offsets").write_table(clock_offsets(temperatures))
+    return (Location.output(spark, output) / "site_offsets").write_table(
+        clock_offsets(temperatures)
+    )
 
 
 def localize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,9 @@ def localize_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each site's daily temperature curve before and after its clock is aligned."""
-    return audits.curves_on_both_clocks(impute(Tables(spark, data_dir).weather(), ["air_temperature"]))
+    return audits.curves_on_both_clocks(
+        impute(Tables(spark, data_dir).weather(), ["air_temperature"])
+    )
 
 
 def compare_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:

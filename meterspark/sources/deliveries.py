@@ -60,19 +60,24 @@ class Delivery:
         fields are ignored. A line that lacks a required value is rejected unless it is empty.
         """
         headers = materialize(self.headers)
-        width = headers.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
         columns = file_format.schema.fields
-        names = [file_format.header_names.get(column.name, column.name) for column in columns]
-        layouts = headers.withColumn("names", csv_fields("line", width)).select(
-            *FILE_KEY,
-            F.array(*[F.array_position("names", name) - 1 for name in names]).alias("positions"),
+        positions = [
+            F.array_position("names", file_format.header_names.get(column.name, column.name)) - 1
+            for column in columns
+        ]
+        layouts = headers.withColumn("names", F.transform(csv_fields("line"), unquote)).select(
+            *FILE_KEY, F.array(*positions).alias("positions")
         )
-        lines = lookup(self.lines.where(F.col("line") != ""), layouts, FILE_KEY, spread_by="line")
-        typed = lines.withColumn("fields", csv_fields("line", width)).withColumns(
-            {
-                column.name: parse_as(F.get("fields", F.col("positions")[index]), column.dataType)
-                for index, column in enumerate(columns)
-            }
+        texts = {
+            column.name: unquote(F.get("fields", F.col("positions")[index]))
+            for index, column in enumerate(columns)
+        }
+        typed = (
+            lookup(self.lines.where(F.col("line") != ""), layouts, FILE_KEY, spread_by="line")
+            # Exploding a single element keeps the filters below from splitting the line again.
+            .withColumn("fields", F.explode(F.array(csv_fields("line"))))
+            .withColumns(texts)
+            .withColumns({each.name: parse_as(each.name, each.dataType) for each in columns})
         )
         usable = F.lit(True)
         for name in file_format.required:

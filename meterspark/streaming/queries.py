@@ -20,20 +20,26 @@ def stream_daily_mean(spark: SparkSession, data_dir: str, output: str | None = N
     return job.catch_up(tables.stream("readings_train"))
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each meter's most recent reading from a feed that is out of order."""
     job = LatestReadings(Location.output(spark, output))
     return job.catch_up(Tables(spark, data_dir).stream("reading_updates"))
 
 
-def stream_combine_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_combine_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each update once, with its building, weather and local time."""
     tables = Tables(spark, data_dir)
     job = EnrichedUpdates(Location.output(spark, output), tables.buildings(), tables.weather())
     return job.catch_up(tables.stream("reading_updates"))
 
 
-def stream_reading_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reading_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one alert for each update that lies outside its meter's usual range."""
     tables = Tables(spark, data_dir)
     job = ReadingAlerts(Location.output(spark, output), history=tables.readings())
@@ -44,7 +50,9 @@ def stream_join_weather(spark: SparkSession, data_dir: str, output: str | None =
     """Pair streaming readings with the streaming weather reports of their site and time."""
     tables = Tables(spark, data_dir)
     job = ReadingWeatherPairs(Location.output(spark, output), tables.buildings())
-    return job.catch_up(job.interleave(tables.stream("readings_train"), tables.stream("weather_train")))
+    return job.catch_up(
+        job.interleave(tables.stream("readings_train"), tables.stream("weather_train"))
+    )
 
 
 def stream_fill_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

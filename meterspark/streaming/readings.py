@@ -14,7 +14,9 @@ from meterspark.streaming.job import StreamJob
 
 METER = ["building_id", "meter"]
 SITE_DAY = ["site_id", "meter", "dt"]
-DAILY_TOTALS = schema_of(site_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, reading_sum=DOUBLE)
+DAILY_TOTALS = schema_of(
+    site_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, reading_sum=DOUBLE
+)
 # Of a meter's updates, the last in this order is its most recent reading.
 RECENCY = ["ts", "received_at", "update_id"]
 
@@ -33,10 +35,15 @@ class SiteDailyMeans(StreamJob):
             add_building(usable, self.buildings, "site_id", how="inner")
             .withColumn("dt", date_of())
             .groupBy(*SITE_DAY)
-            .agg(F.count("meter_reading").alias("reading_count"), F.sum("meter_reading").alias("reading_sum"))
+            .agg(
+                F.count("meter_reading").alias("reading_count"),
+                F.sum("meter_reading").alias("reading_sum"),
+            )
         )
         sums = [F.sum(name).alias(name) for name in ("reading_count", "reading_sum")]
-        self.totals.replace(self.totals.read_beside(new).unionByName(new).groupBy(*SITE_DAY).agg(*sums), batch)
+        self.totals.replace(
+            self.totals.read_beside(new).unionByName(new).groupBy(*SITE_DAY).agg(*sums), batch
+        )
 
     def result(self) -> DataFrame:
         mean = F.try_divide("reading_sum", "reading_count").alias("mean_reading")
@@ -48,7 +55,9 @@ class LatestReadings(StreamJob):
 
     def __init__(self, output: Location, buckets: int = 8):
         super().__init__(output)
-        self.latest = VersionedTable(output / "latest_readings", READING_UPDATES, by_hash(METER, buckets))
+        self.latest = VersionedTable(
+            output / "latest_readings", READING_UPDATES, by_hash(METER, buckets)
+        )
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         new = rows.dropna(subset=["meter", "ts"])

@@ -45,7 +45,9 @@ class OncePerUpdate(StreamJob):
 class EnrichedUpdates(OncePerUpdate):
     """Each update with its building, weather and local time. The weather is prepared only once."""
 
-    def __init__(self, output: Location, buildings: DataFrame, weather: DataFrame, period: str = "month"):
+    def __init__(
+        self, output: Location, buildings: DataFrame, weather: DataFrame, period: str = "month"
+    ):
         self.buildings = buildings
         self.hourly = (output / "hourly_weather").stage(lambda: hourly_weather(weather))
         self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly))
@@ -56,7 +58,7 @@ class EnrichedUpdates(OncePerUpdate):
 
 
 class ReadingAlerts(OncePerUpdate):
-    """The updates that lie outside the fences of their meter's ``history``, fixed on first start."""
+    """The updates outside the fences of their meter's ``history``, fixed on first start."""
 
     def __init__(self, output: Location, history: DataFrame, period: str = "month"):
         def fences() -> DataFrame:

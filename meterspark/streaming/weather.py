@@ -12,7 +12,15 @@ from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import forward_fill, hourly_grid
 from meterspark.plans.datasets.combining import SITE_HOUR
 from meterspark.plans.weather.preparation import SITE
-from meterspark.schemas import BIGINT, DOUBLE, READINGS_TRAIN, TIME, WEATHER, WEATHER_MEASURES, schema_of
+from meterspark.schemas import (
+    BIGINT,
+    DOUBLE,
+    READINGS_TRAIN,
+    TIME,
+    WEATHER,
+    WEATHER_MEASURES,
+    schema_of,
+)
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_period
 from meterspark.streaming.job import StreamJob
@@ -56,11 +64,16 @@ class ReadingWeatherPairs(StreamJob):
         if not self.pairs.has_batch(batch):
             all_reports = self.reports.read_beside(readings).unionByName(reports)
             for_new_readings = lookup(readings, all_reports, SITE_HOUR, "inner")
-            for_old_readings = lookup(self.readings.read_beside(reports), reports, SITE_HOUR, "inner")
+            for_old_readings = lookup(
+                self.readings.read_beside(reports), reports, SITE_HOUR, "inner"
+            )
             self.pairs.append(for_new_readings.unionByName(for_old_readings), batch)
         run_together(
             rows.sparkSession,
-            [lambda: self.readings.append(readings, batch), lambda: self.reports.append(reports, batch)],
+            [
+                lambda: self.readings.append(readings, batch),
+                lambda: self.reports.append(reports, batch),
+            ],
         )
 
     def result(self) -> DataFrame:
@@ -77,12 +90,16 @@ class FilledWeather(StreamJob):
 
     def __init__(self, output: Location, period: str = "month"):
         super().__init__(output)
-        self.hours = VersionedTable(output / "filled_weather", FILLED_HOURS, by_period("ts", period))
+        self.hours = VersionedTable(
+            output / "filled_weather", FILLED_HOURS, by_period("ts", period)
+        )
         self.ends = VersionedTable(output / "series_ends", SERIES_ENDS)
 
     def apply_batch(self, rows: DataFrame, batch: str) -> None:
         reports = rows.where(is_on_the_hour())
-        spans = reports.groupBy(*SITE).agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+        spans = reports.groupBy(*SITE).agg(
+            F.min("ts").alias("earliest"), F.max("ts").alias("latest")
+        )
         sites = materialize(spans.join(self.ends.read(), SITE, "full"))
         # The hours go first: as long as they are missing, the ends are those before this batch.
         if not self.hours.has_batch(batch):
@@ -93,10 +110,14 @@ class FilledWeather(StreamJob):
         return self.hours.read().select(*WEATHER.names)
 
     def _repaired(self, reports: DataFrame, sites: DataFrame) -> DataFrame:
-        """All rows of the partitions from the earliest ``settled`` hour on, with reports applied."""
-        settled = sites.select(*SITE, F.least(add_hours("earliest", F.lit(-1)), "last_hour").alias("ts"))
+        """The partitions from the earliest ``settled`` hour on, with reports applied."""
+        settled = sites.select(
+            *SITE, F.least(add_hours("earliest", F.lit(-1)), "last_hour").alias("ts")
+        )
         oldest = min(self.hours.partitions_of(settled), default=None)
-        stored = self.hours.read(name for name in self.hours.partitions() if oldest and name >= oldest)
+        stored = self.hours.read(
+            name for name in self.hours.partitions() if oldest and name >= oldest
+        )
         stored = lookup(stored, settled.withColumnRenamed("ts", "settled"), SITE, spread_by="ts")
 
         ts, is_redone = F.col("ts"), F.coalesce(F.col("ts") >= F.col("settled"), F.lit(False))

@@ -189,7 +189,9 @@ def _updates(rng, readings):
 def _rules(rng):
     rows = [(900, None, 2, None, None, None), (901, 40, None, 2, None, None), (902,)]
     for rule_id in rng.sample(range(500), 120):
-        start = TRAIN_START + timedelta(hours=rng.choice(TRAIN_HOURS), minutes=rng.choice([0, 0, 20]))
+        start = TRAIN_START + timedelta(
+            hours=rng.choice(TRAIN_HOURS), minutes=rng.choice([0, 0, 20])
+        )
         end = start + timedelta(hours=rng.choice([-5, 0, 0.5, 1, 3, 7, 24, 60]))
         site = rng.choice([None, None, None, 13, 0])
         building = rng.choice([None, CAMPUS, CAMPUS, 778, 1, 3, UNREGISTERED])

@@ -27,7 +27,9 @@ def at(hours=0, **more):
 def frame(spark, rows, schema):
     """A DataFrame of ``rows``, which are padded with nulls to the schema's width."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return summary_table(spark, [(*row, *[None] * (len(schema) - len(row))) for row in rows], schema)
+    return summary_table(
+        spark, [(*row, *[None] * (len(schema) - len(row))) for row in rows], schema
+    )
 
 
 def tuples(result):
@@ -67,7 +69,9 @@ def power_cut(before):
             if location.path.endswith(before):
                 raise RuntimeError("power cut")
 
-    with patch.object(Location, "publishing", unreliable), pytest.raises(Exception, match="power cut"):
+    with patch.object(Location, "publishing", unreliable), pytest.raises(
+        Exception, match="power cut"
+    ):
         yield
 
 
@@ -93,7 +97,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
             assert not pc.any(pc.is_nan(got)).as_py(), f"NaN in {name}"
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(
+                got.to_numpy(), wanted.to_numpy(), tolerance, tolerance, err_msg=name
+            )
         elif not got.equals(wanted):
             assert got.to_pylist() == wanted.to_pylist(), name
 

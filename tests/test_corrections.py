@@ -45,7 +45,9 @@ def test_a_stopped_refresh_resumes_with_the_open_batches(spark, odd_dir, tmp_pat
 def test_a_month_that_gains_updates_is_applied_again(spark, odd_dir, tmp_path):
     tables, means = Tables(spark, odd_dir), DailyMeans(Location(spark, tmp_path))
     updates = tables.read("reading_updates")
-    means.refresh(tables.readings(), updates.where(F.col("received_at").cast("date") != "2016-04-15"))
+    means.refresh(
+        tables.readings(), updates.where(F.col("received_at").cast("date") != "2016-04-15")
+    )
     assert means.refresh(tables.readings(), updates) == [date(2016, 4, 1), date(2016, 6, 1)]
     assert_same_rows(means.read(), stated("refresh_daily_means", odd_dir))
 

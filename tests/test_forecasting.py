@@ -55,7 +55,9 @@ def test_linear_energy_model(spark, data_dir):
 
 
 def test_backtest(spark, data_dir):
-    rows = labelled(data_dir).dropna(subset=list(LINEAR_FEATURES)).query("meter_type == 'electricity'")
+    rows = (
+        labelled(data_dir).dropna(subset=list(LINEAR_FEATURES)).query("meter_type == 'electricity'")
+    )
     month = rows.ts.dt.to_period("M").dt.start_time.dt.date
     scores = []
     for penalty in (0.001, 0.1, 10):
@@ -64,7 +66,9 @@ def test_backtest(spark, data_dir):
             if len(train):
                 inputs, ridge = design(train), np.diag([0] + [penalty * len(train)] * 7)
                 fit = np.linalg.solve(inputs.T @ inputs + ridge, inputs.T @ train.y)
-                scores.append((penalty, start, len(train), len(test), rmse(design(test), fit, test.y)))
+                scores.append(
+                    (penalty, start, len(train), len(test), rmse(design(test), fit, test.y))
+                )
     best = pd.DataFrame(scores).groupby(0)[4].mean().idxmin()
     assert tuples(queries.backtest_model_selection(spark, data_dir)) == [
         (*score[:4], pytest.approx(score[4], abs=1e-8), score[0] == best) for score in scores
@@ -75,7 +79,9 @@ def test_meter_temperature_models(spark, data_dir):
     rows = stated("combine_train", data_dir).to_pandas().dropna(subset="air_temperature")
     groups = rows[rows.meter_reading >= 0].groupby(METER)
     models = tuples(queries.meter_temperature_models(spark, data_dir))
-    assert [model[:3] for model in models] == [(*key, n) for key, n in groups.size().items() if n >= 48]
+    assert [model[:3] for model in models] == [
+        (*key, n) for key, n in groups.size().items() if n >= 48
+    ]
     for building, name, _, *coefficients, error in models:
         own = groups.get_group((building, name))
         excess = own.air_temperature - 18
@@ -123,7 +129,9 @@ def test_holdout_readings_influence_no_prediction(spark, odd_dir, tmp_path):
 def test_test_predictions_follow_each_meters_level(spark, data_dir):
     forecast = queries.predict_test_readings(spark, data_dir).toPandas()
     assert_usable(forecast)
-    assert sorted(forecast.row_id) == sorted(stated("calendar_flags", data_dir)["row_id"].to_pylist())
+    assert sorted(forecast.row_id) == sorted(
+        stated("calendar_flags", data_dir)["row_id"].to_pylist()
+    )
     trained = labelled(data_dir).groupby(METER).y.agg(["mean", "size"]).query("size >= 100")
     predicted = forecast.assign(y=np.log1p(forecast.prediction)).groupby(METER).y
     meters = trained.join(predicted.agg(level="mean", values="nunique"), how="inner")
@@ -137,7 +145,9 @@ def test_a_loaded_model_predicts_what_the_trained_one_did(spark, odd_dir, tmp_pa
     trained, location = ForecastModel.fit(*inputs), Location(spark, tmp_path) / "model"
     trained.save(location)
     models = trained, ForecastModel.load(location)
-    assert_same_rows(*[model.predict(*inputs).select(*METER, "ts", "prediction") for model in models])
+    assert_same_rows(
+        *[model.predict(*inputs).select(*METER, "ts", "prediction") for model in models]
+    )
 
 
 def test_importance_finds_the_features_that_made_the_readings(spark, tmp_path):
@@ -165,7 +175,13 @@ def test_importance_finds_the_features_that_made_the_readings(spark, tmp_path):
 def test_load_shape_clusters(spark, data_dir):
     rows = stated("combine_train", data_dir).to_pandas()
     rows = rows[(rows.meter_type == "electricity") & (rows.meter_reading > 0)]
-    levels = np.log1p(rows.meter_reading).groupby([rows.building_id, rows.hour]).mean().unstack().dropna()
+    levels = (
+        np.log1p(rows.meter_reading)
+        .groupby([rows.building_id, rows.hour])
+        .mean()
+        .unstack()
+        .dropna()
+    )
     result = queries.load_shape_clusters(spark, data_dir).orderBy("building_id").toPandas()
     profiles = np.stack(result.profile)
     assert list(result.building_id) == list(levels.index)

@@ -1,5 +1,7 @@
 """Column expressions, on hand-worked values."""
 
+import csv
+import io
 import math
 import sys
 from datetime import date, datetime
@@ -35,7 +37,11 @@ def test_unknown_meter_type_is_refused():
 
 
 def test_hours_are_numbered_across_daylight_saving_and_before_1970(spark):
-    moments = [datetime(2016, 3, 13, 2, 30), datetime(2016, 11, 6, 1, 59), datetime(1969, 12, 31, 23, 1)]
+    moments = [
+        datetime(2016, 3, 13, 2, 30),
+        datetime(2016, 11, 6, 1, 59),
+        datetime(1969, 12, 31, 23, 1),
+    ]
     floored = timestamps.hour_start(timestamps.hour_number("x"))
     assert_maps(spark, floored, "timestamp_ntz", {t: t.replace(minute=0) for t in moments})
 
@@ -85,7 +91,9 @@ def test_precipitation_bands(spark):
 
 def test_floor_bands(spark):
     cases = {0: "none", 1: "01 flr", 4: "02-4 flr", 5: "05-9 flr", 19: "10-20 flr", 20: "20+ flr"}
-    assert_maps(spark, bands.band_label("x", bands.FLOOR_COUNT_BANDS), "int", cases | {None: "none"})
+    assert_maps(
+        spark, bands.band_label("x", bands.FLOOR_COUNT_BANDS), "int", cases | {None: "none"}
+    )
 
 
 @pytest.mark.parametrize(
@@ -97,7 +105,9 @@ def test_floor_bands(spark):
     ],
 )
 def test_quantile_bins_close_on_the_right(spark, edges, include_top, expected):
-    labels = evaluate(spark, bands.quantile_bin("x", edges, include_top), "int", [*range(1, 10), None])
+    labels = evaluate(
+        spark, bands.quantile_bin("x", edges, include_top), "int", [*range(1, 10), None]
+    )
     assert labels == [*expected.split(), "none"]
 
 
@@ -124,6 +134,22 @@ def test_magnitude_cells_keep_the_order_of_all_doubles(spark, resolution):
     assert len(set(cells)) == len(values) - 3
 
 
+def test_fields_survive_a_round_trip_through_csv(spark):
+    pieces = ["", "a", " ", ",", '"', '""', "\\", "#", "é", "\t"]
+    records = [[a + b, b + a + b, "z"] for a in pieces for b in pieces]
+    lines = io.StringIO()
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        csv.writer(lines, quoting=quoting).writerows(records)
+    fields = F.transform(text.csv_fields("x"), text.unquote)
+    assert evaluate(spark, fields, "string", lines.getvalue().splitlines()) == records * 2
+
+
+def test_lines_may_have_any_number_of_fields_of_any_length(spark):
+    lines = ['"a",b' + ",x" * 30_000, "a,b" + ",x" * 30_000, 'a,b,"' + 'x""' * 30_000 + '"']
+    first_two = F.transform(F.slice(text.csv_fields("x"), 1, 2), text.unquote)
+    assert evaluate(spark, first_two, "string", lines) == [["a", "b"]] * 3
+
+
 def test_only_finite_decimal_numbers_are_read(spark):
     cases = {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5, "1E3": 1000}
     refused = dict.fromkeys(["NaN", "inf", "1e999", "1d", "0x10", "1\t", "1,5", ""])

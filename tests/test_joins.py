@@ -34,6 +34,17 @@ def test_a_hot_key_is_shared_among_the_tasks(facts, table, set_conf, without_bro
     assert max(row["count"] for row in tasks.collect()) < 0.25 * FACT_ROWS
 
 
+def test_a_mass_of_identical_facts_is_split_by_adaptive_execution(
+    facts, table, set_conf, without_broadcasts, capsys
+):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    joined = lookup(facts, table, ["key"])
+    joined.toArrow()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_only_a_table_that_measures_small_is_broadcast(facts, table, set_conf, capsys):
     lookup(facts, table, ["key"]).explain()
     assert "Broadcast" in capsys.readouterr().out
@@ -55,7 +66,8 @@ def test_size_counts_text_and_arrays(spark):
 
 
 @pytest.mark.parametrize(
-    ("threshold", "limit"), [("1MB", 8 * 2**20), ("100b", 800), ("-1", -8), ("2g", MAX_BROADCAST_BYTES)]
+    ("threshold", "limit"),
+    [("1MB", 8 * 2**20), ("100b", 800), ("-1", -8), ("2g", MAX_BROADCAST_BYTES)],
 )
 def test_the_broadcast_limit_follows_the_session(spark, set_conf, threshold, limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)

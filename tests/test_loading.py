@@ -26,9 +26,12 @@ def deliveries(tmp_path_factory):
 
 @pytest.mark.parametrize("split", schemas.SPLITS)
 @pytest.mark.parametrize(
-    ("kind", "load"), [("readings", loading.load_reading_files), ("weather", loading.load_weather_files)]
+    ("kind", "load"),
+    [("readings", loading.load_reading_files), ("weather", loading.load_weather_files)],
 )
-def test_files_give_the_stated_rows_and_rejects(spark, deliveries, odd_dir, tmp_path, kind, load, split):
+def test_files_give_the_stated_rows_and_rejects(
+    spark, deliveries, odd_dir, tmp_path, kind, load, split
+):
     expected = stated(f"load_{kind}", odd_dir).filter(pc.field("split") == split)
     assert_same_rows(load(spark, deliveries, split, str(tmp_path)), expected.drop("split"))
 
@@ -50,7 +53,9 @@ def test_a_large_file_is_read_in_splits_under_its_one_header(spark, tmp_path, se
     (tmp_path / "train.csv").write_text("\n".join(lines))
     loaded = loading.load_reading_files(spark, str(tmp_path), "train", str(tmp_path / "out"))
     assert len(loaded.inputFiles()) > 5
-    assert tuples(loaded.select("building_id", "meter_reading")) == [(n, n + 0.5) for n in range(3000)]
+    assert tuples(loaded.select("building_id", "meter_reading")) == [
+        (n, n + 0.5) for n in range(3000)
+    ]
 
 
 @pytest.mark.parametrize("load", [loading.load_reading_files, loading.load_weather_files])
@@ -106,7 +111,9 @@ def test_features_from_files_equal_features_from_tables(spark, data_dir, tmp_pat
     assert_same_rows(queries.prepare_from_files(spark, data_dir), expected)
 
 
-def test_preparation_resumes_without_redoing_stages(spark, deliveries, odd_dir, tmp_path, monkeypatch):
+def test_preparation_resumes_without_redoing_stages(
+    spark, deliveries, odd_dir, tmp_path, monkeypatch
+):
     output = tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(preparation, "clock_offsets", lambda _: 1 / 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterspark.operators import ordering
 from meterspark.operators.cumulative import with_earlier_totals
 from meterspark.operators.distributions import histograms, spanning_bins
+from meterspark.operators.intervals import flatten_intervals
 from meterspark.operators.quantiles import box_statistics, exact_quantiles
 from meterspark.plans.datasets.queries import sample_readings, sort_readings
 from meterspark.sources.tables import Tables
@@ -91,7 +92,11 @@ def test_sorted_readings_are_stored_in_order(spark, odd_dir, tmp_path, set_conf)
 
 def test_top_k_breaks_ties_by_the_lower_key(spark):
     rows = frame(spark, [(4, 1.0), (3, 5.0), (2, 5.0), (1, 1.0)], "id int, score double")
-    assert tuples(ordering.top_k(rows, 3, F.col("score"), "id")) == [(1, 2, 5), (2, 3, 5), (3, 1, 1)]
+    assert tuples(ordering.top_k(rows, 3, F.col("score"), "id")) == [
+        (1, 2, 5),
+        (2, 3, 5),
+        (3, 1, 1),
+    ]
 
 
 def test_repeat_rows_handles_none_and_very_many_copies(spark):
@@ -127,3 +132,21 @@ def test_earlier_totals_see_strictly_earlier_rows_only(spark, max_day_rows):
     assert tuples(with_earlier_totals(table, {"own": ["key"]}, "amount", max_day_rows)) == [
         (*row, sum(amounts), len(amounts)) for row, amounts in zip(rows, earlier)
     ]
+
+
+def test_flattened_intervals_give_each_point_its_smallest_label(spark):
+    rng = np.random.default_rng(3)
+    rows = [
+        (key, int(start), int(start + rng.integers(-2, longest)), int(rng.integers(500)))
+        for key, longest in (("sparse", 5), ("nested", 300), (None, 40))
+        for start in rng.integers(0, 300, 120)
+    ]
+    intervals = frame(spark, rows, "key string, start int, end int, label int")
+    pieces = tuples(flatten_intervals(intervals, ["key"], "label"))
+    points = [((key, n), label) for key, start, end, label in pieces for n in range(start, end)]
+    expected = {
+        (key, point): label
+        for key, start, end, label in sorted(rows, key=lambda row: -row[3])
+        for point in range(start, end)
+    }
+    assert (len(points), dict(points)) == (len(expected), expected)

@@ -17,7 +17,9 @@ UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 def runs(request, spark):
     """A data folder and the selected jobs' futures; running a few at once hides their latency."""
     folder = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
 
     def run(name):
         result = JOBS[name](spark, folder)

@@ -7,7 +7,11 @@ import pytest
 from meterspark.operators.correlation import correlate, correlate_with_lookup
 from meterspark.operators.mahalanobis import SingularCovarianceError, fit_baseline, trim_outliers
 from meterspark.plans.profiling.queries import correlation_matrix, lag_correlation
-from meterspark.plans.quality.queries import mahalanobis_scores, peel_outlier_meters, trimmed_mahalanobis
+from meterspark.plans.quality.queries import (
+    mahalanobis_scores,
+    peel_outlier_meters,
+    trimmed_mahalanobis,
+)
 from tests.support import at, frame, stated, tuples, write_tables
 
 POINTS = "x double, y double"
@@ -18,7 +22,9 @@ def assert_matches_pandas(result, table):
     values = table[list(matrices.index)].astype(float)
     present = values.notna().astype(int)
     np.testing.assert_array_equal(matrices["pair_count"], present.T @ present)
-    np.testing.assert_allclose(matrices["correlation"], (values - values.median()).corr(), atol=1e-9)
+    np.testing.assert_allclose(
+        matrices["correlation"], (values - values.median()).corr(), atol=1e-9
+    )
 
 
 @pytest.mark.parametrize(("job", "size"), [(correlation_matrix, 11), (lag_correlation, 21)])
@@ -45,7 +51,9 @@ def test_correlation_survives_offsets_and_spots_constants_per_pair(spark):
 
 
 def test_pooling_keeps_a_constant_measure_constant(spark):
-    facts = frame(spark, [(key, 0.1) for key in range(1, 9) for _ in range(key)], "key int, v double")
+    facts = frame(
+        spark, [(key, 0.1) for key in range(1, 9) for _ in range(key)], "key int, v double"
+    )
     table = frame(spark, [(key, key / 3) for key in range(1, 9)], "key int, w double")
     assert ("v", "w", 36, None) in tuples(correlate_with_lookup(facts, "v", table, ["key"]))
 
@@ -94,9 +102,13 @@ def test_trimming_reaches_rows_that_first_lay_deep_inside(spark):
 
 
 def test_a_supplied_covariance_keeps_the_baselines_mean(spark):
-    baseline = fit_baseline(frame(spark, [(0, 0), (2, 0), (0, 2), (2, 2), (9,)], POINTS), ["x", "y"])
+    baseline = fit_baseline(
+        frame(spark, [(0, 0), (2, 0), (0, 2), (2, 2), (9,)], POINTS), ["x", "y"]
+    )
     points = frame(spark, [(1, 1), (2, 2), (3, 1), (1,)], POINTS)
-    scores = tuples(points.select(baseline.distance(), baseline.with_covariance(np.eye(2)).distance()))
+    scores = tuples(
+        points.select(baseline.distance(), baseline.with_covariance(np.eye(2)).distance())
+    )
     np.testing.assert_allclose(scores[:3], [(0, 0), (1.5, 2), (3, 4)], atol=1e-12)
     assert scores[3] == (None, None)
     with pytest.raises(ValueError, match="symmetric"):
@@ -116,7 +128,9 @@ def test_peeling_equals_removing_rows_again_and_again(spark, data_dir):
     expected = {}
     for name, left in rows.groupby("meter_type"):
         means = left.groupby("building_id").meter_reading.mean()
-        expected |= {(name, building): [pytest.approx(mean), None] for building, mean in means.items()}
+        expected |= {
+            (name, building): [pytest.approx(mean), None] for building, mean in means.items()
+        }
         for number in range(1, len(means)):
             level = left.meter_reading.mean()
             too_high = left.building_id.map(means) > 4 * level
@@ -125,7 +139,8 @@ def test_peeling_equals_removing_rows_again_and_again(spark, data_dir):
             for building in left.building_id[too_high].unique():
                 expected[name, building][1] = number
             left = left[~too_high]
-    assert {row[:2]: list(row[2:]) for row in tuples(peel_outlier_meters(spark, data_dir))} == expected
+    result = tuples(peel_outlier_meters(spark, data_dir))
+    assert {row[:2]: list(row[2:]) for row in result} == expected
 
 
 def test_peeling_has_no_limit_and_stops_at_a_mean_that_is_not_positive(spark, tmp_path):

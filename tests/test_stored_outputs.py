@@ -25,7 +25,8 @@ def test_the_exploration_resumes_and_stores_each_stated_profile(spark, odd_dir,
     assert finished.items() < file_times(tmp_path).items()
     assert len(sizes) == 26
     for name, size in sizes:
-        expected = stated(name, odd_dir) if name in catalog.sql_files() else catalog.jobs()[name](spark, odd_dir)
+        is_stated = name in catalog.sql_files()
+        expected = stated(name, odd_dir) if is_stated else catalog.jobs()[name](spark, odd_dir)
         stored = pq.read_table(tmp_path / name)
         assert size == stored.num_rows
         assert_same_rows(stored, expected)
@@ -39,7 +40,9 @@ def test_an_exploration_of_nothing_reports_empty_tables(spark, empty_dir):
 def test_valid_rows_and_quarantine_add_up_to_the_input(spark, odd_dir, tmp_path):
     validate_readings(spark, odd_dir, str(tmp_path))
     readings = Tables(spark, odd_dir).readings()
-    valid, quarantine = [spark.read.parquet(str(tmp_path / name)) for name in ("valid", "quarantine")]
+    valid, quarantine = [
+        spark.read.parquet(str(tmp_path / name)) for name in ("valid", "quarantine")
+    ]
     together = valid.select(readings.columns).union(quarantine.select(readings.columns))
     assert_same_rows(together, readings)
     assert quarantine.select("status").distinct().count() == 7
@@ -64,13 +67,17 @@ def test_tagging_reports_its_percentage(spark, odd_dir, caplog):
 def test_combining_takes_other_offsets_and_lags(spark, odd_dir):
     offsets = frame(spark, [(13, 2)], "site_id long, hour_offset int")
     wide = combine_tables(*Tables(spark, odd_dir).inputs(), offsets, ["wind_speed"], lag_hours=2)
-    assert [name for name in wide.columns if "_lag_" in name] == ["wind_speed_lag_1", "wind_speed_lag_2"]
+    assert [name for name in wide.columns if "_lag_" in name] == [
+        "wind_speed_lag_1",
+        "wind_speed_lag_2",
+    ]
     assert tuples(wide.select("site_id", "hour_offset").dropna().distinct()) == [(13, 2)]
 
 
 def test_the_command_line_lists_every_job(capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(catalog.jobs())
 
 
 @pytest.fixture
@@ -78,7 +85,9 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr("meterspark.cli.build_session", lambda: spark)
 
 
-@pytest.mark.parametrize(("job", "table"), [("daily_mean",) * 2, ("site_clock_offsets", "site_offsets")])
+@pytest.mark.parametrize(
+    ("job", "table"), [("daily_mean",) * 2, ("site_clock_offsets", "site_offsets")]
+)
 def test_the_command_line_stores_a_result(shared_session, tiny_dir, tmp_path, job, table):
     main(["run", job, "--data", tiny_dir, "--output", str(tmp_path)])
     assert_same_rows(pq.read_table(tmp_path / table), stated(job, tiny_dir))

@@ -1,4 +1,4 @@
-"""Streams reach the stated result whatever the batches, their order and the crashes between them."""
+"""Streams reach the stated result whatever the batches, their order and any crashes."""
 
 from pathlib import Path
 

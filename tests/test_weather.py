@@ -54,14 +54,18 @@ def test_a_missing_key_column_is_refused(reports, column):
 
 def test_the_earliest_warmest_hour_sets_the_offset(spark):
     warm = {(1, 19): 5.0, (2, 0): 5.0, (3, 19): 5.0, (3, 20): 5.0 + 1e-12}
-    rows = [(site, at(hour), warm.get((site, hour), 1.0)) for site in (1, 2, 3) for hour in range(24)]
+    rows = [
+        (site, at(hour), warm.get((site, hour), 1.0)) for site in (1, 2, 3) for hour in range(24)
+    ]
     hours = frame(spark, [*rows, (4, at())], WEATHER)
     assert tuples(clock_offsets(hours)) == [(1, 19, 5), (2, 0, -14), (3, 19, 5)]
     assert (3, 20, 6) in tuples(clock_offsets(hours, keep_ties=True))
 
 
 def test_local_time_replaces_an_old_offset(spark):
-    rows = frame(spark, [(1, at(2), 99), (2, at(2), 99)], "site_id long, ts timestamp_ntz, hour_offset int")
+    rows = frame(
+        spark, [(1, at(2), 99), (2, at(2), 99)], "site_id long, ts timestamp_ntz, hour_offset int"
+    )
     local = localize(rows, frame(spark, [(1, 5)], "site_id long, hour_offset int"))
     assert tuples(local) == [(1, at(2), 5, at(-3), 12, 3, 21), (2, at(2), *[None] * 5)]
 
