@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 6
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run ``actions`` on threads that inherit the caller's context; return the results in order.
 
     If one fails, the others still finish before its error is raised.
@@ -32,4 +32,4 @@ def for_each(
 ) -> dict[str, Result]:
     """Run ``action`` for all ``names`` together, and return its results by name."""
     names = list(names)
-    return dict(zip(names, run_together(spark, [partial(action, name) for name in names])))
+    return dict(zip(names, run_together(spark, *[partial(action, name) for name in names])))

@@ -1,6 +1,7 @@
 """How large a table is, and what follows from that for broadcasts and parallelism."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(on_disk * IN_MEMORY_EXPANSION, MAX_BROADCAST_BYTES)
 
 
-def use_all_cores(frame: DataFrame, by: str = "ts") -> DataFrame:
-    """Deal out an input that is too small on disk to occupy every core; leave a larger one alone.
+def use_all_cores(frame: DataFrame, by: Sequence[str] = ("ts",)) -> DataFrame:
+    """Deal out an input that is too small on disk to occupy half the cores; leave others alone.
 
     This pays before work that costs far more per row than reading it, such as widening.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(cores, by) if estimate < cores * MIN_SCAN_BYTES_PER_TASK / 2 else frame
+    is_small = estimate < MIN_SCAN_BYTES_PER_TASK * cores / 2
+    return frame.repartition(cores, *by) if is_small else frame

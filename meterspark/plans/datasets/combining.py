@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterspark.concurrency import run_together
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.sizing import use_all_cores
@@ -15,9 +16,11 @@ from meterspark.plans.weather.preparation import (
     add_local_time,
     clock_offsets,
     impute,
+    learn_offsets,
     register_with_offsets,
 )
 from meterspark.sources.storage import materialize
+from meterspark.sources.tables import Tables
 
 # The time comes first because it tells rows apart sooner when a join has to sort them.
 SITE_HOUR = ["ts", "site_id"]
@@ -62,3 +65,13 @@ def combine_tables(
     if offsets is None:
         offsets = materialize(clock_offsets(hourly))
     return enrich(readings, buildings, hourly, offsets)
+
+
+def combine_test_tables(tables: Tables) -> DataFrame:
+    """Build the wide test table from test weather, on the clocks of the training weather."""
+    hourly, offsets = run_together(
+        tables.spark,
+        lambda: materialize(hourly_weather(tables.weather("test"))),
+        lambda: learn_offsets(tables.weather("train")),
+    )
+    return enrich(tables.readings("test"), tables.buildings(), hourly, offsets)

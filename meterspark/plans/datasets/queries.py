@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterspark.concurrency import run_together
 from meterspark.operators.ordering import repeatable_sample, with_position
 from meterspark.operators.reshaping import stack_tables
 from meterspark.plans.datasets import splitting
-from meterspark.plans.datasets.combining import combine_tables
-from meterspark.plans.weather.preparation import learn_offsets
+from meterspark.plans.datasets.combining import combine_tables, combine_test_tables
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
@@ -22,16 +22,18 @@ def combine_train(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def combine_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the wide test table, on the clocks that were learned from the training weather."""
-    tables = Tables(spark, data_dir)
-    combined = combine_tables(*tables.inputs("test"), learn_offsets(tables.weather("train")))
+    combined = combine_test_tables(Tables(spark, data_dir))
     return (Location.output(spark, output) / "combined_test").write_table(combined)
 
 
 def split_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the earlier 80 percent of the clean wide table for training and hold out the rest."""
     tables = Tables(spark, data_dir)
-    cutoff = splitting.find_cutoff(tables.readings())
-    combined = combine_tables(*tables.inputs())
+    cutoff, combined = run_together(
+        spark,
+        lambda: splitting.find_cutoff(tables.readings()),
+        lambda: combine_tables(*tables.inputs()),
+    )
     stored = splitting.store_halves(combined, cutoff, Location.output(spark, output))
     return stack_tables("split", stored.halves)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from meterspark.functions.timestamps import is_on_the_hour
 from meterspark.operators.meters import clean_rows
 from meterspark.operators.timeseries import add_lags_across_gaps
-from meterspark.plans.datasets.combining import combine_tables
+from meterspark.plans.datasets.combining import combine_tables, combine_test_tables
 from meterspark.plans.features import calendars, categories, encoding
 from meterspark.plans.features.transformers import (
     FEATURE_STEPS,
@@ -36,7 +36,8 @@ def test_features(spark: SparkSession, data_dir: str, output: str | None = None)
     saved = folder / "feature_preparation"
     with saved.publishing() as draft:
         FeaturePreparation(keep=KEYS_AND_LABEL).save(draft.path)
-    features = FeaturePreparation.load(saved.path).transform(_test_rows(Tables(spark, data_dir)))
+    combined = combine_test_tables(Tables(spark, data_dir))
+    features = FeaturePreparation.load(saved.path).transform(combined)
     return (folder / "test_features").write_table(features)
 
 
@@ -60,7 +61,7 @@ def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
         FeaturePreparation(skip=skipped, keep=["row_id"]),
         RoleSelection(roles=["numeric", "categorical_cyclic"], keep=["row_id"]),
     ]
-    return PipelineModel(stages).transform(_test_rows(Tables(spark, data_dir)))
+    return PipelineModel(stages).transform(combine_test_tables(Tables(spark, data_dir)))
 
 
 def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,3 @@ def target_encode_test(spark: SparkSession, data_dir: str, output: str | None =
 
 def _clean_training_rows(tables: Tables, **options) -> DataFrame:
     return clean_rows(combine_tables(*tables.inputs("train"), **options))
-
-
-def _test_rows(tables: Tables) -> DataFrame:
-    return combine_tables(*tables.inputs("test"), learn_offsets(tables.weather("train")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark import schemas
-from meterspark.functions.text import csv_fields, parse_as
+from meterspark.functions.text import csv_fields, parse_as, unquote
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import Location, materialize
 

@@ -55,7 +55,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     outside = Location.scratch(spark)
     with Location.scratch_scope():
-        inside = [Location.scratch(spark), *run_together(spark, [lambda: Location.scratch(spark)])]
+        inside = [Location.scratch(spark), *run_together(spark, lambda: Location.scratch(spark))]
         assert all(folder.exists() for folder in inside)
     assert outside.exists()
     assert not any(folder.exists() for folder in inside)
