@@ -1,5 +1,9 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Return ``value`` as a column, looking it up by name if it is text."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_present(columns: Iterable[ColumnOrName]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, map(F.isnotnull, columns))

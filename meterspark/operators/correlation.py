@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.functions import all_present
 from meterspark.operators.joins import lookup
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.schemas import BIGINT, DOUBLE, TEXT, schema_of
@@ -16,7 +17,7 @@ CORRELATIONS = schema_of(column_a=TEXT, column_b=TEXT, pair_count=BIGINT, correl
 
 def pearson(a: str, b: str) -> tuple[Column, Column]:
     """The aggregates ``pair_count`` and ``correlation``, which is null if a side is constant."""
-    paired = F.col(a).isNotNull() & F.col(b).isNotNull()
+    paired = all_present([a, b])
     x, y = F.when(paired, F.col(a)), F.when(paired, F.col(b))
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.operators.sizing import broadcast_limit, size_in_memory
+from meterspark.sources.storage import materialize
 
 # The most that a task may hold in a hash table; beyond it a join sorts, which can spill.
 MAX_HASH_BYTES_PER_TASK = 32 * 2**20
@@ -41,19 +42,26 @@ def lookup(
     size = size_in_memory(table)
     if size <= broadcast_limit(spark):
         return join_on(facts, F.broadcast(table), keys, how, match_nulls, where)
-    if spread_by and (hot := hot_key_hashes(facts, keys)):
-        salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
-        facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-        # Equal keys hash alike only if their types agree.
-        table = table.withColumns(
-            {key: table[key].try_cast(facts.schema[key].dataType) for key in keys}
-        )
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if spread_by and (hot := _hot_key_hashes(facts, keys)):
+        facts, table = _salted(facts, table, keys, hot, spread_by, partitions)
         keys.append("_salt")
     strategy = "shuffle_hash" if size <= partitions * MAX_HASH_BYTES_PER_TASK else "merge"
     return join_on(facts, table.hint(strategy), keys, how, match_nulls, where).drop("_salt")
 
 
+def needed_rows(table: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large ``table`` down to the rows that a small batch of ``facts`` can look up.
+
+    The table is then scanned for each batch of a stream, but not shuffled. It is returned as it is
+    if it can be broadcast itself, or if the batch's keys cannot.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    keys = facts.select(*on).distinct()
+    if size_in_memory(table) <= limit or size_in_memory(keys) > limit:
+        return table
+    return materialize(join_on(table, F.broadcast(keys), on, "left_semi"))
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -72,8 +80,26 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Find the keys with very many rows from a sample. A miss costs time, never a row."""
     sampled = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     hot = sampled.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
     return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def _salted(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: list[int],
+    spread_by: str,
+    salt_count: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a hot key one of the salts, and the table's rows of that key all."""
+    # Equal keys hash alike only if their types agree.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    salts = F.when(key_hash.isin(hot), salt_count).otherwise(1)
+    return (
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -1,14 +1,12 @@
 """A stored readings table into which updates are merged."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.operators.joins import lookup
 from meterspark.operators.ordering import latest_per_key
-from meterspark.schemas import READING_UPDATES, READINGS_TRAIN
+from meterspark.schemas import READINGS_TRAIN, READING_UPDATES
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_period
 
@@ -50,7 +48,7 @@ class ReadingStore:
             stored.select(READING_KEY), winners.select(READING_KEY), READING_KEY, "left_semi"
         )
         inserted = winners.join(known.distinct(), READING_KEY, "left_anti")
-        self.table.replace(corrected.unionByName(inserted), f"merge-{uuid.uuid4().hex}")
+        self.table.replace(corrected.unionByName(inserted))
 
     def read(self) -> DataFrame:
         """The current readings; ``update_id`` is null on those that no update has touched."""

@@ -10,21 +10,18 @@ from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.sizing import use_all_cores
 from meterspark.operators.timeseries import add_lags
 from meterspark.plans.weather.preparation import (
-    LAG_HOURS,
     LAGGED_MEASURES,
-    SITE,
+    LAG_HOURS,
     add_local_time,
     clock_offsets,
     impute,
     learn_offsets,
     register_with_offsets,
 )
+from meterspark.schemas import SITE, SITE_HOUR
 from meterspark.sources.storage import materialize
 from meterspark.sources.tables import Tables
 
-# The time comes first because it tells rows apart sooner when a join has to sort them.
-SITE_HOUR = ["ts", "site_id"]
-
 
 def hourly_weather(
     weather: DataFrame, lagged: Sequence[str] = LAGGED_MEASURES, lag_hours: int = LAG_HOURS

@@ -17,6 +17,7 @@ from meterspark.plans.features.transformers import (
     RoleSelection,
 )
 from meterspark.plans.weather.preparation import LAG_HOURS, learn_offsets
+from meterspark.schemas import METER
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
@@ -81,10 +82,9 @@ def flag_site_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_reading_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each meter's hourly consumption its values of one to three hours earlier."""
-    meter = ["building_id", "meter"]
     values = Tables(spark, data_dir).readings().dropna().where(is_on_the_hour())
-    hourly = values.groupBy(*meter, "ts").agg(F.avg("meter_reading").alias("reading"))
-    return add_lags_across_gaps(hourly, meter, "reading", LAG_HOURS)
+    hourly = values.groupBy(*METER, "ts").agg(F.avg("meter_reading").alias("reading"))
+    return add_lags_across_gaps(hourly, METER, "reading", LAG_HOURS)
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from meterspark.operators.regression import fit_linear
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.datasets.splitting import half_conditions, half_name
 from meterspark.plans.features.encoding import LABEL, labelled_rows
-from meterspark.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, DOUBLES, TEXT, schema_of
+from meterspark.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, DOUBLES, METER, TEXT, schema_of
 from meterspark.sources.storage import materialize
 from meterspark.sources.summaries import summary_table
 
@@ -141,7 +141,7 @@ def temperature_models(readings: DataFrame, buildings: DataFrame, hourly: DataFr
     usable = readings.where(is_known_meter() & (F.col("meter_reading") >= 0))
     degrees = degree_hours()
     rows = add_weather(add_building(usable, buildings, "site_id"), hourly).withColumns(degrees)
-    models = least_squares_by_group(rows, ["building_id", "meter"], list(degrees), "meter_reading")
+    models = least_squares_by_group(rows, METER, list(degrees), "meter_reading")
     return decode_meter(models.where(F.col("row_count") >= MIN_ROWS_PER_METER)).withColumnsRenamed(
         {
             "intercept": "base_load",

@@ -29,8 +29,8 @@ from meterspark.plans.features.encoding import (
 )
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
 from meterspark.plans.weather.preparation import (
-    LAG_HOURS,
     LAGGED_MEASURES,
+    LAG_HOURS,
     add_local_time,
     clock_offsets,
     register_with_offsets,

@@ -11,9 +11,9 @@ from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, decode_meter, measured
 from meterspark.operators.ordering import top_k
 from meterspark.operators.quantiles import HALF, box_statistics, exact_quantiles
+from meterspark.schemas import METER
 from meterspark.sources.storage import materialize
 
-METER = ["building_id", "meter"]
 TOP_COUNT = 10
 # Means that agree to this many decimals tie in a ranking.
 RANKING_DECIMALS = 6

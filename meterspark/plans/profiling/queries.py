@@ -15,11 +15,10 @@ from meterspark.plans.profiling.report import explore
 from meterspark.plans.weather.preparation import (
     EXPLORED_LAG_MEASURES,
     LAG_HOURS,
-    SITE,
     impute,
     learn_offsets,
 )
-from meterspark.schemas import BIGINT, SPLITS, TEXT, WEATHER_MEASURES, schema_of
+from meterspark.schemas import BIGINT, SITE, SPLITS, TEXT, WEATHER_MEASURES, schema_of
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables

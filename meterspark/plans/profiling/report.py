@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 
 from meterspark.concurrency import for_each
 from meterspark.operators.reshaping import stack_tables
-from meterspark.plans.datasets.combining import SITE_HOUR, add_weather, hourly_weather
+from meterspark.plans.datasets.combining import add_weather, hourly_weather
 from meterspark.plans.datasets.splitting import summarize_split
 from meterspark.plans.profiling import daily, meters, rollups, shapes, weather_effects
 from meterspark.plans.quality.tagging import faulty_share
 from meterspark.plans.weather import audits
 from meterspark.plans.weather.preparation import EXPLORED_LAG_MEASURES, clock_offsets, impute
-from meterspark.schemas import SPLITS, WEATHER_MEASURES
+from meterspark.schemas import SITE_HOUR, SPLITS, WEATHER_MEASURES
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 

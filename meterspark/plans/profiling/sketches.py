@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterspark.functions.meters import METER_TYPES
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, decode_meter, measured
-from meterspark.schemas import DOUBLE, INT, schema_of
+from meterspark.schemas import DOUBLE, INT, METER, schema_of
 from meterspark.sources.summaries import summary_table
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -42,7 +42,7 @@ def site_quantiles(
 
 def daily_activity(readings: DataFrame) -> DataFrame:
     """Per date, the exact number of rows and estimates of the distinct buildings and meters."""
-    meter = F.when(F.isnotnull("meter"), F.xxhash64("building_id", "meter"))
+    meter = F.when(F.isnotnull("meter"), F.xxhash64(*METER))
     return (
         readings.where(F.isnotnull("ts"))
         .groupBy(date_of().alias("dt"))

@@ -9,9 +9,9 @@ from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.ordering import top_k
 from meterspark.operators.sizing import use_all_cores
 from meterspark.operators.timeseries import lag_name
-from meterspark.plans.datasets.combining import SITE_HOUR, add_weather
+from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.weather.preparation import EXPLORED_LAG_MEASURES, LAG_HOURS
-from meterspark.schemas import WEATHER_MEASURES
+from meterspark.schemas import METER, SITE_HOUR, WEATHER_MEASURES
 
 BUILDING_MEASURES = ("square_feet", "year_built", "floor_count")
 LAGS = range(LAG_HOURS + 1)
@@ -47,10 +47,10 @@ def temperature_response(readings: DataFrame, buildings: DataFrame, hourly: Data
     ]
     meters = (
         add_weather(sited, hourly)
-        .groupBy("building_id", "meter")
+        .groupBy(*METER)
         .agg(F.array(*per_lag).alias("lags"))
     )
-    return decode_meter(meters.select("building_id", "meter", F.inline("lags")))
+    return decode_meter(meters.select(*METER, F.inline("lags")))
 
 
 def common_values(weather_hours: DataFrame, measure: str, count: int = 10) -> DataFrame:

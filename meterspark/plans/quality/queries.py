@@ -12,14 +12,13 @@ from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import find_flat_runs, find_gaps
 from meterspark.plans.quality import screening, tagging, validation
 from meterspark.plans.quality.screening import MAX_TRIM_FITS, SCORED_VALUES, TRIM_SCORE
-from meterspark.schemas import BIGINT, DOUBLE, INT, schema_of
+from meterspark.schemas import BIGINT, DOUBLE, INT, METER, schema_of
 from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-METER = ["building_id", "meter"]
 MIN_FLAT_HOURS = 24
 # Each table's key, and the column through which its rows need a partner in another table.
 JOIN_KEYS = {

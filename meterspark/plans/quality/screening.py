@@ -12,6 +12,7 @@ from meterspark.operators.meters import add_building, clean_rows, decode_meter,
 from meterspark.operators.quantiles import HALF, exact_quantiles
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.weather.preparation import impute
+from meterspark.schemas import METER
 from meterspark.sources.storage import materialize
 
 # A site's day is spotty if more than this share of its readings is zero ...
@@ -51,7 +52,7 @@ def spotty_days(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 def intensity_ratios(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """Compare each meter's median reading per square foot with the median of its type."""
     medians = exact_quantiles(
-        measured(readings), ["building_id", "meter"], "meter_reading", {"median": HALF}
+        measured(readings), METER, "meter_reading", {"median": HALF}
     )
     sized = buildings.where(F.col("square_feet") > 0)
     intensities = materialize(

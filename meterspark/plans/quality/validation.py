@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterspark.functions import all_present
 from meterspark.functions.meters import is_known_meter
 from meterspark.functions.timestamps import is_on_the_hour
 from meterspark.operators.meters import add_building
@@ -24,9 +25,7 @@ def check_key(table: DataFrame, key: Sequence[str], link: str, partners: DataFra
             partly_null = F.count(name).between(1, F.count("*") - 1)
             conflicts |= partly_null | (F.min(name) < F.max(name))
     keys = table.groupBy(*key).agg(F.count("*").alias("rows"), conflicts.alias("conflicts"))
-    complete = F.lit(True)
-    for name in key:
-        complete &= F.isnotnull(name)
+    complete = all_present(key)
     key_counts = keys.agg(
         _total("rows").alias("row_count"),
         _total(F.when(~complete, F.col("rows"))).alias("null_key_rows"),

@@ -11,12 +11,11 @@ from meterspark.operators.mahalanobis import score_by_group
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import forward_fill, hourly_grid, whole_days
 from meterspark.plans.weather.preparation import (
-    SITE,
     WARMEST_LOCAL_HOUR,
     start_values,
     temperature_curves,
 )
-from meterspark.schemas import WEATHER_MEASURES
+from meterspark.schemas import SITE, WEATHER_MEASURES
 
 OUTLIER_MEASURES = ("air_temperature", "dew_temperature", "sea_level_pressure")
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from meterspark.functions.timestamps import add_hours, time_literal, time_segments
 from meterspark.operators.joins import lookup
 from meterspark.operators.timeseries import HourSpan, forward_fill, hourly_grid, whole_days
-from meterspark.schemas import WEATHER_MEASURES, require_columns
+from meterspark.schemas import SITE, WEATHER_MEASURES, require_columns
 from meterspark.sources.storage import materialize
 
-SITE = ["site_id"]
-
 # The measures whose recent past goes into the model features, and how far back it goes.
 LAGGED_MEASURES = ("air_temperature", "dew_temperature", "sea_level_pressure")
 LAG_HOURS = 3

@@ -10,14 +10,13 @@ from meterspark.operators.timeseries import add_lags, add_missing_hours, hourly_
 from meterspark.plans.weather import audits
 from meterspark.plans.weather.preparation import (
     EXPLORED_LAG_MEASURES,
-    LAG_HOURS,
     LAGGED_MEASURES,
-    SITE,
+    LAG_HOURS,
     clock_offsets,
     impute,
     localize,
 )
-from meterspark.schemas import SPLITS
+from meterspark.schemas import SITE, SPLITS
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.tables import Tables
 

@@ -16,6 +16,12 @@ TIME = T.TimestampNTZType()
 
 SPLITS = ("train", "test")
 
+# The keys of a meter, a site and a site's weather. The time comes first because it tells rows
+# apart sooner when a join has to sort them.
+METER = ["building_id", "meter"]
+SITE = ["site_id"]
+SITE_HOUR = ["ts", "site_id"]
+
 # The measures of a weather report.
 WEATHER_MEASURES = (
     "air_temperature",

@@ -4,8 +4,6 @@ Spark's CSV source binds columns by position, with one order for all files. Here
 read as lines, in splits like any text file, and each line is bound through its own file's header.
 """
 
-import posixpath
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -15,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark import schemas
+from meterspark.functions import all_present
 from meterspark.functions.text import csv_fields, parse_as, unquote
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import Location, materialize
 
-FILE_KEY = ["folder", "file_name"]
-
 Source = str | Sequence[str]
 
 
@@ -45,11 +42,13 @@ class Parsed(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """All ``lines`` of some files, and the first of each file in ``headers``.
+    """All ``lines`` of the files called ``file_name``, and the first line of each in ``headers``.
 
-    Both have the columns ``folder``, ``file_name`` and ``line``.
+    Both hold a ``line`` and the ``origin`` that tells the files apart. ``headers`` also holds the
+    name of each file's ``folder``.
     """
 
+    file_name: str
     lines: DataFrame
     headers: DataFrame
 
@@ -66,26 +65,30 @@ class Delivery:
             for column in columns
         ]
         layouts = headers.withColumn("names", F.transform(csv_fields("line"), unquote)).select(
-            *FILE_KEY, F.array(*positions).alias("positions")
+            "origin", "folder", F.array(*positions).alias("positions")
         )
         texts = {
             column.name: unquote(F.get("fields", F.col("positions")[index]))
             for index, column in enumerate(columns)
         }
         typed = (
-            lookup(self.lines.where(F.col("line") != ""), layouts, FILE_KEY, spread_by="line")
+            lookup(self.lines.where(F.col("line") != ""), layouts, ["origin"], spread_by="line")
             # Exploding a single element keeps the filters below from splitting the line again.
             .withColumn("fields", F.explode(F.array(csv_fields("line"))))
             .withColumns(texts)
             .withColumns({each.name: parse_as(each.name, each.dataType) for each in columns})
         )
-        usable = F.lit(True)
-        for name in file_format.required:
-            usable &= F.col(name).isNotNull()
-        rows = typed.where(usable).select("folder", *file_format.schema.names)
+        usable = all_present(file_format.required)
         # A header holds names where values belong, so it is among the unusable lines, once.
-        rejected = typed.where(~usable).select(*FILE_KEY, "line").exceptAll(headers)
-        return Parsed(rows, rejected)
+        unusable = typed.where(~usable).select(*headers.columns).exceptAll(headers)
+        return Parsed(
+            rows=typed.where(usable).select("folder", *file_format.schema.names),
+            rejected=unusable.select(
+                F.coalesce("folder", "origin").alias("folder"),
+                F.lit(self.file_name).alias("file_name"),
+                "line",
+            ),
+        )
 
 
 def read_delivery(spark: SparkSession, source: Source, file_name: str) -> Delivery:
@@ -94,36 +97,36 @@ def read_delivery(spark: SparkSession, source: Source, file_name: str) -> Delive
     ``source`` is a folder of files, a glob pattern of such folders or a list of either. It may
     also be a ``.parquet`` table in which deliveries are archived line by line.
     """
-    if isinstance(source, str) and source.rstrip("/").endswith(".parquet"):
-        return _from_archive(spark.read.schema(schemas.CSV_LINES).parquet(source), file_name)
-    return _from_folders(spark, [source] if isinstance(source, str) else source, file_name)
+    paths = [source] if isinstance(source, str) else list(source)
+    if paths and all(path.rstrip("/").endswith(".parquet") for path in paths):
+        return _from_archive(spark.read.schema(schemas.CSV_LINES).parquet(*paths), file_name)
+    return _from_folders(spark, paths, file_name)
 
 
 def _from_archive(archive: DataFrame, file_name: str) -> Delivery:
-    lines = archive.where(F.col("file_name") == file_name)
-    return Delivery(lines.drop("line_no"), lines.where(F.col("line_no") == 1).drop("line_no"))
+    lines = archive.where(F.col("file_name") == file_name).withColumn("origin", F.col("folder"))
+    headers = lines.where(F.col("line_no") == 1).select("origin", "line", "folder")
+    return Delivery(file_name, lines.select("origin", "line"), headers)
 
 
 def _from_folders(spark: SparkSession, folders: Sequence[str], file_name: str) -> Delivery:
-    paths = {path for folder in folders for path in (Location(spark, folder) / file_name).matches()}
-    if not paths:
-        raise FileNotFoundError(f"There is no {file_name} in {list(folders)}.")
-    if len({posixpath.basename(posixpath.dirname(path)) for path in paths}) < len(paths):
-        raise ValueError("A delivery is known by its folder's name, so the names must differ.")
-    text = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)])
-    lines = text.select(
-        _folder_name(F.col("_metadata.file_path")).alias("folder"),
-        F.lit(file_name).alias("file_name"),
+    patterns = [Location(spark, folder) / file_name for folder in folders]
+    present = [pattern.path for pattern in patterns if any(pattern.matches())]
+    if not present:
+        raise FileNotFoundError(f"There is no {file_name} in {folders}.")
+    lines = spark.read.text(present).select(
+        F.col("_metadata.file_path").alias("origin"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
     headers = (
         lines.where(F.col("split_start") == 0)
         .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy(*FILE_KEY)
+        .groupBy("origin")
         .agg(F.min_by("line", "read_order").alias("line"))
+        .withColumn("folder", _folder_name(F.col("origin")))
     )
-    return Delivery(lines.drop("split_start"), headers)
+    return Delivery(file_name, lines.drop("split_start"), headers)
 
 
 def _folder_name(file_uri: Column) -> Column:

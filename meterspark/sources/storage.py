@@ -71,10 +71,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def matches(self) -> list[str]:
+    def matches(self) -> Iterator[str]:
         """The existing paths that match this one, taken as a glob pattern."""
         found = self._file_system.globStatus(self._hadoop_path) or []
-        return [status.getPath().toString() for status in found]
+        return (status.getPath().toString() for status in found)
 
     def read_json(self) -> Any:
         """Read a small JSON file."""

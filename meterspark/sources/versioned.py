@@ -9,7 +9,7 @@ leaves the table as it was. There must be one writer at a time; readers are neve
 """
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 from meterspark.functions.timestamps import date_of
 from meterspark.schemas import require_one_of
 from meterspark.sources.storage import Location
+from meterspark.sources.summaries import summary_table
 
 MANIFEST = "_manifest.json"
 
+# A batch has a name, or a number that rises as a stream's does, or neither if it is safe to repeat.
+Batch = str | int | None
+
 
 def by_period(ts: str, period: str = "month") -> Column:
     """Name a row's partition after the first date of its day, week or month."""
@@ -35,12 +39,23 @@ def by_hash(keys: Iterable[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    batches: list[str] = field(default_factory=list)
+    batch_names: Sequence[str] = ()
+    last_batch_number: int = -1
     versions_by_partition: dict[str, list[int]] = field(default_factory=dict)
 
+    def holds(self, batch: Batch) -> bool:
+        if isinstance(batch, int):
+            return batch <= self.last_batch_number
+        return batch in self.batch_names
+
+    def after(self, batch: Batch, versions_by_partition: dict[str, list[int]]) -> "_Manifest":
+        names = [*self.batch_names, batch] if isinstance(batch, str) else self.batch_names
+        number = batch if isinstance(batch, int) else self.last_batch_number
+        return _Manifest(self.version + 1, names, number, versions_by_partition)
+
 
 class VersionedTable:
     """A stored table whose rows are grouped by the text expression ``partition``, if any."""
@@ -51,9 +66,9 @@ class VersionedTable:
         self.partition = F.lit("all") if partition is None else partition
         self._newest = _Manifest()
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has taken effect."""
-        return batch in self._manifest().batches
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this batch has taken effect."""
+        return self._manifest().holds(batch)
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
@@ -66,31 +81,38 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all. Later batches don't alter them."""
         folders = self._folders(self.partitions() if partitions is None else partitions)
-        rows = self.location.spark.read.schema(self.schema).parquet(*folders)
-        # The limit tells Spark that there are no rows, so that it drops joins against them.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return summary_table(self.location.spark, [], self.schema)
+        return self.location.spark.read.schema(self.schema).parquet(*folders)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` belong in."""
         return self.read(self.partitions_of(rows) if self.partitions() else [])
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows`` to the table, unless the batch has already taken effect."""
         self._commit(rows, batch, keep_stored=True)
 
-    def replace(self, rows: DataFrame, batch: str) -> None:
+    def replace(self, rows: DataFrame, batch: Batch = None) -> None:
         """Make ``rows`` the content of their partitions, unless the batch has taken effect."""
         self._commit(rows, batch, keep_stored=False)
 
+    def compact(self) -> None:
+        """Merge the files of each partition that several batches have appended to."""
+        stored = self._manifest().versions_by_partition
+        if scattered := [name for name, versions in stored.items() if len(versions) > 1]:
+            rows = self.read(scattered).withColumn("part", self.partition)
+            self.replace(rows.hint("rebalance", "part"))
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to expire."""
         stored = (self.location / "[0-9]*" / "part=*").matches()
         current = {_tail(folder) for folder in self._folders(self.partitions())}
         return [folder for folder in stored if _tail(folder) not in current]
 
-    def _commit(self, rows: DataFrame, batch: str, keep_stored: bool) -> None:
+    def _commit(self, rows: DataFrame, batch: Batch, keep_stored: bool) -> None:
         before = self._manifest()
-        if batch in before.batches:
+        if before.holds(batch):
             return
         version = before.version + 1
         versions = dict(before.versions_by_partition)
@@ -100,14 +122,18 @@ class VersionedTable:
             for folder in (draft / "part=*").matches():
                 name = folder.rpartition("part=")[2]
                 versions[name] = [*versions.get(name, []), version] if keep_stored else [version]
-            after = _Manifest(version, [*before.batches, batch], versions)
+            after = before.after(batch, versions)
             (draft / MANIFEST).write_json(asdict(after))
         self._newest = after
 
     def _manifest(self) -> _Manifest:
-        version = self._newest.version
-        while self._version(version + 1).exists():
-            version += 1
+        # Versions have no gaps, so growing and shrinking steps find the newest without a listing.
+        version, step = self._newest.version, 1
+        while step:
+            if self._version(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         if version != self._newest.version:
             self._newest = _Manifest(**(self._version(version) / MANIFEST).read_json())
         return self._newest

@@ -19,7 +19,7 @@ class StreamJob(ABC):
         self.output = output
 
     @abstractmethod
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the tables up to date with ``rows``, unless they already hold this batch."""
 
     @abstractmethod
@@ -41,6 +41,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _run_batch(self, rows: DataFrame, number: int) -> None:
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with Location.scratch_scope():
-            self.apply_batch(rows, f"batch-{number}")
+            self.apply_batch(rows, batch)

@@ -5,14 +5,23 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.meters import is_known_meter
 from meterspark.functions.timestamps import date_of
+from meterspark.operators.joins import needed_rows
 from meterspark.operators.meters import add_building, clean_rows, decode_meter
 from meterspark.operators.ordering import latest_per_key
-from meterspark.schemas import BIGINT, DATE, DOUBLE, INT, READING_UPDATES, READINGS_TRAIN, schema_of
+from meterspark.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    INT,
+    METER,
+    READINGS_TRAIN,
+    READING_UPDATES,
+    schema_of,
+)
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_hash, by_period
 from meterspark.streaming.job import StreamJob
 
-METER = ["building_id", "meter"]
 SITE_DAY = ["site_id", "meter", "dt"]
 DAILY_TOTALS = schema_of(
     site_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, reading_sum=DOUBLE
@@ -26,13 +35,14 @@ class SiteDailyMeans(StreamJob):
 
     def __init__(self, output: Location, buildings: DataFrame, period: str = "month"):
         super().__init__(output)
-        self.buildings = buildings
+        self.buildings = buildings.select("building_id", "site_id")
         self.totals = VersionedTable(output / "daily_totals", DAILY_TOTALS, by_period("dt", period))
 
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         usable = clean_rows(rows).where(is_known_meter() & F.isnotnull("ts"))
+        register = needed_rows(self.buildings, usable, ["building_id"])
         new = materialize(
-            add_building(usable, self.buildings, "site_id", how="inner")
+            add_building(usable, register, "site_id", how="inner")
             .withColumn("dt", date_of())
             .groupBy(*SITE_DAY)
             .agg(
@@ -59,7 +69,7 @@ class LatestReadings(StreamJob):
             output / "latest_readings", READING_UPDATES, by_hash(METER, buckets)
         )
 
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         new = rows.dropna(subset=["meter", "ts"])
         candidates = self.latest.read_beside(new).unionByName(new)
         self.latest.replace(latest_per_key(candidates, METER, RECENCY), batch)

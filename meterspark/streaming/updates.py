@@ -5,18 +5,17 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.joins import lookup
+from meterspark.operators.joins import lookup, needed_rows
+from meterspark.operators.meters import add_building
 from meterspark.operators.quantiles import is_outside_fences, tukey_fences
 from meterspark.plans.datasets.combining import enrich, hourly_weather
 from meterspark.plans.weather.preparation import clock_offsets
-from meterspark.schemas import READING_UPDATES
+from meterspark.schemas import METER, READING_UPDATES, SITE_HOUR
 from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.versioned import VersionedTable, by_period
 from meterspark.streaming.job import StreamJob
 
-METER = ["building_id", "meter"]
-
 
 class OncePerUpdate(StreamJob):
     """Appends what ``derive`` makes of each update whose id is not stored yet.
@@ -34,7 +33,7 @@ class OncePerUpdate(StreamJob):
     def derive(self, updates: DataFrame) -> DataFrame:
         """At most one row per update, keeping ``update_id`` and ``received_at``."""
 
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         unseen = rows.distinct().join(self.table.read_beside(rows), "update_id", "left_anti")
         self.table.append(self.derive(unseen), batch)
 
@@ -54,7 +53,9 @@ class EnrichedUpdates(OncePerUpdate):
         super().__init__(output, "enriched_updates", period)
 
     def derive(self, updates: DataFrame) -> DataFrame:
-        return enrich(updates, self.buildings, self.hourly, self.offsets)
+        register = needed_rows(self.buildings, updates, ["building_id"])
+        hourly = needed_rows(self.hourly, add_building(updates, register, "site_id"), SITE_HOUR)
+        return enrich(updates, register, hourly, self.offsets)
 
 
 class ReadingAlerts(OncePerUpdate):
@@ -69,5 +70,6 @@ class ReadingAlerts(OncePerUpdate):
         super().__init__(output, "alerts", period)
 
     def derive(self, updates: DataFrame) -> DataFrame:
-        fenced = lookup(updates, self.fences, METER, "inner", spread_by="update_id")
+        fences = needed_rows(self.fences, updates, METER)
+        fenced = lookup(updates, fences, METER, "inner", spread_by="update_id")
         return fenced.where(is_outside_fences("meter_reading"))

@@ -6,16 +6,16 @@ from pyspark.sql.types import StructType
 
 from meterspark.concurrency import run_together
 from meterspark.functions.timestamps import add_hours, is_on_the_hour
-from meterspark.operators.joins import lookup
+from meterspark.operators.joins import lookup, needed_rows
 from meterspark.operators.meters import add_building
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import forward_fill, hourly_grid
-from meterspark.plans.datasets.combining import SITE_HOUR
-from meterspark.plans.weather.preparation import SITE
 from meterspark.schemas import (
     BIGINT,
     DOUBLE,
     READINGS_TRAIN,
+    SITE,
+    SITE_HOUR,
     TIME,
     WEATHER,
     WEATHER_MEASURES,
@@ -43,7 +43,7 @@ class ReadingWeatherPairs(StreamJob):
 
     def __init__(self, output: Location, buildings: DataFrame, period: str = "month"):
         super().__init__(output)
-        self.buildings = buildings
+        self.buildings = buildings.select("building_id", "site_id")
         partition = by_period("ts", period)
         self.readings = VersionedTable(output / "readings", SITED_READINGS, partition)
         self.reports = VersionedTable(output / "reports", WEATHER, partition)
@@ -54,15 +54,17 @@ class ReadingWeatherPairs(StreamJob):
         """Merge the two streams into the one that this job follows, so they share a checkpoint."""
         return stack_tables("side", {"reading": readings, "report": reports})
 
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         timed = rows.where(F.isnotnull("ts"))
         arrived = timed.where(F.col("side") == "reading").select(*READINGS_TRAIN.names)
-        readings = add_building(arrived, self.buildings, "site_id", how="inner")
+        register = needed_rows(self.buildings, arrived, ["building_id"])
+        readings = add_building(arrived, register, "site_id", how="inner")
         reports = materialize(timed.where(F.col("side") == "report").select(*WEATHER.names))
 
         # The pairs go first: as long as they are missing, neither side holds this batch yet.
         if not self.pairs.has_batch(batch):
-            all_reports = self.reports.read_beside(readings).unionByName(reports)
+            old_reports = needed_rows(self.reports.read_beside(readings), readings, SITE_HOUR)
+            all_reports = old_reports.unionByName(reports)
             for_new_readings = lookup(readings, all_reports, SITE_HOUR, "inner")
             for_old_readings = lookup(
                 self.readings.read_beside(reports), reports, SITE_HOUR, "inner"
@@ -93,7 +95,7 @@ class FilledWeather(StreamJob):
         )
         self.ends = VersionedTable(output / "series_ends", SERIES_ENDS)
 
-    def apply_batch(self, rows: DataFrame, batch: str) -> None:
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
         reports = rows.where(is_on_the_hour())
         spans = reports.groupBy(*SITE).agg(
             F.min("ts").alias("earliest"), F.max("ts").alias("latest")

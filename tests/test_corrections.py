@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from meterspark.plans.corrections import queries
 from meterspark.plans.corrections.daily_means import DailyMeans
 from meterspark.plans.corrections.upserts import ReadingStore
-from meterspark.schemas import READING_UPDATES, READINGS_TRAIN
+from meterspark.schemas import READINGS_TRAIN, READING_UPDATES
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 from tests.support import assert_same_rows, at, file_times, frame, power_cut, stated, tuples

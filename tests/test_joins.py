@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterspark.operators.joins import lookup
+from meterspark.operators.joins import lookup, needed_rows
 from meterspark.operators.sizing import MAX_BROADCAST_BYTES, broadcast_limit, size_in_memory
 from tests.support import assert_same_rows, frame, tuples
 
@@ -53,6 +53,14 @@ def test_only_a_table_that_measures_small_is_broadcast(facts, table, set_conf, c
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_a_large_table_is_cut_down_to_a_small_batchs_keys(facts, table, set_conf):
+    batch = facts.where("id < 6")
+    assert needed_rows(table, batch, ["key"]) is table
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "100")
+    assert tuples(needed_rows(table, batch, ["key"])) == [(1, "1"), (3, "3"), (5, "5"), (7, "7")]
+    assert needed_rows(table, facts, ["key"]) is table
+
+
 def test_null_keys_match_only_on_request(spark):
     facts = frame(spark, [(None,), (1,)], "key int")
     table = frame(spark, [(None, "none"), (1, "one")], "key int, name string")

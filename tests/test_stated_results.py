@@ -11,18 +11,28 @@ JOBS = catalog.jobs()
 STATED = [name for name in JOBS if name in catalog.sql_files()]
 # Plan nodes that pair all rows or leave the JVM row by row.
 UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# The data folder and broadcast threshold of each setting. Without broadcasts, every join takes
+# the path that it would take if the tables were huge.
+SETTINGS = {
+    "sample": ("sample_dir", "10m"),
+    "odd": ("odd_dir", "10m"),
+    "odd_without_broadcasts": ("odd_dir", "-1"),
+    "empty": ("empty_dir", "10m"),
+}
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=SETTINGS)
 def runs(request, spark):
     """A data folder and the selected jobs' futures; running a few at once hides their latency."""
-    folder = request.getfixturevalue(request.param)
+    fixture, threshold = SETTINGS[request.param]
+    folder, session = request.getfixturevalue(fixture), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
 
     def run(name):
-        result = JOBS[name](spark, folder)
+        result = JOBS[name](session, folder)
         return result, result.toArrow()
 
     pool = ThreadPoolExecutor(4)

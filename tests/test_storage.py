@@ -101,3 +101,13 @@ def test_a_batch_takes_effect_exactly_once(spark, open_table):
     for batch in ("batch", "batch", "other"):
         open_table().append(rows, batch)
     assert open_table().read().count() == 2
+
+
+def test_compacting_keeps_the_rows_and_the_record_of_batches(spark, open_table):
+    for number in range(5):
+        open_table().append(frame(spark, [(number, at())], EVENTS), number)
+    open_table().compact()
+    table = open_table()
+    assert tuples(table.read()) == [(number, at()) for number in range(5)]
+    assert len(table.read().inputFiles()) == 1
+    assert [table.has_batch(number) for number in (0, 4, 5)] == [True, True, False]

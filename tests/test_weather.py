@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.operators.timeseries import add_lags, add_missing_hours, find_flat_runs, find_gaps
-from meterspark.plans.weather.preparation import SITE, clock_offsets, impute, localize
-from meterspark.schemas import WEATHER
+from meterspark.plans.weather.preparation import clock_offsets, impute, localize
+from meterspark.schemas import SITE, WEATHER
 from tests.support import at, frame, tuples
 
 
