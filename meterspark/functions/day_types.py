@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterspark.functions import ColumnOrName
+from meterspark.functions import ColumnOrName, as_column
 from meterspark.functions.timestamps import date_of
 
 # The years that the training and test periods cover.
@@ -48,9 +48,9 @@ def is_holiday(ts: ColumnOrName, years: Iterable[int] = HOLIDAY_YEARS) -> Column
     return F.when(date_of(ts).isin(federal_holidays(years)), 1).otherwise(0)
 
 
-def is_weekend(ts: ColumnOrName) -> Column:
-    """1 on Saturday and Sunday, 0 on other days, null for a null time."""
-    return (F.weekday(ts) >= int(SATURDAY)).cast("int")
+def is_weekend(dayofweek: ColumnOrName) -> Column:
+    """1 for Saturday (5) and Sunday (6), 0 for the other days of the week, null for null."""
+    return (as_column(dayofweek) >= int(SATURDAY)).cast("int")
 
 
 def _weekday_of_month(year: int, month: int, weekday: int, index: int) -> date:

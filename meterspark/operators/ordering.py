@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import date_of, time_literal
-from meterspark.sources.storage import checkpoint_folder
+from meterspark.sources.storage import checkpoint_folder, materialize
 
 # ``monotonically_increasing_id`` keeps a row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
@@ -50,7 +51,11 @@ def top_k(frame: DataFrame, k: int, score: Column, tie_break: str) -> DataFrame:
 
 def repeatable_sample(frame: DataFrame, size: int, key: str, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows uniformly. Only the unique ``key`` decides, not order or file layout."""
-    return frame.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    ticket = F.xxhash64(F.lit(seed), key)
+    # Letting through about twice the rows needed spares one task the best rows of all others.
+    share = (2 * size + 100) / max(frame.count(), 1)
+    shortlist = materialize(frame.where(ticket / 2.0**64 + 0.5 <= share))
+    return (shortlist if shortlist.count() >= size else frame).orderBy(ticket, key).limit(size)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -74,33 +79,40 @@ def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     )
 
 
-def time_at_share(frame: DataFrame, share: float) -> datetime | None:
+class RankedTime(NamedTuple):
+    """A time that occurs in a table, with the number of rows before it and of all rows."""
+
+    time: datetime | None
+    rows_before: int
+    row_count: int
+
+
+def time_at_share(frame: DataFrame, share: float, tolerance: float = 0.0) -> RankedTime:
     """The time at position ``share`` * n among all n rows in time order, nulls last.
 
     If that position holds no time, the latest one stands in; ``None`` if there is no time at all.
+    With a ``tolerance``, the time may lie up to that share of the rows earlier.
+
     Instead of sorting, this counts rows per day and then zooms in on the one day, minute and
     millisecond that holds the position, so every tally is bounded by the calendar or the clock.
     """
     periods = _tally(frame, date_of("ts"))
-    position = round(share * sum(period.size for period in periods))
+    row_count = sum(period.size for period in periods)
     periods = [period for period in periods if period.earliest is not None]
     if not periods:
-        return None
-    position = min(position, sum(period.size for period in periods) - 1)
-    finer_grains = iter(
-        (
-            F.hour("ts") * 60 + F.minute("ts"),
-            F.floor(F.date_part(F.lit("SECOND"), "ts") * 1000),
-            F.col("ts"),
-        )
-    )
+        return RankedTime(None, 0, row_count)
+    position = min(round(share * row_count), sum(period.size for period in periods) - 1)
+    minute_of_day = F.hour("ts") * 60 + F.minute("ts")
+    millisecond_of_minute = F.floor(F.date_part(F.lit("SECOND"), "ts") * 1000)
+    finer_grains = iter([minute_of_day, millisecond_of_minute, F.col("ts")])
+    rows_before = 0
     while True:
         for period in sorted(periods, key=lambda period: period.earliest):
-            if position < period.size:
+            if position < rows_before + period.size:
                 break
-            position -= period.size
-        if period.earliest == period.latest:
-            return period.earliest
+            rows_before += period.size
+        if period.earliest == period.latest or position - rows_before <= tolerance * row_count:
+            return RankedTime(period.earliest, rows_before, row_count)
         inside = F.col("ts").between(time_literal(period.earliest), time_literal(period.latest))
         periods = _tally(frame.where(inside), next(finer_grains))
 

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 # Spark's broadcast threshold applies to compressed files; decoded rows take about this much more.
 IN_MEMORY_EXPANSION = 8
 MAX_BROADCAST_BYTES = 256 * 2**20
-# Spark gives a scan task at least about this much of a file, which can be a million readings.
-MIN_SCAN_BYTES_PER_TASK = 4 * 2**20
+# Spark reads a file below this size in very few tasks, though it can hold millions of readings.
+SMALL_INPUT_BYTES = 16 * 2**20
+MAX_SMALL_INPUT_TASKS = 32
 
 
 def size_in_memory(table: DataFrame) -> int:
@@ -36,12 +37,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(on_disk * IN_MEMORY_EXPANSION, MAX_BROADCAST_BYTES)
 
 
-def use_all_cores(frame: DataFrame, by: Sequence[str] = ("ts",)) -> DataFrame:
-    """Deal out an input that is too small on disk to occupy half the cores; leave others alone.
+def spread_if_small(frame: DataFrame, by: Sequence[str] = ("ts",)) -> DataFrame:
+    """Deal out an input that is too small on disk to occupy the cores; leave a larger one alone.
 
     This pays before work that costs far more per row than reading it, such as widening.
     """
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= SMALL_INPUT_BYTES:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = estimate < MIN_SCAN_BYTES_PER_TASK * cores / 2
-    return frame.repartition(cores, *by) if is_small else frame
+    return frame.repartition(min(cores, MAX_SMALL_INPUT_TASKS), *by)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import hour_number, hour_start, is_on_the_hour, time_literal
 from meterspark.operators.joins import lookup
-from meterspark.operators.sizing import use_all_cores
+from meterspark.operators.sizing import spread_if_small
 from meterspark.schemas import require_columns
 from meterspark.sources.storage import materialize
 
@@ -49,7 +49,7 @@ def hourly_grid(
     """
     require_columns(frame, [*keys, "ts", *measures])
     reported_hour = F.when(is_on_the_hour(), hour_number()).alias("reported")
-    hours = use_all_cores(frame, keys).groupBy(*keys, reported_hour)
+    hours = spread_if_small(frame, keys).groupBy(*keys, reported_hour)
     reports = hours.agg(
         F.count("*").alias("reports"), *[F.max(name).alias(name) for name in measures]
     )

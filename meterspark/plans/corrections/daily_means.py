@@ -1,7 +1,5 @@
 """Stored daily means per meter that follow the corrections month by month."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ class DailyMeans:
     def __init__(self, location: Location, period: str = "month"):
         self.table = VersionedTable(location, DAILY_MEANS, by_period("dt", period))
 
-    def refresh(self, readings: DataFrame, updates: DataFrame) -> list[date]:
+    def refresh(self, readings: DataFrame, updates: DataFrame) -> list[str]:
         """Catch up with the feed of all ``updates`` so far; return the months that were applied.
 
         The first call stores the figures of the original ``readings``. Each batch is recorded with
@@ -60,7 +58,7 @@ class DailyMeans:
         """The current daily figures."""
         return self.table.read()
 
-    def _open_batches(self, updates: DataFrame) -> dict[date, str]:
+    def _open_batches(self, updates: DataFrame) -> dict[str, str]:
         """The name of each month's batch that has not been applied yet, in order.
 
         A name includes the number of updates received up to then. So a month that has gained
@@ -69,11 +67,11 @@ class DailyMeans:
         batches, received = {}, 0
         for month, count in sorted(updates.groupBy(_arrival_month()).count().collect()):
             received += count
-            batches[month] = f"{month:%Y-%m}:{received}"
+            batches[month] = f"{month}:{received}"
         return {month: name for month, name in batches.items() if not self.table.has_batch(name)}
 
 
-def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[date]) -> DataFrame:
+def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[str]) -> DataFrame:
     """The figures of the meter-days that each ``batch`` touches, as they stand after that batch.
 
     A backlog of several batches shares one pass over the readings.
@@ -107,4 +105,4 @@ def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[dat
 
 
 def _arrival_month() -> Column:
-    return F.trunc(date_of("received_at"), "month")
+    return by_period("received_at", "month")

@@ -44,7 +44,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find a time that splits the readings close to 80/20, without any shuffle."""
+    """Find a time that splits the readings within a thousandth of 80/20."""
     return splitting.estimate_cutoff(Tables(spark, data_dir).readings())
 
 

@@ -16,7 +16,7 @@ def add_calendar(frame: DataFrame, ts: str = "ts") -> DataFrame:
         {
             "dt": date_of(ts),
             **time_segments(ts),
-            "is_weekend": is_weekend(ts),
+            "is_weekend": is_weekend(F.weekday(ts)),
             "is_holiday": is_holiday(ts),
         }
     )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from meterspark import schemas
 from meterspark.concurrency import for_each
 from meterspark.operators.meters import decode_meter
-from meterspark.sources.deliveries import FileFormat, Source, read_delivery
+from meterspark.sources.deliveries import FileFormat, Parsed, Source, read_delivery
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
@@ -53,10 +53,23 @@ def load_weather_files(spark: SparkSession, source: Source, split: str, output:
     return _load(spark, source, f"weather_{split}", output)
 
 
+def read_split(spark: SparkSession, source: Source, split: str) -> tuple[DataFrame, ...]:
+    """A split's readings, register and weather straight from the files, without storing them."""
+    schemas.require_one_of("split", split, schemas.SPLITS)
+    tables = f"readings_{split}", "buildings", f"weather_{split}"
+    readings, buildings, weather = [parse_files(spark, source, table).rows for table in tables]
+    return decode_meter(readings.drop("folder")), merge_register(buildings), weather.drop("folder")
+
+
+def parse_files(spark: SparkSession, source: Source, table: str) -> Parsed:
+    """Parse the files that feed one table."""
+    name, file_format = DELIVERED_FILES[table]
+    return read_delivery(spark, source, name).parse(file_format)
+
+
 def usable_rows(source: Source, table: str, output: Location) -> DataFrame:
     """The typed rows of a table's files, after storing their rejected lines below ``output``."""
-    name, file_format = DELIVERED_FILES[table]
-    rows, rejected = read_delivery(output.spark, source, name).parse(file_format)
+    rows, rejected = parse_files(output.spark, source, table)
     (output / "rejected" / table).stage(lambda: rejected)
     return rows
 

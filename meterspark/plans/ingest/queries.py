@@ -1,6 +1,7 @@
 """The loading jobs over a data folder, whose ``csv_lines`` table archives the delivered files."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,6 @@ from meterspark.operators.reshaping import stack_tables
 from meterspark.plans.ingest import loading
 from meterspark.plans.ingest.preparation import prepare_features
 from meterspark.schemas import DOUBLE, SPLITS, TEXT, schema_of
-from meterspark.sources.deliveries import read_delivery
 from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
@@ -38,12 +38,9 @@ def load_weather(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered line that the loaders would set aside, to report back to its sender."""
-
-    def rejected(table: str) -> DataFrame:
-        name, file_format = loading.DELIVERED_FILES[table]
-        return read_delivery(spark, _archive(spark, data_dir), name).parse(file_format).rejected
-
-    return stack_tables("table_name", for_each(spark, loading.DELIVERED_FILES, rejected))
+    source = _archive(spark, data_dir)
+    parsed = for_each(spark, loading.DELIVERED_FILES, partial(loading.parse_files, spark, source))
+    return stack_tables("table_name", {table: files.rejected for table, files in parsed.items()})
 
 
 def prepare_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ def by_day_type(site_hours: DataFrame, offsets: DataFrame) -> DataFrame:
     return means.select(
         "local_date",
         is_holiday("local_date").alias("is_holiday"),
-        is_weekend("local_date").alias("is_weekend"),
+        is_weekend(F.weekday("local_date")).alias("is_weekend"),
         "mean_reading",
     )
 

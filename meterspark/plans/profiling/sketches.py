@@ -71,6 +71,8 @@ def frequent_values(readings: DataFrame, min_share: float = FREQUENT_SHARE) -> D
             for code, name in enumerate(METER_TYPES)
         ]
     )
+    # The sketches meet in one task, so make one per core rather than one per file split.
+    by_type = by_type.coalesce(readings.sparkSession.sparkContext.defaultParallelism)
     sketches = by_type.freqItems(list(METER_TYPES), min_share / 2).first()
     named = [
         (code, value, value)

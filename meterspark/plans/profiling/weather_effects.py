@@ -7,7 +7,7 @@ from meterspark.functions.meters import is_known_meter
 from meterspark.operators.correlation import correlate, correlate_with_lookup, pearson
 from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.ordering import top_k
-from meterspark.operators.sizing import use_all_cores
+from meterspark.operators.sizing import spread_if_small
 from meterspark.operators.timeseries import lag_name
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.weather.preparation import EXPLORED_LAG_MEASURES, LAG_HOURS
@@ -21,7 +21,7 @@ def variable_correlations(
     readings: DataFrame, buildings: DataFrame, hourly: DataFrame
 ) -> DataFrame:
     """Correlate the reading, the building measures and the stored ``hourly`` weather."""
-    sited = add_building(use_all_cores(readings), buildings, "site_id", *BUILDING_MEASURES)
+    sited = add_building(spread_if_small(readings), buildings, "site_id", *BUILDING_MEASURES)
     rows = add_weather(sited, hourly.select(*SITE_HOUR, *WEATHER_MEASURES))
     return correlate(rows, ["meter_reading", *BUILDING_MEASURES, *WEATHER_MEASURES])
 

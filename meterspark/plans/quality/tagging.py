@@ -56,17 +56,15 @@ def _rules_per_meter_day(meter_days: DataFrame, rules: DataFrame) -> DataFrame:
     # A meter answers to the rules filed under its building and to those filed under its site.
     scoped = meter_days.withColumns({"building": F.col("building_id"), "site": F.col("site_id")})
     scoped = scoped.unpivot([*METER_DAY, "site_id"], ["building", "site"], *SCOPE)
-    spans = scoped.groupBy(*SCOPE).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
+    calendars = scoped.groupBy(*SCOPE).agg(F.collect_set("day").alias("days"))
     applies = _any_or_equal("rule_site", "site_id") & _any_or_equal("rule_meter", "meter")
     matches = join_on(
-        scoped, _daily_parts(rules, spans), [*SCOPE, "day"], match_nulls=True, where=applies
+        scoped, _daily_parts(rules, calendars), [*SCOPE, "day"], match_nulls=True, where=applies
     )
     return matches.groupBy(*METER_DAY, "start", "end").agg(F.min("rule_id").alias("rule_id"))
 
 
-def _daily_parts(rules: DataFrame, spans: DataFrame) -> DataFrame:
+def _daily_parts(rules: DataFrame, calendars: DataFrame) -> DataFrame:
     """Cut each rule at midnight, over the days for which its building or site has readings."""
     filed = rules.select(
         F.when(F.isnull("building_id"), "site").otherwise("building").alias("scope"),
@@ -76,11 +74,9 @@ def _daily_parts(rules: DataFrame, spans: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
         "rule_id",
-    ).join(spans, SCOPE)
-    first = F.greatest(date_of("valid_from"), "first_day")
-    last = F.least(date_of("valid_to"), "last_day")
-    overlaps = F.isnotnull("first_day") & (first <= last)
-    days = F.when(overlaps, F.sequence(first, last)).otherwise(F.array())
+    ).join(calendars, SCOPE)
+    first, last = date_of("valid_from"), date_of("valid_to")
+    days = F.filter("days", lambda day: day.between(F.coalesce(first, day), F.coalesce(last, day)))
     # Readings without a time belong to the null day, which only a rule without bounds covers.
     unbounded = F.isnull("valid_from") & F.isnull("valid_to")
     days = F.when(unbounded, F.array_append(days, F.lit(None).cast("date"))).otherwise(days)

@@ -36,7 +36,7 @@ def test_a_stopped_refresh_resumes_with_the_open_batches(spark, odd_dir, tmp_pat
     finished = file_times(tmp_path)
 
     means = DailyMeans(Location(spark, tmp_path))
-    assert means.refresh(*inputs) == [date(2016, 4, 1), date(2016, 6, 1)]
+    assert means.refresh(*inputs) == ["2016-04-01", "2016-06-01"]
     assert means.refresh(*inputs) == []
     assert finished.items() < file_times(tmp_path).items()
     assert_same_rows(means.read(), stated("refresh_daily_means", odd_dir))
@@ -48,7 +48,7 @@ def test_a_month_that_gains_updates_is_applied_again(spark, odd_dir, tmp_path):
     means.refresh(
         tables.readings(), updates.where(F.col("received_at").cast("date") != "2016-04-15")
     )
-    assert means.refresh(tables.readings(), updates) == [date(2016, 4, 1), date(2016, 6, 1)]
+    assert means.refresh(tables.readings(), updates) == ["2016-04-01", "2016-06-01"]
     assert_same_rows(means.read(), stated("refresh_daily_means", odd_dir))
 
 

@@ -80,7 +80,7 @@ def test_new_year_on_a_saturday_is_observed_in_the_year_before():
 
 def test_weekend(spark):
     cases = {at(23): 0, at(24): 1, at(71): 1, at(72): 0, None: None}
-    assert_maps(spark, day_types.is_weekend("x"), "timestamp_ntz", cases)
+    assert_maps(spark, day_types.is_weekend(F.weekday("x")), "timestamp_ntz", cases)
 
 
 def test_precipitation_bands(spark):
@@ -111,7 +111,7 @@ def test_quantile_bins_close_on_the_right(spark, edges, include_top, expected):
     assert labels == [*expected.split(), "none"]
 
 
-def test_cyclic_encoding_walks_round_the_unit_circle(spark):
+def test_cyclic_encoding_follows_the_unit_circle(spark):
     points = evaluate(spark, F.array(*numeric.cyclic_encoding("x", 24).values()), "int", [0, 6, 12])
     assert sum(points, []) == pytest.approx([0, 1, 1, 0, 0, -1], abs=1e-12)
 

@@ -8,6 +8,7 @@ import pytest
 
 from meterspark import schemas
 from meterspark.operators.narrowing import narrow
+from meterspark.plans.datasets.combining import combine_tables
 from meterspark.plans.ingest import loading, preparation, queries
 from tests.odd_tables import FILES
 from tests.support import assert_same_rows, connect, file_times, frame, stated, tuples, write_tables
@@ -107,6 +108,11 @@ def test_imported_files_make_a_data_folder(spark, deliveries, odd_dir, tmp_path)
         assert_same_rows(tables.read(name), pq.read_table(expected / f"{name}.parquet"))
 
 
+def test_a_split_can_be_combined_straight_from_its_files(spark, deliveries, odd_dir, tmp_path):
+    combined = combine_tables(*loading.read_split(spark, deliveries, "train")).drop("row_id")
+    assert_same_rows(combined, stated("combine_train", loaded_by_sql(odd_dir, tmp_path)))
+
+
 def test_features_from_files_equal_features_from_tables(spark, data_dir, tmp_path):
     expected = stated("model_features", loaded_by_sql(data_dir, tmp_path))
     assert_same_rows(queries.prepare_from_files(spark, data_dir), expected)

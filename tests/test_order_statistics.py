@@ -71,7 +71,14 @@ def test_histograms_close_the_last_bin_and_widen_a_constant(spark):
 )
 def test_time_at_share(spark, times, expected):
     rows = frame(spark, [(time,) for time in times], "ts timestamp_ntz")
-    assert ordering.time_at_share(rows, 0.8) == expected
+    rows_before = sum(time < expected for time in times if time)
+    assert ordering.time_at_share(rows, 0.8) == (expected, rows_before, len(times))
+
+
+def test_a_tolerance_lets_the_search_stop_at_the_start_of_a_day(spark):
+    rows = frame(spark, [(at(hour),) for hour in range(100)], "ts timestamp_ntz")
+    assert ordering.time_at_share(rows, 0.8, tolerance=0.1) == (at(72), 72, 100)
+    assert ordering.time_at_share(rows, 0.8, tolerance=0.05) == (at(80), 80, 100)
 
 
 def test_identical_rows_get_consecutive_positions_from_several_tasks(spark, set_conf):
