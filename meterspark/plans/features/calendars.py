@@ -8,6 +8,8 @@ from meterspark.functions.timestamps import date_of, time_segments
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building
 from meterspark.plans.weather.preparation import add_local_time, register_with_offsets
+from meterspark.schemas import SITE
+from meterspark.sources.storage import materialize
 
 
 def add_calendar(frame: DataFrame, ts: str = "ts") -> DataFrame:
@@ -25,12 +27,18 @@ def add_calendar(frame: DataFrame, ts: str = "ts") -> DataFrame:
 def flag_closing_days(
     readings: DataFrame, buildings: DataFrame, offsets: DataFrame, site_holidays: DataFrame
 ) -> DataFrame:
-    """Add ``site_id``, ``local_date`` and ``is_holiday``: 1 if the site is closed on that date."""
-    register = register_with_offsets(buildings.select("building_id", "site_id"), offsets)
-    dated = add_local_time(add_building(readings, register)).select(
-        *readings.columns, "site_id", date_of("ts_local").alias("local_date")
+    """Add ``site_id``, ``local_date`` and ``is_holiday``: 1 if the site is closed on that date.
+
+    A site's distinct closing days, which the calendar bounds, ride along with the register, so
+    the readings are joined only once.
+    """
+    calendars = site_holidays.groupBy(*SITE).agg(F.collect_set("holiday_date").alias("closed_on"))
+    register = register_with_offsets(buildings.select("building_id", *SITE), offsets)
+    register = lookup(register, materialize(calendars), SITE, spread_by="building_id")
+    local_date = date_of("ts_local")
+    return add_local_time(add_building(readings, register)).select(
+        *readings.columns,
+        *SITE,
+        local_date.alias("local_date"),
+        F.when(F.array_contains("closed_on", local_date), 1).otherwise(0).alias("is_holiday"),
     )
-    closed = site_holidays.select(
-        "site_id", F.col("holiday_date").alias("local_date"), F.lit(1).alias("is_holiday")
-    ).distinct()
-    return lookup(dated, closed, ["local_date", "site_id"]).fillna(0, "is_holiday")

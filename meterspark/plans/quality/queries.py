@@ -13,7 +13,7 @@ from meterspark.operators.timeseries import find_flat_runs, find_gaps
 from meterspark.plans.quality import screening, tagging, validation
 from meterspark.plans.quality.screening import MAX_TRIM_FITS, SCORED_VALUES, TRIM_SCORE
 from meterspark.schemas import BIGINT, DOUBLE, INT, METER, schema_of
-from meterspark.sources.storage import Location
+from meterspark.sources.storage import Location, materialize
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
 
@@ -112,7 +112,7 @@ def mahalanobis_scores(
 
     The clean readings give the mean and, unless one is supplied, the covariance.
     """
-    rows = screening.scoring_values(*Tables(spark, data_dir).inputs())
+    rows = materialize(screening.scoring_values(*Tables(spark, data_dir).inputs()))
     baseline = fit_baseline(clean_rows(rows), SCORED_VALUES)
     if covariance is not None:
         baseline = baseline.with_covariance(covariance)

@@ -10,6 +10,7 @@ from meterspark.functions.meters import METER_TYPES, meter_type
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, clean_rows, decode_meter, measured
 from meterspark.operators.quantiles import HALF, exact_quantiles
+from meterspark.operators.sizing import spread_if_small
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.weather.preparation import impute
 from meterspark.schemas import METER
@@ -31,14 +32,23 @@ MAX_TRIM_FITS = 20
 
 def spotty_days(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """The days on which a site's clean readings are mostly zero or far below its usual level."""
-    usable = clean_rows(readings).dropna(subset=["ts", "meter_reading"])
+    building_days = (
+        clean_rows(readings)
+        .dropna(subset=["ts", "meter_reading"])
+        .groupBy("building_id", date_of().alias("dt"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("meter_reading") == 0).alias("zeros"),
+            F.sum("meter_reading").alias("total"),
+        )
+    )
     days = (
-        add_building(usable, buildings, "site_id", how="inner")
-        .groupBy("site_id", date_of().alias("dt"))
+        add_building(building_days, buildings, "site_id", how="inner")
+        .groupBy("site_id", "dt")
         .agg(
-            F.count("*").alias("reading_count"),
-            (F.count_if(F.col("meter_reading") == 0) / F.count("*")).alias("zero_share"),
-            F.avg("meter_reading").alias("mean_reading"),
+            F.sum("rows").alias("reading_count"),
+            (F.sum("zeros") / F.sum("rows")).alias("zero_share"),
+            (F.sum("total") / F.sum("rows")).alias("mean_reading"),
         )
     )
     # A site has one row per day here, so its median is taken over a calendar's worth of values.
@@ -107,7 +117,8 @@ def peel_outliers(readings: DataFrame, ratio: float = SUSPECT_RATIO) -> DataFram
 def scoring_values(readings: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
     """The decoded readings with the ``SCORED_VALUES``, imputing only the weather that they need."""
     temperatures = materialize(impute(weather, ["air_temperature", "dew_temperature"]))
-    rows = add_weather(add_building(readings, buildings, "site_id", "square_feet"), temperatures)
+    sited = add_building(spread_if_small(readings), buildings, "site_id", "square_feet")
+    rows = add_weather(sited, temperatures)
     logs = {"reading_log1p": F.log1p("meter_reading"), "square_feet_log1p": F.log1p("square_feet")}
     return decode_meter(rows.withColumns(logs).select(*readings.columns, *SCORED_VALUES))
 

@@ -39,21 +39,20 @@ class SiteDailyMeans(StreamJob):
         self.totals = VersionedTable(output / "daily_totals", DAILY_TOTALS, by_period("dt", period))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        usable = clean_rows(rows).where(is_known_meter() & F.isnotnull("ts"))
-        register = needed_rows(self.buildings, usable, ["building_id"])
-        new = materialize(
-            add_building(usable, register, "site_id", how="inner")
-            .withColumn("dt", date_of())
-            .groupBy(*SITE_DAY)
+        meter_days = (
+            clean_rows(rows)
+            .where(is_known_meter() & F.isnotnull("ts"))
+            .groupBy(*METER, date_of().alias("dt"))
             .agg(
                 F.count("meter_reading").alias("reading_count"),
                 F.sum("meter_reading").alias("reading_sum"),
             )
         )
+        register = needed_rows(self.buildings, rows, ["building_id"])
+        new = materialize(add_building(meter_days, register, how="inner").drop("building_id"))
+        both = self.totals.read_beside(new).unionByName(new)
         sums = [F.sum(name).alias(name) for name in ("reading_count", "reading_sum")]
-        self.totals.replace(
-            self.totals.read_beside(new).unionByName(new).groupBy(*SITE_DAY).agg(*sums), batch
-        )
+        self.totals.replace(both.groupBy(*SITE_DAY).agg(*sums), batch)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("reading_sum", "reading_count").alias("mean_reading")
