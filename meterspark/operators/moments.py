@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -130,30 +131,34 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _summarise(chunk: pa.Table, key_count: int) -> Iterator[_Groups]:
     """Summarise each set of rows that share a key and have their nulls in the same columns."""
     keys = chunk.columns[:key_count]
-    sizes, variances, *columns = [column.to_numpy() for column in chunk.columns[key_count:]]
-    values = np.stack(columns)
-    is_set = ~np.isnan(values)
+    columns = [column.to_numpy() for column in chunk.columns[key_count:]]
     codes = [key.combine_chunks().dictionary_encode("encode").indices.to_numpy() for key in keys]
-    traits = np.vstack([*codes, np.packbits(is_set, axis=0)])
+    traits = np.vstack([*codes, np.packbits([np.isnan(column) for column in columns], axis=0)])
     order = np.lexsort(traits)
-    boundaries = np.flatnonzero(np.diff(traits[:, order]).any(axis=0)) + 1
-    for rows in np.split(order, boundaries):
-        weights, present = sizes[rows], is_set[:, rows[0]]
-        block = values.take(rows, axis=1)
-        block[~present] = 0
-        # Measuring from the first row makes the deviations of a constant column exactly 0.
-        origin = block[:, 0].copy()
-        block -= origin[:, None]
-        offset = block @ weights / weights.sum()
-        block -= offset[:, None]
-        block *= np.sqrt(weights)
-        products = block @ block.T
-        products[0, 0] += variances[rows] @ weights
-        matrices = np.broadcast_arrays(
-            weights.sum(), (origin + offset)[:, None], products.diagonal()[:, None], products
-        )
-        key = tuple(column[rows[0]].as_py() for column in keys)
-        yield {key: np.stack(matrices) * np.outer(present, present)}
+    values = np.empty((len(columns), len(order)))
+    for column, row in zip(columns, values):
+        column.take(order, out=row, mode="clip")
+    changes = np.flatnonzero(np.diff(traits[:, order]).any(axis=0)) + 1
+    for start, stop in pairwise([0, *changes, len(order)]):
+        key = tuple(column[order[start]].as_py() for column in keys)
+        rows = values[:, start:stop]
+        yield {key: _matrices(rows[2:], sizes=rows[0], variances=rows[1])}
+
+
+def _matrices(values: np.ndarray, sizes: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The stacked moments of ``values``, one variable per row, each all set or all NaN."""
+    present = ~np.isnan(values[:, 0])
+    values[~present] = 0
+    # Measuring from the first value makes the deviations of a constant variable exactly 0.
+    origin = values[:, :1]
+    deviations = values - origin
+    offset = deviations @ sizes[:, None] / sizes.sum()
+    deviations -= offset
+    deviations *= np.sqrt(sizes)
+    products = deviations @ deviations.T
+    products[0, 0] += variances @ sizes
+    figures = sizes.sum(), origin + offset, products.diagonal()[:, None], products
+    return np.stack([figure * np.outer(present, present) for figure in figures])
 
 
 def _merge_all(parts: Iterable[_Groups]) -> _Groups:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.joins import lookup
 from meterspark.plans.corrections.upserts import ARRIVAL, READING_KEY
-from meterspark.schemas import BIGINT, DATE, DOUBLE, INT, schema_of
+from meterspark.schemas import BIGINT, DATE, DOUBLE, INT, METER, schema_of
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_period
 
-METER_DAY = ["building_id", "meter", "dt"]
+METER_DAY = [*METER, "dt"]
 DAILY_MEANS = schema_of(
     building_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, mean_reading=DOUBLE
 )
@@ -42,22 +42,20 @@ class DailyMeans:
 
         batches = self._open_batches(updates)
         if batches:
-            figures = materialize(_figures_per_batch(readings, updates, list(batches)))
-            touched = (
-                figures.select("batch", self.table.partition.alias("part")).distinct().collect()
-            )
-            for month, name in batches.items():
-                fresh = figures.where(F.col("batch") == month).drop("batch")
-                stored = self.table.read(row.part for row in touched if row.batch == month)
-                self.table.replace(
-                    stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name
-                )
+            self._apply(batches, materialize(_figures_per_batch(readings, updates, list(batches))))
         return list(batches)
 
     def read(self) -> DataFrame:
         """The current daily figures."""
         return self.table.read()
 
+    def _apply(self, batches: dict[str, str], figures: DataFrame) -> None:
+        touched = figures.select("batch", self.table.partition.alias("part")).distinct().collect()
+        for month, name in batches.items():
+            fresh = figures.where(F.col("batch") == month).drop("batch")
+            stored = self.table.read(row.part for row in touched if row.batch == month)
+            self.table.replace(stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name)
+
     def _open_batches(self, updates: DataFrame) -> dict[str, str]:
         """The name of each month's batch that has not been applied yet, in order.
 
@@ -76,16 +74,13 @@ def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[str
 
     A backlog of several batches shares one pass over the readings.
     """
-    touched = updates.select(*METER_DAY, _arrival_month().alias("batch")).where(
-        F.col("batch").isin(months)
-    )
+    batched = updates.select(*METER_DAY, _arrival_month().alias("batch"))
+    touched = materialize(batched.where(F.col("batch").isin(months)).distinct())
     entries = readings.unionByName(updates, allowMissingColumns=True)
     is_original = F.isnull("received_at")
     known_by_then = is_original | (_arrival_month() <= F.col("batch"))
     keys = (
-        lookup(
-            entries, materialize(touched.distinct()), METER_DAY, "inner", "ts", where=known_by_then
-        )
+        lookup(entries, touched, METER_DAY, "inner", spread_by="ts", where=known_by_then)
         .groupBy("batch", *METER_DAY, "ts")
         .agg(
             F.count_if(is_original).alias("stored_rows"),

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,15 @@ RANKING = schema_of(
 )
 
 
+class _Score(NamedTuple):
+    feature: str
+    feature_group: str
+    importance: float
+    gain_alone: float
+    rmsle_without: float
+    rmsle_with_all: float
+
+
 def rank_features(
     readings: DataFrame, buildings: DataFrame, hourly: DataFrame, cutoff: datetime | None
 ) -> DataFrame:
@@ -35,9 +45,8 @@ def rank_features(
     moments from one pass. There are no rows if no meter type has readings in both halves.
     """
     builder = InputBuilder.fit(readings.where(half_conditions(cutoff)["train"]), buildings, hourly)
-    rows = builder.build(labelled_rows(readings), buildings, hourly).withColumn(
-        "half", half_name(cutoff)
-    )
+    rows = builder.build(labelled_rows(readings), buildings, hourly)
+    rows = rows.withColumn("half", half_name(cutoff))
     moments = collect_moments(rows, [*INPUTS, LABEL], ["half", "meter_type", "is_seen"])
     trials = [
         (moments["train", name, True], is_seen, holdout)
@@ -60,8 +69,8 @@ def rank_features(
         for feature, inputs in features.items():
             without = holdout_error(set(INPUTS) - set(inputs))
             gain_alone = with_none - holdout_error(inputs)
-            scores.append((feature, group, without - with_all, gain_alone, without, with_all))
-    ranked = sorted(scores, key=lambda score: (-score[2], score[0]))
+            scores.append(_Score(feature, group, without - with_all, gain_alone, without, with_all))
+    ranked = sorted(scores, key=lambda score: (-score.importance, score.feature))
     return summary_table(
         readings.sparkSession, [(n, *score) for n, score in enumerate(ranked, 1)], RANKING
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import reduce
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.functions.meters import is_known_meter
@@ -74,7 +74,7 @@ def baseline_errors(readings: DataFrame, cutoff: datetime | None) -> DataFrame:
     type_mean = F.try_divide(F.sum(F.col("train_mean") * F.col("train_rows")), F.sum("train_rows"))
     types = meters.groupBy("meter_type").agg(type_mean.alias("type_mean"))
 
-    def error(forecast):
+    def error(forecast: Column) -> Column:
         squared = F.col("holdout_variance") + F.pow(F.col("holdout_mean") - forecast, 2)
         return F.sqrt(F.try_divide(F.sum(squared * F.col("holdout_rows")), F.sum("holdout_rows")))
 
@@ -142,10 +142,6 @@ def temperature_models(readings: DataFrame, buildings: DataFrame, hourly: DataFr
     degrees = degree_hours()
     rows = add_weather(add_building(usable, buildings, "site_id"), hourly).withColumns(degrees)
     models = least_squares_by_group(rows, METER, list(degrees), "meter_reading")
-    return decode_meter(models.where(F.col("row_count") >= MIN_ROWS_PER_METER)).withColumnsRenamed(
-        {
-            "intercept": "base_load",
-            "heating_degrees": "heating_slope",
-            "cooling_degrees": "cooling_slope",
-        }
-    )
+    slopes = {"heating_degrees": "heating_slope", "cooling_degrees": "cooling_slope"}
+    named = models.withColumnsRenamed({"intercept": "base_load", **slopes})
+    return decode_meter(named.where(F.col("row_count") >= MIN_ROWS_PER_METER))

@@ -21,10 +21,9 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
     Buildings need a positive reading in every hour and a site with an offset. A building has one
     offset, so its hours are averaged by the raw clock and the 24 means rotated afterwards.
     """
+    in_use = is_of_type(readings, "electricity") & (F.col("meter_reading") > 0)
     hourly = (
-        readings.where(
-            is_of_type(readings, "electricity") & (F.col("meter_reading") > 0) & F.isnotnull("ts")
-        )
+        readings.where(in_use & F.isnotnull("ts"))
         .groupBy("building_id", F.hour("ts").alias("hour"))
         .agg(F.avg(F.log1p("meter_reading")).alias("level"))
     )
@@ -36,7 +35,9 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
         )
         .where(F.size("hours") == HOURS_PER_DAY)
     )
-    located = add_offset(add_building(curves, buildings, "site_id"), offsets, "building_id")
+    located = add_offset(
+        add_building(curves, buildings, "site_id"), offsets, spread_by="building_id"
+    )
 
     def centred_level(local_hour: Column) -> Column:
         raw_hour = F.pmod(local_hour + F.col("hour_offset"), F.lit(HOURS_PER_DAY))
@@ -51,6 +52,7 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add each profile's k-means ``cluster_id`` and ``squared_distance`` from its centre."""
     profiles = materialize(profiles)
+    # Spark's k-means fails on fewer than two distinct points.
     if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:

@@ -10,6 +10,7 @@ import operator
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,15 @@ INPUTS = [name for group in FEATURES.values() for inputs in group.values() for n
 REGRESSIONS = schema_of(meter_type=TEXT, is_seen=BOOLEAN, centre=DOUBLES, weights=DOUBLES)
 
 
+class Regression(NamedTuple):
+    """The training means of the ``INPUTS`` and the label, and a weight per input."""
+
+    meter_type: str
+    is_seen: bool
+    centre: list[float]
+    weights: list[float]
+
+
 @dataclass(frozen=True)
 class InputBuilder:
     """All that is learned from training data in order to turn readings into model inputs."""
@@ -124,7 +134,7 @@ class ForecastModel:
     """A trained forecast: its input builder, its regressions and the mean to fall back on."""
 
     inputs: InputBuilder
-    regressions: list[list]
+    regressions: list[Regression]
     overall_mean: float
 
     @classmethod
@@ -137,7 +147,7 @@ class ForecastModel:
         for (name,), moments in by_type.items():
             for is_seen in (True, False):
                 fit = fit_regression(moments, is_seen)
-                regressions.append([name, is_seen, fit.centre.tolist(), fit.weights.tolist()])
+                regressions.append(Regression(name, is_seen, list(fit.centre), list(fit.weights)))
         overall_mean = float(reduce(operator.add, by_type.values()).means[-1]) if by_type else 0.0
         return cls(inputs, regressions, overall_mean)
 
@@ -186,4 +196,5 @@ class ForecastModel:
             (location / "offsets").read_table(),
             (location / "encodings").read_table(),
         )
-        return cls(inputs, coefficients["regressions"], coefficients["mean"])
+        regressions = [Regression(*fields) for fields in coefficients["regressions"]]
+        return cls(inputs, regressions, coefficients["mean"])

@@ -30,9 +30,12 @@ def baseline_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a readable model of log consumption per meter type and score it on the holdout."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
-    return linear.type_models(
-        _labelled_features(readings, buildings, weather), find_cutoff(readings)
+    labelled, cutoff = run_together(
+        spark,
+        lambda: _labelled_features(readings, buildings, weather),
+        lambda: find_cutoff(readings),
     )
+    return linear.type_models(labelled, cutoff)
 
 
 def backtest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +87,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buildings by the shape of their daily electricity use in local time."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
-    return load_shapes.cluster_profiles(
-        load_shapes.daily_profiles(readings, buildings, learn_offsets(weather))
-    )
+    profiles = load_shapes.daily_profiles(readings, buildings, learn_offsets(weather))
+    return load_shapes.cluster_profiles(profiles)
 
 
 def _labelled_features(readings: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -4,13 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterspark.concurrency import for_each
 from meterspark.operators.meters import clean_rows
 from meterspark.plans.datasets.combining import enrich, hourly_weather
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
 from meterspark.plans.ingest.loading import DELIVERED_FILES, merge_register, usable_rows
 from meterspark.plans.weather.preparation import clock_offsets
-from meterspark.schemas import SPLITS
 from meterspark.sources.deliveries import Source
 from meterspark.sources.storage import Location
 
@@ -24,26 +22,24 @@ def prepare_features(spark: SparkSession, source: Source, output: str) -> dict[s
     folder = Location(spark, output)
     folder.claim_for(source if isinstance(source, str) else sorted(source))
 
-    def load(table: str) -> DataFrame:
-        return (folder / table).stage(partial(usable_rows, source, table, folder))
-
-    def weather_stage(split: str) -> DataFrame:
-        build = partial(hourly_weather, loaded[f"weather_{split}"])
-        return (folder / f"hourly_weather_{split}").stage(build)
-
-    loaded = for_each(spark, DELIVERED_FILES, load)
-    hourly = for_each(spark, SPLITS, weather_stage)
-    offsets = (folder / "site_offsets").stage(partial(clock_offsets, hourly["train"]))
-    register = (folder / "register").stage(partial(merge_register, loaded["buildings"]))
-    readings = {
-        "train": clean_rows(loaded["readings_train"]).drop("folder", "row_id"),
-        "test": loaded["readings_test"].drop("folder", "meter_reading"),
-    }
-
-    def features(split: str) -> DataFrame:
-        combined = enrich(readings[split], register, hourly[split], offsets)
+    loaded = folder.stages(
+        **{table: partial(usable_rows, source, table, folder) for table in DELIVERED_FILES}
+    )
+    register, train_weather, test_weather = folder.stages(
+        register=lambda: merge_register(loaded["buildings"]),
+        hourly_weather_train=lambda: hourly_weather(loaded["weather_train"]),
+        hourly_weather_test=lambda: hourly_weather(loaded["weather_test"]),
+    ).values()
+    offsets = (folder / "site_offsets").stage(lambda: clock_offsets(train_weather))
+
+    def features(readings: DataFrame, hourly: DataFrame) -> DataFrame:
+        combined = enrich(readings.drop("folder"), register, hourly, offsets)
         return FeaturePreparation(keep=KEYS_AND_LABEL).transform(combined)
 
-    return for_each(
-        spark, SPLITS, lambda split: (folder / f"features_{split}").stage(partial(features, split))
-    )
+    train_readings = clean_rows(loaded["readings_train"]).drop("row_id")
+    test_readings = loaded["readings_test"].drop("meter_reading")
+    train, test = folder.stages(
+        features_train=lambda: features(train_readings, train_weather),
+        features_test=lambda: features(test_readings, test_weather),
+    ).values()
+    return {"train": train, "test": test}

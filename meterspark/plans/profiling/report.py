@@ -1,15 +1,16 @@
 """The whole exploration in one resumable run."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from meterspark.concurrency import for_each
 from meterspark.operators.reshaping import stack_tables
 from meterspark.plans.datasets.combining import add_weather, hourly_weather
 from meterspark.plans.datasets.splitting import summarize_split
-from meterspark.plans.profiling import daily, meters, rollups, shapes, weather_effects
+from meterspark.plans.profiling import daily, meters, rollups, shapes
+from meterspark.plans.profiling.weather_effects import (
+    common_values,
+    lag_correlations,
+    variable_correlations,
+)
 from meterspark.plans.quality.tagging import faulty_share
 from meterspark.plans.weather import audits
 from meterspark.plans.weather.preparation import EXPLORED_LAG_MEASURES, clock_offsets, impute
@@ -17,8 +18,6 @@ from meterspark.schemas import SITE_HOUR, SPLITS, WEATHER_MEASURES
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
-Builders = dict[str, Callable[[], DataFrame]]
-
 
 def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
     """Store every profile as a table of its name in ``output``, and return them by name.
@@ -30,23 +29,15 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
     folder.claim_for(tables.folder)
     readings, buildings, weather = tables.inputs("train")
 
-    shared = _stages(
-        folder / "shared",
-        {
-            "hourly_weather": partial(hourly_weather, weather, EXPLORED_LAG_MEASURES),
-            "building_days": partial(rollups.building_days, readings, buildings),
-            "site_hours": partial(rollups.site_hours, readings, buildings),
-        },
-    )
-    hourly, building_days, site_hours = shared.values()
-    offsets, weather_hours = _stages(
-        folder / "shared",
-        {
-            "site_offsets": partial(clock_offsets, hourly),
-            "weather_hours": partial(
-                add_weather, site_hours, hourly.select(*SITE_HOUR, *WEATHER_MEASURES)
-            ),
-        },
+    shared = folder / "shared"
+    hourly, building_days, site_hours = shared.stages(
+        hourly_weather=lambda: hourly_weather(weather, EXPLORED_LAG_MEASURES),
+        building_days=lambda: rollups.building_days(readings, buildings),
+        site_hours=lambda: rollups.site_hours(readings, buildings),
+    ).values()
+    offsets, weather_hours = shared.stages(
+        site_offsets=lambda: clock_offsets(hourly),
+        weather_hours=lambda: add_weather(site_hours, hourly.select(*SITE_HOUR, *WEATHER_MEASURES)),
     ).values()
 
     def null_profile() -> DataFrame:
@@ -56,53 +47,33 @@ def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
         return audits.daily_comparison({"train": hourly, "test": impute(tables.weather("test"))})
 
     # The longest come first, so that the short ones fill the cores that they leave idle.
-    profiles = _stages(
-        folder,
-        {
-            "daily_mean_by_quantile_bin": partial(
-                daily.by_quantile_bin, building_days, weather_hours
-            ),
-            "building_vs_peers": partial(meters.against_peers, readings, buildings),
-            "correlation_matrix": partial(
-                weather_effects.variable_correlations, readings, buildings, hourly
-            ),
-            "lag_correlation": partial(
-                weather_effects.lag_correlations, readings, buildings, hourly
-            ),
-            "compare_weather_daily": weather_comparison,
-            "floor_area_by_age_bin": partial(daily.floor_area_by_age, building_days),
-            "feature_histograms": partial(shapes.variable_histograms, building_days, weather_hours),
-            "reading_histogram": partial(shapes.reading_histograms, readings),
-            "histogram_by_meter": partial(shapes.meter_histograms, readings),
-            "split_summary": partial(summarize_split, readings),
-            "daily_mean": partial(daily.overall, readings),
-            "daily_mean_by_meter": partial(daily.by_meter, readings),
-            "daily_mean_by_use": partial(daily.by_use, readings, buildings),
-            "daily_mean_by_site": partial(daily.by_site, building_days),
-            "daily_mean_by_segment": partial(daily.by_segment, site_hours, offsets),
-            "daily_mean_by_day_type": partial(daily.by_day_type, site_hours, offsets),
-            "daily_mean_by_band": partial(daily.by_band, building_days, weather_hours),
-            "top_steam_buildings": partial(meters.top_buildings, readings),
-            "top_precipitation_values": partial(
-                weather_effects.common_values, weather_hours, "precip_depth_1_hr"
-            ),
-            "building_vs_rest_daily": partial(meters.against_the_rest, readings),
-            "problem_share": partial(faulty_share, readings),
-            "weather_null_profile": null_profile,
-            "weather_coverage_by_site": partial(audits.coverage, weather),
-            "hourly_temperature_profile": partial(audits.curves_on_both_clocks, hourly),
-        },
+    profiles = folder.stages(
+        daily_mean_by_quantile_bin=lambda: daily.by_quantile_bin(building_days, weather_hours),
+        building_vs_peers=lambda: meters.against_peers(readings, buildings),
+        correlation_matrix=lambda: variable_correlations(readings, buildings, hourly),
+        lag_correlation=lambda: lag_correlations(readings, buildings, hourly),
+        compare_weather_daily=weather_comparison,
+        floor_area_by_age_bin=lambda: daily.floor_area_by_age(building_days),
+        feature_histograms=lambda: shapes.variable_histograms(building_days, weather_hours),
+        reading_histogram=lambda: shapes.reading_histograms(readings),
+        histogram_by_meter=lambda: shapes.meter_histograms(readings),
+        split_summary=lambda: summarize_split(readings),
+        daily_mean=lambda: daily.overall(readings),
+        daily_mean_by_meter=lambda: daily.by_meter(readings),
+        daily_mean_by_use=lambda: daily.by_use(readings, buildings),
+        daily_mean_by_site=lambda: daily.by_site(building_days),
+        daily_mean_by_segment=lambda: daily.by_segment(site_hours, offsets),
+        daily_mean_by_day_type=lambda: daily.by_day_type(site_hours, offsets),
+        daily_mean_by_band=lambda: daily.by_band(building_days, weather_hours),
+        top_steam_buildings=lambda: meters.top_buildings(readings),
+        top_precipitation_values=lambda: common_values(weather_hours, "precip_depth_1_hr"),
+        building_vs_rest_daily=lambda: meters.against_the_rest(readings),
+        problem_share=lambda: faulty_share(readings),
+        weather_null_profile=null_profile,
+        weather_coverage_by_site=lambda: audits.coverage(weather),
+        hourly_temperature_profile=lambda: audits.curves_on_both_clocks(hourly),
     )
-    return profiles | _stages(
-        folder,
-        {
-            "box_stats": partial(shapes.overview_boxes, profiles["daily_mean_by_meter"], buildings),
-            "daily_mean_density": partial(
-                daily.segment_densities, profiles["daily_mean_by_segment"]
-            ),
-        },
+    return profiles | folder.stages(
+        box_stats=lambda: shapes.overview_boxes(profiles["daily_mean_by_meter"], buildings),
+        daily_mean_density=lambda: daily.segment_densities(profiles["daily_mean_by_segment"]),
     )
-
-
-def _stages(folder: Location, builders: Builders) -> dict[str, DataFrame]:
-    return for_each(folder.spark, builders, lambda name: (folder / name).stage(builders[name]))

@@ -60,11 +60,9 @@ def frequent_values(readings: DataFrame, min_share: float = FREQUENT_SHARE) -> D
     A heavy-hitter sketch, which misses no such value, names at most 2 / ``min_share`` candidates
     per type. A second pass counts just those, so the countless rare values are never shuffled.
     """
-    # Adding zero turns -0.0 into 0.0, which the sketch would otherwise count apart.
-    values = measured(readings).select(
-        "meter", (F.col("meter_reading") + 0.0).alias("meter_reading")
-    )
     reading = F.col("meter_reading")
+    # Adding zero turns -0.0 into 0.0, which the sketch would otherwise count apart.
+    values = measured(readings).select("meter", (reading + 0.0).alias("meter_reading"))
     by_type = values.select(
         *[
             F.when(F.col("meter") == code, reading).alias(name)

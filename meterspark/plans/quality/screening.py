@@ -61,13 +61,11 @@ def spotty_days(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def intensity_ratios(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     """Compare each meter's median reading per square foot with the median of its type."""
-    medians = exact_quantiles(
-        measured(readings), METER, "meter_reading", {"median": HALF}
-    )
+    medians = exact_quantiles(measured(readings), METER, "meter_reading", {"median": HALF})
     sized = buildings.where(F.col("square_feet") > 0)
     intensities = materialize(
         add_building(medians, sized, "square_feet", how="inner").select(
-            "building_id", "meter", (F.col("median") / F.col("square_feet")).alias("intensity")
+            *METER, (F.col("median") / F.col("square_feet")).alias("intensity")
         )
     )
     types = exact_quantiles(intensities, ["meter"], "intensity", {"type_intensity": HALF})

@@ -13,9 +13,10 @@ from meterspark.functions.timestamps import date_of
 from meterspark.operators.intervals import flatten_intervals
 from meterspark.operators.joins import join_on, lookup
 from meterspark.operators.meters import FAULTY_METERS, Meters, add_building, is_faulty
+from meterspark.schemas import METER
 from meterspark.sources.storage import materialize
 
-METER_DAY = ["building_id", "meter", "day"]
+METER_DAY = [*METER, "day"]
 SCOPE = ["scope", "scope_id"]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import HOURS_PER_DAY, date_of, hour_number
@@ -77,7 +77,7 @@ def imputation_sources(weather: DataFrame) -> DataFrame:
     seen = grid.withColumns({name: F.when(F.isnotnull(name), hour) for name in WEATHER_MEASURES})
     has_start = start_values(weather, WEATHER_MEASURES, span)
 
-    def tally(name: str):
+    def tally(name: str) -> Column:
         age = hour - F.col(name)
         unseen, none = F.count_if(age.isNull()), F.lit(0).cast("bigint")
         return F.struct(

@@ -4,6 +4,7 @@ Spark's CSV source binds columns by position, with one order for all files. Here
 read as lines, in splits like any text file, and each line is bound through its own file's header.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -110,11 +111,11 @@ def _from_archive(archive: DataFrame, file_name: str) -> Delivery:
 
 
 def _from_folders(spark: SparkSession, folders: Sequence[str], file_name: str) -> Delivery:
-    patterns = [Location(spark, folder) / file_name for folder in folders]
-    present = [pattern.path for pattern in patterns if any(pattern.matches())]
-    if not present:
+    # A set, so that a file which several patterns match is still read once.
+    files = {path for folder in folders for path in (Location(spark, folder) / file_name).matches()}
+    if not files:
         raise FileNotFoundError(f"There is no {file_name} in {folders}.")
-    lines = spark.read.text(present).select(
+    lines = spark.read.text([_escape_glob(path) for path in sorted(files)]).select(
         F.col("_metadata.file_path").alias("origin"),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -129,6 +130,10 @@ def _from_folders(spark: SparkSession, folders: Sequence[str], file_name: str) -
     return Delivery(file_name, lines.drop("split_start"), headers)
 
 
+def _escape_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _folder_name(file_uri: Column) -> Column:
     name = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
     # In the path of a URI a plus sign stands for itself, not for a space.

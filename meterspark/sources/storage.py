@@ -18,6 +18,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterspark.concurrency import for_each
+
 log = logging.getLogger(__name__)
 
 _scoped_scratch: ContextVar[list["Location"]] = ContextVar("scoped_scratch")
@@ -71,10 +73,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def matches(self) -> Iterator[str]:
+    def matches(self) -> list[str]:
         """The existing paths that match this one, taken as a glob pattern."""
         found = self._file_system.globStatus(self._hadoop_path) or []
-        return (status.getPath().toString() for status in found)
+        return [status.getPath().toString() for status in found]
 
     def read_json(self) -> Any:
         """Read a small JSON file."""
@@ -119,6 +121,10 @@ class Location:
             return self.read_table()
         return self.write_table(build())
 
+    def stages(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Run independent stages side by side, each in the subfolder of its name."""
+        return for_each(self.spark, builders, lambda name: (self / name).stage(builders[name]))
+
     def claim_for(self, inputs: Any) -> None:
         """Tie this output folder to one set of inputs, so that a resumed run cannot mix two."""
         record = self / "_inputs.json"

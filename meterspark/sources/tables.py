@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark import schemas
 
+# By default a stream would skip a file that is moved in over a week after it was written.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -28,10 +31,12 @@ class Tables:
     def stream(self, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
         """Read a table as a stream of its files, so that a backlog comes in bounded batches."""
         folder, file_name = posixpath.split(self.path(name))
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).options(
+            maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE
+        )
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = posixpath.join(folder, f"{{{file_name}}}")
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        return reader.parquet(pattern)
 
     def readings(self, split: str = "train") -> DataFrame:
         """The meter readings of a split."""

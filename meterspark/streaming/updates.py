@@ -4,18 +4,39 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterspark.operators.joins import lookup, needed_rows
 from meterspark.operators.meters import add_building
 from meterspark.operators.quantiles import is_outside_fences, tukey_fences
 from meterspark.plans.datasets.combining import enrich, hourly_weather
 from meterspark.plans.weather.preparation import clock_offsets
-from meterspark.schemas import METER, READING_UPDATES, SITE_HOUR
-from meterspark.sources.storage import Location
-from meterspark.sources.summaries import summary_table
+from meterspark.schemas import (
+    BIGINT,
+    DOUBLE,
+    INT,
+    METER,
+    READING_UPDATES,
+    SITE_HOUR,
+    TEXT,
+    TIME,
+    schema_of,
+)
+from meterspark.sources.storage import Location, materialize
 from meterspark.sources.versioned import VersionedTable, by_period
 from meterspark.streaming.job import StreamJob
 
+ALERTS = StructType([*READING_UPDATES, *schema_of(lower_fence=DOUBLE, upper_fence=DOUBLE)])
+DECODED_UPDATES = schema_of(
+    update_id=BIGINT,
+    received_at=TIME,
+    building_id=BIGINT,
+    meter_type=TEXT,
+    ts=TIME,
+    meter_reading=DOUBLE,
+)
+LOCAL_TIME = schema_of(hour_offset=INT, ts_local=TIME, month=INT, dayofweek=INT, hour=INT)
+
 
 class OncePerUpdate(StreamJob):
     """Appends what ``derive`` makes of each update whose id is not stored yet.
@@ -24,9 +45,8 @@ class OncePerUpdate(StreamJob):
     The table is partitioned by that, and a batch checks the ids of no other period.
     """
 
-    def __init__(self, output: Location, table: str, period: str):
+    def __init__(self, output: Location, table: str, schema: StructType, period: str):
         super().__init__(output)
-        schema = self.derive(summary_table(output.spark, [], READING_UPDATES)).schema
         self.table = VersionedTable(output / table, schema, by_period("received_at", period))
 
     @abstractmethod
@@ -34,7 +54,8 @@ class OncePerUpdate(StreamJob):
         """At most one row per update, keeping ``update_id`` and ``received_at``."""
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        unseen = rows.distinct().join(self.table.read_beside(rows), "update_id", "left_anti")
+        stored = needed_rows(self.table.read_beside(rows).select("update_id"), rows, ["update_id"])
+        unseen = materialize(rows.distinct().join(stored, "update_id", "left_anti"))
         self.table.append(self.derive(unseen), batch)
 
     def result(self) -> DataFrame:
@@ -50,7 +71,9 @@ class EnrichedUpdates(OncePerUpdate):
         self.buildings = buildings
         self.hourly = (output / "hourly_weather").stage(lambda: hourly_weather(weather))
         self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly))
-        super().__init__(output, "enriched_updates", period)
+        looked_up = [*buildings.drop("building_id").schema, *self.hourly.drop(*SITE_HOUR).schema]
+        schema = StructType([*DECODED_UPDATES, *looked_up, *LOCAL_TIME])
+        super().__init__(output, "enriched_updates", schema, period)
 
     def derive(self, updates: DataFrame) -> DataFrame:
         register = needed_rows(self.buildings, updates, ["building_id"])
@@ -67,7 +90,7 @@ class ReadingAlerts(OncePerUpdate):
             return bounds.select(*METER, "lower_fence", "upper_fence")
 
         self.fences = (output / "fences").stage(fences)
-        super().__init__(output, "alerts", period)
+        super().__init__(output, "alerts", ALERTS, period)
 
     def derive(self, updates: DataFrame) -> DataFrame:
         fences = needed_rows(self.fences, updates, METER)

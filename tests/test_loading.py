@@ -70,11 +70,11 @@ def test_a_source_without_the_file_is_an_error(spark, tmp_path):
         loading.load_building_files(spark, str(tmp_path), str(tmp_path / "out"))
 
 
-def test_folders_of_one_name_keep_their_own_headers(spark, tmp_path):
-    for parent, content in (("a", "building_id,row_id\n1,2"), ("b", "row_id,building_id\n3,4")):
+def test_folders_of_one_name_are_read_once_under_their_own_headers(spark, tmp_path):
+    for parent, content in (("a", "building_id,row_id\n1,2"), ("b[1]", "row_id,building_id\n3,4")):
         (tmp_path / parent / "daily").mkdir(parents=True)
         (tmp_path / parent / "daily" / "test.csv").write_text(content)
-    folders = [f"{tmp_path}/*/daily", f"{tmp_path}/a"]
+    folders = [f"{tmp_path}/*/daily", f"{tmp_path}/a/daily", f"{tmp_path}/a"]
     loaded = loading.load_reading_files(spark, folders, "test", str(tmp_path / "out"))
     assert [row[:3] for row in tuples(loaded)] == [("daily", 2, 1), ("daily", 3, 4)]
 

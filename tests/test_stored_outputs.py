@@ -1,5 +1,6 @@
 """What the batch jobs store and report, and the command line that runs them."""
 
+import json
 import logging
 
 import pyarrow.parquet as pq
@@ -51,7 +52,10 @@ def test_valid_rows_and_quarantine_add_up_to_the_input(spark, odd_dir, tmp_path)
 def test_the_split_stores_two_halves_and_reports_them(spark, odd_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "meterspark"):
         split_by_time(spark, odd_dir, str(tmp_path))
+    report = json.loads((tmp_path / "split.json").read_text())
     for half in stated("split_summary", odd_dir).to_pylist():
+        assert report["cutoff"] == str(half["cutoff"])
+        assert report["sizes"][half["split"]] == half["row_count"]
         assert pq.read_table(tmp_path / half["split"]).num_rows == half["row_count"]
         assert str(half["cutoff"]) in caplog.text
         assert str(half["row_count"]) in caplog.text

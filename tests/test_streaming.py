@@ -1,5 +1,7 @@
 """Streams reach the stated result whatever the batches, their order and any crashes."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,11 @@ DELIVERIES = 3
         (queries.stream_fill_weather, ["weather_train"], "series_ends"),
     ],
 )
-def test_shuffled_deliveries_with_crashes(spark, odd_dir, tmp_path, job, streamed, cut_before):
+def test_shuffled_deliveries_with_crashes(
+    spark, odd_dir, tmp_path, set_conf, job, streamed, cut_before
+):
+    # Low enough for the weather to count as large, and high enough for a batch's keys not to.
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
     rows, data, output = odd_rows(), tmp_path / "data", tmp_path / "output"
     for name in rows.keys() - streamed:
         write_rows(data / f"{name}.parquet", rows[name], TABLES[name])
@@ -35,6 +41,8 @@ def test_shuffled_deliveries_with_crashes(spark, odd_dir, tmp_path, job, streame
         for name in streamed:
             path = data / f"{name}.parquet" / f"{number}.parquet"
             write_rows(path, rows[name][number::DELIVERIES], TABLES[name])
+            # Each delivery was written a year before the previous one.
+            os.utime(path, (0, datetime(2020 - number, 1, 1).timestamp()))
         return job(spark, str(data), str(output))
 
     deliver_and_run(0)
