@@ -17,19 +17,13 @@ FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*),'
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a comma-separated line, each still with its quotes.
+    """The fields of a comma-separated line, without their quotes.
 
     ``from_csv`` would need their number in advance, and fails the job on a line with too many.
     """
     line = as_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The content of a field that may be double-quoted."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
@@ -45,3 +39,8 @@ def parse_as(text: ColumnOrName, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return F.when(text != "", text)
     raise ValueError(f"Cannot parse text as {kind.simpleString()}.")
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

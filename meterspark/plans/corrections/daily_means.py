@@ -50,10 +50,10 @@ class DailyMeans:
         return self.table.read()
 
     def _apply(self, batches: dict[str, str], figures: DataFrame) -> None:
-        touched = figures.select("batch", self.table.partition.alias("part")).distinct().collect()
+        touched = figures.select("batch", self.table.partition_name).distinct().collect()
         for month, name in batches.items():
             fresh = figures.where(F.col("batch") == month).drop("batch")
-            stored = self.table.read(row.part for row in touched if row.batch == month)
+            stored = self.table.read(partition for batch, partition in touched if batch == month)
             self.table.replace(stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name)
 
     def _open_batches(self, updates: DataFrame) -> dict[str, str]:
@@ -100,4 +100,4 @@ def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[str
 
 
 def _arrival_month() -> Column:
-    return by_period("received_at", "month")
+    return by_period("received_at", "month").cast("string")

@@ -161,14 +161,16 @@ class ForecastModel:
         rows = self.inputs.build(readings, buildings, hourly).join(
             F.broadcast(regressions), ["meter_type", "is_seen"], "left"
         )
-        terms = [
-            f"weights[{i}] * zeroifnull({name} - centre[{i}])" for i, name in enumerate(INPUTS)
-        ]
-        logarithm = F.coalesce(
-            F.expr(" + ".join([f"centre[{len(INPUTS)}]", *terms])), F.lit(self.overall_mean)
+        rows = rows.withColumn("values", F.array(*INPUTS))
+        # Written out term by term, this sum would make a generated method too long for the JIT.
+        regressed = F.aggregate(
+            F.arrays_zip("values", "centre", "weights"),
+            F.element_at("centre", -1),
+            lambda total, x: total + F.zeroifnull(x["weights"] * (x["values"] - x["centre"])),
         )
+        logarithm = F.coalesce(regressed, F.lit(self.overall_mean))
         bounded = F.least(F.greatest(logarithm, F.lit(0.0)), F.lit(MAX_LOG_FORECAST))
-        return rows.withColumn("prediction", F.expm1(bounded)).drop("centre", "weights")
+        return rows.withColumn("prediction", F.expm1(bounded)).drop("values", "centre", "weights")
 
     def save(self, location: Location) -> None:
         """Store the whole model in a new folder, which appears only when it is complete."""

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A reading takes about four bytes on disk, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method, so have Spark generate several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share many plan fragments; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.

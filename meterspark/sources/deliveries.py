@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from meterspark import schemas
 from meterspark.functions import all_present
-from meterspark.functions.text import csv_fields, parse_as, unquote
+from meterspark.functions.text import csv_fields, parse_as
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import Location, materialize
 
@@ -65,19 +65,18 @@ class Delivery:
             F.array_position("names", file_format.header_names.get(column.name, column.name)) - 1
             for column in columns
         ]
-        layouts = headers.withColumn("names", F.transform(csv_fields("line"), unquote)).select(
+        layouts = headers.withColumn("names", csv_fields("line")).select(
             "origin", "folder", F.array(*positions).alias("positions")
         )
-        texts = {
-            column.name: unquote(F.get("fields", F.col("positions")[index]))
+        values = {
+            column.name: parse_as(F.get("fields", F.get("positions", index)), column.dataType)
             for index, column in enumerate(columns)
         }
         typed = (
             lookup(self.lines.where(F.col("line") != ""), layouts, ["origin"], spread_by="line")
             # Exploding a single element keeps the filters below from splitting the line again.
             .withColumn("fields", F.explode(F.array(csv_fields("line"))))
-            .withColumns(texts)
-            .withColumns({each.name: parse_as(each.name, each.dataType) for each in columns})
+            .withColumns(values)
         )
         usable = all_present(file_format.required)
         # A header holds names where values belong, so it is among the unusable lines, once.

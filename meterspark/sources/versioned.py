@@ -22,21 +22,22 @@ from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 
 MANIFEST = "_manifest.json"
+# What Spark calls the partition of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A batch has a name, or a number that rises as a stream's does, or neither if it is safe to repeat.
 Batch = str | int | None
 
 
 def by_period(ts: str, period: str = "month") -> Column:
-    """Name a row's partition after the first date of its day, week or month."""
+    """Partition rows by the first date of their day, week or month."""
     require_one_of("period", period, ("day", "week", "month"))
-    start = date_of(ts) if period == "day" else F.trunc(date_of(ts), period)
-    return F.coalesce(start.cast("string"), F.lit("undated"))
+    return date_of(ts) if period == "day" else F.trunc(date_of(ts), period)
 
 
 def by_hash(keys: Iterable[str], buckets: int) -> Column:
-    """Name a row's partition after one of ``buckets`` hash buckets of its keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    """Partition rows into ``buckets`` by the hash of their keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -58,12 +59,13 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A stored table whose rows are grouped by the text expression ``partition``, if any."""
+    """A stored table whose rows are grouped by the date or number ``partition``, if any."""
 
     def __init__(self, location: Location, schema: StructType, partition: Column | None = None):
         self.location = location
         self.schema = schema
-        self.partition = F.lit("all") if partition is None else partition
+        self.partition = F.lit(0) if partition is None else partition
+        self.partition_name = F.coalesce(self.partition.cast("string"), F.lit(NULL_PARTITION))
         self._newest = _Manifest()
 
     def has_batch(self, batch: Batch) -> bool:
@@ -76,7 +78,7 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: at most one per period or hash bucket."""
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+        return sorted(row[0] for row in rows.select(self.partition_name).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the named partitions, or of all. Later batches don't alter them."""

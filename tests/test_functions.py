@@ -140,13 +140,13 @@ def test_fields_survive_a_round_trip_through_csv(spark):
     lines = io.StringIO()
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         csv.writer(lines, quoting=quoting).writerows(records)
-    fields = F.transform(text.csv_fields("x"), text.unquote)
+    fields = text.csv_fields("x")
     assert evaluate(spark, fields, "string", lines.getvalue().splitlines()) == records * 2
 
 
 def test_lines_may_have_any_number_of_fields_of_any_length(spark):
     lines = ['"a",b' + ",x" * 30_000, "a,b" + ",x" * 30_000, 'a,b,"' + 'x""' * 30_000 + '"']
-    first_two = F.transform(F.slice(text.csv_fields("x"), 1, 2), text.unquote)
+    first_two = F.slice(text.csv_fields("x"), 1, 2)
     assert evaluate(spark, first_two, "string", lines) == [["a", "b"]] * 3
 
 

@@ -89,6 +89,7 @@ def test_replacing_touches_only_the_partitions_of_the_new_rows(spark, open_table
     assert tuples(open_table().read()) == [(1, at()), (3, None), (4, FEBRUARY)]
     assert tuples(snapshot.select("id")) == [(1,), (2,), (3,)]
     assert tuples(table.read_beside(frame(spark, [(9, at(5))], EVENTS))) == [(1, at())]
+    assert tuples(table.read_beside(frame(spark, [(9, None)], EVENTS))) == [(3, None)]
     superseded = [Path(folder).parts[-2:] for folder in table.superseded_folders()]
     assert superseded == [("00000001", "part=2016-02-01")]
 
