@@ -46,3 +46,13 @@ def spread_if_small(frame: DataFrame, by: Sequence[str] = ("ts",)) -> DataFrame:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(min(cores, MAX_SMALL_INPUT_TASKS), *by)
+
+
+def split_generated_code(frame: DataFrame) -> DataFrame:
+    """Have Spark generate the steps before and after this point as two methods, moving no row.
+
+    The JVM takes most of a minute to compile wide joins and a wide projection as one method, and
+    runs it several times slower until then. Coalescing to more partitions than exist leaves the
+    partitions as they are, but is a boundary for whole-stage code generation.
+    """
+    return frame.coalesce(2**30)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from meterspark.concurrency import run_together
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building, decode_meter
-from meterspark.operators.sizing import spread_if_small
+from meterspark.operators.sizing import split_generated_code, spread_if_small
 from meterspark.operators.timeseries import add_lags
 from meterspark.plans.weather.preparation import (
     LAGGED_MEASURES,
@@ -41,8 +41,8 @@ def enrich(
     """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
     register = register_with_offsets(buildings, offsets)
     wide = add_weather(add_building(spread_if_small(readings), register), hourly)
-    columns = [name for name in wide.columns if name != "hour_offset"]
-    return add_local_time(decode_meter(wide.select(*columns, "hour_offset")))
+    ordered = wide.select(*[name for name in wide.columns if name != "hour_offset"], "hour_offset")
+    return add_local_time(decode_meter(split_generated_code(ordered)))
 
 
 def combine_tables(

@@ -20,6 +20,7 @@ from meterspark.functions.bands import PRECIPITATION_BANDS
 from meterspark.functions.numeric import degree_hours
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
+from meterspark.operators.sizing import split_generated_code
 from meterspark.operators.timeseries import lag_name
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.features.encoding import (
@@ -111,7 +112,8 @@ class InputBuilder:
         """Add the ``INPUTS`` and ``is_seen`` to readings of any period."""
         register = register_with_offsets(buildings, self.offsets)
         encoded = apply_encodings(readings, register, self.encodings)
-        features = self.preparation.transform(add_local_time(add_weather(encoded, hourly)))
+        wide = split_generated_code(add_weather(encoded, hourly))
+        features = self.preparation.transform(add_local_time(wide))
         rain = {
             name: F.col("precip_depth_1_hr_bin").eqNullSafe(label).cast("int")
             for name, label in RAIN_INDICATORS.items()

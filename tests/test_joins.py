@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.operators.joins import lookup, needed_rows
-from meterspark.operators.sizing import MAX_BROADCAST_BYTES, broadcast_limit, size_in_memory
+from meterspark.operators.sizing import (
+    MAX_BROADCAST_BYTES,
+    broadcast_limit,
+    size_in_memory,
+    split_generated_code,
+    spread_if_small,
+)
 from tests.support import assert_same_rows, frame, tuples
 
 FACT_ROWS = 400_000
@@ -68,6 +74,19 @@ def test_null_keys_match_only_on_request(spark):
     assert tuples(lookup(facts, table, ["key"], match_nulls=True)) == [(1, "one"), (None, "none")]
 
 
+def test_only_a_small_input_is_spread(spark):
+    small, large = spark.range(0, 1000, 1, 1), spark.range(0, 10**9, 1, 1)
+    assert spread_if_small(large, ["id"]) is large
+    assert spread_if_small(small, ["id"]) is not small
+    assert_same_rows(spread_if_small(small, ["id"]), small)
+
+
+def test_splitting_generated_code_keeps_rows_and_partitions(facts, table, without_broadcasts):
+    split = split_generated_code(facts)
+    assert split.rdd.getNumPartitions() == facts.rdd.getNumPartitions()
+    assert_same_rows(split.union(split).join(table, "key"), facts.union(facts).join(table, "key"))
+
+
 def test_size_counts_text_and_arrays(spark):
     rows = frame(spark, [("x" * 100, [1.0, 2.0]), ()], "name string, values array<double>")
     assert size_in_memory(rows) == 2 * 24 + 100 + 16
