@@ -22,7 +22,7 @@ def size_in_memory(table: DataFrame) -> int:
     """
     row_bytes = F.lit(8 * (len(table.columns) + 1))
     for column in table.schema:
-        if isinstance(column.dataType, T.StringType):
+        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(column.name))
         elif isinstance(column.dataType, T.ArrayType):
             row_bytes += 8 * F.zeroifnull(F.array_size(column.name))

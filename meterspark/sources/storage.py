@@ -164,3 +164,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     table = Location.scratch(frame.sparkSession) / "rows"
     frame.write.parquet(table.path)
     return table.read_table(frame.schema)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns as a scratch table, and remove the ones it made on the way."""
+    table = Location.scratch(spark) / "rows"
+    with Location.scratch_scope():
+        frame = build()
+        frame.write.parquet(table.path)
+    return table.read_table(frame.schema)
