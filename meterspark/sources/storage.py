@@ -88,6 +88,11 @@ class Location:
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
             stream.write(json.dumps(content, indent=1).encode())
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that must not exist yet."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not publish {target}; is another run writing it?")
+
     @contextmanager
     def publishing(self) -> Iterator["Location"]:
         """Yield a hidden location to write to, and move it here if the block succeeds."""
@@ -97,8 +102,7 @@ class Location:
         draft = Location(self.spark, posixpath.join(parent, f".{name}.{uuid.uuid4().hex}"))
         try:
             yield draft
-            if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise OSError(f"Could not publish {self}; is another run writing it?")
+            draft.move_to(self)
         except Exception:
             self._file_system.delete(draft._hadoop_path, True)
             raise
