@@ -3,13 +3,17 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from meterspark import catalog
+from meterspark.plans.features.settings import FeatureSettings
 from meterspark.plans.ingest.loading import import_tables
 from meterspark.plans.ingest.preparation import prepare_features
 from meterspark.session import build_session
 from meterspark.sources.storage import Location
+from meterspark.sources.versioned import PERIODS
+from meterspark.streaming.deliveries import load_new_deliveries
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,33 +33,76 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder to store in; without it the first rows are shown")
+    run.add_argument("--period", choices=PERIODS, help="how a changing table is partitioned")
+    run.add_argument("--buckets", type=int, help="hash buckets of a table per meter or site")
+    _add_feature_options(run)
     run.set_defaults(command=_run)
 
-    for name, action, purpose in (
-        ("import", import_tables, "turn delivered CSV files into a data folder"),
-        ("prepare", prepare_features, "turn delivered CSV files into feature tables; resumable"),
+    for name, command, purpose in (
+        ("import", _import, "turn delivered CSV files into a data folder"),
+        ("prepare", _prepare, "turn delivered CSV files into feature tables"),
     ):
         ingest = commands.add_parser(name, help=purpose)
         ingest.add_argument("folders", nargs="+", help="delivery folders, or glob patterns of them")
         ingest.add_argument("--output", required=True, help="folder to store in")
-        ingest.set_defaults(command=_ingest, action=action)
+        ingest.set_defaults(command=command)
+        if command is _prepare:
+            _add_feature_options(ingest)
+
+    follow = commands.add_parser("follow", help="load the delivery folders that are new in an inbox")
+    follow.add_argument("inbox", help="folder into which delivery folders are moved")
+    follow.add_argument("--output", required=True, help="folder to store in")
+    follow.set_defaults(command=_follow)
     return parser
 
 
+def _add_feature_options(parser: argparse.ArgumentParser) -> None:
+    options = parser.add_argument_group("features")
+    options.add_argument("--lagged", nargs="*", metavar="MEASURE", help="weather measures to lag")
+    options.add_argument("--lag-hours", type=int, help="how many hours back the lags go")
+    options.add_argument("--skip", nargs="*", metavar="STEP", help="feature steps to leave out")
+    options.add_argument("--faulty", nargs="*", type=_meter, metavar="BUILDING:TYPE")
+    options.add_argument("--narrow-integers", action="store_true", default=None)
+
+
+def _meter(text: str) -> tuple[int, str]:
+    building, meter_type = text.split(":")
+    return int(building), meter_type
+
+
+def _given(arguments: argparse.Namespace, names: Iterable[str]) -> dict:
+    return {name: value for name in names if (value := getattr(arguments, name)) is not None}
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in catalog.jobs().items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark, job = build_session(), catalog.jobs()[arguments.job]
+    job = catalog.jobs()[arguments.job]
+    parameters, options = inspect.signature(job).parameters, _given(arguments, ["period", "buckets"])
+    if chosen := _given(arguments, FeatureSettings.__dataclass_fields__):
+        if "settings" not in parameters:
+            raise SystemExit(f"{arguments.job} takes no feature options.")
+        options["settings"] = replace(parameters["settings"].default, **chosen)
+    if stores := "output" in parameters:
+        options["output"] = arguments.output
+    result = job(build_session(), arguments.data, **options)
     if arguments.output is None:
-        job(spark, arguments.data).show(truncate=40)
-    elif "output" in inspect.signature(job).parameters:
-        job(spark, arguments.data, output=arguments.output)
-    else:
-        (Location(spark, arguments.output) / arguments.job).write_table(job(spark, arguments.data))
+        result.show(truncate=40)
+    elif not stores:
+        (Location(result.sparkSession, arguments.output) / arguments.job).write_table(result)
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    import_tables(build_session(), arguments.folders, arguments.output)
+
+
+def _prepare(arguments: argparse.Namespace) -> None:
+    settings = FeatureSettings(**_given(arguments, FeatureSettings.__dataclass_fields__))
+    prepare_features(build_session(), arguments.folders, arguments.output, settings)
 
 
-def _ingest(arguments: argparse.Namespace) -> None:
-    arguments.action(build_session(), arguments.folders, arguments.output)
+def _follow(arguments: argparse.Namespace) -> None:
+    load_new_deliveries(build_session(), arguments.inbox, arguments.output)

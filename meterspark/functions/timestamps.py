@@ -4,7 +4,11 @@ Nothing here converts to a zoned timestamp (as ``date_trunc`` or ``timestamp_dif
 session's time zone and its daylight saving shifts never affect a result.
 """
 
+import operator
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +29,23 @@ def date_of(ts: ColumnOrName = "ts") -> Column:
     return as_column(ts).cast("date")
 
 
+def on_days(days: Iterable[int], ts: ColumnOrName = "ts", max_ranges: int = 16) -> Column:
+    """A condition that a scan can evaluate and that holds on all ``days``, counted from 1970.
+
+    It leaves out the longest gaps between them, so it may also hold on some other days.
+    """
+    days, ts = sorted(days), as_column(ts)
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1])
+    bounds = [*days[:1], *[day for gap in gaps for day in gap], *days[-1:]]
+    ranges = [
+        (ts >= hour_start(F.lit(first * HOURS_PER_DAY)))
+        & (ts < hour_start(F.lit((last + 1) * HOURS_PER_DAY)))
+        for first, last in zip(bounds[::2], bounds[1::2])
+    ]
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def add_hours(ts: ColumnOrName, hours: ColumnOrName) -> Column:
     """Shift a timestamp by a whole number of hours."""
     return as_column(ts) + as_column(hours) * F.expr("INTERVAL 1 HOUR")

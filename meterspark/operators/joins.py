@@ -1,22 +1,24 @@
 """Join a large table of facts to a lookup table of any size, with hot keys in the facts."""
 
+import math
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.operators.sizing import broadcast_limit, size_in_memory
+from meterspark.functions import all_present
+from meterspark.operators.sizing import broadcast_limit, measured_once, size_in_memory
 from meterspark.sources.storage import materialize
 
 # The most that a task may hold in a hash table; beyond it a join sorts, which can spill.
 MAX_HASH_BYTES_PER_TASK = 32 * 2**20
 
-HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.002
-# Every key after these holds under a thousandth of the rows and is joined without salt.
-MAX_HOT_KEYS = 1000
+# Fewer sampled rows of a key could be chance, and stand for too few rows to be worth spreading.
+MIN_SAMPLED_ROWS = 20
 
 
 def lookup(
@@ -24,16 +26,16 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    spread_by: str | None = None,
+    spread_by: str | Column | None = None,
     match_nulls: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``facts`` that agree with it ``on`` the keys.
 
     The table is measured first, so it should be a stored one. If it is small it is broadcast and
-    the facts don't move. Otherwise both are shuffled, and the facts of each hot key are dealt out
-    to all tasks by their value of the column ``spread_by``. Leave that out for keys that spread by
-    themselves, such as those that include a time; adaptive execution splits what skew remains.
+    the facts don't move. Otherwise both are shuffled, and the facts of each hot key, and those with
+    a null key, are dealt out to several tasks by their value of ``spread_by``. Leave that out for
+    keys that spread by themselves; adaptive execution splits what skew remains.
 
     ``match_nulls`` makes null keys equal, and ``where`` is a further condition for a match.
     """
@@ -42,8 +44,8 @@ def lookup(
     size = size_in_memory(table)
     if size <= broadcast_limit(spark):
         return join_on(facts, F.broadcast(table), keys, how, match_nulls, where)
-    if spread_by and (hot := _hot_key_hashes(facts, keys)):
-        facts, table = _salted(facts, table, keys, hot, spread_by, partitions)
+    if spread_by is not None:
+        facts, table = _salted(facts, table, keys, spread_by, partitions, match_nulls)
         keys.append("_salt")
     strategy = "shuffle_hash" if size <= partitions * MAX_HASH_BYTES_PER_TASK else "merge"
     return join_on(facts, table.hint(strategy), keys, how, match_nulls, where).drop("_salt")
@@ -57,7 +59,7 @@ def needed_rows(table: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFr
     """
     limit = broadcast_limit(table.sparkSession)
     keys = facts.select(*on).distinct()
-    if size_in_memory(table) <= limit or size_in_memory(keys) > limit:
+    if limit < 0 or size_in_memory(table) <= limit or size_in_memory(keys) > limit:
         return table
     return materialize(join_on(table, F.broadcast(keys), on, "left_semi"))
 
@@ -80,26 +82,36 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Find the keys with very many rows from a sample. A miss costs time, never a row."""
-    sampled = facts.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    hot = sampled.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def _hot_keys(key_hashes: DataFrame, partitions: int) -> dict[int, list[int]]:
+    """The keys with more than a partition's share of a sample, by the number of salts they get.
+
+    There cannot be more such keys than partitions. A miss costs time, never a row.
+    """
+    counts = key_hashes.sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    total, hot = largest.pop(None, 0), defaultdict(list)
+    for key, count in largest.items():
+        if count >= MIN_SAMPLED_ROWS and (shares := count * partitions / total) > 1:
+            hot[4 * 2 ** math.ceil(math.log2(shares))].append(key)
+    return dict(hot)
 
 
 def _salted(
     facts: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    hot: list[int],
-    spread_by: str,
-    salt_count: int,
+    spread_by: str | Column,
+    partitions: int,
+    match_nulls: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of the salts, and the table's rows of that key all."""
+    """Give each fact of a hot key one of that key's salts, and the table's rows of the key all."""
     # Equal keys hash alike only if their types agree.
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    salts = F.when(key_hash.isin(hot), salt_count).otherwise(1)
+    hot = measured_once(_hot_keys, facts.select(key_hash.alias("key")), partitions)
+    salts = F.coalesce(*[F.when(key_hash.isin(hot[count]), count) for count in hot], F.lit(1))
+    # A null key that matches nothing needs no counterpart, wherever it goes.
+    choices = salts if match_nulls else F.when(all_present(keys), salts).otherwise(partitions)
     return (
-        facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts)),
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by), choices)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -71,9 +71,10 @@ def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     portions = frame.where(copies > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK)))
     )
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     portion = F.least(copies - F.col("_done"), F.lit(COPIES_PER_TASK))
     return (
-        portions.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+        portions.repartition(partitions, *portions.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), portion)))
         .drop(count, "_done", "_copy")
     )

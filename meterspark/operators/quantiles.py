@@ -5,14 +5,14 @@ are counted in order-preserving cells, the counts tell which few cells hold the
 only those cells are looked into. Nothing is sorted but cells and the values inside one cell.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterspark.functions.numeric import magnitude_cell
-from meterspark.operators.joins import lookup
+from meterspark.operators.joins import join_on, lookup
 from meterspark.sources.storage import materialize
 
 HALF = Fraction(1, 2)
@@ -48,8 +48,7 @@ def exact_quantiles(
         F.col(value).cast("double").alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     ).where(F.col("_value").isNotNull() & (F.col("_weight") > 0))
-    fractions = ", ".join(str(share.as_integer_ratio()) for share in quantiles.values())
-    shares = F.expr(f"array({fractions})").cast("array<struct<numerator: long, denominator: long>>")
+    shares = _shares(quantiles.values())
 
     candidates = rows
     for resolution in RESOLUTIONS:
@@ -84,9 +83,16 @@ def quantile_edges(
     frame: DataFrame, bin_counts: Mapping[str, int], weight: str
 ) -> dict[str, list[float]]:
     """For each column and its bin count b, the exact quantiles 0, 1/b, ..., 1; none if all null."""
+    values = frame.unpivot(weight, list(bin_counts), "variable", "value")
+    return edges_by_variable(values, bin_counts, weight)
+
+
+def edges_by_variable(
+    values: DataFrame, bin_counts: Mapping[str, int], weight: str
+) -> dict[str, list[float]]:
+    """The same as ``quantile_edges``, for rows of ``variable`` and ``value``."""
     shares = {Fraction(step, count) for count in bin_counts.values() for step in range(count + 1)}
     columns = {share: f"q_{share.numerator}_{share.denominator}" for share in sorted(shares)}
-    values = frame.unpivot(weight, list(bin_counts), "variable", "value")
     quantiles = {column: share for share, column in columns.items()}
     edges = {name: [] for name in bin_counts}
     for row in exact_quantiles(values, ["variable"], "value", quantiles, weight).collect():
@@ -95,6 +101,34 @@ def quantile_edges(
     return edges
 
 
+def count_in_cells(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and coarse ``_cell`` of non-null values, their ``rows``, ``total`` and ``highest``."""
+    cell = magnitude_cell(value, RESOLUTIONS[0]).alias("_cell")
+    figures = F.count("*").alias("rows"), F.sum(value).alias("total"), F.max(value).alias("highest")
+    return frame.where(F.isnotnull(value)).groupBy(*keys, cell).agg(*figures)
+
+
+def condense(
+    frame: DataFrame, cells: DataFrame, groupings: Sequence[Sequence[str]], value: str
+) -> DataFrame:
+    """Values weighted by ``rows`` that have the same medians as ``frame``, in several groupings.
+
+    ``cells`` is the stored ``count_in_cells`` of the finest grouping. One pass opens the cells that
+    hold any median; every other cell is represented by its highest value.
+    """
+    on = cells.drop("rows", "total", "highest").columns
+    weighted = cells.withColumnsRenamed({"rows": "_weight", "highest": "_value"})
+    closed = cells
+    for keys in groupings:
+        wanted = _cells_at_ranks(weighted, keys, _shares([HALF])).select(*keys, "_cell")
+        closed = join_on(closed, wanted, wanted.columns, "left_anti", match_nulls=True)
+    opened = materialize(join_on(cells, closed, on, "left_anti", match_nulls=True).select(on))
+    rows = frame.withColumn("_cell", magnitude_cell(value, RESOLUTIONS[0]))
+    inside = lookup(rows.where(F.isnotnull(value)), opened, on, "left_semi", value, True)
+    outside = lookup(cells, opened, on, "left_anti", match_nulls=True).select(*on, "highest", "rows")
+    return inside.groupBy(*on, value).agg(F.count("*").alias("rows")).union(outside).drop("_cell")
+
+
 def tukey_fences(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``value_count``, the quartiles, ``lower_fence`` and ``upper_fence``."""
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
@@ -125,6 +159,11 @@ def box_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
+def _shares(quantiles: Iterable[Fraction]) -> Column:
+    fractions = ", ".join(str(share.as_integer_ratio()) for share in quantiles)
+    return F.expr(f"array({fractions})").cast("array<struct<numerator: long, denominator: long>>")
+
+
 def _cells_at_ranks(rows: DataFrame, keys: Sequence[str], shares: Column) -> DataFrame:
     """Count rows by ``_cell`` and keep the cells that hold a value next to a quantile's position.
 

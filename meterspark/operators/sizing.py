@@ -1,18 +1,31 @@
-"""How large a table is, and what follows from that for broadcasts and parallelism."""
+"""How large a table is, and what follows from that for broadcasts."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterspark.sources.storage import current_scope
+
+Figure = TypeVar("Figure")
+
 # Spark's broadcast threshold applies to compressed files; decoded rows take about this much more.
 IN_MEMORY_EXPANSION = 8
 MAX_BROADCAST_BYTES = 256 * 2**20
-# Spark reads a file below this size in very few tasks, though it can hold millions of readings.
-SMALL_INPUT_BYTES = 16 * 2**20
-MAX_SMALL_INPUT_TASKS = 32
+
+
+def measured_once(measure: Callable[..., Figure], frame: DataFrame, *options: Hashable) -> Figure:
+    """Call ``measure(frame, *options)``, unless this scratch scope has done so for an equal plan."""
+    known = current_scope().figures.setdefault((measure, frame.semanticHash(), *options), [])
+    for earlier, figure in known:
+        if frame.sameSemantics(earlier):
+            return figure
+    figure = measure(frame, *options)
+    known.append((frame, figure))
+    return figure
 
 
 def size_in_memory(table: DataFrame) -> int:
@@ -20,13 +33,7 @@ def size_in_memory(table: DataFrame) -> int:
 
     File sizes would mislead: carried-forward weather and repeated text compress almost to nothing.
     """
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for column in table.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(column.name))
-        elif isinstance(column.dataType, T.ArrayType):
-            row_bytes += 8 * F.zeroifnull(F.array_size(column.name))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return measured_once(_decoded_bytes, table)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -37,22 +44,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return min(on_disk * IN_MEMORY_EXPANSION, MAX_BROADCAST_BYTES)
 
 
-def spread_if_small(frame: DataFrame, by: Sequence[str] = ("ts",)) -> DataFrame:
-    """Deal out an input that is too small on disk to occupy the cores; leave a larger one alone.
-
-    This pays before work that costs far more per row than reading it, such as widening.
-    """
-    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= SMALL_INPUT_BYTES:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(min(cores, MAX_SMALL_INPUT_TASKS), *by)
-
-
-def split_generated_code(frame: DataFrame) -> DataFrame:
-    """Have Spark generate the steps before and after this point as two methods, moving no row.
-
-    The JVM takes most of a minute to compile wide joins and a wide projection as one method, and
-    runs it several times slower until then. Coalescing to more partitions than exist leaves the
-    partitions as they are, but is a boundary for whole-stage code generation.
-    """
-    return frame.coalesce(2**30)
+def _decoded_bytes(table: DataFrame) -> int:
+    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
+    for column in table.schema:
+        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
+            row_bytes += F.zeroifnull(F.octet_length(column.name))
+        elif isinstance(column.dataType, T.ArrayType):
+            row_bytes += 8 * F.zeroifnull(F.array_size(column.name))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

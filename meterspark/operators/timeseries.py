@@ -12,9 +12,14 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterspark.functions.timestamps import hour_number, hour_start, is_on_the_hour, time_literal
+from meterspark.functions.timestamps import (
+    HOURS_PER_DAY,
+    hour_number,
+    hour_start,
+    is_on_the_hour,
+    time_literal,
+)
 from meterspark.operators.joins import lookup
-from meterspark.operators.sizing import spread_if_small
 from meterspark.schemas import require_columns
 from meterspark.sources.storage import materialize
 
@@ -49,8 +54,7 @@ def hourly_grid(
     """
     require_columns(frame, [*keys, "ts", *measures])
     reported_hour = F.when(is_on_the_hour(), hour_number()).alias("reported")
-    hours = spread_if_small(frame, keys).groupBy(*keys, reported_hour)
-    reports = hours.agg(
+    reports = frame.groupBy(*keys, reported_hour).agg(
         F.count("*").alias("reports"), *[F.max(name).alias(name) for name in measures]
     )
 
@@ -65,8 +69,11 @@ def hourly_grid(
             "stop": F.coalesce(F.lead(reported).over(series) - 1, last),
         }
     ).where(F.col("start") <= F.col("stop"))
+    # A gap can span centuries, so it is cut into days first and no array grows large.
+    days = stretches.withColumn("day", F.explode(F.sequence("start", "stop", F.lit(HOURS_PER_DAY))))
+    hours = F.sequence("day", F.least(F.col("day") + (HOURS_PER_DAY - 1), "stop"))
     observed = reported.eqNullSafe(F.col("grid_hour"))
-    return stretches.withColumn("grid_hour", F.explode(F.sequence("start", "stop"))).select(
+    return days.withColumn("grid_hour", F.explode(hours)).select(
         *keys,
         hour_start("grid_hour").alias("ts"),
         *[F.when(observed, F.col(name)).alias(name) for name in measures],

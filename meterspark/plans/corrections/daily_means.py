@@ -1,84 +1,82 @@
 """Stored daily means per meter that follow the corrections month by month."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.functions.timestamps import date_of
-from meterspark.operators.joins import lookup
+from meterspark.functions.timestamps import date_of, on_days
+from meterspark.operators.joins import join_on, lookup
+from meterspark.operators.ordering import latest_per_key
 from meterspark.plans.corrections.upserts import ARRIVAL, READING_KEY
-from meterspark.schemas import BIGINT, DATE, DOUBLE, INT, METER, schema_of
+from meterspark.schemas import BIGINT, DATE, DOUBLE, INT, METER, READING_UPDATES, schema_of
 from meterspark.sources.storage import Location, materialize
-from meterspark.sources.versioned import VersionedTable, by_period
+from meterspark.sources.versioned import Layout, VersionedTable
 
 METER_DAY = [*METER, "dt"]
 DAILY_MEANS = schema_of(
-    building_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, mean_reading=DOUBLE
+    building_id=BIGINT, meter=INT, dt=DATE, reading_count=BIGINT, mean_reading=DOUBLE, revision=INT
 )
 
 
 class DailyMeans:
     """The ``reading_count`` and ``mean_reading`` of each meter and date, partitioned by ``period``.
 
-    A batch is the updates received in one calendar month. It recomputes the meter-days that it
-    touches from their readings, so errors never pile up, and leaves all others as they are.
+    A batch is the new updates received in one calendar month. It recomputes the meter-days that it
+    touches from their readings, so errors never pile up, and writes no others. The applied updates
+    are kept too, so the feed may repeat old updates or drop them without any effect.
     """
 
     def __init__(self, location: Location, period: str = "month"):
-        self.table = VersionedTable(location, DAILY_MEANS, by_period("dt", period))
+        latest = partial(latest_per_key, keys=METER_DAY, order=["revision"])
+        self.means = VersionedTable(location / "means", DAILY_MEANS, Layout("dt", period), latest)
+        self.applied = VersionedTable(location / "applied", READING_UPDATES, Layout("ts", period))
 
     def refresh(self, readings: DataFrame, updates: DataFrame) -> list[str]:
-        """Catch up with the feed of all ``updates`` so far; return the months that were applied.
+        """Apply those of the ``updates`` that are new; return the months that had any.
 
-        The first call stores the figures of the original ``readings``. Each batch is recorded with
-        its result, so after a stop, or when the feed has grown, only the open ones are applied.
+        The first call stores the figures of the original ``readings``. A batch is recorded after
+        its figures, so one that was stopped in between is merely applied again.
         """
-        readings = readings.dropna(subset=READING_KEY).withColumn("dt", date_of())
-        updates = updates.dropna(subset=READING_KEY).withColumn("dt", date_of())
-        initial = readings.groupBy(*METER_DAY).agg(
+        readings = readings.dropna(subset=READING_KEY)
+        initial = readings.groupBy(*METER, date_of().alias("dt")).agg(
             F.count("meter_reading").alias("reading_count"),
             F.avg("meter_reading").alias("mean_reading"),
         )
-        self.table.append(initial, "initial")
-
-        batches = self._open_batches(updates)
-        if batches:
-            self._apply(batches, materialize(_figures_per_batch(readings, updates, list(batches))))
-        return list(batches)
+        self.means.append(initial.withColumn("revision", F.lit(0)), batch=0)
+        with Location.scratch_scope():
+            new = materialize(self._unseen(updates.dropna(subset=READING_KEY)))
+            months = sorted(row.batch for row in new.select("batch").distinct().collect())
+            if months:
+                known = readings.unionByName(self.applied.read_beside(new), True)
+                figures = materialize(_figures_per_batch(known, new))
+                for month in months:
+                    in_batch, revision = F.col("batch") == month, F.lit(self.means.version())
+                    self.means.append(figures.where(in_batch).withColumn("revision", revision))
+                    self.applied.append(new.where(in_batch))
+        return months
 
     def read(self) -> DataFrame:
         """The current daily figures."""
-        return self.table.read()
+        return self.means.read().drop("revision")
 
-    def _apply(self, batches: dict[str, str], figures: DataFrame) -> None:
-        touched = figures.select("batch", self.table.partition_name).distinct().collect()
-        for month, name in batches.items():
-            fresh = figures.where(F.col("batch") == month).drop("batch")
-            stored = self.table.read(partition for batch, partition in touched if batch == month)
-            self.table.replace(stored.join(fresh, METER_DAY, "left_anti").unionByName(fresh), name)
+    def _unseen(self, updates: DataFrame) -> DataFrame:
+        columns, applied = READING_UPDATES.names, self.applied.read_beside(updates)
+        unseen = join_on(updates.select(columns).distinct(), applied, columns, "left_anti", True)
+        return unseen.withColumn("batch", Layout("received_at", "month").partition())
 
-    def _open_batches(self, updates: DataFrame) -> dict[str, str]:
-        """The name of each month's batch that has not been applied yet, in order.
-
-        A name includes the number of updates received up to then. So a month that has gained
-        updates since it was applied is open again, and so are the months after it.
-        """
-        batches, received = {}, 0
-        for month, count in sorted(updates.groupBy(_arrival_month()).count().collect()):
-            received += count
-            batches[month] = f"{month}:{received}"
-        return {month: name for month, name in batches.items() if not self.table.has_batch(name)}
 
-
-def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[str]) -> DataFrame:
+def _figures_per_batch(known: DataFrame, new: DataFrame) -> DataFrame:
     """The figures of the meter-days that each ``batch`` touches, as they stand after that batch.
 
-    A backlog of several batches shares one pass over the readings.
+    A backlog of several batches shares one pass over the readings of their dates.
     """
-    batched = updates.select(*METER_DAY, _arrival_month().alias("batch"))
-    touched = materialize(batched.where(F.col("batch").isin(months)).distinct())
-    entries = readings.unionByName(updates, allowMissingColumns=True)
+    touched = materialize(new.select(*METER, date_of().alias("dt"), "batch").distinct())
+    days = [row[0] for row in touched.select(F.unix_date("dt")).distinct().collect()]
+    entries = known.where(on_days(days)).unionByName(new, True).withColumn("dt", date_of())
+    entries = entries.withColumnRenamed("batch", "arrival")
     is_original = F.isnull("received_at")
-    known_by_then = is_original | (_arrival_month() <= F.col("batch"))
+    known_by_then = F.isnull("arrival") | (F.col("arrival") <= F.col("batch"))
     keys = (
         lookup(entries, touched, METER_DAY, "inner", spread_by="ts", where=known_by_then)
         .groupBy("batch", *METER_DAY, "ts")
@@ -97,7 +95,3 @@ def _figures_per_batch(readings: DataFrame, updates: DataFrame, months: list[str
     return keys.groupBy("batch", *METER_DAY).agg(
         count.alias("reading_count"), F.try_divide(total, count).alias("mean_reading")
     )
-
-
-def _arrival_month() -> Column:
-    return by_period("received_at", "month").cast("string")

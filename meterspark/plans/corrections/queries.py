@@ -1,27 +1,32 @@
-"""The correction jobs over a data folder."""
+"""The correction jobs over a data folder.
+
+Their tables are partitioned by ``period``: day, week or month. A later run on the same output takes
+in new updates, and refuses other original readings or another period.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.plans.corrections.daily_means import DailyMeans
 from meterspark.plans.corrections.upserts import ReadingStore
-from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
 
 def upsert_reading_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
 ) -> DataFrame:
     """Merge late and corrected readings into a stored copy of the readings; safe to run again."""
     tables = Tables(spark, data_dir)
-    store = ReadingStore(Location.output(spark, output) / "readings")
+    store = ReadingStore(tables.output(output, "readings_train"), period)
     store.load(tables.readings())
     store.merge(tables.read("reading_updates"))
     return store.read()
 
 
-def refresh_daily_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_daily_means(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
+) -> DataFrame:
     """Bring the stored daily means per meter up to date, one month of corrections at a time."""
     tables = Tables(spark, data_dir)
-    means = DailyMeans(Location.output(spark, output) / "daily_means")
+    means = DailyMeans(tables.output(output, "readings_train") / "daily_means", period)
     means.refresh(tables.readings(), tables.read("reading_updates"))
     return means.read()

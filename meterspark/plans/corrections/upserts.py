@@ -1,5 +1,7 @@
 """A stored readings table into which updates are merged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,48 +10,73 @@ from meterspark.operators.joins import lookup
 from meterspark.operators.ordering import latest_per_key
 from meterspark.schemas import READINGS_TRAIN, READING_UPDATES
 from meterspark.sources.storage import Location, materialize
-from meterspark.sources.versioned import VersionedTable, by_period
+from meterspark.sources.versioned import Layout, VersionedTable
 
 READING_KEY = ["ts", "building_id", "meter"]
 # Of several updates to one key, the last in this order wins.
 ARRIVAL = ["received_at", "update_id"]
 STORED_READINGS = StructType([*READINGS_TRAIN, *[READING_UPDATES[name] for name in ARRIVAL]])
+# Corrections are folded in once they have this share of their partition's size, and are too many
+# to be broadcast to a reader.
+FOLD_SHARE = 0.1
+FOLD_MIN_BYTES = 2**20
 
 
 class ReadingStore:
-    """Readings, partitioned by ``period``, each with the arrival of the update that last set it.
+    """Readings, partitioned by ``period``, and the winning updates that a reader applies to them.
 
-    Since a row remembers that arrival, updates may come twice or in any order and still lead to
-    the same table. A merge rewrites only the periods that it touches, and all of them or none.
+    A merge writes only its own updates. Every row remembers the arrival of the update that last set
+    it, so updates may come twice, in any order, or be folded in twice, and give the same table.
     """
 
     def __init__(self, location: Location, period: str = "month"):
-        self.table = VersionedTable(location, STORED_READINGS, by_period("ts", period))
+        layout = Layout("ts", period)
+        self.readings = VersionedTable(location / "readings", STORED_READINGS, layout)
+        self.corrections = VersionedTable(
+            location / "corrections", STORED_READINGS, layout, _winners
+        )
 
     def load(self, readings: DataFrame) -> None:
         """Store the original readings, unless they are stored already."""
         never_updated = {name: F.lit(None).cast(STORED_READINGS[name].dataType) for name in ARRIVAL}
-        self.table.append(readings.withColumns(never_updated), "initial")
+        self.readings.append(readings.withColumns(never_updated), batch=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Correct every stored row of an updated key and insert the keys that are new."""
-        winners = materialize(
-            latest_per_key(updates.dropna(subset=READING_KEY), READING_KEY, ARRIVAL)
-        )
-        stored = self.table.read_beside(winners)
+        sizes = self.readings.sizes()
+        self.corrections.append(_winners(updates.dropna(subset=READING_KEY)))
+        due = [
+            name
+            for name, size in self.corrections.sizes().items()
+            if size > max(FOLD_SHARE * sizes.get(name, 0), FOLD_MIN_BYTES)
+        ]
+        if due:
+            self.fold(due)
 
-        version = F.struct(*ARRIVAL, "meter_reading")
-        corrected = (
-            lookup(stored, winners.select(*READING_KEY, version.alias("offered")), READING_KEY)
-            .select(*READING_KEY, F.greatest(version, "offered").alias("latest"))
-            .select(*READING_KEY, "latest.*")
-        )
-        known = lookup(
-            stored.select(READING_KEY), winners.select(READING_KEY), READING_KEY, "left_semi"
-        )
-        inserted = winners.join(known.distinct(), READING_KEY, "left_anti")
-        self.table.replace(corrected.unionByName(inserted))
+    def fold(self, partitions: Sequence[str]) -> None:
+        """Rewrite some partitions with their corrections, so that reading them needs no join."""
+        with Location.scratch_scope():
+            self.readings.replace(partitions, self._corrected(partitions))
+        self.corrections.replace(partitions, self.corrections.read([]))
 
     def read(self) -> DataFrame:
         """The current readings; ``update_id`` is null on those that no update has touched."""
-        return self.table.read().drop("received_at")
+        pending = self.corrections.sizes().keys()
+        settled = self.readings.read(self.readings.sizes().keys() - pending)
+        return settled.unionByName(self._corrected(list(pending))).drop("received_at")
+
+    def _corrected(self, partitions: Sequence[str]) -> DataFrame:
+        stored = self.readings.read(partitions)
+        winners = materialize(self.corrections.read(partitions))
+        version = F.struct(*ARRIVAL, "meter_reading")
+        offers = winners.select(*READING_KEY, version.alias("offered"))
+        # The sub-meters of one building share a key, and only their values tell them apart.
+        offered = lookup(stored, offers, READING_KEY, spread_by="meter_reading")
+        latest = offered.select(*READING_KEY, F.greatest(version, "offered").alias("latest"))
+        known = offered.where(F.isnotnull("offered")).select(READING_KEY).distinct()
+        inserted = winners.join(known, READING_KEY, "left_anti")
+        return latest.select(*READING_KEY, "latest.*").unionByName(inserted)
+
+
+def _winners(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, READING_KEY, ARRIVAL)

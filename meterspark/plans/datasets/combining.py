@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterspark.concurrency import run_together
 from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building, decode_meter
-from meterspark.operators.sizing import split_generated_code, spread_if_small
 from meterspark.operators.timeseries import add_lags
 from meterspark.plans.weather.preparation import (
     LAGGED_MEASURES,
@@ -22,6 +22,9 @@ from meterspark.schemas import SITE, SITE_HOUR
 from meterspark.sources.storage import materialize
 from meterspark.sources.tables import Tables
 
+# What tells apart the rows of one site and time, such as all those without a time.
+DISTINGUISHING = ("building_id", "row_id", "meter_reading")
+
 
 def hourly_weather(
     weather: DataFrame, lagged: Sequence[str] = LAGGED_MEASURES, lag_hours: int = LAG_HOURS
@@ -32,7 +35,8 @@ def hourly_weather(
 
 def add_weather(rows: DataFrame, hourly: DataFrame) -> DataFrame:
     """Add the stored ``hourly`` weather of each row's site at exactly its raw time."""
-    return lookup(rows, hourly, SITE_HOUR)
+    present = [name for name in DISTINGUISHING if name in rows.columns]
+    return lookup(rows, hourly, SITE_HOUR, spread_by=F.hash(*present) if present else None)
 
 
 def enrich(
@@ -40,9 +44,9 @@ def enrich(
 ) -> DataFrame:
     """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
     register = register_with_offsets(buildings, offsets)
-    wide = add_weather(add_building(spread_if_small(readings), register), hourly)
+    wide = add_weather(add_building(readings, register), hourly)
     ordered = wide.select(*[name for name in wide.columns if name != "hour_offset"], "hour_offset")
-    return add_local_time(decode_meter(split_generated_code(ordered)))
+    return add_local_time(decode_meter(ordered))
 
 
 def combine_tables(

@@ -8,7 +8,7 @@ from meterspark.operators.reshaping import stack_tables
 from meterspark.plans.datasets import splitting
 from meterspark.plans.datasets.combining import combine_tables, combine_test_tables
 from meterspark.sources.storage import Location
-from meterspark.sources.tables import Tables
+from meterspark.sources.tables import TEST_TABLES, TRAIN_TABLES, Tables
 
 SAMPLE_SIZE = 1000
 READING_ORDER = ("ts", "building_id", "meter", "meter_reading")
@@ -16,26 +16,29 @@ READING_ORDER = ("ts", "building_id", "meter", "meter_reading")
 
 def combine_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every training reading with its building, weather, weather lags and local time."""
-    combined = combine_tables(*Tables(spark, data_dir).inputs("train"))
-    return (Location.output(spark, output) / "combined_train").write_table(combined)
+    tables = Tables(spark, data_dir)
+    stored = tables.output(output, *TRAIN_TABLES) / "combined_train"
+    return stored.stage(lambda: combine_tables(*tables.inputs("train")))
 
 
 def combine_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the wide test table, on the clocks that were learned from the training weather."""
-    combined = combine_test_tables(Tables(spark, data_dir))
-    return (Location.output(spark, output) / "combined_test").write_table(combined)
+    tables = Tables(spark, data_dir)
+    stored = tables.output(output, *TEST_TABLES) / "combined_test"
+    return stored.stage(lambda: combine_test_tables(tables))
 
 
 def split_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the earlier 80 percent of the clean wide table for training and hold out the rest."""
     tables = Tables(spark, data_dir)
-    cutoff, combined = run_together(
-        spark,
-        lambda: splitting.find_cutoff(tables.readings()),
-        lambda: combine_tables(*tables.inputs()),
-    )
-    stored = splitting.store_halves(combined, cutoff, Location.output(spark, output))
-    return stack_tables("split", stored.halves)
+    folder = tables.output(output, *TRAIN_TABLES)
+    with Location.scratch_scope():
+        cutoff, combined = run_together(
+            spark,
+            lambda: splitting.find_cutoff(tables.readings()),
+            lambda: combine_tables(*tables.inputs()),
+        )
+        return stack_tables("split", splitting.store_halves(combined, cutoff, folder).halves)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +53,9 @@ def approx_time_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the readings in time order with their positions, to read order statistics from."""
-    numbered = with_position(Tables(spark, data_dir).readings(), READING_ORDER, "row_position")
-    return (Location.output(spark, output) / "sorted_readings").write_table(numbered)
+    tables = Tables(spark, data_dir)
+    stored = tables.output(output, "readings_train") / "sorted_readings"
+    return stored.stage(lambda: with_position(tables.readings(), READING_ORDER, "row_position"))
 
 
 def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:

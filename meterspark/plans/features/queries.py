@@ -1,14 +1,18 @@
 """The feature jobs over a data folder."""
 
+from dataclasses import asdict
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import is_on_the_hour
 from meterspark.operators.meters import clean_rows
+from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import add_lags_across_gaps
 from meterspark.plans.datasets.combining import combine_tables, combine_test_tables
-from meterspark.plans.features import calendars, categories, encoding
+from meterspark.plans.features import calendars, categories, encoding, matrix
+from meterspark.plans.features.settings import FeatureSettings
 from meterspark.plans.features.transformers import (
     FEATURE_STEPS,
     KEYS_AND_LABEL,
@@ -18,28 +22,38 @@ from meterspark.plans.features.transformers import (
 )
 from meterspark.plans.weather.preparation import LAG_HOURS, learn_offsets
 from meterspark.schemas import METER
-from meterspark.sources.storage import Location
-from meterspark.sources.tables import Tables
+from meterspark.sources.tables import TEST_TABLES, TRAIN_TABLES, Tables
 
 CALENDAR_STEPS = ("time_segments", "cyclic_time", "holiday", "weekend")
 
 
 def train_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the model features of the clean training readings, with their keys and label."""
-    combined = _clean_training_rows(Tables(spark, data_dir))
-    features = FeaturePreparation(keep=KEYS_AND_LABEL).transform(combined)
-    return (Location.output(spark, output) / "train_features").write_table(features)
+    tables, preparation = Tables(spark, data_dir), FeaturePreparation(keep=KEYS_AND_LABEL)
+    stored = tables.output(output, *TRAIN_TABLES) / "train_features"
+    return stored.stage(lambda: preparation.transform(_clean_training_rows(tables)))
 
 
 def test_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the feature preparation, and store what the saved copy makes of the test rows."""
-    folder = Location.output(spark, output)
-    saved = folder / "feature_preparation"
-    with saved.publishing() as draft:
-        FeaturePreparation(keep=KEYS_AND_LABEL).save(draft.path)
-    combined = combine_test_tables(Tables(spark, data_dir))
-    features = FeaturePreparation.load(saved.path).transform(combined)
-    return (folder / "test_features").write_table(features)
+    tables = Tables(spark, data_dir)
+    folder = tables.output(output, *TEST_TABLES)
+    saved, stored = folder / "feature_preparation", folder / "test_features"
+    saved.ensure(lambda draft: FeaturePreparation(keep=KEYS_AND_LABEL).save(draft.path))
+    preparation = FeaturePreparation.load(saved.path)
+    return stored.stage(lambda: preparation.transform(combine_test_tables(tables)))
+
+
+def model_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FeatureSettings = matrix.MATRIX_SETTINGS,
+) -> DataFrame:
+    """Store numeric training, holdout and test matrices, with all categories target encoded."""
+    tables = Tables(spark, data_dir)
+    folder = tables.output(output, *TRAIN_TABLES, *TEST_TABLES, **asdict(settings))
+    return stack_tables("split", matrix.store_matrices(tables, folder, settings))
 
 
 def categorical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +122,9 @@ def target_encode_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the encodings learned from all training rows, and encode the test rows with them."""
     tables = Tables(spark, data_dir)
-    learned = encoding.learn_encodings(tables.readings("train"), tables.buildings())
-    stored = (Location.output(spark, output) / "encodings").write_table(learned)
+    stored = (tables.output(output, "readings_train", "buildings") / "encodings").stage(
+        lambda: encoding.learn_encodings(tables.readings("train"), tables.buildings())
+    )
     encoded = encoding.apply_encodings(tables.readings("test"), tables.buildings(), stored)
     return encoded.select("row_id", "meter_type", *encoding.ENCODED)
 

@@ -11,7 +11,8 @@ from meterspark.plans.weather.preparation import add_offset
 from meterspark.sources.storage import materialize
 
 CLUSTER_COUNT = 5
-MAX_ITERATIONS = 50
+# Only a guard against a run that never ends; reaching it is an error.
+MAX_ITERATIONS = 10_000
 HOURS = range(HOURS_PER_DAY)
 
 
@@ -48,7 +49,10 @@ def daily_profiles(readings: DataFrame, buildings: DataFrame, offsets: DataFrame
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = CLUSTER_COUNT, seed: int = 0
+    profiles: DataFrame,
+    clusters: int = CLUSTER_COUNT,
+    seed: int = 0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Add each profile's k-means ``cluster_id`` and ``squared_distance`` from its centre."""
     profiles = materialize(profiles)
@@ -57,8 +61,11 @@ def cluster_profiles(
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(predictionCol="cluster_id", k=clusters, maxIter=MAX_ITERATIONS, seed=seed)
-        assigned = kmeans.fit(vectors).transform(vectors).drop("features")
+        kmeans = KMeans(predictionCol="cluster_id", k=clusters, maxIter=max_iterations, seed=seed)
+        model = kmeans.fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            raise RuntimeError(f"The clusters have not settled after {max_iterations} iterations.")
+        assigned = model.transform(vectors).drop("features")
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, shared: (own - shared) ** 2)

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from meterspark.concurrency import run_together
 from meterspark.functions.bands import PRECIPITATION_BANDS
 from meterspark.functions.numeric import degree_hours
+from meterspark.operators.meters import add_building
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
-from meterspark.operators.sizing import split_generated_code
 from meterspark.operators.timeseries import lag_name
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.features.encoding import (
     LABEL,
     apply_encodings,
-    labelled_rows,
+    encode_in_time_order,
     learn_encodings,
 )
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
@@ -42,8 +42,8 @@ from meterspark.sources.storage import Location, materialize
 from meterspark.sources.summaries import summary_table
 
 RIDGE_PENALTY = 0.001
-# Keeps the forecast finite whatever a wild weather value does to its logarithm.
-MAX_LOG_FORECAST = 50.0
+# The largest whole logarithm of a finite double, in case a wild weather value leads beyond it.
+MAX_LOG_FORECAST = 709.0
 
 RAIN_INDICATORS = {f"rain_band_{n}": band.label for n, band in enumerate(PRECIPITATION_BANDS)}
 # By group, each feature and the model inputs that express it.
@@ -111,9 +111,22 @@ class InputBuilder:
     def build(self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> DataFrame:
         """Add the ``INPUTS`` and ``is_seen`` to readings of any period."""
         register = register_with_offsets(buildings, self.offsets)
-        encoded = apply_encodings(readings, register, self.encodings)
-        wide = split_generated_code(add_weather(encoded, hourly))
-        features = self.preparation.transform(add_local_time(wide))
+        return self._widened(apply_encodings(readings, register, self.encodings), hourly)
+
+    def training_rows(
+        self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame
+    ) -> DataFrame:
+        """The labelled readings with their ``INPUTS``, coded by earlier rows only.
+
+        A code that held its row's own label would look more reliable than it is in a forecast.
+        """
+        label = F.log1p("meter_reading").alias(LABEL)
+        encoded = materialize(encode_in_time_order(readings, buildings)).select("*", label)
+        described = add_building(encoded, register_with_offsets(buildings, self.offsets))
+        return self._widened(described, hourly).withColumn("is_seen", F.lit(True))
+
+    def _widened(self, encoded: DataFrame, hourly: DataFrame) -> DataFrame:
+        features = self.preparation.transform(add_local_time(add_weather(encoded, hourly)))
         rain = {
             name: F.col("precip_depth_1_hr_bin").eqNullSafe(label).cast("int")
             for name, label in RAIN_INDICATORS.items()
@@ -143,7 +156,7 @@ class ForecastModel:
     def fit(cls, readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> "ForecastModel":
         """Train on the labelled rows among ``readings``, with their stored ``hourly`` weather."""
         inputs = InputBuilder.fit(readings, buildings, hourly)
-        rows = inputs.build(labelled_rows(readings), buildings, hourly)
+        rows = inputs.training_rows(readings, buildings, hourly)
         by_type = collect_moments(rows, [*INPUTS, LABEL], ["meter_type"])
         regressions = []
         for (name,), moments in by_type.items():
@@ -177,15 +190,15 @@ class ForecastModel:
     def save(self, location: Location) -> None:
         """Store the whole model in a new folder, which appears only when it is complete."""
         with location.publishing() as draft:
-            coefficients = {
-                "inputs": INPUTS,
-                "regressions": self.regressions,
-                "mean": self.overall_mean,
-            }
-            (draft / "coefficients.json").write_json(coefficients)
-            self.inputs.preparation.save((draft / "preparation").path)
-            self.inputs.offsets.write.parquet((draft / "offsets").path)
-            self.inputs.encodings.write.parquet((draft / "encodings").path)
+            self.write(draft)
+
+    def write(self, folder: Location) -> None:
+        """Write the model's files straight into ``folder``."""
+        coefficients = {"inputs": INPUTS, "regressions": self.regressions, "mean": self.overall_mean}
+        (folder / "coefficients.json").write_json(coefficients)
+        self.inputs.preparation.save((folder / "preparation").path)
+        self.inputs.offsets.write.parquet((folder / "offsets").path)
+        self.inputs.encodings.write.parquet((folder / "encodings").path)
 
     @classmethod
     def load(cls, location: Location) -> "ForecastModel":

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterspark.concurrency import for_each, run_together
+from meterspark.concurrency import run_together
 from meterspark.operators.meters import is_of_type
 from meterspark.plans.datasets.combining import combine_tables, hourly_weather
 from meterspark.plans.datasets.splitting import find_cutoff, half_conditions
@@ -14,9 +14,8 @@ from meterspark.plans.forecasting import linear, load_shapes
 from meterspark.plans.forecasting.importance import rank_features
 from meterspark.plans.forecasting.model import ForecastModel
 from meterspark.plans.weather.preparation import impute, learn_offsets
-from meterspark.schemas import SPLITS
-from meterspark.sources.storage import Location, materialize
-from meterspark.sources.tables import Tables
+from meterspark.sources.storage import materialize, summary_job
+from meterspark.sources.tables import TEST_TABLES, TRAIN_TABLES, Tables
 
 READING = ["building_id", "meter_type", "ts"]
 
@@ -27,6 +26,7 @@ def baseline_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.baseline_errors(readings, find_cutoff(readings))
 
 
+@summary_job
 def linear_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a readable model of log consumption per meter type and score it on the holdout."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
@@ -38,6 +38,7 @@ def linear_energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.type_models(labelled, cutoff)
 
 
+@summary_job
 def backtest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the electricity model's penalty on successive months, never training on the future."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
@@ -45,6 +46,7 @@ def backtest_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.backtest_penalties(_labelled_features(electricity, buildings, weather))
 
 
+@summary_job
 def meter_temperature_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one small model per meter that separates its base load from heating and cooling."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
@@ -52,6 +54,7 @@ def meter_temperature_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.temperature_models(readings, buildings, temperatures)
 
 
+@summary_job
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the full model before the cutoff and forecast every labelled reading from it on."""
     tables = Tables(spark, data_dir)
@@ -67,23 +70,28 @@ def predict_test_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train on all clean readings, save the model, and store its forecast of every test row."""
-    tables, folder = Tables(spark, data_dir), Location.output(spark, output)
-    hourly = for_each(
-        spark, SPLITS, lambda split: materialize(hourly_weather(tables.weather(split)))
-    )
-    trained = ForecastModel.fit(tables.readings("train"), tables.buildings(), hourly["train"])
-    trained.save(folder / "model")
+    tables = Tables(spark, data_dir)
+    folder = tables.output(output, *TRAIN_TABLES, *TEST_TABLES)
+
+    def inputs(split: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        readings, buildings, weather = tables.inputs(split)
+        return readings, buildings, materialize(hourly_weather(weather))
+
+    (folder / "model").ensure(lambda draft: ForecastModel.fit(*inputs("train")).write(draft))
     model = ForecastModel.load(folder / "model")
-    forecast = model.predict(tables.readings("test"), tables.buildings(), hourly["test"])
-    return (folder / "predictions").write_table(forecast.select("row_id", *READING, "prediction"))
+    return (folder / "predictions").stage(
+        lambda: model.predict(*inputs("test")).select("row_id", *READING, "prediction")
+    )
 
 
+@summary_job
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the building, weather, lag and calendar features by what they do for the forecast."""
     tables = Tables(spark, data_dir)
     return rank_features(tables.readings(), tables.buildings(), *_weather_and_cutoff(tables))
 
 
+@summary_job
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buildings by the shape of their daily electricity use in local time."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()

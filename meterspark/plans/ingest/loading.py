@@ -2,9 +2,13 @@
 
 Every loader takes a ``source``: a folder of files, a glob pattern of folders, a list of either, or
 a ``.parquet`` archive of their lines. It stores the rows in ``<output>/<table>``, and the rejected
-lines, with their folder and file name, in ``<output>/rejected/<table>``.
+lines, with their folder and file name, in ``<output>/rejected/<table>``. A second run on the same
+output does what the first left undone, and is refused if the files have changed.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +16,14 @@ from pyspark.sql.types import StructType
 from meterspark import schemas
 from meterspark.concurrency import for_each
 from meterspark.operators.meters import decode_meter
-from meterspark.sources.deliveries import FileFormat, Parsed, Source, read_delivery
+from meterspark.operators.narrowing import narrow
+from meterspark.sources.deliveries import (
+    Delivery,
+    FileFormat,
+    Source,
+    delivered_paths,
+    read_delivery,
+)
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 
@@ -36,42 +47,66 @@ DELIVERED_FILES = {
 }
 
 
-def load_reading_files(spark: SparkSession, source: Source, split: str, output: str) -> DataFrame:
+def load_reading_files(
+    spark: SparkSession, source: Source, split: str, output: str | None
+) -> DataFrame:
     """Load the readings of the split 'train' or 'test', with their meter types named."""
     schemas.require_one_of("split", split, schemas.SPLITS)
     return _load(spark, source, f"readings_{split}", output)
 
 
-def load_building_files(spark: SparkSession, source: Source, output: str) -> DataFrame:
+def load_building_files(spark: SparkSession, source: Source, output: str | None) -> DataFrame:
     """Load the building register, which both splits share."""
     return _load(spark, source, "buildings", output)
 
 
-def load_weather_files(spark: SparkSession, source: Source, split: str, output: str) -> DataFrame:
+def load_weather_files(
+    spark: SparkSession, source: Source, split: str, output: str | None
+) -> DataFrame:
     """Load the weather reports of the split 'train' or 'test'."""
     schemas.require_one_of("split", split, schemas.SPLITS)
     return _load(spark, source, f"weather_{split}", output)
 
 
-def read_split(spark: SparkSession, source: Source, split: str) -> tuple[DataFrame, ...]:
-    """A split's readings, register and weather straight from the files, without storing them."""
+def read_split(
+    spark: SparkSession, source: Source, split: str, narrow_integers: bool = False
+) -> tuple[DataFrame, ...]:
+    """A split's readings, register and weather straight from the files, without storing them.
+
+    ``narrow_integers`` gives each integer column the narrowest type that holds its values.
+    """
     schemas.require_one_of("split", split, schemas.SPLITS)
-    tables = f"readings_{split}", "buildings", f"weather_{split}"
-    readings, buildings, weather = [parse_files(spark, source, table).rows for table in tables]
-    return decode_meter(readings.drop("folder")), merge_register(buildings), weather.drop("folder")
+    names = f"readings_{split}", "buildings", f"weather_{split}"
+    readings, buildings, weather = [delivery(spark, source, name).rows() for name in names]
+    tables = decode_meter(readings.drop("folder")), merge_register(buildings), weather.drop("folder")
+    return tuple(narrow(each, integers_only=True) for each in tables) if narrow_integers else tables
+
+
+def delivery(spark: SparkSession, source: Source, table: str) -> Delivery:
+    """The files that feed one table."""
+    return read_delivery(spark, source, *DELIVERED_FILES[table])
 
 
-def parse_files(spark: SparkSession, source: Source, table: str) -> Parsed:
-    """Parse the files that feed one table."""
-    name, file_format = DELIVERED_FILES[table]
-    return read_delivery(spark, source, name).parse(file_format)
+def output_for(
+    spark: SparkSession, source: Source, output: str | None, *tables: str, **settings: Any
+) -> Location:
+    """An output folder whose stages are tied to the files that now feed ``tables``."""
+    names = [DELIVERED_FILES[table][0] for table in tables]
+    paths = {path for name in names for path in delivered_paths(spark, source, name)}
+    return Location.output(spark, output, sorted(paths), **settings)
 
 
-def usable_rows(source: Source, table: str, output: Location) -> DataFrame:
-    """The typed rows of a table's files, after storing their rejected lines below ``output``."""
-    rows, rejected = parse_files(output.spark, source, table)
-    (output / "rejected" / table).stage(lambda: rejected)
-    return rows
+def store_table(
+    source: Source,
+    table: str,
+    folder: Location,
+    name: str | None = None,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Store a table's typed rows and rejected lines in ``folder``, unless they are there already."""
+    with Location.scratch_scope():
+        files = delivery(folder.spark, source, table)
+        return files.store(folder / (name or table), folder / "rejected" / table, shape)
 
 
 def merge_register(buildings: DataFrame) -> DataFrame:
@@ -82,17 +117,19 @@ def merge_register(buildings: DataFrame) -> DataFrame:
 
 def import_tables(spark: SparkSession, source: Source, data_dir: str) -> Tables:
     """Turn delivered files into a data folder on which all other jobs can run."""
-    tables = Tables(spark, data_dir)
+    folder = output_for(spark, source, data_dir, *DELIVERED_FILES)
 
     def store(table: str) -> None:
-        rows = usable_rows(source, table, Location(spark, data_dir))
-        rows = merge_register(rows) if table == "buildings" else rows
-        Location(spark, tables.path(table)).write_table(rows.select(*schemas.TABLES[table].names))
+        if table == "buildings":
+            listed = store_table(source, table, folder, "listed_buildings")
+            (folder / "buildings.parquet").stage(lambda: merge_register(listed))
+        else:
+            unused = set(READINGS_FORMAT.schema.names) - set(schemas.TABLES[table].names)
+            store_table(source, table, folder, f"{table}.parquet", lambda rows: rows.drop(*unused))
 
     for_each(spark, DELIVERED_FILES, store)
-    return tables
+    return Tables(spark, data_dir)
 
 
-def _load(spark: SparkSession, source: Source, table: str, output: str) -> DataFrame:
-    folder = Location(spark, output)
-    return (folder / table).write_table(decode_meter(usable_rows(source, table, folder)))
+def _load(spark: SparkSession, source: Source, table: str, output: str | None) -> DataFrame:
+    return store_table(source, table, output_for(spark, source, output, table), shape=decode_meter)

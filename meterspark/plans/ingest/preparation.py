@@ -1,45 +1,53 @@
 """The whole way from delivered files to stored feature tables, in stages that a rerun skips."""
 
-from functools import partial
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.operators.meters import clean_rows
+from meterspark.operators.narrowing import narrowed_alike
 from meterspark.plans.datasets.combining import enrich, hourly_weather
+from meterspark.plans.features.settings import FeatureSettings
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
-from meterspark.plans.ingest.loading import DELIVERED_FILES, merge_register, usable_rows
+from meterspark.plans.ingest.loading import DELIVERED_FILES, merge_register, output_for, store_table
 from meterspark.plans.weather.preparation import clock_offsets
+from meterspark.schemas import SPLITS
 from meterspark.sources.deliveries import Source
 from meterspark.sources.storage import Location
 
 
-def prepare_features(spark: SparkSession, source: Source, output: str) -> dict[str, DataFrame]:
+def prepare_features(
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> dict[str, DataFrame]:
     """Build ``features_train`` and ``features_test`` in ``output`` from the folders in ``source``.
 
     The loaded tables, rejected lines, hourly weather and site offsets are stored beside them. Each
     table appears only when complete, so calling this again after a stop does just what is missing.
+    That is refused if a file was added or changed since, or if the settings differ.
     """
-    folder = Location(spark, output)
-    folder.claim_for(source if isinstance(source, str) else sorted(source))
-
-    loaded = folder.stages(
-        **{table: partial(usable_rows, source, table, folder) for table in DELIVERED_FILES}
-    )
+    folder = output_for(spark, source, output, *DELIVERED_FILES, **asdict(settings))
+    loaded = for_each(spark, DELIVERED_FILES, lambda table: store_table(source, table, folder))
+    lags = settings.lagged, settings.lag_hours
     register, train_weather, test_weather = folder.stages(
         register=lambda: merge_register(loaded["buildings"]),
-        hourly_weather_train=lambda: hourly_weather(loaded["weather_train"]),
-        hourly_weather_test=lambda: hourly_weather(loaded["weather_test"]),
+        hourly_weather_train=lambda: hourly_weather(loaded["weather_train"], *lags),
+        hourly_weather_test=lambda: hourly_weather(loaded["weather_test"], *lags),
     ).values()
     offsets = (folder / "site_offsets").stage(lambda: clock_offsets(train_weather))
 
     def features(readings: DataFrame, hourly: DataFrame) -> DataFrame:
         combined = enrich(readings.drop("folder"), register, hourly, offsets)
-        return FeaturePreparation(keep=KEYS_AND_LABEL).transform(combined)
+        return FeaturePreparation(skip=settings.skip, keep=KEYS_AND_LABEL).transform(combined)
 
-    train_readings = clean_rows(loaded["readings_train"]).drop("row_id")
+    train_readings = clean_rows(loaded["readings_train"], settings.faulty).drop("row_id")
     test_readings = loaded["readings_test"].drop("meter_reading")
-    train, test = folder.stages(
-        features_train=lambda: features(train_readings, train_weather),
-        features_test=lambda: features(test_readings, test_weather),
-    ).values()
-    return {"train": train, "test": test}
+    builders = {
+        "features_train": lambda: features(train_readings, train_weather),
+        "features_test": lambda: features(test_readings, test_weather),
+    }
+    with Location.scratch_scope():
+        stored = folder.stages(**narrowed_alike(builders) if settings.narrow_integers else builders)
+    return dict(zip(SPLITS, stored.values()))

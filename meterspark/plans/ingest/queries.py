@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterspark.concurrency import for_each
 from meterspark.operators.narrowing import column_ranges, narrow
 from meterspark.operators.reshaping import stack_tables
+from meterspark.plans.features.settings import FeatureSettings
 from meterspark.plans.ingest import loading
 from meterspark.plans.ingest.preparation import prepare_features
 from meterspark.schemas import DOUBLE, SPLITS, TEXT, schema_of
-from meterspark.sources.storage import Location
+from meterspark.sources.storage import summary_job
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
 
@@ -27,8 +28,7 @@ def load_readings(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def load_buildings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load and store the delivered building register, setting unusable lines aside."""
-    folder = Location.output(spark, output)
-    return loading.load_building_files(spark, _archive(spark, data_dir), folder.path)
+    return loading.load_building_files(spark, _archive(spark, data_dir), output)
 
 
 def load_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,24 +39,30 @@ def load_weather(spark: SparkSession, data_dir: str, output: str | None = None)
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every delivered line that the loaders would set aside, to report back to its sender."""
     source = _archive(spark, data_dir)
-    parsed = for_each(spark, loading.DELIVERED_FILES, partial(loading.parse_files, spark, source))
-    return stack_tables("table_name", {table: files.rejected for table, files in parsed.items()})
+    found = for_each(spark, loading.DELIVERED_FILES, partial(loading.delivery, spark, source))
+    return stack_tables("table_name", {table: files.rejected() for table, files in found.items()})
 
 
-def prepare_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
     """Go from delivered files to stored features of both splits, resuming after a stop."""
-    folder = Location.output(spark, output)
-    features = prepare_features(spark, _archive(spark, data_dir), folder.path)
+    features = prepare_features(spark, _archive(spark, data_dir), output, settings)
     return stack_tables("split", features).select("split", "row_id", *features["train"].columns)
 
 
+@summary_job
 def narrow_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the five input tables with the narrowest numeric types, and list those types."""
-    tables, folder = Tables(spark, data_dir), Location.output(spark, output)
+    tables = Tables(spark, data_dir)
+    folder = tables.output(output, *loading.DELIVERED_FILES)
 
     def rewrite(name: str) -> list[tuple]:
         ranges = column_ranges(tables.read(name))
-        (folder / name).write_table(narrow(tables.read(name), ranges))
+        (folder / name).stage(lambda: narrow(tables.read(name), ranges))
         return [
             (name, column, _as_float(low), _as_float(high), kind)
             for column, low, high, kind in ranges
@@ -77,6 +83,6 @@ def _archive(spark: SparkSession, data_dir: str) -> str:
 def _load_splits(
     spark: SparkSession, data_dir: str, output: str | None, load: Callable[..., DataFrame]
 ) -> DataFrame:
-    source, folder = _archive(spark, data_dir), Location.output(spark, output)
-    loaded = for_each(spark, SPLITS, lambda split: load(spark, source, split, folder.path))
+    source = _archive(spark, data_dir)
+    loaded = for_each(spark, SPLITS, lambda split: load(spark, source, split, output))
     return stack_tables("split", loaded).select("folder", "split", *loaded["train"].columns[1:])

@@ -5,6 +5,7 @@ latter with the imputed weather added.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,21 +106,24 @@ def by_day_type(site_hours: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def by_quantile_bin(building_days: DataFrame, weather_hours: DataFrame) -> DataFrame:
-    """The clean daily mean per equal-frequency bin of each building and weather variable.
+def by_quantile_bin(
+    building_days: DataFrame,
+    weather_hours: DataFrame,
+    building_bins: Mapping[str, int] = BUILDING_BIN_COUNTS,
+    weather_bins: Mapping[str, int] = WEATHER_BIN_COUNTS,
+) -> DataFrame:
+    """The clean daily mean per equal-frequency bin of the given columns of each rollup.
 
     The edges come from all rows, faulty ones too. Both rollups are read more than once.
     """
     both = building_days.unionByName(weather_hours, allowMissingColumns=True)
-    edges = quantile_edges(both, BUILDING_BIN_COUNTS | WEATHER_BIN_COUNTS, "all_rows")
-    by_building, by_weather = [
+    edges = quantile_edges(both, {**building_bins, **weather_bins}, "all_rows")
+    labelled = [
         _labelled(rollup, "bin", {name: quantile_bin(name, edges[name]) for name in variables})
-        for rollup, variables in (
-            (building_days, BUILDING_BIN_COUNTS),
-            (weather_hours, WEATHER_BIN_COUNTS),
-        )
+        for rollup, variables in ((building_days, building_bins), (weather_hours, weather_bins))
+        if variables
     ]
-    return clean_means(by_building.union(by_weather), "variable_name", "bin", "dt")
+    return clean_means(reduce(DataFrame.union, labelled), "variable_name", "bin", "dt")
 
 
 def by_band(building_days: DataFrame, weather_hours: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from meterspark.functions.meters import METER_TYPES, meter_code
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, decode_meter, measured
 from meterspark.operators.ordering import top_k
-from meterspark.operators.quantiles import HALF, box_statistics, exact_quantiles
+from meterspark.operators.quantiles import (
+    HALF,
+    box_statistics,
+    condense,
+    count_in_cells,
+    exact_quantiles,
+)
 from meterspark.schemas import METER
 from meterspark.sources.storage import materialize
 
@@ -45,17 +51,22 @@ def inventory(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def summary_statistics(readings: DataFrame) -> DataFrame:
-    """Each meter's count, exact median, mean and maximum, beside its type's exact median."""
-    values = measured(readings)
+    """Each meter's count, exact median, mean and maximum, beside its type's exact median.
+
+    The readings are read twice: to count them in cells, and to open the cells with a median.
+    """
+    values, reading = measured(readings), "meter_reading"
+    cells = materialize(count_in_cells(values, METER, reading))
+    condensed = materialize(condense(values, cells, [METER, ["meter"]], reading))
     meter_medians, type_medians = run_together(
         readings.sparkSession,
-        lambda: exact_quantiles(values, METER, "meter_reading", {"median_reading": HALF}),
-        lambda: exact_quantiles(values, ["meter"], "meter_reading", {"type_median": HALF}),
+        lambda: exact_quantiles(condensed, METER, reading, {"median_reading": HALF}, "rows"),
+        lambda: exact_quantiles(condensed, ["meter"], reading, {"type_median": HALF}, "rows"),
     )
-    plain = values.groupBy(*METER).agg(
-        F.count("*").alias("reading_count"),
-        F.avg("meter_reading").alias("mean_reading"),
-        F.max("meter_reading").alias("max_reading"),
+    plain = cells.groupBy(*METER).agg(
+        F.sum("rows").alias("reading_count"),
+        (F.sum("total") / F.sum("rows")).alias("mean_reading"),
+        F.max("highest").alias("max_reading"),
     )
     # There is one type median per meter type, so four at most.
     joined = plain.join(meter_medians, METER).join(F.broadcast(type_medians), "meter")

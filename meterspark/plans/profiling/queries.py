@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from meterspark.concurrency import run_together
 from meterspark.operators.distributions import daily_density
+from meterspark.operators.meters import is_faulty
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import add_lags
-from meterspark.plans.datasets.combining import add_weather
+from meterspark.plans.datasets.combining import add_weather, combine_tables
 from meterspark.plans.profiling import daily, meters, rollups, shapes, sketches, weather_effects
+from meterspark.plans.profiling.columns import profile_columns
 from meterspark.plans.profiling.report import explore
 from meterspark.plans.weather.preparation import (
     EXPLORED_LAG_MEASURES,
@@ -19,7 +22,7 @@ from meterspark.plans.weather.preparation import (
     learn_offsets,
 )
 from meterspark.schemas import BIGINT, SITE, SPLITS, TEXT, WEATHER_MEASURES, schema_of
-from meterspark.sources.storage import Location, materialize
+from meterspark.sources.storage import materialize, summary_job
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
 
@@ -48,18 +51,21 @@ def daily_mean_by_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.by_use(tables.readings(), tables.buildings())
 
 
+@summary_job
 def daily_mean_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how daily consumption varies with the local hour, weekday and month."""
     tables = Tables(spark, data_dir)
     return daily.by_segment(_site_hours(tables), learn_offsets(tables.weather()))
 
 
+@summary_job
 def daily_mean_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare consumption on holidays, weekends and working days, by local date."""
     tables = Tables(spark, data_dir)
     return daily.by_day_type(_site_hours(tables), learn_offsets(tables.weather()))
 
 
+@summary_job
 def daily_mean_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily consumption across equally filled bins of building and weather variables."""
     return daily.by_quantile_bin(
@@ -67,17 +73,20 @@ def daily_mean_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@summary_job
 def daily_mean_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily consumption across fixed bands of floor count and of precipitation."""
     tables = Tables(spark, data_dir)
     return daily.by_band(_building_days(tables), _weather_hours(tables, [PRECIPITATION]))
 
 
+@summary_job
 def daily_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of the daily mean for each local hour, weekday and month."""
     return daily.segment_densities(daily_mean_by_segment(spark, data_dir))
 
 
+@summary_job
 def daily_mean_density_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of the daily mean in each quantile bin and each band."""
     both = _stored_rollups(Tables(spark, data_dir), WEATHER_MEASURES)
@@ -85,21 +94,33 @@ def daily_mean_density_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_density(means, ["variable_name", "bin"], "mean_reading")
 
 
+@summary_job
 def daily_mean_density_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of the daily mean on and off holidays, and on and off weekends."""
     return daily.day_type_densities(daily_mean_by_day_type(spark, data_dir))
 
 
+@summary_job
 def floor_area_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether newer buildings use more just because they are larger."""
     return daily.floor_area_by_age(materialize(_building_days(Tables(spark, data_dir))))
 
 
+@summary_job
 def floor_area_density_by_age_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of the daily mean floor area in each bin of building age."""
     return daily_density(floor_area_by_age_bin(spark, data_dir), ["age_bin"], "mean_square_feet")
 
 
+@summary_job
+def profile_numeric_columns(spark: SparkSession, data_dir: str, bin_count: int = 8) -> DataFrame:
+    """Show the mean clean reading across equally filled bins of every measure in the wide table."""
+    wide = combine_tables(*Tables(spark, data_dir).inputs())
+    measures = wide.drop("building_id", "site_id", "meter_reading").schema
+    bins = {each.name: bin_count for each in measures if isinstance(each.dataType, NumericType)}
+    return profile_columns(wide, "meter_reading", bins, counted=~is_faulty(wide))
+
+
 def reading_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the skew of the readings and how the logarithm removes it."""
     return shapes.reading_histograms(Tables(spark, data_dir).readings())
@@ -110,11 +131,13 @@ def histogram_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.meter_histograms(Tables(spark, data_dir).readings())
 
 
+@summary_job
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw and transformed building and weather variables of the clean readings."""
     return shapes.variable_histograms(*_stored_rollups(Tables(spark, data_dir), WEATHER_MEASURES))
 
 
+@summary_job
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the spread and outliers of each type's daily means and of building sizes."""
     tables = Tables(spark, data_dir)
@@ -127,6 +150,7 @@ def building_meter_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.inventory(tables.readings(), tables.buildings())
 
 
+@summary_job
 def reading_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each meter's exact median, mean and maximum beside the median of its type."""
     return meters.summary_statistics(Tables(spark, data_dir).readings())
@@ -149,24 +173,28 @@ def building_vs_rest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.against_the_rest(Tables(spark, data_dir).readings())
 
 
+@summary_job
 def building_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether its site or its size explains the suspect building's steam readings."""
     tables = Tables(spark, data_dir)
     return meters.against_peers(tables.readings(), tables.buildings())
 
 
+@summary_job
 def top_precipitation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten precipitation values that readings most often carry, exposing error codes."""
     weather_hours = _weather_hours(Tables(spark, data_dir), [PRECIPITATION])
     return weather_effects.common_values(weather_hours, PRECIPITATION)
 
 
+@summary_job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the reading, the building columns and the weather move together."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
     return weather_effects.variable_correlations(readings, buildings, materialize(impute(weather)))
 
 
+@summary_job
 def lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the reading and the weather of up to three hours earlier move together."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
@@ -174,6 +202,7 @@ def lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_effects.lag_correlations(readings, buildings, hourly)
 
 
+@summary_job
 def temperature_lag_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how closely, and how late, each single meter follows the air temperature."""
     readings, buildings, weather = Tables(spark, data_dir).inputs()
@@ -199,9 +228,10 @@ def approx_frequent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(Tables(spark, data_dir).readings())
 
 
+@summary_job
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all profiles of the exploration, resuming after a stop, and count each one's rows."""
-    profiles = explore(Tables(spark, data_dir), Location.output(spark, output).path)
+    profiles = explore(Tables(spark, data_dir), output)
     rows = stack_tables("report", {name: table.select() for name, table in profiles.items()})
     counts = dict(rows.groupBy("report").count().collect())
     return summary_table(spark, [(name, counts.get(name, 0)) for name in profiles], REPORT_SIZES)

@@ -15,18 +15,17 @@ from meterspark.plans.quality.tagging import faulty_share
 from meterspark.plans.weather import audits
 from meterspark.plans.weather.preparation import EXPLORED_LAG_MEASURES, clock_offsets, impute
 from meterspark.schemas import SITE_HOUR, SPLITS, WEATHER_MEASURES
-from meterspark.sources.storage import Location
-from meterspark.sources.tables import Tables
+from meterspark.sources.tables import TRAIN_TABLES, Tables
 
 
-def explore(tables: Tables, output: str) -> dict[str, DataFrame]:
+def explore(tables: Tables, output: str | None) -> dict[str, DataFrame]:
     """Store every profile as a table of its name in ``output``, and return them by name.
 
     What several profiles need (the imputed weather, the clock offsets and the two rollups) is
-    built once, in ``output/shared``. Calling this again after a stop builds only what is missing.
+    built once, in ``output/shared``. Calling this again after a stop builds only what is missing,
+    and is refused if an input table has changed since.
     """
-    folder = Location(tables.spark, output)
-    folder.claim_for(tables.folder)
+    folder = tables.output(output, *TRAIN_TABLES, "weather_test")
     readings, buildings, weather = tables.inputs("train")
 
     shared = folder / "shared"

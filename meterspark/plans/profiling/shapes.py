@@ -1,5 +1,8 @@
 """The numbers behind the histograms and box plots of the exploration."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +48,24 @@ def meter_histograms(readings: DataFrame) -> DataFrame:
     return decode_meter(histograms(values, COMMON_BINS, ["meter"]))
 
 
-def variable_histograms(building_days: DataFrame, weather_hours: DataFrame) -> DataFrame:
-    """Histograms of the building and weather variables, counting each clean reading once."""
+def variable_histograms(
+    building_days: DataFrame,
+    weather_hours: DataFrame,
+    building_bins: Mapping[str, int] = BUILDING_BIN_COUNTS,
+    weather_bins: Mapping[str, int] = WEATHER_BIN_COUNTS,
+) -> DataFrame:
+    """Histograms of the given columns of each rollup, counting each clean reading once."""
     of_buildings = building_days.withColumns(
         {"square_feet_log": F.log("square_feet"), "floor_count_log1p": F.log1p("floor_count")}
     )
     of_weather = weather_hours.withColumn("wind_speed_sqrt", square_root("wind_speed"))
 
-    def weighted(rollup: DataFrame, bin_counts: dict[str, int]) -> DataFrame:
+    def weighted(rollup: DataFrame, bin_counts: Mapping[str, int]) -> DataFrame:
         clean = rollup.where(F.col("clean_rows") > 0)
         return histograms(clean, spanning_bins(clean, bin_counts), weight="clean_rows")
 
-    return weighted(of_buildings, BUILDING_BIN_COUNTS).union(
-        weighted(of_weather, WEATHER_BIN_COUNTS)
-    )
+    wanted = (of_buildings, building_bins), (of_weather, weather_bins)
+    return reduce(DataFrame.union, [weighted(rollup, bins) for rollup, bins in wanted if bins])
 
 
 def overview_boxes(meter_means: DataFrame, buildings: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Approximate profiles whose shuffles carry fixed-size sketches instead of values."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterspark.functions.meters import METER_TYPES
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.meters import add_building, decode_meter, measured
-from meterspark.schemas import DOUBLE, INT, METER, schema_of
-from meterspark.sources.summaries import summary_table
+from meterspark.schemas import METER
 
 PERCENTS = (1, 25, 50, 75, 99)
 # A quantile sketch misses the true rank by at most one row in this many.
@@ -17,7 +16,8 @@ QUANTILE_ACCURACY = 1000
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 DISTINCT_PRECISION = 14
 FREQUENT_SHARE = 0.002
-CANDIDATES = schema_of(meter=INT, meter_reading=DOUBLE, candidate=DOUBLE)
+# The splits' sketches are merged in this many groups, whose estimates are then added up.
+SKETCH_GROUPS = 256
 
 
 def site_quantiles(
@@ -63,22 +63,7 @@ def frequent_values(readings: DataFrame, min_share: float = FREQUENT_SHARE) -> D
     reading = F.col("meter_reading")
     # Adding zero turns -0.0 into 0.0, which the sketch would otherwise count apart.
     values = measured(readings).select("meter", (reading + 0.0).alias("meter_reading"))
-    by_type = values.select(
-        *[
-            F.when(F.col("meter") == code, reading).alias(name)
-            for code, name in enumerate(METER_TYPES)
-        ]
-    )
-    # The sketches meet in one task, so make one per core rather than one per file split.
-    by_type = by_type.coalesce(readings.sparkSession.sparkContext.defaultParallelism)
-    sketches = by_type.freqItems(list(METER_TYPES), min_share / 2).first()
-    named = [
-        (code, value, value)
-        for code, sketch in enumerate(sketches)
-        for value in sketch
-        if value is not None
-    ]
-    candidates = F.broadcast(summary_table(readings.sparkSession, named, CANDIDATES))
+    candidates = F.broadcast(_heavy_hitters(values, math.ceil(2 / min_share)))
     # All other values of a type are counted together, under null.
     counts = (
         values.join(candidates, ["meter", "meter_reading"], "left")
@@ -92,6 +77,17 @@ def frequent_values(readings: DataFrame, min_share: float = FREQUENT_SHARE) -> D
     return decode_meter(frequent.drop("needed"))
 
 
+def _heavy_hitters(values: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` values per type, among them all with a share of 2 / ``count`` or more."""
+    sketch = F.expr(f"approx_top_k(meter_reading, {2 * count}, {10 * count})")
+    groups = values.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+    leaders = groups.groupBy("meter", "group").agg(sketch.alias("top")).select("meter", F.inline("top"))
+    estimates = leaders.groupBy("meter", "item").agg(F.sum("count").alias("estimate"))
+    place = F.row_number().over(Window.partitionBy("meter").orderBy(F.desc("estimate")))
+    named = estimates.withColumn("place", place).where(F.col("place") <= count)
+    return named.select("meter", *[F.col("item").alias(n) for n in ("meter_reading", "candidate")])
+
+
 def _distinct_estimate(value: Column) -> Column:
     sketch = F.hll_sketch_agg(value, DISTINCT_PRECISION)
     # A merged sketch is estimated from its registers alone, whatever order its values came in.

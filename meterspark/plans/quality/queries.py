@@ -10,16 +10,20 @@ from meterspark.operators.mahalanobis import fit_baseline, trim_outliers
 from meterspark.operators.meters import clean_rows, decode_meter, tag_faulty
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import find_flat_runs, find_gaps
-from meterspark.plans.quality import screening, tagging, validation
-from meterspark.plans.quality.screening import MAX_TRIM_FITS, SCORED_VALUES, TRIM_SCORE
+from meterspark.plans.quality import curation, screening, tagging, validation
+from meterspark.plans.quality.screening import (
+    MAX_TRIM_FITS,
+    MIN_FLAT_HOURS,
+    SCORED_VALUES,
+    TRIM_SCORE,
+)
 from meterspark.schemas import BIGINT, DOUBLE, INT, METER, schema_of
-from meterspark.sources.storage import Location, materialize
+from meterspark.sources.storage import materialize_result, summary_job
 from meterspark.sources.summaries import summary_table
 from meterspark.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-MIN_FLAT_HOURS = 24
 # Each table's key, and the column through which its rows need a partner in another table.
 JOIN_KEYS = {
     "readings_train": ([*METER, "ts"], "building_id", "buildings"),
@@ -70,12 +74,20 @@ def check_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid readings and a quarantine, and count each building's rows by status."""
     tables = Tables(spark, data_dir)
-    stored = validation.sort_out(
-        tables.readings(), tables.buildings(), Location.output(spark, output)
-    )
+    folder = tables.output(output, "readings_train", "buildings")
+    stored = validation.sort_out(tables.readings(), tables.buildings(), folder)
     return validation.status_counts(*stored)
 
 
+def curate_training_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Search for six kinds of fault, and store sound and faulty readings apart with the reasons."""
+    tables, inputs = Tables(spark, data_dir), ("readings_train", "buildings", "problem_rules")
+    stored = tables.output(output, *inputs) / "curated_readings"
+    return curation.curate(*map(tables.read, inputs), stored)
+
+
 def meter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stretch of hours in which a meter delivered no value."""
     return find_gaps(_delivered_values(spark, data_dir), METER)
@@ -94,12 +106,20 @@ def spotty_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.spotty_days(tables.readings(), tables.buildings())
 
 
+@summary_job
 def suspect_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the meters that use at least four times their type's median per square foot."""
     tables = Tables(spark, data_dir)
     return screening.intensity_ratios(tables.readings(), tables.buildings())
 
 
+@summary_job
+def high_reading_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the date ranges in which a meter reads far above its type for its floor area."""
+    tables = Tables(spark, data_dir)
+    return screening.high_episodes(tables.readings(), tables.buildings())
+
+
 def peel_outlier_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the meters that distort their type's mean, including those that larger ones hide."""
     return screening.peel_outliers(Tables(spark, data_dir).readings())
@@ -112,13 +132,15 @@ def mahalanobis_scores(
 
     The clean readings give the mean and, unless one is supplied, the covariance.
     """
-    rows = materialize(screening.scoring_values(*Tables(spark, data_dir).inputs()))
+    inputs = Tables(spark, data_dir).inputs()
+    rows = materialize_result(spark, lambda: screening.scoring_values(*inputs))
     baseline = fit_baseline(clean_rows(rows), SCORED_VALUES)
     if covariance is not None:
         baseline = baseline.with_covariance(covariance)
     return rows.withColumn("score", baseline.distance()).drop(*SCORED_VALUES)
 
 
+@summary_job
 def trimmed_mahalanobis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the outlier baseline without its farthest readings until it settles; log each fit."""
     rows = clean_rows(screening.scoring_values(*Tables(spark, data_dir).inputs()))

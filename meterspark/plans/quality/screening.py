@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.meters import METER_TYPES, meter_type
 from meterspark.functions.timestamps import date_of
+from meterspark.operators.joins import lookup
 from meterspark.operators.meters import add_building, clean_rows, decode_meter, measured
 from meterspark.operators.quantiles import HALF, exact_quantiles
-from meterspark.operators.sizing import spread_if_small
 from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.weather.preparation import impute
 from meterspark.schemas import METER
@@ -22,6 +22,10 @@ SPOTTY_ZERO_SHARE = 0.5
 SPOTTY_SHORTFALL = 10
 # How many times its type's level makes a meter suspect.
 SUSPECT_RATIO = 4
+# A daily ratio this close below that counts as reaching it.
+RATIO_TOLERANCE = 1e-9
+# A meter that reads one value for this long is taken to be stuck.
+MIN_FLAT_HOURS = 24
 
 # The values that are judged together when a reading is scored.
 SCORED_VALUES = ("reading_log1p", "square_feet_log1p", "air_temperature", "dew_temperature")
@@ -80,6 +84,33 @@ def intensity_ratios(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     return decode_meter(compared)
 
 
+def high_days(readings: DataFrame, buildings: DataFrame, ratio: float = SUSPECT_RATIO) -> DataFrame:
+    """The meter-days whose mean per square foot is ``ratio`` times their type's median that day."""
+    means = measured(readings).where(F.isnotnull("ts")).groupBy(*METER, date_of().alias("dt"))
+    means = means.agg(F.avg("meter_reading").alias("mean"))
+    sized = add_building(means, buildings.where(F.col("square_feet") > 0), "square_feet", how="inner")
+    intensity = (F.col("mean") / F.col("square_feet")).alias("intensity")
+    days = materialize(sized.select(*METER, "dt", intensity))
+    norms = exact_quantiles(days, ["meter", "dt"], "intensity", {"norm": HALF})
+    norms = materialize(norms.where(F.col("norm") > 0).drop("value_count"))
+    compared = lookup(days, norms, ["meter", "dt"], "inner", spread_by="building_id")
+    compared = compared.select(*METER, "dt", (F.col("intensity") / F.col("norm")).alias("ratio"))
+    return compared.where(F.col("ratio") >= ratio - RATIO_TOLERANCE)
+
+
+def high_episodes(readings: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Each meter's runs of consecutive ``high_days``, with their largest ratio."""
+    # Along a run, the date and the row number advance together, so their difference names it.
+    run = F.unix_date("dt") - F.row_number().over(Window.partitionBy(*METER).orderBy("dt"))
+    episodes = high_days(readings, buildings).withColumn("run", run).groupBy(*METER, "run").agg(
+        F.min("dt").alias("first_date"),
+        F.max("dt").alias("last_date"),
+        F.count("*").alias("day_count"),
+        F.max("ratio").alias("peak_ratio"),
+    )
+    return decode_meter(episodes.drop("run"))
+
+
 def peel_outliers(readings: DataFrame, ratio: float = SUSPECT_RATIO) -> DataFrame:
     """Remove the meters above ``ratio`` times their type's mean, again and again until none is.
 
@@ -115,7 +146,7 @@ def peel_outliers(readings: DataFrame, ratio: float = SUSPECT_RATIO) -> DataFram
 def scoring_values(readings: DataFrame, buildings: DataFrame, weather: DataFrame) -> DataFrame:
     """The decoded readings with the ``SCORED_VALUES``, imputing only the weather that they need."""
     temperatures = materialize(impute(weather, ["air_temperature", "dew_temperature"]))
-    sited = add_building(spread_if_small(readings), buildings, "site_id", "square_feet")
+    sited = add_building(readings, buildings, "site_id", "square_feet")
     rows = add_weather(sited, temperatures)
     logs = {"reading_log1p": F.log1p("meter_reading"), "square_feet_log1p": F.log1p("square_feet")}
     return decode_meter(rows.withColumns(logs).select(*readings.columns, *SCORED_VALUES))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterspark.functions.timestamps import date_of
 from meterspark.operators.intervals import flatten_intervals
-from meterspark.operators.joins import join_on, lookup
+from meterspark.operators.joins import lookup
 from meterspark.operators.meters import FAULTY_METERS, Meters, add_building, is_faulty
 from meterspark.schemas import METER
 from meterspark.sources.storage import materialize
@@ -26,9 +26,14 @@ def faulty_share(readings: DataFrame, faulty: Meters = FAULTY_METERS) -> DataFra
         F.count("*").alias("row_count"),
         F.count_if(is_faulty(readings, faulty)).alias("tagged_count"),
     )
+    percent = percentage(F.col("tagged_count"), F.col("row_count"))
+    return counts.withColumn("tagged_percent", percent)
+
+
+def percentage(part: Column, whole: Column) -> Column:
+    """A count as a percentage of another, rounded to two decimals with halves to even."""
     # Decimals, because a double cannot tell whether the percentage ends in exactly a half.
-    percent = F.try_divide((100 * F.col("tagged_count")).cast("decimal(18,0)"), "row_count")
-    return counts.withColumn("tagged_percent", F.bround(percent, 2).cast("double"))
+    return F.bround(F.try_divide((100 * part).cast("decimal(18,0)"), whole), 2).cast("double")
 
 
 def tag_with_rules(readings: DataFrame, buildings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -59,9 +64,8 @@ def _rules_per_meter_day(meter_days: DataFrame, rules: DataFrame) -> DataFrame:
     scoped = scoped.unpivot([*METER_DAY, "site_id"], ["building", "site"], *SCOPE)
     calendars = scoped.groupBy(*SCOPE).agg(F.collect_set("day").alias("days"))
     applies = _any_or_equal("rule_site", "site_id") & _any_or_equal("rule_meter", "meter")
-    matches = join_on(
-        scoped, _daily_parts(rules, calendars), [*SCOPE, "day"], match_nulls=True, where=applies
-    )
+    parts = materialize(_daily_parts(rules, calendars))
+    matches = lookup(scoped, parts, [*SCOPE, "day"], "inner", "building_id", True, applies)
     return matches.groupBy(*METER_DAY, "start", "end").agg(F.min("rule_id").alias("rule_id"))
 
 

@@ -54,11 +54,11 @@ def sort_out(
         .groupBy(*readings.columns)
         .agg(F.count("*").alias("deliveries"))
     )
-    valid = (output / "valid").write_table(distinct)
+    valid = (output / "valid").stage(lambda: distinct)
 
     surplus = valid.withColumns({"deliveries": F.col("deliveries") - 1, "status": F.lit("repeat")})
     flawed = checked.where(F.isnotnull("status")).unionByName(repeat_rows(surplus, "deliveries"))
-    return valid, (output / "quarantine").write_table(flawed)
+    return valid, (output / "quarantine").stage(lambda: flawed)
 
 
 def status_counts(valid: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -99,4 +99,4 @@ def add_local_time(frame: DataFrame) -> DataFrame:
 
 def localize(frame: DataFrame, offsets: DataFrame) -> DataFrame:
     """Add the offset and the local time to a table with one row per site and time."""
-    return add_local_time(add_offset(frame, offsets))
+    return add_local_time(add_offset(frame, offsets, spread_by="ts"))

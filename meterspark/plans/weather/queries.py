@@ -17,7 +17,7 @@ from meterspark.plans.weather.preparation import (
     localize,
 )
 from meterspark.schemas import SITE, SPLITS
-from meterspark.sources.storage import Location, materialize
+from meterspark.sources.storage import materialize
 from meterspark.sources.tables import Tables
 
 
@@ -40,10 +40,9 @@ def impute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_clock_offsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn each site's clock offset from its temperature peak and store it for any split."""
-    temperatures = impute(Tables(spark, data_dir).weather(), ["air_temperature"])
-    return (Location.output(spark, output) / "site_offsets").write_table(
-        clock_offsets(temperatures)
-    )
+    tables = Tables(spark, data_dir)
+    stored = tables.output(output, "weather_train") / "site_offsets"
+    return stored.stage(lambda: clock_offsets(impute(tables.weather(), ["air_temperature"])))
 
 
 def localize_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ Spark's CSV source binds columns by position, with one order for all files. Here
 read as lines, in splits like any text file, and each line is bound through its own file's header.
 """
 
+import io
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,38 +36,30 @@ class FileFormat:
     header_names: Mapping[str, str] = field(default_factory=dict)
 
 
-class Parsed(NamedTuple):
-    """The typed ``rows`` with their folder, and the ``rejected`` lines with their file."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
 @dataclass(frozen=True)
 class Delivery:
     """All ``lines`` of the files called ``file_name``, and the first line of each in ``headers``.
 
-    Both hold a ``line`` and the ``origin`` that tells the files apart. ``headers`` also holds the
-    name of each file's ``folder``.
+    Both hold a ``line`` and the ``origin`` that tells the files apart. ``headers`` is stored, and
+    also holds the name of each file's ``folder``.
     """
 
     file_name: str
+    file_format: FileFormat
     lines: DataFrame
     headers: DataFrame
 
-    def parse(self, file_format: FileFormat) -> Parsed:
-        """Bind each line to its file's header and type its fields.
+    def parse(self) -> DataFrame:
+        """Every line with its ``folder``, its typed fields and whether it is ``usable``.
 
         Absent columns, missing fields and unreadable values are null; unknown columns and surplus
-        fields are ignored. A line that lacks a required value is rejected unless it is empty.
+        fields are ignored. A line is usable if it has all required values.
         """
-        headers = materialize(self.headers)
-        columns = file_format.schema.fields
+        columns, renamed = self.file_format.schema.fields, self.file_format.header_names
         positions = [
-            F.array_position("names", file_format.header_names.get(column.name, column.name)) - 1
-            for column in columns
+            F.array_position("names", renamed.get(each.name, each.name)) - 1 for each in columns
         ]
-        layouts = headers.withColumn("names", csv_fields("line")).select(
+        layouts = self.headers.withColumn("names", csv_fields("line")).select(
             "origin", "folder", F.array(*positions).alias("positions")
         )
         values = {
@@ -73,67 +67,139 @@ class Delivery:
             for index, column in enumerate(columns)
         }
         typed = (
-            lookup(self.lines.where(F.col("line") != ""), layouts, ["origin"], spread_by="line")
-            # Exploding a single element keeps the filters below from splitting the line again.
+            lookup(self.lines, layouts, ["origin"], spread_by="line")
+            # Exploding a single element keeps later filters from splitting the line again.
             .withColumn("fields", F.explode(F.array(csv_fields("line"))))
             .withColumns(values)
         )
-        usable = all_present(file_format.required)
-        # A header holds names where values belong, so it is among the unusable lines, once.
-        unusable = typed.where(~usable).select(*headers.columns).exceptAll(headers)
-        return Parsed(
-            rows=typed.where(usable).select("folder", *file_format.schema.names),
-            rejected=unusable.select(
-                F.coalesce("folder", "origin").alias("folder"),
-                F.lit(self.file_name).alias("file_name"),
-                "line",
-            ),
-        )
-
+        usable = all_present(self.file_format.required).alias("usable")
+        return typed.select(F.coalesce("folder", "origin").alias("folder"), *values, "line", usable)
 
-def read_delivery(spark: SparkSession, source: Source, file_name: str) -> Delivery:
-    """Read every file called exactly ``file_name`` from ``source``.
+    def rows(self) -> DataFrame:
+        """The usable lines as typed rows with their folder."""
+        return self.parse().where("usable").drop("line", "usable")
 
-    ``source`` is a folder of files, a glob pattern of such folders or a list of either. It may
-    also be a ``.parquet`` table in which deliveries are archived line by line.
+    def rejected(self, unusable: DataFrame | None = None) -> DataFrame:
+        """The ``unusable`` lines, by default all, that are neither empty nor their file's header."""
+        unusable = self.parse().where(~F.col("usable")) if unusable is None else unusable
+        # A header holds names where values belong, so it is among the unusable lines, once.
+        lines = unusable.select("folder", "line").exceptAll(self.headers.select("folder", "line"))
+        name = F.lit(self.file_name).alias("file_name")
+        return lines.where(F.col("line") != "").select("folder", name, "line")
+
+    def store(
+        self, table: Location, rejected: Location, shape: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store the rows, with their columns changed by ``shape``, and the rejects in one pass."""
+
+        def write(draft: Location) -> None:
+            # One write has one schema, so an unusable line travels in the place of its folder.
+            parcel = F.to_json(F.struct("folder", "line"))
+            folder = F.when(F.col("usable"), F.col("folder")).otherwise(parcel)
+            both = shape(self.parse().withColumn("folder", folder).drop("line"))
+            nothing = both.drop("usable").limit(0)
+            with table.drafting() as sorted_out:
+                both.write.partitionBy("usable").parquet(sorted_out.path)
+                usable, unusable = sorted_out / "usable=true", sorted_out / "usable=false"
+                parcels = unusable.read_table(nothing.schema) if unusable.exists() else nothing
+                opened = parcels.select(F.from_json("folder", "folder string, line string"))
+                rejected.stage(lambda: self.rejected(opened.toDF("parcel").select("parcel.*")))
+                if not usable.exists():
+                    nothing.write.parquet(usable.path)
+                usable.move_to(draft)
+
+        table.ensure(write)
+        return table.read_table()
+
+
+def is_archive(source: Source) -> bool:
+    """Whether ``source`` names ``.parquet`` tables in which deliveries are archived line by line."""
+    paths = _as_list(source)
+    return bool(paths) and all(path.rstrip("/").endswith(".parquet") for path in paths)
+
+
+def delivered_paths(spark: SparkSession, source: Source, file_name: str) -> list[str]:
+    """Paths or patterns that cover each file called exactly ``file_name`` in ``source`` once.
+
+    ``source`` is a folder of files, a glob pattern of such folders, a list of either or an archive.
     """
-    paths = [source] if isinstance(source, str) else list(source)
-    if paths and all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return _from_archive(spark.read.schema(schemas.CSV_LINES).parquet(*paths), file_name)
-    return _from_folders(spark, paths, file_name)
-
-
-def _from_archive(archive: DataFrame, file_name: str) -> Delivery:
-    lines = archive.where(F.col("file_name") == file_name).withColumn("origin", F.col("folder"))
-    headers = lines.where(F.col("line_no") == 1).select("origin", "line", "folder")
-    return Delivery(file_name, lines.select("origin", "line"), headers)
-
-
-def _from_folders(spark: SparkSession, folders: Sequence[str], file_name: str) -> Delivery:
-    # A set, so that a file which several patterns match is still read once.
-    files = {path for folder in folders for path in (Location(spark, folder) / file_name).matches()}
-    if not files:
-        raise FileNotFoundError(f"There is no {file_name} in {folders}.")
-    lines = spark.read.text([_escape_glob(path) for path in sorted(files)]).select(
-        F.col("_metadata.file_path").alias("origin"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-    headers = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("origin")
-        .agg(F.min_by("line", "read_order").alias("line"))
-        .withColumn("folder", _folder_name(F.col("origin")))
+    if is_archive(source):
+        return _as_list(source)
+    patterns = [Location(spark, folder) / file_name for folder in _as_list(source)]
+    found = {pattern.path: files for pattern in patterns if (files := pattern.matches())}
+    if not found:
+        raise FileNotFoundError(f"There is no {file_name} in {source}.")
+    files = set().union(*found.values())
+    overlapping = len(files) < sum(map(len, found.values()))
+    return [escape_glob(path) for path in sorted(files)] if overlapping else list(found)
+
+
+def read_delivery(
+    spark: SparkSession, source: Source, file_name: str, file_format: FileFormat
+) -> Delivery:
+    """Read every file called exactly ``file_name`` from ``source``; see ``delivered_paths``."""
+    paths = delivered_paths(spark, source, file_name)
+    if is_archive(source):
+        lines, headers = from_archive(spark.read.schema(schemas.CSV_LINES).parquet(*paths))
+    else:
+        lines, headers = from_files(spark, paths)
+    named = F.col("file_name") == file_name
+    lines = lines.where(named) if is_archive(source) else lines
+    return Delivery(file_name, file_format, lines, materialize(headers.where(named)))
+
+
+def from_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines and the headers of archived files, both with their ``file_name``."""
+    lines = archive.withColumn("origin", F.col("folder"))
+    headers = lines.where(F.col("line_no") == 1).select("origin", "file_name", "line", "folder")
+    return lines.select("origin", "file_name", "line"), headers
+
+
+def from_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines and the headers of real files, both with their ``file_name``.
+
+    Tasks fetch each header straight from its file. Only where PyArrow cannot open a file, as on a
+    file system that only Hadoop knows, does Spark scan it for its first line.
+    """
+    identity = F.col("_metadata.file_path").alias("origin"), "_metadata.file_name"
+    lines = spark.read.text(list(paths)).select(
+        *identity, F.col("value").alias("line"), "_metadata.file_block_start"
     )
-    return Delivery(file_name, lines.drop("split_start"), headers)
+    files = spark.read.format("binaryFile").load(list(paths)).select(*identity)
+
+    def first_line(uri: str) -> str | None:
+        try:
+            file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+            with file_system.open_input_stream(path) as stream:
+                return io.TextIOWrapper(stream, "utf-8-sig").readline().removesuffix("\n")
+        except (OSError, UnicodeError, pa.ArrowException):
+            return None
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [first_line(uri) for uri in batch["origin"].to_pylist()]
+            yield batch.append_column("line", pa.array(found, pa.string()))
+
+    headers = materialize(files.mapInArrow(fetch, "origin string, file_name string, line string"))
+    unread = headers.where(F.isnull("line")).select("origin")
+    if not unread.isEmpty():
+        starts = lines.where(F.col("file_block_start") == 0)
+        starts = starts.withColumn("read_order", F.monotonically_increasing_id())
+        scanned = starts.groupBy("origin", "file_name").agg(F.min_by("line", "read_order"))
+        headers = headers.dropna().union(scanned.join(unread, "origin", "left_semi"))
+    return lines.drop("file_block_start"), headers.withColumn("folder", _folder_name("origin"))
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _as_list(source: Source) -> list[str]:
+    return [source] if isinstance(source, str) else list(source)
 
 
-def _folder_name(file_uri: Column) -> Column:
+def _folder_name(file_uri: str) -> Column:
     name = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
     # In the path of a URI a plus sign stands for itself, not for a space.
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

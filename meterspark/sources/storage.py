@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system: results, resumable stages and scratch tables.
 
 A table is written to a hidden sibling folder and renamed into place, so it is either absent or
-complete. Nothing that already exists is overwritten or removed.
+complete. Nothing that an earlier run or anyone else made is overwritten or removed.
 """
 
 import json
@@ -9,31 +9,53 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.concurrency import for_each
 
 log = logging.getLogger(__name__)
 
-_scoped_scratch: ContextVar[list["Location"]] = ContextVar("scoped_scratch")
+ORIGIN_FILE = "_origin.json"
+
+
+@dataclass
+class Scope:
+    """What lasts until the end of a ``scratch_scope``: its folders and what it has measured."""
+
+    folders: list["Location"] = field(default_factory=list)
+    figures: dict = field(default_factory=dict)
+
+
+_scope: ContextVar[Scope] = ContextVar("scope")
+
+
+def current_scope() -> Scope:
+    """The innermost ``scratch_scope``, or outside any a scope that is forgotten at once."""
+    return _scope.get(Scope())
 
 
 class Location:
-    """A path on any file system that Spark can reach. ``location / name`` is a path below it."""
+    """A path on any file system that Spark can reach. ``location / name`` is a path below it.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``origin`` describes the inputs from which the stages at and below this path are made.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, origin: Any = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.origin = origin
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, posixpath.join(self.path, name))
+        return Location(self.spark, posixpath.join(self.path, name), self.origin)
 
     def __str__(self) -> str:
         return self.path
@@ -47,27 +69,36 @@ class Location:
         folder = cls(spark, checkpoint_folder(spark)) / f"meterspark-{uuid.uuid4().hex}"
         folder._file_system.mkdirs(folder._hadoop_path)
         folder._file_system.deleteOnExit(folder._hadoop_path)
-        _scoped_scratch.get([]).append(folder)
+        current_scope().folders.append(folder)
         return folder
 
     @staticmethod
     @contextmanager
     def scratch_scope() -> Iterator[None]:
         """Remove the scratch folders that are made inside the block when it ends."""
-        made: list[Location] = []
-        token = _scoped_scratch.set(made)
+        scope = Scope(figures=dict(current_scope().figures))
+        token = _scope.set(scope)
         try:
             yield
         finally:
-            _scoped_scratch.reset(token)
-            for folder in made:
-                folder._file_system.delete(folder._hadoop_path, True)
+            _scope.reset(token)
+            for folder in scope.folders:
+                folder.discard()
                 folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 
     @classmethod
-    def output(cls, spark: SparkSession, path: str | None) -> "Location":
-        """The output folder that a caller named, or a scratch folder if none was named."""
-        return cls.scratch(spark) if path is None else cls(spark, path)
+    def output(
+        cls, spark: SparkSession, path: str | None, inputs: Sequence[str] = (), **settings: Any
+    ) -> "Location":
+        """The output folder that a caller named, or a scratch folder if none was named.
+
+        Its stages are tied to ``settings`` and to the files that are now at the paths or patterns
+        in ``inputs``, so that a later run can never take them for the results of other inputs.
+        """
+        if path is None:
+            return cls.scratch(spark)
+        origin = {"files": fingerprint(spark, inputs), **settings} if inputs else None
+        return cls(spark, path, json.loads(json.dumps(origin)))
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -75,8 +106,16 @@ class Location:
 
     def matches(self) -> list[str]:
         """The existing paths that match this one, taken as a glob pattern."""
-        found = self._file_system.globStatus(self._hadoop_path) or []
-        return [status.getPath().toString() for status in found]
+        found, jvm = self._file_system.globStatus(self._hadoop_path), self.spark._jvm
+        if not found:
+            return []
+        # Fetching the paths one by one would take two calls into the JVM each.
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        return jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0").split("\0")
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_json(self) -> Any:
         """Read a small JSON file."""
@@ -86,26 +125,46 @@ class Location:
     def write_json(self, content: Any) -> None:
         """Write a small JSON file, which must not exist yet."""
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to a path that must not exist yet."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not publish {target}; is another run writing it?")
 
+    def discard(self) -> None:
+        """Remove a folder that the caller itself has made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    @contextmanager
+    def drafting(self) -> Iterator["Location"]:
+        """Yield a new hidden location beside this one; what is left there afterwards is removed."""
+        parent, name = posixpath.split(self.path)
+        draft = Location(self.spark, posixpath.join(parent, f".{name}.{uuid.uuid4().hex}"))
+        try:
+            yield draft
+        finally:
+            draft.discard()
+
     @contextmanager
     def publishing(self) -> Iterator["Location"]:
         """Yield a hidden location to write to, and move it here if the block succeeds."""
         if self.exists():
             raise FileExistsError(f"{self} already exists; choose another output folder.")
-        parent, name = posixpath.split(self.path)
-        draft = Location(self.spark, posixpath.join(parent, f".{name}.{uuid.uuid4().hex}"))
-        try:
+        with self.drafting() as draft:
             yield draft
             draft.move_to(self)
-        except Exception:
-            self._file_system.delete(draft._hadoop_path, True)
-            raise
+
+    def ensure(self, write: Callable[["Location"], None]) -> None:
+        """Have ``write`` make this folder, unless a run on the same inputs has finished it."""
+        if not self.exists():
+            with Location.scratch_scope(), self.publishing() as draft:
+                write(draft)
+                (draft / ORIGIN_FILE).write_json(self.origin)
+        elif (self / ORIGIN_FILE).exists() and (self / ORIGIN_FILE).read_json() == self.origin:
+            log.info("Reusing the finished stage %s", self)
+        else:
+            raise FileExistsError(f"{self} was made from other inputs; choose another folder.")
 
     def read_table(self, schema: StructType | None = None) -> DataFrame:
         """Read the Parquet table stored here."""
@@ -119,25 +178,22 @@ class Location:
         return self.read_table(frame.schema)
 
     def stage(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return the table stored here, building it first unless an earlier run finished it."""
-        if self.exists():
-            log.info("Reusing the finished stage %s", self)
-            return self.read_table()
-        return self.write_table(build())
+        """``ensure`` and return a table. The scratch tables that ``build`` makes are removed."""
+        schema = None
+
+        def write(draft: Location) -> None:
+            nonlocal schema
+            frame = build()
+            frame.write.parquet(draft.path)
+            schema = frame.schema
+
+        self.ensure(write)
+        return self.read_table(schema)
 
     def stages(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Run independent stages side by side, each in the subfolder of its name."""
         return for_each(self.spark, builders, lambda name: (self / name).stage(builders[name]))
 
-    def claim_for(self, inputs: Any) -> None:
-        """Tie this output folder to one set of inputs, so that a resumed run cannot mix two."""
-        record = self / "_inputs.json"
-        if not record.exists():
-            with record.publishing() as draft:
-                draft.write_json(inputs)
-        elif record.read_json() != inputs:
-            raise ValueError(f"{self} holds the results of other inputs; see {record}.")
-
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -147,6 +203,13 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files at or below some paths or patterns."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.format_string("%d:%x", F.count("*"), F.zeroifnull(digest))).first()[0]
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names, made ready for ``checkpoint()``.
 
@@ -157,7 +220,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="meterspark-")
+        own = Location(spark, folder := tempfile.mkdtemp(prefix="meterspark-"))
+        own._file_system.deleteOnExit(own._hadoop_path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -177,3 +241,13 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         frame = build()
         frame.write.parquet(table.path)
     return table.read_table(frame.schema)
+
+
+def summary_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result is far smaller than its scratch tables; only the result is kept."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        return materialize_result(spark, lambda: job(spark, *arguments, **options))
+
+    return run

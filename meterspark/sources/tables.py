@@ -2,13 +2,18 @@
 
 import posixpath
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark import schemas
+from meterspark.sources.storage import Location
 
 # By default a stream would skip a file that is moved in over a week after it was written.
 MAX_FILE_AGE = "36500d"
+# The tables from which each split's wide table is built.
+TRAIN_TABLES = ("readings_train", "buildings", "weather_train")
+TEST_TABLES = ("readings_test", "buildings", "weather_test", "weather_train")
 
 
 @dataclass(frozen=True)
@@ -23,6 +28,11 @@ class Tables:
         schemas.require_one_of("table", name, schemas.TABLES)
         return posixpath.join(self.folder, f"{name}.parquet")
 
+    def output(self, path: str | None, *inputs: str, **settings: Any) -> Location:
+        """An output folder whose stages are tied to the named tables as they are now."""
+        paths = [self.path(name) for name in sorted(set(inputs))]
+        return Location.output(self.spark, path, paths, **settings)
+
     def read(self, name: str) -> DataFrame:
         """Read a table against its declared schema."""
         path = self.path(name)

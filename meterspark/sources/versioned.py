@@ -1,15 +1,15 @@
-"""A Parquet table that changes batch by batch, each batch taking effect exactly once.
+"""A Parquet table that grows batch by batch, each batch taking effect exactly once.
 
-A batch writes only the partitions that it touches, into a new numbered folder with a manifest of
-where every partition now lies. The folder appears in one rename, so a batch that is interrupted
-leaves the table as it was. There must be one writer at a time; readers are never disturbed.
+A batch writes only its own rows, into a new numbered folder with a manifest of the runs that now
+make up each partition. The folder appears in one rename, so a batch that is interrupted leaves the
+table as it was. There must be one writer at a time.
 
     00000001/part=2016-01-01/   00000001/part=2016-02-01/   00000001/_manifest.json
     00000002/part=2016-02-01/                               00000002/_manifest.json
 """
 
-import posixpath
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,141 +17,192 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.functions.timestamps import date_of
-from meterspark.schemas import require_one_of
+from meterspark.schemas import DATE, require_one_of, schema_of
 from meterspark.sources.storage import Location
 from meterspark.sources.summaries import summary_table
 
 MANIFEST = "_manifest.json"
-# What Spark calls the partition of the rows whose partition value is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PERIODS = ("day", "week", "month")
+# A partition with more runs than this has its newest ones merged.
+MAX_RUNS = 8
 
-# A batch has a name, or a number that rises as a stream's does, or neither if it is safe to repeat.
-Batch = str | int | None
+# For each partition, the version and the size in bytes of its runs, oldest first.
+Runs = Mapping[str, Sequence[Sequence[int]]]
 
 
-def by_period(ts: str, period: str = "month") -> Column:
-    """Partition rows by the first date of their day, week or month."""
-    require_one_of("period", period, ("day", "week", "month"))
-    return date_of(ts) if period == "day" else F.trunc(date_of(ts), period)
+@dataclass(frozen=True)
+class Layout:
+    """Partitions by the day, week or month of the column ``time`` and by a hash of ``keys``."""
+
+    time: str | None = None
+    period: str = "month"
+    keys: Sequence[str] = ()
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        require_one_of("period", self.period, PERIODS)
+
+    def day(self) -> Column:
+        """A row's date. Files are sorted by it, so that a reader can skip the other days."""
+        return date_of(self.time or F.lit(None))
 
+    def bucket(self) -> Column:
+        """The number of a row's bucket, as text."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string")
 
-def by_hash(keys: Iterable[str], buckets: int) -> Column:
-    """Partition rows into ``buckets`` by the hash of their keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    def partition(self) -> Column:
+        """The name of a row's partition: its period's first date, and any bucket after a _."""
+        start = self.day() if self.period == "day" else F.trunc(self.day(), self.period)
+        bucket = [self.bucket()] if self.keys else []
+        return F.concat_ws("_", F.coalesce(start.cast("string"), F.lit("undated")), *bucket)
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    definition: dict
     version: int = 0
-    batch_names: Sequence[str] = ()
-    last_batch_number: int = -1
-    versions_by_partition: dict[str, list[int]] = field(default_factory=dict)
-
-    def holds(self, batch: Batch) -> bool:
-        if isinstance(batch, int):
-            return batch <= self.last_batch_number
-        return batch in self.batch_names
-
-    def after(self, batch: Batch, versions_by_partition: dict[str, list[int]]) -> "_Manifest":
-        names = [*self.batch_names, batch] if isinstance(batch, str) else self.batch_names
-        number = batch if isinstance(batch, int) else self.last_batch_number
-        return _Manifest(self.version + 1, names, number, versions_by_partition)
+    last_batch: int = -1
+    runs: Runs = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A stored table whose rows are grouped by the date or number ``partition``, if any."""
-
-    def __init__(self, location: Location, schema: StructType, partition: Column | None = None):
-        self.location = location
-        self.schema = schema
-        self.partition = F.lit(0) if partition is None else partition
-        self.partition_name = F.coalesce(self.partition.cast("string"), F.lit(NULL_PARTITION))
-        self._newest = _Manifest()
-
-    def has_batch(self, batch: Batch) -> bool:
-        """Whether this batch has taken effect."""
-        return self._manifest().holds(batch)
-
-    def partitions(self) -> list[str]:
-        """The names of the stored partitions."""
-        return sorted(self._manifest().versions_by_partition)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in: at most one per period or hash bucket."""
-        return sorted(row[0] for row in rows.select(self.partition_name).distinct().collect())
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of the named partitions, or of all. Later batches don't alter them."""
-        folders = self._folders(self.partitions() if partitions is None else partitions)
-        if not folders:
-            return summary_table(self.location.spark, [], self.schema)
-        return self.location.spark.read.schema(self.schema).parquet(*folders)
+    """A stored table that refuses to be opened with another layout or origin than it was made with.
+
+    ``resolve`` merges rows of several batches that stand for the same thing, for example by keeping
+    the latest. It is applied on reading and on compacting, so a change never rewrites old rows.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        schema: StructType,
+        layout: Layout = Layout(),
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.location, self.schema, self.layout, self.resolve = location, schema, layout, resolve
+        definition = {"layout": asdict(layout), "columns": schema.names, "inputs": location.origin}
+        self._newest = _Manifest(json.loads(json.dumps(definition)))
+        self._own_runs: dict[int, set[str]] = {}
+
+    def version(self) -> int:
+        """A number that rises with every change; 0 before the first."""
+        return self._manifest().version
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch of this number has taken effect. The numbers rise, as a stream's do."""
+        return batch <= self._manifest().last_batch
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each stored partition, by name."""
+        return {name: sum(size for _, size in runs) for name, runs in self._manifest().runs.items()}
+
+    def read(
+        self, partitions: Iterable[str] | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows of the named partitions, or of all. Later batches don't alter them.
+
+        ``where`` must treat rows that are resolved together alike, and may use their ``_day``.
+        """
+        runs = self._manifest().runs
+        names = runs.keys() if partitions is None else runs.keys() & set(partitions)
+        return self._read({name: runs[name] for name in sorted(names)}, where)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` belong in."""
-        return self.read(self.partitions_of(rows) if self.partitions() else [])
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows`` to the table, unless the batch has already taken effect."""
-        self._commit(rows, batch, keep_stored=True)
-
-    def replace(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Make ``rows`` the content of their partitions, unless the batch has taken effect."""
-        self._commit(rows, batch, keep_stored=False)
-
-    def compact(self) -> None:
-        """Merge the files of each partition that several batches have appended to."""
-        stored = self._manifest().versions_by_partition
-        if scattered := [name for name, versions in stored.items() if len(versions) > 1]:
-            rows = self.read(scattered).withColumn("part", self.partition)
-            self.replace(rows.hint("rebalance", "part"))
+        """The current rows of the days and buckets that ``rows`` belong to."""
+        if not self._manifest().runs:
+            return self.read()
+        day = self.layout.day().cast("string")
+        found = rows.groupBy(self.layout.partition()).agg(F.collect_set(day)).collect()
+        days = ", ".join({"NULL", *[f"DATE '{each}'" for _, days in found for each in days]})
+        return self.read(dict(found), F.expr(f"_day IS NULL OR _day IN ({days})"))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add resolved ``rows``, unless the batch has taken effect; then compact where needed."""
+        if batch is None or not self.has_batch(batch):
+            self._commit(rows, batch, self._manifest().runs)
+        self.compact(MAX_RUNS)
+
+    def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the named partitions."""
+        self._commit(rows, None, {**self._manifest().runs, **dict.fromkeys(partitions, ())})
+
+    def compact(self, max_runs: int = 1) -> None:
+        """Merge runs until no partition has more than ``max_runs``.
+
+        An older run joins in only if the newer ones are about as large, so that a row is rewritten
+        a logarithmic number of times.
+        """
+        stored, merged = self._manifest().runs, {}
+        for name, runs in stored.items():
+            if len(runs) > max_runs:
+                first = max_runs - 1
+                while first and runs[first - 1][1] <= 2 * sum(size for _, size in runs[first:]):
+                    first -= 1
+                merged[name] = runs[first:]
+        if merged:
+            kept = {name: stored[name][: -len(runs)] for name, runs in merged.items()}
+            self._commit(self._read(merged), None, {**stored, **kept})
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove what this object has written and the last ``keep_versions`` versions don't read."""
+        oldest = self.version() - max(keep_versions, 1) + 1
+        if not self._folder(oldest).exists():
+            return
+        needed = (self._folder(oldest) / MANIFEST).read_json()["runs"]
+        for version in [version for version in self._own_runs if version < oldest]:
+            own = self._own_runs[version]
+            for name in [name for name in own if version not in dict(needed.get(name, ()))]:
+                (self._folder(version) / f"part={name}").discard()
+                own.remove(name)
+            if not own:
+                self._folder(version).discard()
+                del self._own_runs[version]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention policy to expire."""
+        """The folders that the table no longer reads, whichever run wrote them."""
+        current = {tuple(path.split("/")[-2:]) for path in self._paths(self._manifest().runs)}
         stored = (self.location / "[0-9]*" / "part=*").matches()
-        current = {_tail(folder) for folder in self._folders(self.partitions())}
-        return [folder for folder in stored if _tail(folder) not in current]
-
-    def _commit(self, rows: DataFrame, batch: Batch, keep_stored: bool) -> None:
+        return [path for path in stored if tuple(path.split("/")[-2:]) not in current]
+
+    def _read(self, runs: Runs, where: Column | None = None) -> DataFrame:
+        reader = self.location.spark.read.schema(StructType([*self.schema, *schema_of(_day=DATE)]))
+        rows = summary_table(self.location.spark, [], self.schema)
+        for several in (False, True):
+            chosen = {name: each for name, each in runs.items() if (len(each) > 1) == several}
+            if chosen:
+                part = reader.parquet(*self._paths(chosen))
+                part = (part if where is None else part.where(where)).select(*self.schema.names)
+                rows = rows.unionByName(self.resolve(part) if several else part)
+        return rows
+
+    def _commit(self, rows: DataFrame, batch: int | None, kept: Runs) -> None:
         before = self._manifest()
-        if before.holds(batch):
-            return
-        version = before.version + 1
-        versions = dict(before.versions_by_partition)
-        with self._version(version).publishing() as draft:
-            partitioned = rows.select(*self.schema.names, self.partition.alias("part"))
-            partitioned.write.partitionBy("part").parquet(draft.path)
-            for folder in (draft / "part=*").matches():
-                name = folder.rpartition("part=")[2]
-                versions[name] = [*versions.get(name, []), version] if keep_stored else [version]
-            after = before.after(batch, versions)
+        version, runs = before.version + 1, {name: each for name, each in kept.items() if each}
+        place = self.layout.partition().alias("part"), self.layout.day().alias("_day")
+        laid_out = rows.select(*self.schema.names, *place).hint("rebalance", "part", "_day")
+        with self._folder(version).publishing() as draft:
+            writer = laid_out.sortWithinPartitions("part", "_day").write
+            writer.partitionBy("part").parquet(draft.path)
+            names = {path.rpartition("part=")[2] for path in (draft / "part=*").matches()}
+            for name in sorted(names):
+                runs[name] = [*runs.get(name, ()), (version, (draft / f"part={name}").size())]
+            last_batch = before.last_batch if batch is None else batch
+            after = _Manifest(before.definition, version, last_batch, runs)
             (draft / MANIFEST).write_json(asdict(after))
-        self._newest = after
+        self._newest, self._own_runs[version] = after, names
 
     def _manifest(self) -> _Manifest:
-        # Versions have no gaps, so growing and shrinking steps find the newest without a listing.
-        version, step = self._newest.version, 1
-        while step:
-            if self._version(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        folders = (self.location / "[0-9]*").matches()
+        version = max((int(path.rpartition("/")[2]) for path in folders), default=0)
         if version != self._newest.version:
-            self._newest = _Manifest(**(self._version(version) / MANIFEST).read_json())
+            stored = (self._folder(version) / MANIFEST).read_json()
+            if (found := stored.get("definition")) != self._newest.definition:
+                raise ValueError(f"{self.location} has another layout or other inputs: {found}")
+            self._newest = _Manifest(**stored)
         return self._newest
 
-    def _version(self, version: int) -> Location:
+    def _folder(self, version: int) -> Location:
         return self.location / f"{version:08d}"
 
-    def _folders(self, partitions: Iterable[str]) -> list[str]:
-        versions = self._manifest().versions_by_partition
-        return [
-            (self._version(version) / f"part={name}").path
-            for name in partitions
-            for version in versions.get(name, [])
-        ]
-
-
-def _tail(folder: str) -> str:
-    """The version and partition of a folder, whatever file system prefix it has."""
-    return posixpath.join(*folder.split("/")[-2:])
+    def _paths(self, runs: Runs) -> list[str]:
+        return [f"{self._folder(run[0])}/part={name}" for name in runs for run in runs[name]]

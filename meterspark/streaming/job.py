@@ -1,11 +1,14 @@
 """What the streaming jobs share: running in micro-batches, each taking effect exactly once."""
 
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from meterspark.sources.storage import Location
+from meterspark.sources.versioned import VersionedTable
 
 
 class StreamJob(ABC):
@@ -17,6 +20,12 @@ class StreamJob(ABC):
 
     def __init__(self, output: Location):
         self.output = output
+        self.tables: list[VersionedTable] = []
+
+    def table(self, name: str, schema: StructType, **options: Any) -> VersionedTable:
+        """Open one of the job's tables."""
+        self.tables.append(VersionedTable(self.output / name, schema, **options))
+        return self.tables[-1]
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -26,11 +35,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at the interval ``every``, or without one stop at its current end."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, keep_versions: int | None = None
+    ) -> StreamingQuery:
+        """Follow ``stream`` at the interval ``every``, or without one stop at its current end.
+
+        With ``keep_versions``, files that this run wrote go once a table has changed that often
+        since it last read them. Choose it so that every reader is done by then.
+        """
+
+        def run_batch(rows: DataFrame, batch: int) -> None:
+            with Location.scratch_scope():
+                self.apply_batch(rows, batch)
+            for table in self.tables if keep_versions else ():
+                table.expire(keep_versions)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self._run_batch)
+            stream.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", (self.output / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -40,7 +62,3 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        with Location.scratch_scope():
-            self.apply_batch(rows, batch)

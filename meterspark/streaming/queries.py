@@ -1,61 +1,77 @@
 """The streaming jobs over a data folder.
 
 Each takes in the files that have arrived since its last run on the same ``output`` folder, then
-stops and returns its stored table. To keep one running, call ``start`` on its class.
+stops and returns its stored table. To keep one running, call ``start`` on its class. ``layout`` takes
+the ``period`` and ``buckets`` of that class; a later run must name the same ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
+from meterspark.streaming.deliveries import DeliveryLoader
 from meterspark.streaming.readings import LatestReadings, SiteDailyMeans
 from meterspark.streaming.updates import EnrichedUpdates, ReadingAlerts
 from meterspark.streaming.weather import FilledWeather, ReadingWeatherPairs
 
 
-def stream_daily_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_mean(
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
+) -> DataFrame:
     """Keep the daily mean per site and meter type current, however late a reading comes."""
     tables = Tables(spark, data_dir)
-    job = SiteDailyMeans(Location.output(spark, output), tables.buildings())
+    job = SiteDailyMeans(Location.output(spark, output), tables.buildings(), **layout)
     return job.catch_up(tables.stream("readings_train"))
 
 
 def stream_latest_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
 ) -> DataFrame:
     """Keep each meter's most recent reading from a feed that is out of order."""
-    job = LatestReadings(Location.output(spark, output))
+    job = LatestReadings(Location.output(spark, output), **layout)
     return job.catch_up(Tables(spark, data_dir).stream("reading_updates"))
 
 
 def stream_combine_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
 ) -> DataFrame:
     """Store each update once, with its building, weather and local time."""
     tables = Tables(spark, data_dir)
-    job = EnrichedUpdates(Location.output(spark, output), tables.buildings(), tables.weather())
+    job = EnrichedUpdates(tables.output(output), tables.buildings(), tables.weather(), **layout)
     return job.catch_up(tables.stream("reading_updates"))
 
 
 def stream_reading_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
 ) -> DataFrame:
     """Store one alert for each update that lies outside its meter's usual range."""
     tables = Tables(spark, data_dir)
-    job = ReadingAlerts(Location.output(spark, output), history=tables.readings())
+    job = ReadingAlerts(Location.output(spark, output), history=tables.readings(), **layout)
     return job.catch_up(tables.stream("reading_updates"))
 
 
-def stream_join_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_join_weather(
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
+) -> DataFrame:
     """Pair streaming readings with the streaming weather reports of their site and time."""
     tables = Tables(spark, data_dir)
-    job = ReadingWeatherPairs(Location.output(spark, output), tables.buildings())
+    job = ReadingWeatherPairs(Location.output(spark, output), tables.buildings(), **layout)
     return job.catch_up(
         job.interleave(tables.stream("readings_train"), tables.stream("weather_train"))
     )
 
 
-def stream_fill_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fill_weather(
+    spark: SparkSession, data_dir: str, output: str | None = None, **layout: str | int
+) -> DataFrame:
     """Keep a forward-filled hourly weather table, repairing it when late reports arrive."""
-    job = FilledWeather(Location.output(spark, output))
+    job = FilledWeather(Location.output(spark, output), **layout)
     return job.catch_up(Tables(spark, data_dir).stream("weather_train"))
+
+
+def stream_load_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load each archived file once as it arrives, and keep a ledger of what became of its lines."""
+    job = DeliveryLoader(Location.output(spark, output))
+    return job.catch_up(Tables(spark, data_dir).stream("csv_lines"))

@@ -19,7 +19,7 @@ from meterspark.schemas import (
     schema_of,
 )
 from meterspark.sources.storage import Location, materialize
-from meterspark.sources.versioned import VersionedTable, by_hash, by_period
+from meterspark.sources.versioned import Layout
 from meterspark.streaming.job import StreamJob
 
 SITE_DAY = ["site_id", "meter", "dt"]
@@ -31,12 +31,14 @@ RECENCY = ["ts", "received_at", "update_id"]
 
 
 class SiteDailyMeans(StreamJob):
-    """The clean daily mean per site and meter type. A batch adds its totals to the stored ones."""
+    """The clean daily mean per site and meter type. A batch stores just its own totals."""
 
     def __init__(self, output: Location, buildings: DataFrame, period: str = "month"):
         super().__init__(output)
         self.buildings = buildings.select("building_id", "site_id")
-        self.totals = VersionedTable(output / "daily_totals", DAILY_TOTALS, by_period("dt", period))
+        self.totals = self.table(
+            "daily_totals", DAILY_TOTALS, layout=Layout("dt", period), resolve=_added_up
+        )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         meter_days = (
@@ -48,11 +50,9 @@ class SiteDailyMeans(StreamJob):
                 F.sum("meter_reading").alias("reading_sum"),
             )
         )
-        register = needed_rows(self.buildings, rows, ["building_id"])
-        new = materialize(add_building(meter_days, register, how="inner").drop("building_id"))
-        both = self.totals.read_beside(new).unionByName(new)
-        sums = [F.sum(name).alias(name) for name in ("reading_count", "reading_sum")]
-        self.totals.replace(both.groupBy(*SITE_DAY).agg(*sums), batch)
+        meter_days = materialize(meter_days)
+        register = needed_rows(self.buildings, meter_days, ["building_id"])
+        self.totals.append(_added_up(add_building(meter_days, register, how="inner")), batch)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("reading_sum", "reading_count").alias("mean_reading")
@@ -60,18 +60,27 @@ class SiteDailyMeans(StreamJob):
 
 
 class LatestReadings(StreamJob):
-    """Each meter's most recent reading. A late correction of an older hour never displaces it."""
+    """Each meter's most recent reading. A late correction of an older hour never displaces it.
+
+    A batch stores just its own most recent readings, and reads nothing that was stored before.
+    """
 
     def __init__(self, output: Location, buckets: int = 8):
         super().__init__(output)
-        self.latest = VersionedTable(
-            output / "latest_readings", READING_UPDATES, by_hash(METER, buckets)
-        )
+        layout = Layout(keys=METER, buckets=buckets)
+        self.latest = self.table("latest_readings", READING_UPDATES, layout=layout, resolve=_latest)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        new = rows.dropna(subset=["meter", "ts"])
-        candidates = self.latest.read_beside(new).unionByName(new)
-        self.latest.replace(latest_per_key(candidates, METER, RECENCY), batch)
+        self.latest.append(_latest(rows.dropna(subset=["meter", "ts"])), batch)
 
     def result(self) -> DataFrame:
         return self.latest.read().select(*READINGS_TRAIN.names, "received_at", "update_id")
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("reading_count", "reading_sum")]
+    return totals.groupBy(*SITE_DAY).agg(*sums)
+
+
+def _latest(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, METER, RECENCY)

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from meterspark.operators.joins import lookup, needed_rows
 from meterspark.operators.meters import add_building
 from meterspark.operators.quantiles import is_outside_fences, tukey_fences
+from meterspark.operators.timeseries import lag_name
 from meterspark.plans.datasets.combining import enrich, hourly_weather
-from meterspark.plans.weather.preparation import clock_offsets
+from meterspark.plans.weather.preparation import LAGGED_MEASURES, LAG_HOURS, clock_offsets
 from meterspark.schemas import (
     BIGINT,
     DOUBLE,
@@ -20,10 +21,11 @@ from meterspark.schemas import (
     SITE_HOUR,
     TEXT,
     TIME,
+    WEATHER,
     schema_of,
 )
 from meterspark.sources.storage import Location, materialize
-from meterspark.sources.versioned import VersionedTable, by_period
+from meterspark.sources.versioned import Layout, VersionedTable
 from meterspark.streaming.job import StreamJob
 
 ALERTS = StructType([*READING_UPDATES, *schema_of(lower_fence=DOUBLE, upper_fence=DOUBLE)])
@@ -35,31 +37,34 @@ DECODED_UPDATES = schema_of(
     ts=TIME,
     meter_reading=DOUBLE,
 )
+LAGS = [lag_name(name, lag + 1) for lag in range(LAG_HOURS) for name in LAGGED_MEASURES]
+HOURLY_WEATHER = StructType([*WEATHER, *schema_of(**dict.fromkeys(LAGS, DOUBLE))])
 LOCAL_TIME = schema_of(hour_offset=INT, ts_local=TIME, month=INT, dayofweek=INT, hour=INT)
 
 
 class OncePerUpdate(StreamJob):
     """Appends what ``derive`` makes of each update whose id is not stored yet.
 
-    A redelivery is an exact copy, so it can only repeat a row of its own ``period`` of arrival.
-    The table is partitioned by that, and a batch checks the ids of no other period.
+    A redelivery is an exact copy, so it can only repeat a row of its own day of arrival. The table
+    is laid out by that, and a batch checks the ids of no other day.
     """
 
     def __init__(self, output: Location, table: str, schema: StructType, period: str):
         super().__init__(output)
-        self.table = VersionedTable(output / table, schema, by_period("received_at", period))
+        self.stored = self.table(table, schema, layout=Layout("received_at", period))
 
     @abstractmethod
     def derive(self, updates: DataFrame) -> DataFrame:
         """At most one row per update, keeping ``update_id`` and ``received_at``."""
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = needed_rows(self.table.read_beside(rows).select("update_id"), rows, ["update_id"])
-        unseen = materialize(rows.distinct().join(stored, "update_id", "left_anti"))
-        self.table.append(self.derive(unseen), batch)
+        rows = materialize(rows.distinct())
+        seen = needed_rows(self.stored.read_beside(rows).select("update_id"), rows, ["update_id"])
+        unseen = materialize(rows.join(seen, "update_id", "left_anti"))
+        self.stored.append(self.derive(unseen), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("received_at")
+        return self.stored.read().drop("received_at")
 
 
 class EnrichedUpdates(OncePerUpdate):
@@ -69,15 +74,18 @@ class EnrichedUpdates(OncePerUpdate):
         self, output: Location, buildings: DataFrame, weather: DataFrame, period: str = "month"
     ):
         self.buildings = buildings
-        self.hourly = (output / "hourly_weather").stage(lambda: hourly_weather(weather))
-        self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly))
-        looked_up = [*buildings.drop("building_id").schema, *self.hourly.drop(*SITE_HOUR).schema]
+        self.hourly = VersionedTable(output / "hourly_weather", HOURLY_WEATHER, Layout("ts", period))
+        if not self.hourly.has_batch(0):
+            self.hourly.append(hourly_weather(weather), batch=0)
+        self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly.read()))
+        looked_up = [*buildings.drop("building_id").schema, *HOURLY_WEATHER[len(SITE_HOUR) :]]
         schema = StructType([*DECODED_UPDATES, *looked_up, *LOCAL_TIME])
         super().__init__(output, "enriched_updates", schema, period)
 
     def derive(self, updates: DataFrame) -> DataFrame:
         register = needed_rows(self.buildings, updates, ["building_id"])
-        hourly = needed_rows(self.hourly, add_building(updates, register, "site_id"), SITE_HOUR)
+        sited = add_building(updates, register, "site_id")
+        hourly = needed_rows(self.hourly.read_beside(updates), sited, SITE_HOUR)
         return enrich(updates, register, hourly, self.offsets)
 
 

@@ -1,13 +1,16 @@
 """Jobs on a stream of weather reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterspark.concurrency import run_together
-from meterspark.functions.timestamps import add_hours, is_on_the_hour
-from meterspark.operators.joins import lookup, needed_rows
+from meterspark.functions.timestamps import add_hours, date_of, is_on_the_hour
+from meterspark.operators.joins import join_on, lookup, needed_rows
 from meterspark.operators.meters import add_building
+from meterspark.operators.ordering import latest_per_key
 from meterspark.operators.reshaping import stack_tables
 from meterspark.operators.timeseries import forward_fill, hourly_grid
 from meterspark.schemas import (
@@ -22,7 +25,7 @@ from meterspark.schemas import (
     schema_of,
 )
 from meterspark.sources.storage import Location, materialize
-from meterspark.sources.versioned import VersionedTable, by_period
+from meterspark.sources.versioned import Layout
 from meterspark.streaming.job import StreamJob
 
 SITED_READINGS = StructType([*READINGS_TRAIN, WEATHER["site_id"]])
@@ -30,24 +33,26 @@ PAIRS = StructType([*SITED_READINGS, *[WEATHER[name] for name in WEATHER_MEASURE
 
 # Beside each filled measure, the table keeps what was really reported for the hour.
 REPORTED = {name: f"reported_{name}" for name in WEATHER_MEASURES}
-FILLED_HOURS = StructType([*WEATHER, *schema_of(**dict.fromkeys(REPORTED.values(), DOUBLE))])
+FILLED_HOURS = StructType(
+    [*WEATHER, *schema_of(**dict.fromkeys(REPORTED.values(), DOUBLE), batch=BIGINT)]
+)
 SERIES_ENDS = schema_of(site_id=BIGINT, last_hour=TIME)
 
 
 class ReadingWeatherPairs(StreamJob):
     """Every pair of a reading and a raw report of the same site and time, whichever comes first.
 
-    Both sides are kept, partitioned by ``period``. A batch pairs its readings with all reports so
-    far and its reports with the readings of earlier batches, which yields each pair exactly once.
+    Both sides are kept. A batch pairs its readings with all reports so far and its reports with the
+    readings of earlier batches, which yields each pair exactly once. It reads only its own days.
     """
 
     def __init__(self, output: Location, buildings: DataFrame, period: str = "month"):
         super().__init__(output)
         self.buildings = buildings.select("building_id", "site_id")
-        partition = by_period("ts", period)
-        self.readings = VersionedTable(output / "readings", SITED_READINGS, partition)
-        self.reports = VersionedTable(output / "reports", WEATHER, partition)
-        self.pairs = VersionedTable(output / "pairs", PAIRS)
+        layout = Layout("ts", period)
+        self.readings = self.table("readings", SITED_READINGS, layout=layout)
+        self.reports = self.table("reports", WEATHER, layout=layout)
+        self.pairs = self.table("pairs", PAIRS, layout=layout)
 
     @staticmethod
     def interleave(readings: DataFrame, reports: DataFrame) -> DataFrame:
@@ -55,20 +60,18 @@ class ReadingWeatherPairs(StreamJob):
         return stack_tables("side", {"reading": readings, "report": reports})
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        timed = rows.where(F.isnotnull("ts"))
+        timed = materialize(rows.where(F.isnotnull("ts")))
         arrived = timed.where(F.col("side") == "reading").select(*READINGS_TRAIN.names)
         register = needed_rows(self.buildings, arrived, ["building_id"])
-        readings = add_building(arrived, register, "site_id", how="inner")
-        reports = materialize(timed.where(F.col("side") == "report").select(*WEATHER.names))
+        readings = materialize(add_building(arrived, register, "site_id", how="inner"))
+        reports = timed.where(F.col("side") == "report").select(*WEATHER.names)
 
         # The pairs go first: as long as they are missing, neither side holds this batch yet.
         if not self.pairs.has_batch(batch):
+            pair = partial(lookup, on=SITE_HOUR, how="inner", spread_by="meter_reading")
             old_reports = needed_rows(self.reports.read_beside(readings), readings, SITE_HOUR)
-            all_reports = old_reports.unionByName(reports)
-            for_new_readings = lookup(readings, all_reports, SITE_HOUR, "inner")
-            for_old_readings = lookup(
-                self.readings.read_beside(reports), reports, SITE_HOUR, "inner"
-            )
+            for_new_readings = pair(readings, old_reports.unionByName(reports))
+            for_old_readings = pair(self.readings.read_beside(reports), reports)
             self.pairs.append(for_new_readings.unionByName(for_old_readings), batch)
         run_together(
             rows.sparkSession,
@@ -83,45 +86,52 @@ class ReadingWeatherPairs(StreamJob):
 class FilledWeather(StreamJob):
     """Each site's hours from its first report to its last, with measures carried forward.
 
-    A report can change only its own hour and later ones. So a batch redoes a site from the last
-    hour that it cannot change, whose filled values sum up everything before; for reports that are
-    on time, that touches just the current ``period``.
+    A report can change only its own hour and later ones. So a batch reads a site's bucket from the
+    last hour that it cannot change, whose filled values sum up everything before. It writes only
+    the hours that come out different, which end where every measure has a later report.
     """
 
-    def __init__(self, output: Location, period: str = "month"):
+    def __init__(self, output: Location, period: str = "month", buckets: int = 4):
         super().__init__(output)
-        self.hours = VersionedTable(
-            output / "filled_weather", FILLED_HOURS, by_period("ts", period)
+        self.hours = self.table(
+            "filled_weather",
+            FILLED_HOURS,
+            layout=Layout("ts", period, SITE, buckets),
+            resolve=partial(latest_per_key, keys=SITE_HOUR, order=["batch"]),
+        )
+        self.ends = self.table(
+            "series_ends",
+            SERIES_ENDS,
+            layout=Layout(keys=SITE, buckets=buckets),
+            resolve=partial(latest_per_key, keys=SITE, order=["last_hour"]),
         )
-        self.ends = VersionedTable(output / "series_ends", SERIES_ENDS)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        reports = rows.where(is_on_the_hour())
-        spans = reports.groupBy(*SITE).agg(
-            F.min("ts").alias("earliest"), F.max("ts").alias("latest")
-        )
-        sites = materialize(spans.join(self.ends.read(), SITE, "full"))
+        reports = materialize(rows.where(is_on_the_hour()))
+        spans = reports.groupBy(*SITE).agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
         # The hours go first: as long as they are missing, the ends are those before this batch.
         if not self.hours.has_batch(batch):
-            self.hours.replace(self._repaired(reports, sites.where(F.isnotnull("earliest"))), batch)
-        self.ends.replace(sites.withColumn("last_hour", F.greatest("last_hour", "latest")), batch)
+            settled = spans.join(self.ends.read_beside(reports), SITE, "left").select(
+                *SITE, F.least(add_hours("earliest", F.lit(-1)), "last_hour").alias("settled")
+            )
+            changed = self._changed_hours(reports, materialize(settled))
+            self.hours.append(changed.withColumn("batch", F.lit(batch).cast(BIGINT)), batch)
+        self.ends.append(spans.withColumnRenamed("latest", "last_hour"), batch)
 
     def result(self) -> DataFrame:
         return self.hours.read().select(*WEATHER.names)
 
-    def _repaired(self, reports: DataFrame, sites: DataFrame) -> DataFrame:
-        """The partitions from the earliest ``settled`` hour on, with reports applied."""
-        settled = sites.select(
-            *SITE, F.least(add_hours("earliest", F.lit(-1)), "last_hour").alias("ts")
-        )
-        oldest = min(self.hours.partitions_of(settled), default=None)
-        stored = self.hours.read(
-            name for name in self.hours.partitions() if oldest and name >= oldest
-        )
-        stored = lookup(stored, settled.withColumnRenamed("ts", "settled"), SITE, spread_by="ts")
-
-        ts, is_redone = F.col("ts"), F.coalesce(F.col("ts") >= F.col("settled"), F.lit(False))
-        known = stored.where(is_redone).withColumns(
+    def _changed_hours(self, reports: DataFrame, settled: DataFrame) -> DataFrame:
+        """The hours from each site's ``settled`` one on that the reports add or alter."""
+        first_day = settled.agg(F.min(date_of("settled")).cast("string")).first()[0]
+        buckets = {row[0] for row in settled.select(self.hours.layout.bucket()).distinct().collect()}
+        names = [name for name in self.hours.sizes() if name.rpartition("_")[2] in buckets]
+        stored = self.hours.read(names, F.col("_day") >= date_of(F.lit(first_day))).drop("batch")
+        ts = F.col("ts")
+        stored = lookup(stored, settled, SITE, "inner", "ts", where=ts >= F.col("settled"))
+        stored = materialize(stored)
+
+        known = stored.withColumns(
             {
                 name: F.when(ts == F.col("settled"), F.col(name)).otherwise(F.col(reported))
                 for name, reported in REPORTED.items()
@@ -131,4 +141,4 @@ class FilledWeather(StreamJob):
         columns = [*REPORTED, *REPORTED.values()]
         grid = hourly_grid(known.drop("settled").unionByName(new), SITE, columns, span=None)
         redone = forward_fill(grid, SITE, WEATHER_MEASURES).drop("is_observed")
-        return stored.where(~is_redone).drop("settled").unionByName(redone)
+        return join_on(redone, stored, redone.columns, "left_anti", match_nulls=True)
