@@ -1,5 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from unittest.mock import patch
@@ -75,6 +76,31 @@ def power_cut(before):
         yield
 
 
+def stored_row_count(folder):
+    """The number of rows in all Parquet files below a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame as text; unlike ``explain``, safe to call from threads."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def records_read(spark, action):
+    """The number of records that the Spark jobs started by ``action`` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in filter(tracker.getStageInfo, stages))
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

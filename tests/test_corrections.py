@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterspark.plans.corrections import queries
@@ -10,7 +11,17 @@ from meterspark.plans.corrections.upserts import ReadingStore
 from meterspark.schemas import READINGS_TRAIN, READING_UPDATES
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
-from tests.support import assert_same_rows, at, file_times, frame, power_cut, stated, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    file_times,
+    frame,
+    power_cut,
+    stated,
+    stored_row_count,
+    tuples,
+    write_tables,
+)
 
 
 def test_batches_in_any_order_and_twice_give_the_same_table(spark, odd_dir, tmp_path):
@@ -18,11 +29,13 @@ def test_batches_in_any_order_and_twice_give_the_same_table(spark, odd_dir, tmp_
     store.load(tables.readings())
     for month in (6, 3, 4, 3):
         store.merge(tables.read("reading_updates").where(F.month("received_at") == month))
+        if month == 4:
+            store.fold(sorted(store.corrections.sizes())[1:])
     assert_same_rows(store.read(), stated("upsert_reading_updates", odd_dir))
 
 
 def test_an_interrupted_merge_can_be_run_again(spark, odd_dir, tmp_path):
-    with power_cut(before="readings/00000002"):
+    with power_cut(before="corrections/00000001"):
         queries.upsert_reading_updates(spark, odd_dir, str(tmp_path))
     merged = queries.upsert_reading_updates(spark, odd_dir, str(tmp_path))
     assert_same_rows(merged, stated("upsert_reading_updates", odd_dir))
@@ -31,7 +44,7 @@ def test_an_interrupted_merge_can_be_run_again(spark, odd_dir, tmp_path):
 def test_a_stopped_refresh_resumes_with_the_open_batches(spark, odd_dir, tmp_path):
     tables = Tables(spark, odd_dir)
     inputs = tables.readings(), tables.read("reading_updates")
-    with power_cut(before="00000003"):
+    with power_cut(before="means/00000003"):
         DailyMeans(Location(spark, tmp_path)).refresh(*inputs)
     finished = file_times(tmp_path)
 
@@ -48,7 +61,7 @@ def test_a_month_that_gains_updates_is_applied_again(spark, odd_dir, tmp_path):
     means.refresh(
         tables.readings(), updates.where(F.col("received_at").cast("date") != "2016-04-15")
     )
-    assert means.refresh(tables.readings(), updates) == ["2016-04-01", "2016-06-01"]
+    assert means.refresh(tables.readings(), updates) == ["2016-04-01"]
     assert_same_rows(means.read(), stated("refresh_daily_means", odd_dir))
 
 
@@ -58,4 +71,33 @@ def test_a_correction_replaces_all_copies_and_rewrites_its_date_only(spark, tmp_
     update = frame(spark, [(1, at(99), 1, 0, at(0), 10.0)], READING_UPDATES)
     means.refresh(frame(spark, rows, READINGS_TRAIN), update)
     assert tuples(means.read()) == [(1, 0, date(2016, 1, 1), 3, 8), (1, 0, date(2016, 1, 2), 1, 8)]
-    assert [path.name for path in tmp_path.glob("00000002/part=*")] == ["part=2016-01-01"]
+    assert [path.name for path in tmp_path.glob("means/*2/part=*")] == ["part=2016-01-01"]
+
+
+def test_a_replaced_feed_is_applied_and_a_redelivery_reopens_nothing(spark, tmp_path):
+    readings = frame(spark, [(1, 0, at(0), 1.0), (1, 0, at(1), 1.0)], READINGS_TRAIN)
+    first, second = (1, at(50), 1, 0, at(0), 5.0), (2, at(60), 1, 0, at(1), 7.0)
+    for feed, months, mean in (([first], 1, 3), ([second], 1, 6), ([first, second, first], 0, 6)):
+        means = DailyMeans(Location(spark, tmp_path))
+        assert len(means.refresh(readings, frame(spark, feed, READING_UPDATES))) == months
+        assert means.read().first().mean_reading == mean
+
+
+@pytest.mark.parametrize(
+    ("job", "first_rows", "further_rows"),
+    [(queries.upsert_reading_updates, 720, 1), (queries.refresh_daily_means, 30, 2)],
+)
+def test_one_update_writes_only_its_own_rows_and_the_layout_is_fixed(
+    spark, tmp_path, job, first_rows, further_rows
+):
+    data_dir = write_tables(
+        tmp_path / "data",
+        readings_train=[(1, 0, at(hour), 1.0) for hour in range(720)],
+        reading_updates=[(1, at(999), 1, 0, at(30), 9.0)],
+    )
+    job(spark, data_dir, str(tmp_path / "out"))
+    assert stored_row_count(tmp_path / "out") == first_rows + further_rows
+    with pytest.raises(ValueError, match="another layout"):
+        job(spark, data_dir, str(tmp_path / "out"), period="day")
+    with pytest.raises(ValueError, match="other inputs"):
+        job(spark, write_tables(tmp_path / "data"), str(tmp_path / "out"))

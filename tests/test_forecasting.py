@@ -10,7 +10,7 @@ from meterspark.plans.datasets.combining import hourly_weather
 from meterspark.plans.forecasting import queries
 from meterspark.plans.forecasting.linear import LINEAR_FEATURES
 from meterspark.plans.forecasting.load_shapes import cluster_profiles
-from meterspark.plans.forecasting.model import ForecastModel
+from meterspark.plans.forecasting.model import ForecastModel, InputBuilder
 from meterspark.sources.storage import Location, materialize
 from meterspark.sources.tables import Tables
 from tests.odd_tables import odd_rows
@@ -220,3 +220,19 @@ def test_every_test_row_gets_a_forecast_even_without_training_rows(spark, tmp_pa
     rows = odd_rows()["readings_test"]
     forecast = queries.predict_test_readings(spark, write_tables(tmp_path, readings_test=rows))
     assert forecast.where(F.col("prediction") == 0).count() == len(rows)
+
+
+def test_no_training_row_is_coded_by_its_own_label(spark, odd_dir):
+    readings, buildings, weather = Tables(spark, odd_dir).inputs()
+    hourly = materialize(hourly_weather(weather))
+    builder = InputBuilder.fit(readings, buildings, hourly)
+    expected = stated("target_encode_train", odd_dir)
+    rows = builder.training_rows(readings, buildings, hourly)
+    assert_same_rows(rows.select(expected.column_names), expected)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = np.random.default_rng(0).normal(size=(300, 24)).tolist()
+    profiles = frame(spark, enumerate(points), "building_id long, profile array<double>")
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(profiles, max_iterations=2)

@@ -3,15 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterspark import catalog
+from meterspark.operators import joins
 from meterspark.operators.joins import lookup, needed_rows
-from meterspark.operators.sizing import (
-    MAX_BROADCAST_BYTES,
-    broadcast_limit,
-    size_in_memory,
-    split_generated_code,
-    spread_if_small,
-)
-from tests.support import assert_same_rows, frame, tuples
+from meterspark.operators.sizing import MAX_BROADCAST_BYTES, broadcast_limit, size_in_memory
+from meterspark.sources.storage import Location
+from tests.support import assert_same_rows, frame, records_read, stated, tuples
 
 FACT_ROWS = 400_000
 
@@ -74,17 +71,39 @@ def test_null_keys_match_only_on_request(spark):
     assert tuples(lookup(facts, table, ["key"], match_nulls=True)) == [(1, "one"), (None, "none")]
 
 
-def test_only_a_small_input_is_spread(spark):
-    small, large = spark.range(0, 1000, 1, 1), spark.range(0, 10**9, 1, 1)
-    assert spread_if_small(large, ["id"]) is large
-    assert spread_if_small(small, ["id"]) is not small
-    assert_same_rows(spread_if_small(small, ["id"]), small)
+def test_null_keys_are_shared_among_the_tasks(facts, table, set_conf, without_broadcasts):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    joined = lookup(facts.where("key IS NULL"), table, ["key"], spread_by="id")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
+@pytest.mark.parametrize("name", ["combine_train", "tag_by_rules", "upsert_reading_updates"])
+def test_a_job_gives_its_stated_result_through_salted_joins(
+    spark, odd_dir, name, set_conf, without_broadcasts, monkeypatch
+):
+    found, hot_keys = [], joins._hot_keys
+
+    def recording(*arguments):
+        found.append(hot_keys(*arguments))
+        return found[-1]
+
+    set_conf("spark.sql.shuffle.partitions", "1000" if name.startswith("upsert") else "40")
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
+    monkeypatch.setattr(joins, "_hot_keys", recording)
+    assert_same_rows(catalog.jobs()[name](spark, odd_dir), stated(name, odd_dir))
+    assert any(found)
+
 
+def test_a_scope_measures_a_table_and_its_hot_keys_once(spark, facts, table, without_broadcasts):
+    def plan():
+        lookup(facts, table.select("key", "name"), ["key"], spread_by="id")
 
-def test_splitting_generated_code_keeps_rows_and_partitions(facts, table, without_broadcasts):
-    split = split_generated_code(facts)
-    assert split.rdd.getNumPartitions() == facts.rdd.getNumPartitions()
-    assert_same_rows(split.union(split).join(table, "key"), facts.union(facts).join(table, "key"))
+    with Location.scratch_scope():
+        assert records_read(spark, plan) > 0
+        assert records_read(spark, plan) == 0
+    assert records_read(spark, plan) > 0
 
 
 def test_size_counts_text_and_arrays(spark):

@@ -9,9 +9,19 @@ import pytest
 from meterspark import schemas
 from meterspark.operators.narrowing import narrow
 from meterspark.plans.datasets.combining import combine_tables
+from meterspark.plans.features.settings import FeatureSettings
 from meterspark.plans.ingest import loading, preparation, queries
 from tests.odd_tables import FILES
-from tests.support import assert_same_rows, connect, file_times, frame, stated, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    connect,
+    file_times,
+    frame,
+    records_read,
+    stated,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +69,20 @@ def test_a_large_file_is_read_in_splits_under_its_one_header(spark, tmp_path, se
     ]
 
 
+def test_each_line_is_read_once_for_rows_and_rejects_together(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("\n".join(["building_id", "junk", *map(str, range(20_000))]))
+    arguments = spark, str(tmp_path), "train", str(tmp_path / "out")
+    assert records_read(spark, lambda: loading.load_reading_files(*arguments)) < 20_050
+    assert pq.read_table(tmp_path / "out/rejected/readings_train")["line"].to_pylist() == ["junk"]
+
+
+def test_a_header_that_tasks_cannot_fetch_is_found_by_a_scan(spark, tmp_path):
+    # The header is corrupted on purpose: its first name is not valid UTF-8.
+    (tmp_path / "test.csv").write_bytes(b"\xff,building_id\n1,2\n3,4")
+    loaded = loading.load_reading_files(spark, str(tmp_path), "test", None)
+    assert tuples(loaded.select("building_id")) == [(2,), (4,)]
+
+
 @pytest.mark.parametrize("load", [loading.load_reading_files, loading.load_weather_files])
 def test_an_unknown_split_is_refused(spark, deliveries, tmp_path, load):
     with pytest.raises(ValueError, match="validation"):
@@ -140,6 +164,27 @@ def test_preparation_resumes_without_redoing_stages(
     assert file_times(output) == complete
 
 
+def test_preparation_takes_settings_and_refuses_a_delivery_that_came_later(spark, tmp_path):
+    def deliver(folder):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        for (source, name), lines in FILES.items():
+            if source == "north":
+                (tmp_path / "in" / folder / name).write_text("\n".join(lines), encoding="utf-8")
+
+    settings = FeatureSettings(["wind_speed"], 1, ["cyclic_time"], [(1, "electricity")], True)
+    arguments = spark, f"{tmp_path}/in/*", str(tmp_path / "out"), settings
+    deliver("first")
+    train, test = preparation.prepare_features(*arguments).values()
+    assert [name for name in train.columns if "_lag_" in name] == ["wind_speed_lag_1"]
+    assert dict(train.dtypes)["hour"] == "tinyint"
+    assert dict(train.dtypes)["building_id"] == dict(test.dtypes)["building_id"] == "smallint"
+    assert dict(train.dtypes)["meter_reading"] == "double"
+    assert {row.building_id for row in train.collect()} == {-3, 2, 4, 1099}
+    deliver("second")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        preparation.prepare_features(*arguments)
+
+
 def test_narrow_types_need_the_range_strictly_inside_their_limits(spark):
     rows = [(0, 0, -128, 0, 0, None, 0.1, 0.0), (126, 127, 0, 32767, 2**31 - 1, None, 3e38, 4e38)]
     table = frame(spark, rows, "a long, b long, c int, d long, e int, f long, g double, h double")

@@ -14,7 +14,8 @@ from meterspark.operators.intervals import flatten_intervals
 from meterspark.operators.quantiles import box_statistics, exact_quantiles
 from meterspark.plans.datasets.queries import sample_readings, sort_readings
 from meterspark.sources.tables import Tables
-from tests.support import assert_same_rows, at, frame, tuples
+from meterspark.plans.profiling.meters import summary_statistics
+from tests.support import assert_same_rows, at, frame, records_read, tuples
 
 SHARES = {f"q{step}": Fraction(step, 6) for step in range(7)}
 
@@ -157,3 +158,11 @@ def test_flattened_intervals_give_each_point_its_smallest_label(spark):
         for point in range(start, end)
     }
     assert (len(points), dict(points)) == (len(expected), expected)
+
+
+def test_the_summary_of_meters_reads_the_readings_twice(spark):
+    readings = spark.range(300_000).selectExpr(
+        "id % 3 AS building_id", "0 AS meter", "100 + id / 3000 AS meter_reading"
+    )
+    read = records_read(spark, lambda: summary_statistics(readings).collect())
+    assert 2 <= read / 300_000 < 2.2

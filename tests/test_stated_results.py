@@ -1,11 +1,13 @@
 """Every job whose result is stated in SQL gives exactly that result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterspark import catalog
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, plan_of, stated
 
 JOBS = catalog.jobs()
 STATED = [name for name in JOBS if name in catalog.sql_files()]
@@ -21,6 +23,17 @@ SETTINGS = {
 }
 
 
+def check_plan(rows):
+    plan = plan_of(rows)
+    assert not [node for node in UNWANTED_NODES if node in plan]
+
+
+def checked_write(writer, *arguments, write=DataFrameWriter.parquet):
+    """Most of a job's work lies in the tables that it stores, so their plans are checked too."""
+    check_plan(writer._df)
+    write(writer, *arguments)
+
+
 @pytest.fixture(scope="module", params=SETTINGS)
 def runs(request, spark):
     """A data folder and the selected jobs' futures; running a few at once hides their latency."""
@@ -33,20 +46,17 @@ def runs(request, spark):
 
     def run(name):
         result = JOBS[name](session, folder)
-        return result, result.toArrow()
+        check_plan(result)
+        return result.toArrow()
 
     pool = ThreadPoolExecutor(4)
     names = [case["name"] for case in cases if case["runs"] == request.param]
-    yield folder, {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_gives_its_stated_result(runs, name, capsys):
+def test_job_gives_its_stated_result(runs, name):
     folder, futures = runs
-    result, rows = futures.pop(name).result()
-    assert_same_rows(rows, stated(name, folder))
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNWANTED_NODES if node in plan]
+    assert_same_rows(futures.pop(name).result(), stated(name, folder))

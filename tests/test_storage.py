@@ -1,5 +1,6 @@
 """Stored tables are complete or absent, and nothing that was there before is harmed."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.concurrency import for_each, run_together
+from meterspark.operators.ordering import latest_per_key
 from meterspark.schemas import BIGINT, TIME, schema_of
-from meterspark.sources.storage import Location, checkpoint_folder, materialize
-from meterspark.sources.versioned import VersionedTable, by_period
-from tests.support import at, frame, tuples
+from meterspark.sources.storage import Location, checkpoint_folder, materialize, summary_job
+from meterspark.sources.versioned import MAX_RUNS, Layout, VersionedTable
+from tests.support import at, frame, plan_of, tuples
 
 EVENTS = schema_of(id=BIGINT, ts=TIME)
 FEBRUARY = at(days=31)
@@ -39,12 +41,31 @@ def test_a_finished_stage_is_not_built_again(spark, tmp_path):
     assert stage.stage(lambda: pytest.fail("built twice")).count() == 3
 
 
-def test_an_output_folder_refuses_other_inputs(spark, tmp_path):
-    folder = Location(spark, tmp_path)
-    folder.claim_for(["a"])
-    folder.claim_for(["a"])
-    with pytest.raises(ValueError, match="other inputs"):
-        folder.claim_for(["b"])
+@pytest.mark.parametrize(("name", "lags"), [("new.csv", 3), ("old.csv", 3), (None, 4)])
+def test_a_stage_refuses_other_files_and_other_settings(spark, tmp_path, name, lags):
+    def run(lags):
+        folder = Location.output(spark, tmp_path / "out", [f"{tmp_path}/*.csv"], lags=lags)
+        return (folder / "stage").stage(lambda: spark.range(lags)).count()
+
+    (tmp_path / "old.csv").write_text("1")
+    assert run(3) == run(3) == 3
+    if name:
+        (tmp_path / name).write_text("22")
+    with pytest.raises(FileExistsError, match="other inputs"):
+        run(lags)
+
+
+def test_a_folder_that_is_no_stage_is_not_taken_for_one(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Location(spark, tmp_path).stage(lambda: spark.range(1))
+
+
+def test_a_summary_keeps_nothing_but_its_result(spark):
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    result = summary_job(lambda session: materialize(materialize(session.range(3))))(spark)
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert result.count() == 3
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -76,15 +97,15 @@ def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: VersionedTable(Location(spark, tmp_path), EVENTS, by_period("ts"))
+    return lambda: VersionedTable(Location(spark, tmp_path), EVENTS, Layout("ts"))
 
 
 def test_replacing_touches_only_the_partitions_of_the_new_rows(spark, open_table):
     table = open_table()
     assert table.read().count() == 0
-    table.append(frame(spark, [(1, at()), (2, FEBRUARY), (3, None)], EVENTS), "first")
+    table.append(frame(spark, [(1, at()), (2, FEBRUARY), (3, None)], EVENTS))
     snapshot = table.read()
-    table.replace(frame(spark, [(4, FEBRUARY)], EVENTS), "second")
+    table.replace(["2016-02-01"], frame(spark, [(4, FEBRUARY)], EVENTS))
 
     assert tuples(open_table().read()) == [(1, at()), (3, None), (4, FEBRUARY)]
     assert tuples(snapshot.select("id")) == [(1,), (2,), (3,)]
@@ -97,9 +118,9 @@ def test_replacing_touches_only_the_partitions_of_the_new_rows(spark, open_table
 def test_a_batch_takes_effect_exactly_once(spark, open_table):
     rows = frame(spark, [(1, at())], EVENTS)
     with pytest.raises(Exception, match="disk on fire"):
-        open_table().append(failing(rows), "batch")
-    assert not open_table().has_batch("batch")
-    for batch in ("batch", "batch", "other"):
+        open_table().append(failing(rows), 0)
+    assert not open_table().has_batch(0)
+    for batch in (0, 0, 1):
         open_table().append(rows, batch)
     assert open_table().read().count() == 2
 
@@ -112,3 +133,40 @@ def test_compacting_keeps_the_rows_and_the_record_of_batches(spark, open_table):
     assert tuples(table.read()) == [(number, at()) for number in range(5)]
     assert len(table.read().inputFiles()) == 1
     assert [table.has_batch(number) for number in (0, 4, 5)] == [True, True, False]
+
+
+@pytest.mark.parametrize("layout", [Layout("ts", "day"), Layout("ts", keys=["id"], buckets=2)])
+def test_a_table_refuses_another_layout(spark, tmp_path, open_table, layout):
+    open_table().append(frame(spark, [(1, at())], EVENTS))
+    with pytest.raises(ValueError, match="another layout"):
+        VersionedTable(Location(spark, tmp_path), EVENTS, layout).read()
+
+
+def test_reading_beside_a_batch_pushes_its_days_into_the_scan(spark, open_table):
+    table = open_table()
+    table.append(frame(spark, [(day, at(days=day)) for day in range(40)], EVENTS))
+    beside = table.read_beside(frame(spark, [(0, at(50))], EVENTS))
+    assert tuples(beside) == [(2, at(48))]
+    assert "PushedFilters: [Or(IsNull(_day)," in plan_of(beside)
+
+
+def test_files_and_manifest_stay_bounded_over_many_batches(spark, tmp_path):
+    latest = partial(latest_per_key, keys=["id"], order=["ts"])
+    table = VersionedTable(Location(spark, tmp_path), EVENTS, resolve=latest)
+    for batch in range(40):
+        table.append(frame(spark, [(batch % 3, at(batch))], EVENTS), batch)
+        table.expire()
+        assert len(list(tmp_path.rglob("part-*.parquet"))) <= MAX_RUNS
+        assert len(list(tmp_path.iterdir())) <= MAX_RUNS
+        assert max(path.stat().st_size for path in tmp_path.glob("*/_manifest.json")) < 400
+    reopened = VersionedTable(Location(spark, tmp_path), EVENTS, resolve=latest)
+    assert tuples(reopened.read()) == [(0, at(39)), (1, at(37)), (2, at(38))]
+
+
+def test_expiring_spares_what_an_earlier_run_wrote(spark, tmp_path, open_table):
+    open_table().append(frame(spark, [(1, at())], EVENTS))
+    table = open_table()
+    table.append(frame(spark, [(2, at())], EVENTS))
+    table.compact()
+    table.expire()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["00000001", "00000003"]

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,24 @@ from meterspark.cli import main
 from meterspark.plans.datasets.combining import combine_tables
 from meterspark.plans.datasets.queries import split_by_time
 from meterspark.plans.profiling.queries import exploration_report
-from meterspark.plans.quality.queries import tag_problem_meters, validate_readings
+from meterspark.plans.quality.queries import (
+    curate_training_readings,
+    tag_problem_meters,
+    validate_readings,
+)
+from meterspark.sources.storage import checkpoint_folder
 from meterspark.sources.tables import Tables
 from tests.odd_tables import FILES
-from tests.support import assert_same_rows, file_times, frame, power_cut, stated, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    file_times,
+    frame,
+    power_cut,
+    stated,
+    tuples,
+    write_tables,
+)
 
 
 def test_the_exploration_resumes_and_stores_each_stated_profile(spark, odd_dir, tmp_path):
@@ -33,9 +48,49 @@ def test_the_exploration_resumes_and_stores_each_stated_profile(spark, odd_dir,
         assert_same_rows(stored, expected)
 
 
-def test_an_exploration_of_nothing_reports_empty_tables(spark, empty_dir):
-    sizes = dict(tuples(exploration_report(spark, empty_dir)))
+def test_an_exploration_of_nothing_is_empty_and_not_reused_once_a_table_grows(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    sizes = dict(tuples(exploration_report(spark, write_tables(data), output)))
     assert (len(sizes), sizes["daily_mean"], sizes["problem_share"]) == (26, 0, 1)
+    with pytest.raises(FileExistsError, match="other inputs"):
+        exploration_report(spark, write_tables(data, readings_train=[(1, 0, at(), 1.0)]), output)
+
+
+@pytest.mark.parametrize(
+    ("name", "cut_before"),
+    [
+        ("split_by_time", "holdout"),
+        ("validate_readings", "quarantine"),
+        ("predict_test_readings", "predictions"),
+        ("test_features", "test_features"),
+        ("load_readings", "output/readings_test"),
+        ("narrow_types", "buildings"),
+    ],
+)
+def test_a_stopped_job_resumes_and_leaves_no_scratch(spark, odd_dir, tmp_path, name, cut_before):
+    job, output = catalog.jobs()[name], tmp_path / "output"
+    expected = stated(name, odd_dir) if name in catalog.sql_files() else job(spark, odd_dir)
+    checkpoint_folder(spark)
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    with power_cut(before=cut_before):
+        job(spark, odd_dir, str(output))
+    finished = file_times(output)
+    assert_same_rows(job(spark, odd_dir, str(output)), expected, tolerance=1e-6)
+    assert finished.items() < file_times(output).items()
+    assert set(scratch.iterdir()) <= before
+
+
+def test_curation_stores_sound_and_faulty_rows_apart(spark, odd_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "meterspark"):
+        curate_training_readings(spark, odd_dir, str(tmp_path))
+    sound, faulty = [
+        pq.read_table(tmp_path / "curated_readings" / f"status={name}")["reasons"].to_pylist()
+        for name in ("sound", "quarantine")
+    ]
+    assert not any(sound) and all(faulty)
+    assert len({reason for reasons in faulty for reason in reasons}) == 6
+    assert f"{100 * len(faulty) / (len(sound) + len(faulty)):.2f}%" in caplog.text
 
 
 def test_valid_rows_and_quarantine_add_up_to_the_input(spark, odd_dir, tmp_path):
@@ -97,6 +152,20 @@ def test_the_command_line_stores_a_result(shared_session, tiny_dir, tmp_path, jo
     assert_same_rows(pq.read_table(tmp_path / table), stated(job, tiny_dir))
 
 
+def test_the_matrix_follows_the_options_of_the_command_line(shared_session, odd_dir, tmp_path):
+    options = "--lagged wind_speed --lag-hours 1 --skip precipitation_band --faulty 7:steam"
+    paths = "--data", odd_dir, "--output", str(tmp_path)
+    main(["run", "model_matrix", *paths, *options.split(), "--narrow-integers"])
+    train, holdout, test = [pq.read_table(tmp_path / f"matrix_{n}") for n in ("train", "holdout", "test")]
+    assert train.schema.types == holdout.schema.types == test.schema.types
+    assert [name for name in train.column_names if "_code" in name or "_lag_" in name] == [
+        *["building_id_code", "site_id_code", "primary_use_code", "wind_speed_lag_1"]
+    ]
+    assert train.schema.field("floor_count").type == "int8"
+    steam = {row["building_id"] for row in train.to_pylist() if row["meter_type"] == "steam"}
+    assert 1099 in steam and 7 not in steam
+
+
 def test_the_command_line_runs_a_job_on_imported_files(shared_session, tmp_path, capsys):
     for (folder, name), lines in FILES.items():
         if folder == "north":

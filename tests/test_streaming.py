@@ -6,13 +6,25 @@ from pathlib import Path
 
 import pytest
 
-from meterspark.schemas import TABLES, WEATHER
+from meterspark.schemas import BUILDINGS, READINGS_TRAIN, READING_UPDATES, TABLES, WEATHER
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
 from meterspark.streaming import queries
-from meterspark.streaming.weather import FilledWeather
-from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, at, power_cut, stated, tuples, write_rows
+from meterspark.streaming.deliveries import DeliveryLoader, load_new_deliveries
+from meterspark.streaming.readings import LatestReadings
+from meterspark.streaming.weather import FilledWeather, ReadingWeatherPairs
+from tests.odd_tables import FILES, odd_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    power_cut,
+    records_read,
+    stated,
+    stored_row_count,
+    tuples,
+    write_rows,
+)
 
 DELIVERIES = 3
 
@@ -26,6 +38,7 @@ DELIVERIES = 3
         (queries.stream_reading_alerts, ["reading_updates"], "alerts"),
         (queries.stream_join_weather, ["readings_train", "weather_train"], "reports"),
         (queries.stream_fill_weather, ["weather_train"], "series_ends"),
+        (queries.stream_load_deliveries, ["csv_lines"], "headers"),
     ],
 )
 def test_shuffled_deliveries_with_crashes(
@@ -80,4 +93,52 @@ def test_a_running_fill_bridges_gaps_and_repairs_only_what_it_must(spark, tmp_pa
         query.stop()
     assert job.result().where("site_id = 2").count() == 1
     rewritten = Path(job.hours.location.path).glob("00000004/part=*")
-    assert [folder.name for folder in rewritten] == ["part=2016-03-01"]
+    assert [folder.name.partition("_")[0] for folder in rewritten] == ["part=2016-03-01"]
+
+
+def test_a_late_report_writes_only_the_hours_that_it_changes(spark, tmp_path):
+    job = FilledWeather(Location(spark, tmp_path))
+    reports = [(site, at(hour), 1.0) for site in range(8) for hour in range(0, 2000, 5)]
+    job.apply_batch(frame(spark, reports, WEATHER), 0)
+    before = stored_row_count(tmp_path / "filled_weather")
+    job.apply_batch(frame(spark, [(3, at(2), 9.0)], WEATHER), 1)
+    assert stored_row_count(tmp_path / "filled_weather") == before + 3
+    changed = job.result().where("air_temperature = 9").select("site_id", "ts")
+    assert tuples(changed) == [(3, at(2)), (3, at(3)), (3, at(4))]
+
+
+def test_a_small_batch_writes_only_its_own_latest_readings(spark, tmp_path):
+    job = LatestReadings(Location(spark, tmp_path))
+    for batch, meters in enumerate([500, 3]):
+        updates = [(batch, at(9), building, 0, at(batch), 1.0) for building in range(meters)]
+        job.apply_batch(frame(spark, updates, READING_UPDATES), batch)
+    assert (stored_row_count(tmp_path), job.result().count()) == (503, 500)
+
+
+def test_a_late_report_is_paired_without_reading_other_days(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", "480")
+    register = frame(spark, [(building, 1) for building in range(20)], BUILDINGS)
+    job = ReadingWeatherPairs(Location(spark, tmp_path), register)
+
+    def apply(batch, readings, reports):
+        sides = frame(spark, readings, READINGS_TRAIN), frame(spark, reports, WEATHER)
+        job.apply_batch(job.interleave(*sides), batch)
+
+    apply(0, [(building, 0, at(hour), 1.0) for building in range(20) for hour in range(720)], [])
+    assert records_read(spark, lambda: apply(1, [], [(1, at(30), 5.0)])) < 2 * 480
+    assert job.result().count() == 20
+
+
+def test_delivery_folders_are_loaded_once_as_they_arrive(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    for is_first in (True, False):
+        for (folder, name), lines in FILES.items():
+            if (folder == "north") == is_first:
+                (inbox / folder).mkdir(parents=True, exist_ok=True)
+                (inbox / folder / name).write_text("\n".join(lines), encoding="utf-8")
+        ledger = load_new_deliveries(spark, str(inbox), output)
+    assert_same_rows(ledger, stated("stream_load_deliveries", odd_dir))
+    tables = DeliveryLoader(Location(spark, output)).outputs
+    for name in ("readings", "buildings", "weather"):
+        assert_same_rows(tables[name].read(), stated(f"load_{name}", odd_dir))
+    assert_same_rows(tables["rejected"].read(), stated("rejected_lines", odd_dir).drop("table_name"))
