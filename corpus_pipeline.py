@@ -12,7 +12,7 @@ from meterspark.llm.decontamination import drop_contaminated
 from meterspark.llm.near_duplicates import drop_near_duplicates
 from meterspark.llm.pii import redact
 from meterspark.llm.quality_rules import filter_documents
-from meterspark.llm.queries import packing_plan, read_table
+from meterspark.llm.queries import packing_plan, read_table, table_path
 from meterspark.sources.storage import Location, materialize_result
 
 
@@ -53,15 +53,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents, storing each one's result for the next to read.
 
-    With an ``output`` folder those results stay, and a run that was stopped resumes from them.
+    With an ``output`` folder those results stay, and a run that was stopped resumes from them
+    as long as the input files are unchanged.
     """
 
     def apply_stages() -> DataFrame:
-        folder, docs = Location.output(spark, output), read_table(spark, sf_dir, "documents")
-        folder.claim_for(sf_dir)
+        inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+        folder, docs = Location.output(spark, output, inputs), read_table(spark, sf_dir, "documents")
         for name, stage in STAGES:
-            with Location.scratch_scope():
-                docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
+            docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
         return docs
 
     return apply_stages() if output else materialize_result(spark, apply_stages)

@@ -36,9 +36,14 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 0
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where ``documents``, ``pages``, ``labels`` or ``benchmark`` lies in a data folder."""
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``labels`` or ``benchmark`` from a data folder."""
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    """Read a table of a data folder, with whatever further columns it has."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def url_verdicts(
@@ -71,8 +76,8 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each document's measurements and failed rules, and apply the policies to them."""
-    ledger = build_ledger(read_table(spark, data_dir, "documents"))
-    stored = (Location.output(spark, output) / "quality_ledger").write_table(ledger)
+    ledger = Location.output(spark, output, [table_path(data_dir, "documents")]) / "quality_ledger"
+    stored = ledger.stage(lambda: build_ledger(read_table(spark, data_dir, "documents")))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return stored.select(
         *first,

@@ -165,22 +165,36 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
 
 
 def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each companion's ``record_id``, from ids alone."""
-    names = companions.select("record_id", F.explode_outer("concurrent_to").alias("named"))
-    claims = mains.select(
-        F.explode(F.array_append("concurrent_to", F.col("record_id"))).alias("named"),
-        F.col("record_id").alias("capture_id"),
+    """The ``capture_id`` of each companion's ``record_id``, from ids alone.
+
+    Each id first gets an offer of its own: itself if it is a response, else a response that names
+    it, else what it names. A companion then takes the nearest offer among its own and those it names.
+    """
+
+    def offer(named: Column, distance: int, capture_id: Column) -> list[Column]:
+        return [named.alias("named"), F.lit(distance).alias("distance"), capture_id.alias("capture_id")]
+
+    def nearest(offers: DataFrame, key: str) -> DataFrame:
+        best = offers.groupBy(key).agg(F.min(F.struct("distance", "capture_id")).alias("best"))
+        return best.select(key, "best.*")
+
+    own_id, others = F.col("record_id"), F.explode("concurrent_to")
+    offers = (
+        mains.select(*offer(own_id, 0, own_id))
+        .union(mains.select(*offer(others, 1, own_id)))
+        .union(companions.select(*offer(own_id, 2, others)))
     )
-    claims = materialize(claims.groupBy("named").agg(F.min("capture_id").alias("capture_id")))
-    distance = F.when(F.col("capture_id") == F.col("named"), 0).when(F.isnotnull("capture_id"), 1)
-    reached = lookup(names, claims, ["named"], spread_by="record_id").select(
-        "record_id",
-        distance.otherwise(2).alias("distance"),
-        F.coalesce("capture_id", "named", "record_id").alias("capture_id"),
+    names = companions.select(own_id, F.explode(F.array_append("concurrent_to", own_id)).alias("named"))
+    reached = lookup(names, materialize(nearest(offers, "named")), ["named"], spread_by="record_id")
+    # Following another companion's link goes further towards the response than one's own does.
+    distance = F.when((F.col("named") == own_id) & (F.col("distance") == 2), 3)
+    reached = reached.withColumns(
+        {
+            "distance": F.coalesce(distance, "distance", F.lit(4)),
+            "capture_id": F.coalesce("capture_id", "named"),
+        }
     )
-    offers = reached.union(claims.select("named", F.lit(0), "capture_id"))
-    nearest = F.min(F.struct("distance", "capture_id"))["capture_id"]
-    return offers.groupBy("record_id").agg(nearest.alias("capture_id"))
+    return nearest(reached, "record_id").drop("distance")
 
 
 def _without_last_zero(members: bytes) -> bytes:
