@@ -78,9 +78,12 @@ def test_null_keys_are_shared_among_the_tasks(facts, table, set_conf, without_br
     assert max(sizes) < 0.5 * sum(sizes)
 
 
-@pytest.mark.parametrize("name", ["combine_train", "tag_by_rules", "upsert_reading_updates"])
+@pytest.mark.parametrize(
+    ("name", "partitions"),
+    [("combine_train", 40), ("tag_by_rules", 100), ("upsert_reading_updates", 1000)],
+)
 def test_a_job_gives_its_stated_result_through_salted_joins(
-    spark, odd_dir, name, set_conf, without_broadcasts, monkeypatch
+    spark, odd_dir, name, partitions, set_conf, without_broadcasts, monkeypatch
 ):
     found, hot_keys = [], joins._hot_keys
 
@@ -88,7 +91,7 @@ def test_a_job_gives_its_stated_result_through_salted_joins(
         found.append(hot_keys(*arguments))
         return found[-1]
 
-    set_conf("spark.sql.shuffle.partitions", "1000" if name.startswith("upsert") else "40")
+    set_conf("spark.sql.shuffle.partitions", str(partitions))
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLED_ROWS", 2)
     monkeypatch.setattr(joins, "_hot_keys", recording)

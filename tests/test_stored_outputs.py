@@ -70,7 +70,6 @@ def test_an_exploration_of_nothing_is_empty_and_not_reused_once_a_table_grows(sp
 def test_a_stopped_job_resumes_and_leaves_no_scratch(spark, odd_dir, tmp_path, name, cut_before):
     job, output = catalog.jobs()[name], tmp_path / "output"
     expected = stated(name, odd_dir) if name in catalog.sql_files() else job(spark, odd_dir)
-    checkpoint_folder(spark)
     scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
     before = set(scratch.iterdir())
     with power_cut(before=cut_before):
