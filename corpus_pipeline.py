@@ -1,7 +1,7 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids that are packed into training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents with the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return documents with the columns that they were given.
 """
 
 from functools import partial
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterspark.llm.decontamination import drop_contaminated
 from meterspark.llm.near_duplicates import drop_near_duplicates
+from meterspark.llm.packing import pack
 from meterspark.llm.pii import redact
 from meterspark.llm.quality_rules import filter_documents
-from meterspark.llm.queries import packing_plan, read_table, table_path
+from meterspark.llm.queries import SEQUENCE_TOKENS, read_table, table_path, token_pieces
 from meterspark.sources.storage import Location, materialize_result
 
 
@@ -22,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep the one row with the least id of each group of repeated rows, copies and near copies."""
     return drop_near_duplicates(docs)
 
 
@@ -37,8 +38,9 @@ def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row a place in a sequence; an empty text is one end token."""
-    return packing_plan(docs)
+    """Give each row's pieces of token ids a place in a sequence; an empty text is one end token."""
+    packed = pack(token_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -59,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     def apply_stages() -> DataFrame:
         inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
-        folder, docs = Location.output(spark, output, inputs), read_table(spark, sf_dir, "documents")
+        folder = Location.output(spark, output, inputs)
+        docs = read_table(spark, sf_dir, "documents")
         for name, stage in STAGES:
             docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
         return docs

@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Labels such as has-sidebar or tag-social tell what an element has or is about, not what it is.
+DESCRIPTIVE_LABEL = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_][\w-]*")
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""")
@@ -130,8 +132,8 @@ def _widened(best: Element, chars: Counter) -> Element:
 def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
     """The elements that are, or lie in, menus, adverts, comments and the like.
 
-    A form or a label such as ``has-sidebar`` may also wrap the whole page. It is spared if it holds
-    the main element, or the headline and most of the text. An article's header keeps its headings.
+    A form or a labelled element may also wrap the whole page. It is spared if it holds the main
+    element, or the headline and most of the text. An article's header keeps its headings.
     """
     chars = _totals(page, [(element, len(text)) for element, text, _ in page.blocks])
     mains = _totals(page, [(each, 1) for each in page.elements if each.tag == "main"])
@@ -143,7 +145,8 @@ def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
             in_article.add(element)
         is_header = tag == "header" or "header" in labels[element]
         suspect = tag == "form" or (tag != "body" and labels[element] & FURNITURE_WORDS)
-        wraps = mains[element] or (headlines[element] and 2 * chars[element] > chars[page.elements[0]])
+        is_major = tag == "article" or 2 * chars[element] > chars[page.elements[0]]
+        wraps = mains[element] or (headlines[element] and is_major)
         if parent in furniture or tag in FURNITURE_TAGS or _is_hidden(element):
             furniture.add(element)
         elif not wraps and (suspect or (is_header and element not in in_article)):
@@ -165,7 +168,7 @@ def _totals(page: Page, amounts: list[tuple[Element, int]]) -> Counter:
 
 
 def _label_words(element: Element) -> set[str]:
-    values = " ".join(LABELS.findall(element.attributes))
+    values = DESCRIPTIVE_LABEL.sub("", " ".join(LABELS.findall(element.attributes)))
     return {word.lower() for word in LABEL_WORD.findall(values)}
 
 

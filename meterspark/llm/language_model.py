@@ -96,7 +96,7 @@ class Vocabulary:
         )
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Replace the ``text`` with its ``symbols``, its ``rare`` words and totals of the others."""
+        """Replace the ``text`` with its ``symbols``, its ``rare`` words and totals of the rest."""
         shared, ends = docs.sparkSession.sparkContext.broadcast(self.common), self.texts
         carried = docs.drop("text")
         added = "n_known long, log_counts double, symbols binary, rare array<string>"

@@ -138,7 +138,8 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     candidates = texts.select("node", *ROW_KEY).join(shared.select("node"), "node", "left_semi")
     found = lookup(keyed, materialize(candidates), ROW_KEY, "inner", match_nulls=True)
-    sets = materialize(_item_sets(found.select("node", "text").dropDuplicates(["node"]), similarity))
+    found = found.select("node", "text").dropDuplicates(["node"])
+    sets = materialize(_item_sets(found, similarity))
 
     spokes = materialize(_spokes(shared.where(crowded)))
     tied = materialize(confirm(spokes, sets, similarity.threshold))
@@ -160,7 +161,7 @@ def _neighbours(small_buckets: DataFrame) -> DataFrame:
 
 
 def _spokes(crowded_buckets: DataFrame) -> DataFrame:
-    """Pair each crowded text ``a`` with the most central text ``b`` that it shares a bucket with."""
+    """Pair each crowded text ``a`` with the most central text ``b`` in any of its buckets."""
     best = F.max(F.struct("centrality", "node"))
     hubs = crowded_buckets.groupBy("key").agg(
         best["centrality"].alias("hub_centrality"), best["node"].alias("hub")

@@ -44,9 +44,9 @@ class SpanClassifier:
         patterns = sorted(tuple(pattern) for pattern in patterns if pattern.kind)
 
         kinds = np.array([KINDS.index(kind) for kind, _, _ in patterns], int)
-        table = np.array([[*signs, count] for _, signs, count in patterns], float)
-        table = table.reshape(-1, len(LABELERS) + len(SHAPES) + 1)
-        votes, shapes, counts = table[:, : len(LABELERS)], table[:, len(LABELERS) : -1], table[:, -1]
+        counts = np.array([count for _, _, count in patterns], float)
+        table = np.array([signs for _, signs, _ in patterns], float)
+        votes, shapes = np.hsplit(table.reshape(-1, len(LABELERS) + len(SHAPES)), [len(LABELERS)])
         reliabilities = estimate_reliabilities(votes, counts)
         weights = {}
         for place, kind in enumerate(KINDS):
@@ -131,7 +131,7 @@ def redact(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFra
 
 
 def _candidates(text: Column) -> Column:
-    """Each kind's leftmost, non-overlapping matches, placed by the lengths of what precedes them."""
+    """Each kind's leftmost, non-overlapping matches, placed by the lengths before them."""
 
     def searches(has_digit: Column) -> Column:
         needs = {"email": text.contains("@"), "name": F.lit(True)}
@@ -157,7 +157,9 @@ def _candidates(text: Column) -> Column:
         steps = F.transform(search.found, lambda v, at: F.length(search.gaps[at]) + F.length(v))
         return let(
             running(steps, lambda total, step: total + step),
-            lambda sums: F.transform(search.found, lambda v, at: span(v, search.gaps[at], sums[at])),
+            lambda sums: F.transform(
+                search.found, lambda v, at: span(v, search.gaps[at], sums[at])
+            ),
         )
 
     return F.flatten(F.transform(let(text.rlike("[0-9]"), searches), place))

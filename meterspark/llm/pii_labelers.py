@@ -56,7 +56,10 @@ LEARNED_PATTERNS = {
         rf"[0-9]{{3}}[ .-][0-9]{{4}}{_ENDED}"
     ),
     "national_id": rf"(?=[0-9]){_ALONE}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDED}",
-    "iban": rf"(?=[A-Z]){_ALONE}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{_ENDED}",
+    "iban": (
+        rf"(?=[A-Z]){_ALONE}[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{3,7}}"
+        rf"(?: ?[0-9]{{1,3}})?{_ENDED}"
+    ),
     "birth_date": rf"(?=[0-9]){_ALONE}[0-9]{{1,4}}+[./-][0-9]{{1,2}}+[./-][0-9]{{2,4}}+{_ENDED}",
     "address": rf"(?=[0-9]){_ALONE}[0-9]{{1,5}}+(?: {_CAPITALISED}){{1,3}} {STREET}{_ENDED}",
     "secret": r"(?<![\w-])[\w-]{20,}+",
@@ -69,7 +72,7 @@ LEARNED_PATTERNS = {
 PATTERNS = BASE_PATTERNS | LEARNED_PATTERNS
 KINDS = list(PATTERNS)
 
-# Per kind: the layout that real values have, what they start and end with, and words leading to one.
+# Per kind: the layout of real values, what they start and end with, and the words leading to one.
 LAYOUTS = {
     "account": r"^(?:[0-9][ -]?){15,16}$",
     "local_phone": r"[(+]|^[0-9]{3}([.-])[0-9]{3}\1",
@@ -88,6 +91,7 @@ ENDINGS = {
     "address": f" {STREET}$",
     "name": f" {SURNAME}$",
 }
+PLACES = {"name": f" (?:{INSTITUTION}|{STREET})$"}
 _MONEY_CUES = "account acct amex bank card iban konto mastercard visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon téléphone teléfono"
 CUES = {
@@ -160,9 +164,7 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
     "regex_layout": lambda s: _vote(_matches(s, "value", LAYOUTS)),
     "regex_dummy": lambda s: _vote(against=s.value.rlike(r"^([0-9xX])(?:\1|[ .-])++$")),
     "gazetteer_start": lambda s: _vote(_matches(s, "value", BEGINNINGS)),
-    "gazetteer_end": lambda s: _vote(
-        _matches(s, "value", ENDINGS), _matches(s, "value", {"name": f" (?:{INSTITUTION}|{STREET})$"})
-    ),
+    "gazetteer_end": lambda s: _vote(_matches(s, "value", ENDINGS), _matches(s, "value", PLACES)),
     "context_cue": lambda s: _vote(_is_announced(s)),
     "context_harmless": lambda s: _vote(against=s.before.rlike(_leading(HARMLESS_CUES))),
 }

@@ -39,7 +39,7 @@ BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
 @dataclass(frozen=True)
 class Policy:
-    """A numbered choice of rules: failing any ``fatal`` one, or too many ``minor`` ones, rejects."""
+    """A numbered choice of rules: failing a ``fatal`` one or too many ``minor`` ones rejects."""
 
     version: int
     fatal: tuple[str, ...]
@@ -131,7 +131,9 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFram
     ``n_failed`` documents fail the rule, and ``always_with`` has the bits that all of them fail.
     """
     failures = F.col("failures")
-    patterns = ledger.groupBy(failures).agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    patterns = ledger.groupBy(failures).agg(
+        F.count("*").alias("n"), F.sum("n_words").alias("words")
+    )
     cases = [
         F.struct(
             F.lit(policy.version).alias("policy_version"),

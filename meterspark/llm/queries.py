@@ -60,18 +60,18 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out all documents in as few training sequences as possible."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Lay out all documents in as few training sequences as possible, listing ids by checksum."""
+    return pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces of token ``ids``, each with the checksum of those.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = tokenize(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,7 +106,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return pii.find_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -164,7 +166,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
             F.col("payload_bytes").alias("original_bytes"),
             F.col("payload_digest").alias("original_digest"),
         )
-        return lookup(captures, originals.distinct(), ["original_id"], spread_by="capture_id").select(
+        resolved = lookup(captures, originals.distinct(), ["original_id"], spread_by="capture_id")
+        return resolved.select(
             "page_id",
             F.coalesce("original_bytes", "payload_bytes").alias("payload_bytes"),
             F.coalesce("original_digest", "payload_digest").alias("payload_digest"),

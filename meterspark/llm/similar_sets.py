@@ -42,9 +42,8 @@ def bridging_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     in_reach = F.col("least_size") <= F.col("reach")
     postings = materialize(lookup(postings, contested, ["item"], "inner", "node", where=in_reach))
 
-    outsiders = postings.where(F.col("family") != F.col("largest")).select(
-        "item", *[F.col(name).alias(f"other_{name}") for name in ("node", "family", "size", "reach")]
-    )
+    others = [F.col(name).alias(f"other_{name}") for name in ("node", "family", "size", "reach")]
+    outsiders = postings.where(F.col("family") != F.col("largest")).select("item", *others)
     possible = (
         ((F.col("family") == F.col("largest")) | (F.col("family") < F.col("other_family")))
         & (F.col("size") <= F.col("other_reach"))

@@ -106,7 +106,7 @@ class _WordEncoder(_TextEncoder):
         return ids[sources], places[bounds]
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each word and all those ids; ``words`` starts with the known ones."""
+        """Each word's number of ids, and all those ids; ``words`` starts with the known ones."""
         known_words, lengths, ids = self.known[0], [self.known[1]], [self.known[2]]
         new = words[len(known_words) :]
         widths, new = pc.utf8_length(new).to_numpy() + 1, new.to_numpy(zero_copy_only=False)

@@ -91,7 +91,9 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         F.filter(sizes(shapes.folder_lengths), lambda n: F.substring(path, n, 1) == "/"),
         F.filter(sizes(shapes.other_lengths), lambda n: n <= F.length(path)),
     )
-    suffixes = F.transform(labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    suffixes = F.transform(
+        labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    )
     return addresses.withColumn("suffix", F.explode(suffixes)).withColumn(
         "expression", F.explode(F.transform(cuts, lambda n: F.concat("suffix", F.left(path, n))))
     )

@@ -153,7 +153,9 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
         F.array_sort(F.collect_list("record"), by_id).alias("companions")
     )
     responses = mains.select(
-        F.col("record_id").alias("capture_id"), F.lit(0).alias("part"), F.struct("*").alias("response")
+        F.col("record_id").alias("capture_id"),
+        F.lit(0).alias("part"),
+        F.struct("*").alias("response"),
     )
     return responses.join(grouped, ["capture_id", "part"], "full").select(
         "capture_id",
@@ -168,11 +170,13 @@ def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
     """The ``capture_id`` of each companion's ``record_id``, from ids alone.
 
     Each id first gets an offer of its own: itself if it is a response, else a response that names
-    it, else what it names. A companion then takes the nearest offer among its own and those it names.
+    it, else what it names. A companion takes the nearest offer among its own and those it names.
     """
 
     def offer(named: Column, distance: int, capture_id: Column) -> list[Column]:
-        return [named.alias("named"), F.lit(distance).alias("distance"), capture_id.alias("capture_id")]
+        return [
+            named.alias("named"), F.lit(distance).alias("distance"), capture_id.alias("capture_id")
+        ]
 
     def nearest(offers: DataFrame, key: str) -> DataFrame:
         best = offers.groupBy(key).agg(F.min(F.struct("distance", "capture_id")).alias("best"))
@@ -184,7 +188,9 @@ def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
         .union(mains.select(*offer(others, 1, own_id)))
         .union(companions.select(*offer(own_id, 2, others)))
     )
-    names = companions.select(own_id, F.explode(F.array_append("concurrent_to", own_id)).alias("named"))
+    names = companions.select(
+        own_id, F.explode(F.array_append("concurrent_to", own_id)).alias("named")
+    )
     reached = lookup(names, materialize(nearest(offers, "named")), ["named"], spread_by="record_id")
     # Following another companion's link goes further towards the response than one's own does.
     distance = F.when((F.col("named") == own_id) & (F.col("distance") == 2), 3)

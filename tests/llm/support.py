@@ -15,7 +15,9 @@ PAGES = "page_id long, url string, html string"
 CLASHING = """row digest node key keys count length score spans counts m host path rule verdict
 held_out quality payload sha1 original symbols _salt _right_doc_id offset n_words""".split()
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu xa ye zi".split()
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "a b", "😀 é\u00a0x\u2003y\x00z \x1c", "Σ ΟΔΟΣ İ ß\n\n"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f ", "one", "a b", "😀 é\u00a0x\u2003y\x00z \x1c", "Σ ΟΔΟΣ İ ß\n\n"
+]
 
 
 def prose(seed, words=120):

@@ -17,7 +17,9 @@ QUESTION = (
 ).format
 ORIGINAL = QUESTION("Alice", 12, "kg", 3.5, "kg", "Bob", "Alice", "Bob")
 SHORT = "name the deepest lake on earth"
-BENCHMARK = [(1, ORIGINAL), (1, ORIGINAL), (2, prose("item", 60)), (3, SHORT), (4, "yes it is"), (5, None)]
+BENCHMARK = [
+    (1, ORIGINAL), (1, ORIGINAL), (2, prose("item", 60)), (3, SHORT), (4, "yes it is"), (5, None)
+]
 # Each document with the item that it contains, if any, and the number of values that were changed.
 CASES = [
     (f"{prose(0)} {ORIGINAL} {prose(1)}", 1, 0),
@@ -54,15 +56,20 @@ def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
 
 
 def test_empty_tables(spark):
-    assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).count() == 1
+    no_items = frame(spark, [], ITEMS)
+    assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), no_items).count() == 1
     assert drop_contaminated(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).count() == 0
 
 
 def test_the_sample_gives_what_a_search_for_every_item_gives(spark, sample_dir):
-    docs, items = (
-        [(key, " ".join(re.findall(r"\w+", text.lower()))) for key, text in stored_rows(sample_dir, *table)]
-        for table in (("documents", "doc_id", "text"), ("benchmark", "item_id", "text"))
-    )
-    expected = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
+    def plain(table, key):
+        rows = stored_rows(sample_dir, table, key, "text")
+        return [(key, " ".join(re.findall(r"\w+", text.lower()))) for key, text in rows]
+
+    docs, items = plain("documents", "doc_id"), plain("benchmark", "item_id")
+    expected = [
+        (doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text
+    ]
     assert expected
-    assert tuples(contaminated_documents(spark, sample_dir).select("doc_id", "item_id")) == sorted(expected)
+    found = contaminated_documents(spark, sample_dir)
+    assert tuples(found.select("doc_id", "item_id")) == sorted(expected)

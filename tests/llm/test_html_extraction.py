@@ -20,17 +20,19 @@ LAYOUTS = {
     "labelled": f'<div id="cookieNotice"><p>{NOISE}</div><div class="post">{BODY}</div>'
     f'<div class="left-sidebar"><p>{NOISE}</div>',
     "unlabelled": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>All rights reserved</div>",
-    "longer comments": f'<div>{BODY}</div><div id="comments">{f"<article><p>{NOISE}</article>" * 9}</div>',
+    "longer comments": f'<div>{BODY}</div><div id="comments">'
+    f'{f"<article><p>{NOISE}</article>" * 9}</div>',
     "inner furniture": f'<article><div class="ad">{NOISE}</div>{BODY}<form><p>{NOISE}</form>'
     f'<div hidden>{NOISE}</div><p style="display: none">{NOISE}</p><ul><li><a href=x>More</a></ul>',
-    "wrapped": f'<form><div class="has-sidebar"><div>{BODY}</div><nav>x</nav></div></form>',
+    "wrapped": f'<form><div class="sidebar-right"><div>{BODY}</div><nav>x</nav></div></form>',
+    "described": f'<div class="post tag-social">{BODY}</div><aside>{NOISE * 9}</aside>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table>",
     "siblings": f'<div><h1>Title</h1><div><p>{ONE}</div><div class="ad">x</div><h2>Part</h2>'
     f"<div><p>{TWO}<ul><li>a<li>b</ul><p>End.</div></div>",
     "sections": f"<article><header><h1>Title</h1><p>By someone</header><section><p>{ONE}</section>"
     f"<section><h2>Part</h2><p>{TWO}</section><section><ul><li>a<li>b</ul>End.</section></article>",
-    "scripts": f"<title>x</title><SCRIPT>a = '</p><div>'</SCRIPT><style>p {{}}</style><!-- <p>{NOISE} -->"
-    f'<div title="a > b">{BODY}',
+    "scripts": f"<title>x</title><SCRIPT>a = '</p><div>'</SCRIPT><style>p {{}}</style>"
+    f'<!-- <p>{NOISE} --><div title="a > b">{BODY}',
 }
 
 
@@ -53,7 +55,9 @@ def test_references_white_space_and_broken_markup(source, text):
     assert main_text(source) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<ul><li>", "<b", "<!--", "</p>", '<a b="', "<blockquote>x"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<ul><li>", "<b", "<!--", "</p>", '<a b="', "<blockquote>x"]
+)
 def test_hostile_pages_take_linear_time(piece):
     assert main_text(f"<article>start {piece * 50_000}").startswith("start")
 

@@ -31,7 +31,9 @@ def baseline(rows, is_held_out):
 
 def test_likelihoods_and_counts_equal_sums_over_all_paths():
     rng = np.random.default_rng(0)
-    model = HiddenMarkovModel(*[rng.dirichlet([1] * 3, n) for n in (None, 3)], rng.dirichlet([1] * 4, 3).T)
+    model = HiddenMarkovModel(
+        *[rng.dirichlet([1] * 3, n) for n in (None, 3)], rng.dirichlet([1] * 4, 3).T
+    )
     sequences = [[2], [0, 3, 1, 1, 2], [3, 3], [1, 0, 2, 3, 0]]
     likelihoods, counts = [], np.zeros((8, 3))
     start, moves, emissions = unstacked(counts)
@@ -44,7 +46,9 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
         }
         likelihoods.append(sum(paths.values()))
         for path, probability in paths.items():
-            for table, cells in ((start, path[:1]), (moves, pairwise(path)), (emissions, zip(symbols, path))):
+            for table, cells in (
+                (start, path[:1]), (moves, pairwise(path)), (emissions, zip(symbols, path))
+            ):
                 for cell in cells:
                     table[cell] += probability / likelihoods[-1]
     batch = Lockstep(np.concatenate(sequences), np.array([len(each) for each in sequences]))
@@ -61,7 +65,9 @@ def test_the_model_beats_the_baseline_on_held_out_samples(spark, sample_dir):
 
 
 def test_odd_rows_score_alike_whether_words_are_broadcast_or_joined(spark, without_broadcasts):
-    texts = [*ODD_TEXTS, "The THE the É é end", "w" * 500, prose(0, 30_000), *map(prose, range(1, 9))]
+    texts = [
+        *ODD_TEXTS, "The THE the É é end", "w" * 500, prose(0, 30_000), *map(prose, range(1, 9))
+    ]
     rows = [*enumerate(texts * 2), (7, texts[7])]
     expected = list(baseline(rows, lambda key: key % 4 == 0))
     docs, held_out = documents(spark, rows), F.col("doc_id") % 4 == 0
@@ -78,7 +84,9 @@ def test_odd_rows_score_alike_whether_words_are_broadcast_or_joined(spark, witho
 def test_the_probabilities_of_all_texts_add_up_to_almost_one(spark):
     training = [(None, text) for text in ["", "", "", "", "", "", "a", "b"] * 40]
     texts = [" ".join(words) for size in range(6) for words in product("abz", repeat=size)]
-    scored = score_documents(documents(spark, [*training, *enumerate(texts)]), F.col("doc_id") >= 0, 2, 3)
+    scored = score_documents(
+        documents(spark, [*training, *enumerate(texts)]), F.col("doc_id") >= 0, 2, 3
+    )
     assert 0.98 < sum(10**row.score for row in scored.where("held_out").collect()) <= 1
 
 

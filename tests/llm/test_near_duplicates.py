@@ -21,7 +21,9 @@ def classes_by_all_pairs(rows, weighted=True):
     def items(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         counts = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
-        return {(each, n) for each, count in counts.items() for n in range(count if weighted else 1)}
+        return {
+            (each, n) for each, count in counts.items() for n in range(count if weighted else 1)
+        }
 
     sets, label = [items(text) for _, text in rows], list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
@@ -40,7 +42,9 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(count):
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     agreement = np.mean(signature(elements, first, 4000) == signature(elements, second, 4000))
     assert agreement == pytest.approx(similarity, abs=0.03)
-    assert np.array_equal(signature(elements, first, 64), signature(elements[::-1], first[::-1], 64))
+    assert np.array_equal(
+        signature(elements, first, 64), signature(elements[::-1], first[::-1], 64)
+    )
 
 
 def test_chains_stars_and_pairs_are_connected(spark):

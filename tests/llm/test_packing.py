@@ -70,22 +70,30 @@ def test_the_sample_is_packed_into_the_fewest_sequences(spark, sample_dir):
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_sequences_give_back_the_ids_of_odd_texts(spark, name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 100)
-    texts = [*ODD_TEXTS, "it's a.'s,b.. \u0301a \u00a0 <|endoftext|>. <|ENDOFTEXT|>", prose(0, 20_000)]
+    texts = [
+        *ODD_TEXTS, "it's a.'s,b.. \u0301a \u00a0 <|endoftext|>. <|ENDOFTEXT|>", prose(0, 20_000)
+    ]
     texts += ["a " * 62 + "a", "a " * 63 + "a"]
     pieces = tokenizing.tokenize(documents(spark, enumerate(texts)), tokenizer_file(name), 64, 7)
     found = defaultdict(dict)
     for sequence in assemble_sequences(pack(pieces, 64)).collect():
-        parts = np.split(np.frombuffer(sequence.ids, "<u4"), [p.offset for p in sequence.pieces[1:]])
+        parts = np.split(
+            np.frombuffer(sequence.ids, "<u4"), [p.offset for p in sequence.pieces[1:]]
+        )
         for piece, ids in zip(sequence.pieces, parts):
             found[piece.doc_id][piece.piece] = ids.tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
-        assert found[doc_id] == {n: ids[at : at + 64] for n, at in enumerate(range(0, len(ids), 64))}
+        assert found[doc_id] == {
+            n: ids[at : at + 64] for n, at in enumerate(range(0, len(ids), 64))
+        }
 
 
 def test_identical_rows_each_get_a_place(spark):
-    pieces = frame(spark, [(3, 0, "a")] * 600 + [(4, 0, "b")] * 300, "length int, offset int, rank string")
+    pieces = frame(
+        spark, [(3, 0, "a")] * 600 + [(4, 0, "b")] * 300, "length int, offset int, rank string"
+    )
     assert sequence_sizes(pack(pieces, 10).collect(), 10) == [10] * 300
 
 

@@ -79,7 +79,18 @@ def test_base_spans_of_the_sample(spark, sample_dir):
 
 def test_base_spans_of_scrambled_and_odd_texts(spark, tmp_path):
     rng = random.Random(0)
-    bits = [*"..@@+- \n(é😀", "a", "b.c", "1", "25", "256", "007", "1.2.", "4111111111111111", "+49 30 1234"]
+    bits = [
+        *"..@@+- \n(é😀",
+        "a",
+        "b.c",
+        "1",
+        "25",
+        "256",
+        "007",
+        "1.2.",
+        "4111111111111111",
+        "+49 30 1234",
+    ]
     texts = ["".join(rng.choices(bits, k=60)) for _ in range(300)]
     texts += [*ODD_TEXTS, "a@b.c+d@e.f.@g.h", "1.2.3.4.5.6.7.8", "é a@b.c " * 3000]
     rows = [*enumerate(texts), (0, texts[0]), (None, "a@b.c")]
@@ -111,7 +122,9 @@ def test_an_empty_table_gives_a_model_of_equal_votes(spark):
 def test_reliabilities_are_recovered_without_labels_and_beat_the_majority():
     rng, truth = np.random.default_rng(0), np.array([0.97, 0.85, 0.65, 0.62, 0.62])
     labels = rng.choice([-1, 1], (40_000, 1))
-    votes = labels * np.where(rng.random((40_000, 5)) < truth, 1, -1) * (rng.random((40_000, 5)) < 0.7)
+    votes = labels * np.where(rng.random((40_000, 5)) < truth, 1, -1) * (
+        rng.random((40_000, 5)) < 0.7
+    )
     shapes = (rng.random((40_000, 1)) < np.where(labels > 0, 0.9, 0.1)).astype(int)
     patterns, counts = np.unique(np.hstack([votes, shapes])[:30_000], axis=0, return_counts=True)
 
@@ -119,6 +132,8 @@ def test_reliabilities_are_recovered_without_labels_and_beat_the_majority():
     assert reliabilities == pytest.approx(truth, abs=0.02)
     weights = train_classifier(patterns[:, :5], patterns[:, 5:], counts, reliabilities)
     scores = np.hstack([votes, shapes, np.ones_like(shapes)]) @ weights
-    accuracy = [np.mean((each > 0)[30_000:] == (labels[30_000:, 0] > 0)) for each in (scores, votes.sum(1))]
+    accuracy = [
+        np.mean((each > 0)[30_000:] == (labels[30_000:, 0] > 0)) for each in (scores, votes.sum(1))
+    ]
     assert weights[5] > 0
     assert accuracy[0] > accuracy[1] + 0.05

@@ -33,5 +33,7 @@ def test_each_stage_removes_its_own_kind_and_a_stopped_run_resumes(spark, tmp_pa
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    folder = data_folder(tmp_path, documents=documents(spark, []), benchmark=frame(spark, [], ITEMS))
+    folder = data_folder(
+        tmp_path, documents=documents(spark, []), benchmark=frame(spark, [], ITEMS)
+    )
     assert corpus_pipeline.run(spark, folder).count() == 0

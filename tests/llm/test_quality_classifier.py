@@ -20,7 +20,9 @@ def is_held_out(doc_id):
 def test_scores_follow_the_formula(spark):
     rng, size = np.random.default_rng(0), len(FEATURES)
     labels = np.arange(300) % 3 > 0
-    values = rng.normal(size=(300, size)) @ rng.normal(size=(size, size)) * (1 + labels[:, None] / 3)
+    values = rng.normal(size=(300, size)) @ rng.normal(size=(size, size)) * (
+        1 + labels[:, None] / 3
+    )
     schema = ", ".join(["doc_id long", *[f"{name} double" for name in FEATURES]])
     features = frame(spark, [(n, *row) for n, row in enumerate(values.tolist())], schema)
     listed = [(n, int(label)) for n, label in enumerate(labels)] + [(0, 0), (1, None), (None, 1)]
@@ -66,9 +68,15 @@ def test_odd_rows_get_scores_and_held_out_labels_change_nothing(spark, tmp_path)
 
 @pytest.mark.parametrize(
     ("texts", "labels", "scores"),
-    [([], [], []), (["a", None], [], [0.5, 0.5]), (["a", "b c"], [(0, 1), (1, 0), (1, 1)], [2 / 3] * 2)],
+    [
+        ([], [], []),
+        (["a", None], [], [0.5, 0.5]),
+        (["a", "b c"], [(0, 1), (1, 0), (1, 1)], [2 / 3] * 2),
+    ],
 )
 def test_without_both_classes_all_scores_are_equal(spark, tmp_path, texts, labels, scores):
-    tables = {"documents": documents(spark, enumerate(texts)), "labels": frame(spark, labels, LABELS)}
+    tables = {
+        "documents": documents(spark, enumerate(texts)), "labels": frame(spark, labels, LABELS)
+    }
     found = quality_scores(spark, data_folder(tmp_path, **tables)).collect()
     assert [row.score for row in found] == pytest.approx(scores)

@@ -52,7 +52,9 @@ def test_the_sample_gets_its_stated_verdicts(spark, sample_dir):
 
 def test_each_flaw_sets_its_own_bits(spark):
     ledger = rules.build_ledger(documents(spark, enumerate(text for text, _ in SPOILT)))
-    expected = [(n, sum(rules.BITS[rule] for rule in failed)) for n, (_, failed) in enumerate(SPOILT)]
+    expected = [
+        (n, sum(rules.BITS[rule] for rule in failed)) for n, (_, failed) in enumerate(SPOILT)
+    ]
     assert tuples(ledger.select("doc_id", "failures")) == expected
 
 
@@ -71,7 +73,8 @@ def test_ablations_count_what_each_rule_alone_rejects(spark):
     found = {(row.policy_version, row.rule): row for row in rules.ablate(ledger).collect()}
     assert found[1, "too_short"][2:6] == (9, 1, 1, 49)
     assert found[2, "cut_off_lines"][2:5] == (4, 2, 1)
-    assert found[2, "bullet_list"].always_with == rules.BITS["bullet_list"] + rules.BITS["cut_off_lines"]
+    together = rules.BITS["bullet_list"] + rules.BITS["cut_off_lines"]
+    assert found[2, "bullet_list"].always_with == together
     assert found[2, "long_words"][3:] == (0, 0, 0, None)
 
 

@@ -10,7 +10,12 @@ from tests.support import assert_same_rows, frame, tuples
 ODD_URLS = [
     *(None, "", "example.com/en/", "://", "http://", "http://a.com", "http://a.com?x=/en/"),
     *("HTTP://WWW.Example.COM/en/x", "http://www.example.com/EN/", "http://notexample.com/en/"),
-    *("http://a.www.example.com/en/#/es/", "x://net/es", "x://É.NET/fr/é\n", "x://a..net/es/://com/"),
+    *(
+        "http://a.www.example.com/en/#/es/",
+        "x://net/es",
+        "x://É.NET/fr/é\n",
+        "x://a..net/es/://com/",
+    ),
     *("http://example.com./en/", "http://a.net:80/es/", f"x://{'a.' * 5000}net/es{'/b' * 50_000}"),
 ]
 
@@ -43,7 +48,7 @@ def test_colliding_prefixes_are_settled_by_digest_and_precedence(spark, without_
 
 
 def test_empty_tables(spark):
-    no_rules, rules = frame(spark, [], RULE_SCHEMA), frame(spark, [("a", "/", "allow")], RULE_SCHEMA)
+    no_rules, rules = (frame(spark, rows, RULE_SCHEMA) for rows in ([], [("a", "/", "allow")]))
     judged = judge_urls(pages(spark, [(1, "x://a/")]), no_rules, default="block")
     assert tuples(judged) == [(1, "a", "/", None, "block")]
     assert judge_urls(pages(spark, []), rules).count() == 0

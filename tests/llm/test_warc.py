@@ -7,7 +7,6 @@ import re
 import zlib
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from meterspark.llm import warc
@@ -17,7 +16,14 @@ from tests.llm.support import data_folder, pages, prose, stored_rows
 from tests.support import tuples
 
 # Made-up payloads that look like the framing around them.
-AWKWARD = ["\r\n", "\r\n\r\n", "a\r", "\r\r\n\r\r\n\r\n\r", "\0é😀", "x\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"]
+AWKWARD = [
+    "\r\n",
+    "\r\n\r\n",
+    "a\r",
+    "\r\r\n\r\r\n\r\n\r",
+    "\0é😀",
+    "x\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n",
+]
 
 
 def record(kind, name, *concurrent, block=b"x", extra=""):
@@ -27,10 +33,15 @@ def record(kind, name, *concurrent, block=b"x", extra=""):
 
 
 def check_round_trip(spark, folder):
-    rows = [(key, (html or "").encode()) for key, html in stored_rows(folder, "pages", "page_id", "html")]
+    rows = [
+        (key, (html or "").encode())
+        for key, html in stored_rows(folder, "pages", "page_id", "html")
+    ]
     expected = []
     for page_id, payload in rows:
-        last = max((key for key, other in rows if other == payload and key is not None), default=None)
+        last = max(
+            (key for key, other in rows if other == payload and key is not None), default=None
+        )
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("response", None) if page_id == last else ("revisit", last)
         expected.append((page_id, len(payload), digest, *kind))
@@ -54,7 +65,9 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     folder, blocks = Location(spark, tmp_path / "archives"), []
-    warc.write_archives(pages(spark, [(n, "http://a/", html) for n, html in enumerate(AWKWARD)]), folder)
+    warc.write_archives(
+        pages(spark, [(n, "http://a/", html) for n, html in enumerate(AWKWARD)]), folder
+    )
     for path in (tmp_path / "archives").glob("*.warc.gz"):
         rest = path.read_bytes()
         while rest:
@@ -69,7 +82,9 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
 
 
 def test_records_of_several_files_assemble_by_links_in_any_direction(spark, tmp_path):
-    first = [record("response", "r1", "q1"), record("request", "q2", "r2"), record("resource", "r3")]
+    first = [
+        record("response", "r1", "q1"), record("request", "q2", "r2"), record("resource", "r3")
+    ]
     first += [record("request", "q4", "lost"), record("metadata", "m2", "q2", "r2")]
     second = [record("request", "q1"), record("metadata", "m1", "q1"), record("response", "r2")]
     second += [record("metadata", "m4", "lost"), record("metadata", "m3", "q2"), first[1]]
@@ -88,7 +103,9 @@ def test_records_of_several_files_assemble_by_links_in_any_direction(spark, tmp_
 def test_a_capture_with_very_many_companions_continues_in_parts(spark, tmp_path):
     notes = [record("metadata", f"m{n}", "r") for n in range(200)]
     (tmp_path / "a.warc").write_bytes(b"".join([record("response", "r"), *notes]))
-    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)), companions_per_row=50)
+    captures = warc.assemble_captures(
+        warc.read_records(spark, str(tmp_path)), companions_per_row=50
+    )
     parts = tuples(captures.select("part", "response.record_id", F.size("metadata")))
     assert [row[:2] for row in parts] == [(0, "<r>"), (1, None), (2, None), (3, None)]
     assert sum(size for *_, size in parts) == 200
@@ -99,7 +116,9 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     forged = record("response", "a", extra=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n")
     lengthless = b"WARC/1.1\r\nWARC-Type: request\r\nWARC-Record-ID: <b>\r\n\r\n"
     cut_off = record("response", "d", block=b"y" * 50)[:-30]
-    (tmp_path / "a.warc").write_bytes(b"junk" + forged + lengthless + record("response", "c") + cut_off)
+    (tmp_path / "a.warc").write_bytes(
+        b"junk" + forged + lengthless + record("response", "c") + cut_off
+    )
     assert tuples(warc.read_records(spark, str(tmp_path)).select("record_id", "problem")) == [
         *[("<a>", "wrong digest"), ("<b>", "no length"), ("<c>", None), ("<d>", "wrong length")],
         (None, "not a record"),
