@@ -49,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
         if command is _prepare:
             _add_feature_options(ingest)
 
-    follow = commands.add_parser("follow", help="load the delivery folders that are new in an inbox")
+    follow = commands.add_parser(
+        "follow", help="load the delivery folders that are new in an inbox"
+    )
     follow.add_argument("inbox", help="folder into which delivery folders are moved")
     follow.add_argument("--output", required=True, help="folder to store in")
     follow.set_defaults(command=_follow)
@@ -81,7 +83,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = catalog.jobs()[arguments.job]
-    parameters, options = inspect.signature(job).parameters, _given(arguments, ["period", "buckets"])
+    parameters = inspect.signature(job).parameters
+    options = _given(arguments, ["period", "buckets"])
     if chosen := _given(arguments, FeatureSettings.__dataclass_fields__):
         if "settings" not in parameters:
             raise SystemExit(f"{arguments.job} takes no feature options.")

@@ -102,7 +102,7 @@ def edges_by_variable(
 
 
 def count_in_cells(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and coarse ``_cell`` of non-null values, their ``rows``, ``total`` and ``highest``."""
+    """Per group and coarse ``_cell`` of values, their ``rows``, ``total`` and ``highest``."""
     cell = magnitude_cell(value, RESOLUTIONS[0]).alias("_cell")
     figures = F.count("*").alias("rows"), F.sum(value).alias("total"), F.max(value).alias("highest")
     return frame.where(F.isnotnull(value)).groupBy(*keys, cell).agg(*figures)
@@ -125,7 +125,9 @@ def condense(
     opened = materialize(join_on(cells, closed, on, "left_anti", match_nulls=True).select(on))
     rows = frame.withColumn("_cell", magnitude_cell(value, RESOLUTIONS[0]))
     inside = lookup(rows.where(F.isnotnull(value)), opened, on, "left_semi", value, True)
-    outside = lookup(cells, opened, on, "left_anti", match_nulls=True).select(*on, "highest", "rows")
+    outside = lookup(cells, opened, on, "left_anti", match_nulls=True).select(
+        *on, "highest", "rows"
+    )
     return inside.groupBy(*on, value).agg(F.count("*").alias("rows")).union(outside).drop("_cell")
 
 

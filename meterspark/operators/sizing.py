@@ -18,7 +18,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 def measured_once(measure: Callable[..., Figure], frame: DataFrame, *options: Hashable) -> Figure:
-    """Call ``measure(frame, *options)``, unless this scratch scope has done so for an equal plan."""
+    """Call ``measure(frame, *options)``, unless this scratch scope did so for an equal plan."""
     known = current_scope().figures.setdefault((measure, frame.semanticHash(), *options), [])
     for earlier, figure in known:
         if frame.sameSemantics(earlier):

@@ -194,7 +194,9 @@ class ForecastModel:
 
     def write(self, folder: Location) -> None:
         """Write the model's files straight into ``folder``."""
-        coefficients = {"inputs": INPUTS, "regressions": self.regressions, "mean": self.overall_mean}
+        coefficients = {
+            "inputs": INPUTS, "regressions": self.regressions, "mean": self.overall_mean
+        }
         (folder / "coefficients.json").write_json(coefficients)
         self.inputs.preparation.save((folder / "preparation").path)
         self.inputs.offsets.write.parquet((folder / "offsets").path)

@@ -78,7 +78,8 @@ def read_split(
     schemas.require_one_of("split", split, schemas.SPLITS)
     names = f"readings_{split}", "buildings", f"weather_{split}"
     readings, buildings, weather = [delivery(spark, source, name).rows() for name in names]
-    tables = decode_meter(readings.drop("folder")), merge_register(buildings), weather.drop("folder")
+    readings, weather = decode_meter(readings.drop("folder")), weather.drop("folder")
+    tables = readings, merge_register(buildings), weather
     return tuple(narrow(each, integers_only=True) for each in tables) if narrow_integers else tables
 
 
@@ -103,7 +104,7 @@ def store_table(
     name: str | None = None,
     shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Store a table's typed rows and rejected lines in ``folder``, unless they are there already."""
+    """Store a table's typed rows and rejected lines in ``folder``, unless they are there."""
     with Location.scratch_scope():
         files = delivery(folder.spark, source, table)
         return files.store(folder / (name or table), folder / "rejected" / table, shape)

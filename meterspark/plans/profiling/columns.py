@@ -32,7 +32,9 @@ def profile_columns(
         for name in bin_counts
     ]
     values = table.select(
-        F.inline(F.array(*pairs)), counted.alias("counted"), F.when(counted, F.col(target)).alias("y")
+        F.inline(F.array(*pairs)),
+        counted.alias("counted"),
+        F.when(counted, F.col(target)).alias("y"),
     )
     totals = materialize(
         values.groupBy("variable", "value").agg(

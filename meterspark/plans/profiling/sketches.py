@@ -81,7 +81,8 @@ def _heavy_hitters(values: DataFrame, count: int) -> DataFrame:
     """At most ``count`` values per type, among them all with a share of 2 / ``count`` or more."""
     sketch = F.expr(f"approx_top_k(meter_reading, {2 * count}, {10 * count})")
     groups = values.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
-    leaders = groups.groupBy("meter", "group").agg(sketch.alias("top")).select("meter", F.inline("top"))
+    merged = groups.groupBy("meter", "group").agg(sketch.alias("top"))
+    leaders = merged.select("meter", F.inline("top"))
     estimates = leaders.groupBy("meter", "item").agg(F.sum("count").alias("estimate"))
     place = F.row_number().over(Window.partitionBy("meter").orderBy(F.desc("estimate")))
     named = estimates.withColumn("place", place).where(F.col("place") <= count)

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.concurrency import for_each
+from meterspark.functions.meters import meter_type
 from meterspark.functions.timestamps import date_of, time_literal
 from meterspark.operators.joins import lookup
-from meterspark.operators.meters import add_building, decode_meter, is_faulty
+from meterspark.operators.meters import add_building, is_faulty
 from meterspark.operators.timeseries import find_flat_runs
 from meterspark.plans.quality import screening
 from meterspark.plans.quality.tagging import percentage, tag_with_rules
@@ -73,7 +74,9 @@ def _findings(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     def flat_run_days() -> DataFrame:
         values = readings.dropna(subset=["meter", "meter_reading"])
         runs = find_flat_runs(values, METER, "meter_reading", screening.MIN_FLAT_HOURS)
-        return runs.withColumn("dt", F.explode(F.sequence(date_of("run_start"), date_of("run_end"))))
+        return runs.withColumn(
+            "dt", F.explode(F.sequence(date_of("run_start"), date_of("run_end")))
+        )
 
     def spotty_days() -> DataFrame:
         spotty = materialize(screening.spotty_days(readings, buildings).select("site_id", "dt"))
@@ -82,8 +85,8 @@ def _findings(readings: DataFrame, buildings: DataFrame) -> DataFrame:
     def suspect_days() -> DataFrame:
         suspects = screening.intensity_ratios(readings, buildings).where("is_suspect")
         suspects = materialize(suspects.select("building_id", "meter_type"))
-        typed = decode_meter(days.withColumn("code", F.col("meter")))
-        return lookup(typed, suspects, suspects.columns, "left_semi").withColumnRenamed("code", "meter")
+        typed = days.withColumn("meter_type", meter_type())
+        return lookup(typed, suspects, suspects.columns, "left_semi")
 
     searches = {
         "flat_run": flat_run_days,

@@ -88,7 +88,9 @@ def high_days(readings: DataFrame, buildings: DataFrame, ratio: float = SUSPECT_
     """The meter-days whose mean per square foot is ``ratio`` times their type's median that day."""
     means = measured(readings).where(F.isnotnull("ts")).groupBy(*METER, date_of().alias("dt"))
     means = means.agg(F.avg("meter_reading").alias("mean"))
-    sized = add_building(means, buildings.where(F.col("square_feet") > 0), "square_feet", how="inner")
+    sized = add_building(
+        means, buildings.where(F.col("square_feet") > 0), "square_feet", how="inner"
+    )
     intensity = (F.col("mean") / F.col("square_feet")).alias("intensity")
     days = materialize(sized.select(*METER, "dt", intensity))
     norms = exact_quantiles(days, ["meter", "dt"], "intensity", {"norm": HALF})

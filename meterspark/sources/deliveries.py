@@ -80,7 +80,7 @@ class Delivery:
         return self.parse().where("usable").drop("line", "usable")
 
     def rejected(self, unusable: DataFrame | None = None) -> DataFrame:
-        """The ``unusable`` lines, by default all, that are neither empty nor their file's header."""
+        """The ``unusable`` lines, by default all, that are neither empty nor a header."""
         unusable = self.parse().where(~F.col("usable")) if unusable is None else unusable
         # A header holds names where values belong, so it is among the unusable lines, once.
         lines = unusable.select("folder", "line").exceptAll(self.headers.select("folder", "line"))
@@ -113,7 +113,7 @@ class Delivery:
 
 
 def is_archive(source: Source) -> bool:
-    """Whether ``source`` names ``.parquet`` tables in which deliveries are archived line by line."""
+    """Whether ``source`` names ``.parquet`` tables that archive deliveries line by line."""
     paths = _as_list(source)
     return bool(paths) and all(path.rstrip("/").endswith(".parquet") for path in paths)
 

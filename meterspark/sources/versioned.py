@@ -144,7 +144,7 @@ class VersionedTable:
             self._commit(self._read(merged), None, {**stored, **kept})
 
     def expire(self, keep_versions: int = 1) -> None:
-        """Remove what this object has written and the last ``keep_versions`` versions don't read."""
+        """Remove what this object wrote and the last ``keep_versions`` versions don't read."""
         oldest = self.version() - max(keep_versions, 1) + 1
         if not self._folder(oldest).exists():
             return

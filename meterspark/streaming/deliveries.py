@@ -79,7 +79,7 @@ class DeliveryLoader(StreamJob):
         else:
             return
         wanted = F.col("file_name").isin([name for name, _ in DELIVERED_FILES.values()])
-        lines, new_headers = materialize(lines.where(wanted)), materialize(new_headers.where(wanted))
+        lines, new_headers = (materialize(each.where(wanted)) for each in (lines, new_headers))
         headers = self.headers.read().unionByName(new_headers)
         released = lookup(self.waiting.read(), new_headers.select(FILE), FILE, "left_semi", "line")
         ready = lookup(lines, headers.select(FILE), FILE, "left_semi", "line").unionByName(released)
@@ -101,7 +101,9 @@ def _parsed(lines: DataFrame, headers: DataFrame, table: str) -> DataFrame:
     own = F.col("file_name") == file_name
     table_name, _, split = table.partition("_")
     labels = {"file_name": file_name, "table_name": table_name, "split": split}
-    parsed = decode_meter(Delivery(file_name, file_format, lines.where(own), headers.where(own)).parse())
+    parsed = decode_meter(
+        Delivery(file_name, file_format, lines.where(own), headers.where(own)).parse()
+    )
     stored = materialize(parsed.withColumn("line", F.when(~F.col("usable"), F.col("line"))))
     return stored.withColumns({name: F.lit(label) for name, label in labels.items()})
 

@@ -1,8 +1,8 @@
 """The streaming jobs over a data folder.
 
 Each takes in the files that have arrived since its last run on the same ``output`` folder, then
-stops and returns its stored table. To keep one running, call ``start`` on its class. ``layout`` takes
-the ``period`` and ``buckets`` of that class; a later run must name the same ones.
+stops and returns its stored table. To keep one running, call ``start`` on its class. ``layout``
+takes the ``period`` and ``buckets`` of that class; a later run must name the same ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -74,7 +74,9 @@ class EnrichedUpdates(OncePerUpdate):
         self, output: Location, buildings: DataFrame, weather: DataFrame, period: str = "month"
     ):
         self.buildings = buildings
-        self.hourly = VersionedTable(output / "hourly_weather", HOURLY_WEATHER, Layout("ts", period))
+        self.hourly = VersionedTable(
+            output / "hourly_weather", HOURLY_WEATHER, Layout("ts", period)
+        )
         if not self.hourly.has_batch(0):
             self.hourly.append(hourly_weather(weather), batch=0)
         self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly.read()))

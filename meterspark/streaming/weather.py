@@ -108,7 +108,9 @@ class FilledWeather(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         reports = materialize(rows.where(is_on_the_hour()))
-        spans = reports.groupBy(*SITE).agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+        spans = reports.groupBy(*SITE).agg(
+            F.min("ts").alias("earliest"), F.max("ts").alias("latest")
+        )
         # The hours go first: as long as they are missing, the ends are those before this batch.
         if not self.hours.has_batch(batch):
             settled = spans.join(self.ends.read_beside(reports), SITE, "left").select(
@@ -124,7 +126,9 @@ class FilledWeather(StreamJob):
     def _changed_hours(self, reports: DataFrame, settled: DataFrame) -> DataFrame:
         """The hours from each site's ``settled`` one on that the reports add or alter."""
         first_day = settled.agg(F.min(date_of("settled")).cast("string")).first()[0]
-        buckets = {row[0] for row in settled.select(self.hours.layout.bucket()).distinct().collect()}
+        buckets = {
+            row[0] for row in settled.select(self.hours.layout.bucket()).distinct().collect()
+        }
         names = [name for name in self.hours.sizes() if name.rpartition("_")[2] in buckets]
         stored = self.hours.read(names, F.col("_day") >= date_of(F.lit(first_day))).drop("batch")
         ts = F.col("ts")

@@ -98,7 +98,10 @@ def records_read(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in filter(tracker.getStageInfo, stages))
+    return sum(
+        store.lastStageAttempt(stage).inputRecords()
+        for stage in filter(tracker.getStageInfo, stages)
+    )
 
 
 def connect(data_dir):

@@ -70,7 +70,9 @@ def test_a_large_file_is_read_in_splits_under_its_one_header(spark, tmp_path, se
 
 
 def test_each_line_is_read_once_for_rows_and_rejects_together(spark, tmp_path):
-    (tmp_path / "train.csv").write_text("\n".join(["building_id", "junk", *map(str, range(20_000))]))
+    (tmp_path / "train.csv").write_text(
+        "\n".join(["building_id", "junk", *map(str, range(20_000))])
+    )
     arguments = spark, str(tmp_path), "train", str(tmp_path / "out")
     assert records_read(spark, lambda: loading.load_reading_files(*arguments)) < 20_050
     assert pq.read_table(tmp_path / "out/rejected/readings_train")["line"].to_pylist() == ["junk"]

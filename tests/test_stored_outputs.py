@@ -155,7 +155,9 @@ def test_the_matrix_follows_the_options_of_the_command_line(shared_session, odd_
     options = "--lagged wind_speed --lag-hours 1 --skip precipitation_band --faulty 7:steam"
     paths = "--data", odd_dir, "--output", str(tmp_path)
     main(["run", "model_matrix", *paths, *options.split(), "--narrow-integers"])
-    train, holdout, test = [pq.read_table(tmp_path / f"matrix_{n}") for n in ("train", "holdout", "test")]
+    train, holdout, test = [
+        pq.read_table(tmp_path / f"matrix_{n}") for n in ("train", "holdout", "test")
+    ]
     assert train.schema.types == holdout.schema.types == test.schema.types
     assert [name for name in train.column_names if "_code" in name or "_lag_" in name] == [
         *["building_id_code", "site_id_code", "primary_use_code", "wind_speed_lag_1"]

@@ -141,4 +141,6 @@ def test_delivery_folders_are_loaded_once_as_they_arrive(spark, odd_dir, tmp_pat
     tables = DeliveryLoader(Location(spark, output)).outputs
     for name in ("readings", "buildings", "weather"):
         assert_same_rows(tables[name].read(), stated(f"load_{name}", odd_dir))
-    assert_same_rows(tables["rejected"].read(), stated("rejected_lines", odd_dir).drop("table_name"))
+    assert_same_rows(
+        tables["rejected"].read(), stated("rejected_lines", odd_dir).drop("table_name")
+    )
