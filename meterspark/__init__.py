@@ -1,3 +1,3 @@
 """Clean, enrich, profile and forecast hourly meter and weather data on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
