@@ -156,8 +156,11 @@ class Location:
             draft.move_to(self)
 
     def ensure(self, write: Callable[["Location"], None]) -> None:
-        """Have ``write`` make this folder, unless a run on the same inputs has finished it."""
-        if not self.exists():
+        """Have ``write`` make this folder, unless a run on the same inputs has finished it.
+
+        Without an ``origin`` the inputs cannot be compared, so any existing folder is refused.
+        """
+        if self.origin is None or not self.exists():
             with Location.scratch_scope(), self.publishing() as draft:
                 write(draft)
                 (draft / ORIGIN_FILE).write_json(self.origin)
@@ -236,11 +239,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns as a scratch table, and remove the ones it made on the way."""
-    table = Location.scratch(spark) / "rows"
+    outer = current_scope()
     with Location.scratch_scope():
-        frame = build()
-        frame.write.parquet(table.path)
-    return table.read_table(frame.schema)
+        result = build()
+        if not result.isLocal():
+            result = materialize(result)
+            outer.folders.append(current_scope().folders.pop())
+    return result
 
 
 def summary_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

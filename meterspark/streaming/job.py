@@ -1,6 +1,7 @@
 """What the streaming jobs share: running in micro-batches, each taking effect exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,10 @@ class StreamJob(ABC):
         self.tables.append(VersionedTable(self.output / name, schema, **options))
         return self.tables[-1]
 
+    def fixed(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is built when the job first starts, and stays as it is from then on."""
+        return Location(self.output.spark, (self.output / name).path, "first start").stage(build)
+
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the tables up to date with ``rows``, unless they already hold this batch."""

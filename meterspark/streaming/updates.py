@@ -79,10 +79,10 @@ class EnrichedUpdates(OncePerUpdate):
         )
         if not self.hourly.has_batch(0):
             self.hourly.append(hourly_weather(weather), batch=0)
-        self.offsets = (output / "site_offsets").stage(lambda: clock_offsets(self.hourly.read()))
         looked_up = [*buildings.drop("building_id").schema, *HOURLY_WEATHER[len(SITE_HOUR) :]]
         schema = StructType([*DECODED_UPDATES, *looked_up, *LOCAL_TIME])
         super().__init__(output, "enriched_updates", schema, period)
+        self.offsets = self.fixed("site_offsets", lambda: clock_offsets(self.hourly.read()))
 
     def derive(self, updates: DataFrame) -> DataFrame:
         register = needed_rows(self.buildings, updates, ["building_id"])
@@ -99,8 +99,8 @@ class ReadingAlerts(OncePerUpdate):
             bounds = tukey_fences(history.where(F.isnotnull("meter")), METER, "meter_reading")
             return bounds.select(*METER, "lower_fence", "upper_fence")
 
-        self.fences = (output / "fences").stage(fences)
         super().__init__(output, "alerts", ALERTS, period)
+        self.fences = self.fixed("fences", fences)
 
     def derive(self, updates: DataFrame) -> DataFrame:
         fences = needed_rows(self.fences, updates, METER)

@@ -36,7 +36,7 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
 
 
 def test_a_finished_stage_is_not_built_again(spark, tmp_path):
-    stage = Location(spark, tmp_path) / "stage"
+    stage = Location(spark, tmp_path, origin="some inputs") / "stage"
     stage.stage(lambda: spark.range(3))
     assert stage.stage(lambda: pytest.fail("built twice")).count() == 3
 
@@ -55,9 +55,12 @@ def test_a_stage_refuses_other_files_and_other_settings(spark, tmp_path, name, l
         run(lags)
 
 
-def test_a_folder_that_is_no_stage_is_not_taken_for_one(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Location(spark, tmp_path).stage(lambda: spark.range(1))
+def test_a_folder_of_unknown_origin_is_never_reused(spark, tmp_path):
+    unnamed = Location(spark, tmp_path / "stage")
+    unnamed.stage(lambda: spark.range(1))
+    for folder in (unnamed, Location(spark, tmp_path, origin="some inputs")):
+        with pytest.raises(FileExistsError):
+            folder.stage(lambda: spark.range(2))
 
 
 def test_a_summary_keeps_nothing_but_its_result(spark):
