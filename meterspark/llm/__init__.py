@@ -1,6 +1,6 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, score and pack.
 
-Documents are rows with a ``doc_id`` and a ``text``; pages have a ``page_id``, ``url`` and ``html``.
+Documents have an integer ``doc_id`` and a ``text``; pages have a ``page_id``, ``url`` and ``html``.
 Unless an operator says otherwise, a null text is an empty one, a row with a null or repeated id is
 a row like any other, further columns are ignored or passed through, and an empty table stays empty.
 """

@@ -29,13 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = steps.pop() if steps else edges.select("a", "b").toDF("node", "component")
     for names in reversed(steps):
-        later = lookup(names, components.toDF("component", "final"), ["component"], "left", "node")
-        components = materialize(
-            later.select("node", F.coalesce("final", "component").alias("component"))
-        )
+        components = relabelled(names, components)
     return components
 
 
+def relabelled(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """Rename those ``components`` that are themselves nodes of the stored ``merges``."""
+    later = lookup(components, merges.toDF("component", "merged"), ["component"], "left", "node")
+    return materialize(later.select("node", F.coalesce("merged", "component").alias("component")))
+
+
 def undirected(pairs: DataFrame) -> DataFrame:
     """The distinct pairs ``a, b`` of different nodes, with the smaller one first."""
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

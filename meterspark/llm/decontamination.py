@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.llm.batches import as_lists, chunks
-from meterspark.llm.expressions import ROW_KEY, match_rows, or_empty, row_key
+from meterspark.llm.expressions import ROW_KEY, match_rows, row_key, valid_text
 from meterspark.llm.templates import LITERAL, NAME, Words
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import materialize, materialize_result
@@ -86,7 +86,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 rows = rows.append_column("kinds", _gather(words.kinds, starts[fits], width))
                 yield rows.append_column("item_words", pa.array(total[fits]))
 
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
     windows = items.withColumn("item", F.xxhash64("text")).mapInArrow(
         cut, f"item_id long, item long, {WINDOW_FIELDS}, kinds array<byte>, item_words long"
     )
@@ -108,7 +108,7 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 fits = place + width <= total
                 yield _window_rows(chunk, words, templates[fits], starts[fits], width)
 
-    keyed = docs.select(*row_key(), or_empty("text"))
+    keyed = docs.select(*row_key(), valid_text())
     return keyed.mapInArrow(scan, f"doc_id long, digest binary, {WINDOW_FIELDS}")
 
 

@@ -16,6 +16,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def valid_text() -> Column:
+    """The ``text`` as Arrow needs it: never null, and with any broken UTF-8 replaced."""
+    return F.make_valid_utf8(or_empty("text")).alias("text")
+
+
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY`` for a table of documents."""
     digest = F.unhex(F.md5(or_empty("text")))

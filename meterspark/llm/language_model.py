@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.llm.batches import as_lists, chunks, offsets, split_words
-from meterspark.llm.expressions import or_empty
+from meterspark.llm.expressions import valid_text
 from meterspark.llm.hmm import HiddenMarkovModel, Lockstep, unstacked
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import materialize, materialize_result
@@ -65,7 +65,7 @@ class Vocabulary:
         """Count every word of ``docs``. ``common_words`` affects only the cost, never a score."""
         if not 0 <= own_symbols <= min(common_words, np.iinfo(SYMBOL_TYPE).max - END):
             raise ValueError("There must be fewer symbols than common words, and than 2**16.")
-        texts = docs.select(or_empty("text"))
+        texts = docs.select(valid_text())
         partial = texts.mapInArrow(_count_words, "word string, count long, shape int")
         table = materialize(partial.groupBy("word", "shape").agg(F.sum("count").alias("count")))
 
@@ -106,7 +106,7 @@ class Vocabulary:
                 kept = {name: chunk[name] for name in chunk.schema.names if name != "text"}
                 yield pa.record_batch(kept | _encode(chunk["text"], shared.value, ends))
 
-        texts = docs.select(*carried.columns, or_empty("text"))
+        texts = docs.select(*carried.columns, valid_text())
         return texts.mapInArrow(convert, f"{carried.schema.toDDL()}, {added}")
 
 

@@ -31,10 +31,10 @@ from meterspark.llm.batches import (
     unroll,
     window_hashes,
 )
-from meterspark.llm.components import connected_components, undirected
+from meterspark.llm.components import connected_components, relabelled, undirected
 from meterspark.llm.darts import signature
-from meterspark.llm.expressions import ROW_KEY, match_rows, or_empty, row_key
-from meterspark.llm.similar_sets import bridging_pairs, confirm
+from meterspark.llm.expressions import ROW_KEY, match_rows, row_key, valid_text
+from meterspark.llm.similar_sets import confirm, join_similar, parity_bits
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import materialize, materialize_result
 
@@ -99,15 +99,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key with the id, the size and the leading row's digest of its class."""
-    keyed = docs.select(*row_key(), or_empty("text"))
+    keyed = docs.select(*row_key(), valid_text())
     rows = materialize(_bucket_keys(keyed, similarity))
     distinct = rows.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("keys").alias("keys")
     )
     texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    links = materialize_result(docs.sparkSession, lambda: _links(keyed, texts, similarity))
+    components = materialize_result(docs.sparkSession, lambda: _connect(keyed, texts, similarity))
 
-    named = lookup(texts.drop("keys"), connected_components(links), ["node"])
+    named = lookup(texts.drop("keys"), components, ["node"])
     grouped = named.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     leading = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
@@ -126,8 +126,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed pairs of nodes that connect all similar texts which share a bucket."""
+def _connect(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of each ``node`` that shares a bucket with another."""
     entries = texts.select("node", F.explode("keys").alias("key"))
     sizes = materialize(entries.groupBy("key").count().where(F.col("count") > 1))
     crowded = F.col("count") > similarity.small_bucket
@@ -141,14 +141,14 @@ def _links(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     found = found.select("node", "text").dropDuplicates(["node"])
     sets = materialize(_item_sets(found, similarity))
 
-    spokes = materialize(_spokes(shared.where(crowded)))
-    tied = materialize(confirm(spokes, sets, similarity.threshold))
-    families = lookup(spokes.select("a"), tied, ["a"]).select(
-        F.col("a").alias("node"), F.coalesce("b", "a").alias("family")
+    pairs = undirected(_neighbours(shared.where(~crowded)).union(_spokes(shared.where(crowded))))
+    links = materialize(confirm(materialize(pairs), sets, similarity.threshold))
+    alone = sets.select("node", F.col("node").alias("component"))
+    in_crowds = materialize(shared.where(crowded).select("node").distinct())
+    crowds = lookup(sets, in_crowds, ["node"], "left_semi")
+    return join_similar(
+        relabelled(alone, connected_components(links)), crowds, similarity.threshold
     )
-    crowds = lookup(sets, materialize(families), ["node"], "inner")
-    pairs = _neighbours(shared.where(~crowded)).union(bridging_pairs(crowds, similarity.threshold))
-    return confirm(materialize(pairs), sets, similarity.threshold).union(tied)
 
 
 def _neighbours(small_buckets: DataFrame) -> DataFrame:
@@ -157,18 +157,19 @@ def _neighbours(small_buckets: DataFrame) -> DataFrame:
     buckets = small_buckets.groupBy("key").agg(
         F.collect_list(in_no_crowd).alias("a"), F.collect_list("node").alias("b")
     )
-    return undirected(buckets.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")))
+    return buckets.select(F.explode("a").alias("a"), "b").withColumn("b", F.explode("b"))
 
 
 def _spokes(crowded_buckets: DataFrame) -> DataFrame:
-    """Pair each crowded text ``a`` with the most central text ``b`` in any of its buckets."""
+    """Pair each crowded text ``a`` with the text ``b`` that is central in most of its buckets."""
     best = F.max(F.struct("centrality", "node"))
     hubs = crowded_buckets.groupBy("key").agg(
         best["centrality"].alias("hub_centrality"), best["node"].alias("hub")
     )
     offers = lookup(crowded_buckets, materialize(hubs), ["key"], "inner", spread_by="node")
-    chosen = F.max(F.struct("hub_centrality", "hub"))["hub"]
-    return offers.groupBy(F.col("node").alias("a")).agg(chosen.alias("b"))
+    votes = offers.where(F.col("hub") != F.col("node")).groupBy("node", "hub", "hub_centrality")
+    chosen = F.max(F.struct("count", "hub_centrality", "hub"))["hub"]
+    return votes.count().groupBy(F.col("node").alias("a")).agg(chosen.alias("b"))
 
 
 def _bucket_keys(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,9 +197,10 @@ def _item_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for chunk in chunks(batches):
             sets = [expand(*each) for each in _shingles(chunk["text"], similarity)]
             items = as_lists(np.concatenate(sets), offsets([len(each) for each in sets]))
-            yield pa.record_batch({"node": chunk["node"], "items": items})
+            parities = [parity_bits(each) for each in sets]
+            yield pa.record_batch({"node": chunk["node"], "items": items, "parity": parities})
 
-    return texts.mapInArrow(convert, "node long, items array<long>")
+    return texts.mapInArrow(convert, "node long, items array<long>, parity array<long>")
 
 
 def _shingles(texts: pa.Array, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,56 +1,92 @@
-"""Exact Jaccard comparisons between stored sets, given as rows of ``node, items``."""
+"""Exact Jaccard comparisons between stored sets, given as rows of ``node, items, parity``."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterspark.llm.components import undirected
+from meterspark.llm.components import connected_components, relabelled
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import materialize
 
 # Keeps a similarity that equals the threshold from being lost to rounding.
 SLACK = 1e-6
+PARITY_WORDS = 16
+
+
+def parity_bits(items: np.ndarray) -> np.ndarray:
+    """Let each item flip one bit. Two sets differ in at least as many items as bits."""
+    flips = np.bincount(items % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Keep the stored ``pairs`` of nodes ``a, b`` whose sets are at least ``threshold`` similar."""
+    joined = pairs
     for end, other in ("ba", "ab"):
         side = sets.select(F.col("node").alias(end), F.col("items").alias(f"items_{end}"))
-        pairs = lookup(pairs, side, [end], "inner", spread_by=other)
+        joined = lookup(joined, side, [end], "inner", spread_by=other)
     shared = F.size(F.array_intersect("items_a", "items_b"))
     needed = threshold / (1 + threshold) * (F.size("items_a") + F.size("items_b"))
-    return pairs.where(shared + SLACK >= needed).select("a", "b")
+    return joined.where(shared + SLACK >= needed).select(*pairs.columns)
 
 
-def bridging_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a, b`` that include all similar sets with different values of a ``family`` column.
+def join_similar(components: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Merge stored ``components`` (``node, component``) wherever two of ``sets`` are similar.
 
     This is a prefix filter with positions. With each set's items in order of rarity, two similar
-    sets must share an item so early that enough of both is left. Sets that only share common items
-    never meet, and an item's largest family is not paired with itself, so neither boilerplate nor
-    a large family of near copies is expanded into its pairs.
+    sets must share an item so early that enough of both is left. So sets that share only common
+    items never meet, and neither do those of one component. Each set first tries just its most
+    promising partner, and only what that leaves apart is compared in full.
     """
     postings = materialize(_prefixes(sets, threshold))
-    families = postings.groupBy("item", "family").agg(
+    parities = materialize(sets.select("node", "parity"))
+    pair = ["a", "b", "component_a", "component_b"]
+    for is_last in (False, True):
+        offers = _candidates(postings, components, parities, threshold)
+        closest = F.min(F.struct("distance", *pair)).alias("best")
+        pairs = offers.groupBy(["a", "b"] if is_last else ["a"]).agg(closest).select("best.*")
+        pairs = materialize(pairs.select(pair))
+        if pairs.isEmpty():
+            break
+        links = confirm(pairs, sets, threshold).select(pair[2:]).toDF("a", "b")
+        components = relabelled(components, connected_components(materialize(links)))
+    return components
+
+
+def _candidates(
+    postings: DataFrame, components: DataFrame, parities: DataFrame, threshold: float
+) -> DataFrame:
+    """Sets of different components that meet at an item and may, by their parities, be similar."""
+    postings = lookup(postings, components, ["node"], "inner")
+    groups = postings.groupBy("item", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size")
     )
-    items = families.groupBy("item").agg(
-        F.max_by("family", "members").alias("largest"),
+    items = groups.groupBy("item").agg(
+        F.max_by("component", "members").alias("largest"),
         F.min("size").alias("least_size"),
-        F.count("*").alias("families"),
+        F.count("*").alias("components"),
     )
-    contested = materialize(items.where(F.col("families") > 1).drop("families"))
+    contested = materialize(items.where(F.col("components") > 1).drop("components"))
     in_reach = F.col("least_size") <= F.col("reach")
-    postings = materialize(lookup(postings, contested, ["item"], "inner", "node", where=in_reach))
+    postings = lookup(postings, contested, ["item"], "inner", "node", where=in_reach)
+    postings = materialize(lookup(postings, parities, ["node"], "inner"))
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        names = "component", "largest", "size", "reach", "parity"
+        return rows.select("item", "node", *names).toDF("item", end, *[f"{n}_{end}" for n in names])
 
-    others = [F.col(name).alias(f"other_{name}") for name in ("node", "family", "size", "reach")]
-    outsiders = postings.where(F.col("family") != F.col("largest")).select("item", *others)
+    words = [F.col("parity_a")[n].bitwiseXOR(F.col("parity_b")[n]) for n in range(PARITY_WORDS)]
+    distance, sizes = sum(map(F.bit_count, words)), F.col("size_a") + F.col("size_b")
+    other = F.col("component_b")
     possible = (
-        ((F.col("family") == F.col("largest")) | (F.col("family") < F.col("other_family")))
-        & (F.col("size") <= F.col("other_reach"))
-        & (F.col("other_size") <= F.col("reach"))
+        ((other == F.col("largest_b")) | (other < F.col("component_a")))
+        & (F.col("size_a") <= F.col("reach_b"))
+        & (F.col("size_b") <= F.col("reach_a"))
+        & (distance <= (1 - threshold) / (1 + threshold) * sizes + SLACK)
     )
-    met = lookup(postings, outsiders, ["item"], "inner", spread_by="node", where=possible)
-    return undirected(met.select(F.col("node").alias("a"), F.col("other_node").alias("b")))
+    outsiders = side(postings.where(F.col("component") != F.col("largest")), "a")
+    met = lookup(side(postings, "b"), outsiders, ["item"], "inner", spread_by="b", where=possible)
+    return met.withColumn("distance", distance)
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -58,9 +94,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``reach`` is the largest size that the other set can have in that case.
     """
-    items = sets.select(
-        "node", "family", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
+    items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("item"))
     counts = materialize(items.groupBy("item").count().where(F.col("count") > 1))
     shared = lookup(items, counts, ["item"], "inner", spread_by="node")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "item"))

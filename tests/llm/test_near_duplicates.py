@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from meterspark.llm import near_duplicates
+from meterspark.llm import near_duplicates, similar_sets
 from meterspark.llm.components import connected_components
 from meterspark.llm.darts import signature
 from meterspark.llm.near_duplicates import Similarity, drop_near_duplicates, find_classes
@@ -65,19 +65,26 @@ def test_families_chains_boilerplate_and_odd_texts_get_the_exact_classes(spark):
     assert tuples(find_classes(documents(spark, rows))) == classes_by_all_pairs(rows)
 
 
-def test_a_large_family_and_shared_passages_are_not_expanded_into_pairs(spark, monkeypatch):
-    compared, confirm = [], near_duplicates.confirm
+def test_large_families_and_shared_passages_are_not_expanded_into_pairs(spark, monkeypatch):
+    compared, confirm = [], similar_sets.confirm
 
     def counting(pairs, *others):
         compared.append(pairs.count())
         return confirm(pairs, *others)
 
-    monkeypatch.setattr(near_duplicates, "confirm", counting)
-    texts = [edited(prose("base"), {n % 120}, f"{n}") for n in range(1000)]
-    texts += [f"{prose('passage', 80)} {prose(n, 40)}" for n in range(1000)]
-    classes = find_classes(documents(spark, enumerate(texts)))
-    assert Counter(row.class_size for row in classes.collect()) == {1000: 1000, 1: 1000}
-    assert sum(compared) < 2 * len(texts)
+    for module in (near_duplicates, similar_sets):
+        monkeypatch.setattr(module, "confirm", counting)
+    # Three families of which two are just similar, and one around the threshold without its centre.
+    bases = prose("base"), edited(prose("base"), {30, 60}), f"{prose('base', 95)} {prose(0, 25)}"
+    texts = [edited(base, {n % 120}, f"{n}") for base in bases for n in range(300)]
+    rng = random.Random(0)
+    texts += [
+        edited(prose(1, 100), rng.sample(range(4, 96), 1 + n % 2), f"{n}") for n in range(400)
+    ]
+    texts += [f"{prose('passage', 80)} {prose(n, 40)}" for n in range(400)]
+    rows = list(enumerate(texts))
+    assert tuples(find_classes(documents(spark, rows))) == classes_by_all_pairs(rows)
+    assert sum(compared) < 3 * len(texts)
 
 
 def test_repeats_count_only_if_weighted(spark, without_broadcasts):
