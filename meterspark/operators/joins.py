@@ -29,6 +29,7 @@ def lookup(
     spread_by: str | Column | None = None,
     match_nulls: bool = False,
     where: Column | None = None,
+    fact_count: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``facts`` that agree with it ``on`` the keys.
 
@@ -37,7 +38,8 @@ def lookup(
     a null key, are dealt out to several tasks by their value of ``spread_by``. Leave that out for
     keys that spread by themselves; adaptive execution splits what skew remains.
 
-    ``match_nulls`` makes null keys equal, and ``where`` is a further condition for a match.
+    ``match_nulls`` makes null keys equal, and ``where`` is a further condition for a match. Hot
+    keys are found from a sample of the facts, unless the table has their ``fact_count``.
     """
     spark, keys = facts.sparkSession, list(on)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,7 +47,11 @@ def lookup(
     if size <= broadcast_limit(spark):
         return join_on(facts, F.broadcast(table), keys, how, match_nulls, where)
     if spread_by is not None:
-        facts, table = _salted(facts, table, keys, spread_by, partitions, match_nulls)
+        salts = _salt_count(facts, table, keys, partitions, fact_count)
+        # A null key that matches nothing needs no counterpart, wherever it goes.
+        choices = salts if match_nulls else F.when(all_present(keys), salts).otherwise(partitions)
+        facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), choices))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     strategy = "shuffle_hash" if size <= partitions * MAX_HASH_BYTES_PER_TASK else "merge"
     return join_on(facts, table.hint(strategy), keys, how, match_nulls, where).drop("_salt")
@@ -82,36 +88,29 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def _hot_keys(key_hashes: DataFrame, partitions: int) -> dict[int, list[int]]:
-    """The keys with more than a partition's share of a sample, by the number of salts they get.
+def _salt_count(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], partitions: int, fact_count: str | None
+) -> Column:
+    """Among how many tasks the facts of a row's key are shared."""
+    # Equal keys hash alike only if their types agree.
+    key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
+    if fact_count:
+        seen = table.select(key, fact_count)
+    else:
+        seen = facts.select(key, F.lit(1)).sample(HOT_KEY_SAMPLE, seed=0)
+    hot = measured_once(_hot_keys, seen.toDF("key", "rows"), partitions)
+    return F.coalesce(*[F.when(key.isin(hot[salts]), salts) for salts in hot], F.lit(1))
+
+
+def _hot_keys(seen: DataFrame, partitions: int) -> dict[int, list[int]]:
+    """The keys with more than a partition's share of the rows, by the number of salts they get.
 
     There cannot be more such keys than partitions. A miss costs time, never a row.
     """
-    counts = key_hashes.sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    counts = seen.rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = dict(counts.orderBy(F.desc("rows")).take(partitions + 1))
     total, hot = largest.pop(None, 0), defaultdict(list)
     for key, count in largest.items():
         if count >= MIN_SAMPLED_ROWS and (shares := count * partitions / total) > 1:
             hot[4 * 2 ** math.ceil(math.log2(shares))].append(key)
     return dict(hot)
-
-
-def _salted(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str | Column,
-    partitions: int,
-    match_nulls: bool,
-) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of that key's salts, and the table's rows of the key all."""
-    # Equal keys hash alike only if their types agree.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot = measured_once(_hot_keys, facts.select(key_hash.alias("key")), partitions)
-    salts = F.coalesce(*[F.when(key_hash.isin(hot[count]), count) for count in hot], F.lit(1))
-    # A null key that matches nothing needs no counterpart, wherever it goes.
-    choices = salts if match_nulls else F.when(all_present(keys), salts).otherwise(partitions)
-    return (
-        facts.withColumn("_salt", F.pmod(F.hash(spread_by), choices)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
