@@ -133,7 +133,7 @@ def _connect(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     crowded = F.col("count") > similarity.small_bucket
     # Null outside all crowds, and highest for the text that a family's other members vary.
     centrality = F.sum(F.when(crowded, F.col("count"))).over(Window.partitionBy("node"))
-    shared = lookup(entries, sizes, ["key"], "inner", spread_by="node")
+    shared = lookup(entries, sizes, ["key"], "inner", spread_by="node", fact_count="count")
     shared = materialize(shared.withColumn("centrality", centrality))
 
     candidates = texts.select("node", *ROW_KEY).join(shared.select("node"), "node", "left_semi")

@@ -96,7 +96,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """
     items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("item"))
     counts = materialize(items.groupBy("item").count().where(F.col("count") > 1))
-    shared = lookup(items, counts, ["item"], "inner", spread_by="node")
+    shared = lookup(items, counts, ["item"], "inner", spread_by="node", fact_count="count")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "item"))
     reaching = shared.withColumn("reach", left * (1 + 1 / threshold) - F.col("size") + SLACK)
     return reaching.where(F.col("reach") >= threshold * F.col("size")).drop("count")
