@@ -14,7 +14,7 @@ from meterspark.llm.packing import pack
 from meterspark.llm.pii import redact
 from meterspark.llm.quality_rules import filter_documents
 from meterspark.llm.queries import SEQUENCE_TOKENS, read_table, table_path, token_pieces
-from meterspark.sources.storage import Location, materialize_result
+from meterspark.sources.storage import Location
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     With an ``output`` folder those results stay, and a run that was stopped resumes from them
     as long as the input files are unchanged.
     """
-
-    def apply_stages() -> DataFrame:
-        inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
-        folder = Location.output(spark, output, inputs)
-        docs = read_table(spark, sf_dir, "documents")
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    lasting, docs = Location.output(spark, output, inputs), read_table(spark, sf_dir, "documents")
+    with Location.scratch_scope():
+        passing = lasting if output else Location.scratch(spark)
         for name, stage in STAGES:
+            folder = lasting if stage is packing else passing
             docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
-        return docs
-
-    return apply_stages() if output else materialize_result(spark, apply_stages)
+    return docs

@@ -7,7 +7,7 @@ PRIOR_RELIABILITY, PRIOR_VOTES = 0.8, 20.0
 # Each labeler is assumed better than chance, which also tells the two classes apart.
 RELIABILITY_RANGE = 0.6, 0.99
 PENALTY = 0.05
-TOLERANCE = 1e-9
+TOLERANCE = 1e-6
 
 
 def log_odds(probability: np.ndarray) -> np.ndarray:
