@@ -63,7 +63,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, keep_versions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, keep_versions=keep_versions).awaitTermination()
         return self.result()

@@ -204,3 +204,9 @@ def test_narrowed_tables_keep_their_values(spark, data_dir, tmp_path):
         for _, column, low, high, kind in (row for row in report if row.table_name == name):
             values = original[column].drop_null().to_numpy()
             assert (low, high, kind) == (values.min(), values.max(), dict(stored.dtypes)[column])
+
+
+def test_a_split_can_be_read_with_narrow_integers(spark, deliveries):
+    readings, _, _ = loading.read_split(spark, deliveries, "train", narrow_integers=True)
+    kinds = dict(readings.dtypes)
+    assert (kinds["building_id"], kinds["meter_reading"]) == ("smallint", "double")

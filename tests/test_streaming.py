@@ -9,6 +9,7 @@ import pytest
 from meterspark.schemas import BUILDINGS, READINGS_TRAIN, READING_UPDATES, TABLES, WEATHER
 from meterspark.sources.storage import Location
 from meterspark.sources.tables import Tables
+from meterspark.sources.versioned import MAX_RUNS
 from meterspark.streaming import queries
 from meterspark.streaming.deliveries import DeliveryLoader, load_new_deliveries
 from meterspark.streaming.readings import LatestReadings
@@ -144,3 +145,17 @@ def test_delivery_folders_are_loaded_once_as_they_arrive(spark, odd_dir, tmp_pat
     assert_same_rows(
         tables["rejected"].read(), stated("rejected_lines", odd_dir).drop("table_name")
     )
+
+
+def test_a_stream_compacts_and_expires_its_own_files(spark, tmp_path):
+    for number in range(3 * MAX_RUNS):
+        update = number, at(99), number % 2, 0, at(number), 1.0
+        write_rows(
+            tmp_path / f"reading_updates.parquet/{number}.parquet", [update], READING_UPDATES
+        )
+    job = LatestReadings(Location(spark, tmp_path / "output"), buckets=1)
+    stream = Tables(spark, str(tmp_path)).stream("reading_updates", max_batch_bytes=1)
+    latest = job.catch_up(stream, keep_versions=1).select("update_id")
+    assert tuples(latest) == [(3 * MAX_RUNS - 2,), (3 * MAX_RUNS - 1,)]
+    assert job.latest.has_batch(3 * MAX_RUNS - 1)
+    assert len(list((tmp_path / "output").rglob("part-*.parquet"))) <= MAX_RUNS
