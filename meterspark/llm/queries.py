@@ -34,6 +34,9 @@ URL_RULES = (
 SEQUENCE_TOKENS = 2048
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 0
+LISTED_FIELDS = """
+record_id record_type concurrent_to refers_to payload payload_bytes payload_digest problem
+""".split()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -145,14 +148,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the pages as web archives, each payload once, and list what reads back from them."""
-    folder = Location.output(spark, output) / "archives"
+    folder = Location.output(spark, output, [table_path(data_dir, "pages")]) / "archives"
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
 
     def build() -> DataFrame:
         fields = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
         page_id = F.regexp_extract(fields, r"(?m)^page-id: (\S+)", 1).try_cast("long")
-        records = warc.read_records(spark, folder.path).withColumn("page_id", page_id)
-        slim = records.drop("target_uri", "date", "fields", "http_head", "payload", "file")
+        records = warc.read_records(spark, folder.path, LISTED_FIELDS, with_bodies=False)
+        slim = records.withColumn("page_id", page_id).drop("payload")
         captures = warc.assemble_captures(materialize(slim)).select(
             "capture_id",
             F.get("metadata", 0).page_id.alias("page_id"),

@@ -6,7 +6,7 @@ when a task runs twice.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
@@ -40,7 +40,7 @@ def write_archives(
     captured_at: datetime | None = None,
     compression_level: int = 1,
 ) -> None:
-    """Store each row as a capture in ``.warc.gz`` files, in a folder that must not exist yet.
+    """Store each row as a capture in ``.warc.gz`` files, unless ``folder`` has them already.
 
     The payload is the ``html`` in UTF-8, empty for null, and a metadata record holds the
     ``page_id``. Among equal payloads of at least ``min_revisit_bytes``, only the rows with the
@@ -61,7 +61,7 @@ def write_archives(
             captures = [capture_bytes(page, date, compression_level) for page in chunk.to_pylist()]
             yield pa.record_batch({"value": [_without_last_zero(each) for each in captures]})
 
-    with Location.scratch_scope(), folder.publishing() as draft:
+    def write(draft: Location) -> None:
         payloads = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
         originals = payloads.agg(
             F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("original")
@@ -76,15 +76,23 @@ def write_archives(
             archive = Location(draft.spark, f"{path.removesuffix('.txt')}.warc.gz")
             Location(draft.spark, path).move_to(archive)
 
+    folder.ensure(write)
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str] = (), with_bodies: bool = True
+) -> DataFrame:
     """Read the archives at a path or glob pattern into rows of ``RECORD_SCHEMA``, a task per file.
 
     The size and digest of a payload are computed from its bytes. Damaged records and stray bytes
     are rows with a ``problem``. Spark splits a large uncompressed file at arbitrary places, where
     records cannot be told from payloads; reading such a file fails and asks for gzip.
+
+    Spark cannot prune what a task hands back. So name the ``columns`` if only some are needed, and
+    turn ``with_bodies`` off to get null for the payloads of responses.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
+    schema = StructType([schema[name] for name in columns or schema.names])
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +104,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         pending, size = [], 0
         for file, own in groupby(pieces, itemgetter(0)):
             for record in parse_records(map(itemgetter(1), own)):
+                if not with_bodies and record.get("record_type") in MAIN_TYPES:
+                    record.pop("payload", None)
                 pending.append(record | {"file": file})
                 size += len(record.get("payload", b"")) + RECORD_OVERHEAD_BYTES
                 if size > CHUNK_BYTES:
@@ -134,7 +144,9 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     oversized = owners.groupBy("capture_id").count().where(F.col("count") > companions_per_row)
     parts = F.coalesce(F.ceil(F.col("count") / companions_per_row), F.lit(1))
     owners = lookup(owners, materialize(oversized), ["capture_id"], spread_by="record_id").select(
-        "record_id", "capture_id", F.pmod(F.xxhash64("record_id"), parts).cast("int").alias("part")
+        *_keys("record_id"),
+        "capture_id",
+        F.pmod(F.xxhash64("record_id"), parts).cast("int").alias("part"),
     )
 
     def listed(record_type: str) -> Column:
@@ -148,16 +160,15 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
         ids = first.record_id, second.record_id
         return F.when(ids[0] < ids[1], -1).when(ids[0] > ids[1], 1).otherwise(0)
 
-    owned = companions.select("record_id", F.struct("*").alias("record")).join(owners, "record_id")
-    grouped = owned.groupBy("capture_id", "part").agg(
+    packed = companions.select(*_keys("record_id"), F.struct("*").alias("record"))
+    owned = packed.join(owners, ["hash", "record_id"]).drop("hash")
+    grouped = owned.groupBy(*_keys("capture_id"), "part").agg(
         F.array_sort(F.collect_list("record"), by_id).alias("companions")
     )
     responses = mains.select(
-        F.col("record_id").alias("capture_id"),
-        F.lit(0).alias("part"),
-        F.struct("*").alias("response"),
-    )
-    return responses.join(grouped, ["capture_id", "part"], "full").select(
+        *_keys("record_id"), F.lit(0).alias("part"), F.struct("*").alias("response")
+    ).withColumnRenamed("record_id", "capture_id")
+    return responses.join(grouped, ["hash", "capture_id", "part"], "full").select(
         "capture_id",
         "part",
         "response",
@@ -179,8 +190,8 @@ def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
         ]
 
     def nearest(offers: DataFrame, key: str) -> DataFrame:
-        best = offers.groupBy(key).agg(F.min(F.struct("distance", "capture_id")).alias("best"))
-        return best.select(key, "best.*")
+        best = F.min(F.struct("distance", "capture_id")).alias("best")
+        return offers.groupBy(*_keys(key)).agg(best).select(key, "best.*")
 
     own_id, others = F.col("record_id"), F.explode("concurrent_to")
     offers = (
@@ -203,6 +214,11 @@ def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
     return nearest(reached, "record_id").drop("distance")
 
 
+def _keys(name: str) -> list[Column]:
+    """An id behind its hash. Sorts are fast on their first eight bytes, which all ids share."""
+    return [F.xxhash64(name).alias("hash"), F.col(name)]
+
+
 def _without_last_zero(members: bytes) -> bytes:
     """Leave room for the zero byte that Spark puts after each line.
 
