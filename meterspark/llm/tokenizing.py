@@ -1,7 +1,9 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterspark.llm.batches import chunks, offsets, split_words, unroll
-from meterspark.llm.expressions import or_empty
+from meterspark.llm.batches import as_lists, chunks, offsets, split_words, unroll
+from meterspark.llm.expressions import valid_text
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 200
+REMEMBERED_IDS = 10 * REMEMBERED_WORDS
+WORDS_PER_CALL = 100
 CLOSING_MARK = r"([a-z])([.,])"
 
 
@@ -52,7 +55,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int)
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text")).mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _encodes_words_apart(definition: str) -> bool:
@@ -69,17 +72,22 @@ class _TextEncoder:
     """Gives the ids of several texts in one array, and each text's offsets in it."""
 
     def __init__(self, definition: str):
+        # Spark already keeps every core busy with a task of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-            for text in texts.to_pylist()
-        ]
+        ids = [self._encode([text])[1] for text in texts.to_pylist()]
         return np.concatenate(ids), offsets([len(each) for each in ids])
 
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of ids, and all those ids."""
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [each.ids for each in encoded]
+        return np.fromiter(map(len, lists), np.int64), np.fromiter(chain(*lists), ID_TYPE)
+
 
 class _WordEncoder(_TextEncoder):
     """Gives the same ids several times faster, by encoding only words that it has not seen."""
@@ -87,34 +95,40 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self.known = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, ID_TYPE)
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         spaced = pc.replace_substring_regex(texts.cast(pa.string()), CLOSING_MARK, r"\1 \2")
         words, bounds = split_words(spaced)
-        known_words = self.known[0]
-        coded = pc.dictionary_encode(pa.concat_arrays([known_words, words]))
-        lengths, ids = self._encode(coded.dictionary)
-        codes, starts = coded.indices.to_numpy()[len(known_words) :], offsets(lengths)
+        coded = pc.dictionary_encode(words)
+        lists = self._id_lists(coded.dictionary).take(coded.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _id_lists(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        known_words, *known = self.known
+        # The last slot takes the known words that are not asked for.
+        slots = np.full(len(words) + 1, -1)
+        slots[pc.index_in(known_words, words).fill_null(-1)] = np.arange(len(known_words))
+        slots, is_plain = slots[:-1], pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+
+        listed, parts = [known_words], [known]
+        for kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode)):
+            new = np.flatnonzero(kind & (slots < 0))
+            slots[new] = sum(map(len, listed)) + np.arange(len(new))
+            listed.append(words.take(new))
+            spelt = listed[-1].to_numpy(zero_copy_only=False)
+            parts += [encode(list(group)) for group in batched(spelt, WORDS_PER_CALL)]
+        lengths, ids = map(np.concatenate, zip(*parts))
         # Frequent words turn up early, so the first ones are those worth remembering.
-        kept = min(len(lengths), REMEMBERED_WORDS)
-        self.known = coded.dictionary[:kept], lengths[:kept], ids[: starts[kept]]
-
-        lengths = lengths[codes]
-        places = offsets(lengths)
-        sources = (starts[codes] - places[:-1]).repeat(lengths)
-        sources += np.arange(len(sources))
-        return ids[sources], places[bounds]
-
-    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number of ids, and all those ids; ``words`` starts with the known ones."""
-        known_words, lengths, ids = self.known[0], [self.known[1]], [self.known[2]]
-        new = words[len(known_words) :]
-        widths, new = pc.utf8_length(new).to_numpy() + 1, new.to_numpy(zero_copy_only=False)
-        for start in range(0, len(new), WORDS_PER_CALL):
-            group = slice(start, start + WORDS_PER_CALL)
-            encoded = self.tokenizer.encode(" ".join(new[group]), add_special_tokens=False)
-            ends = widths[group].cumsum()
-            owners = ends.searchsorted([first for first, _ in encoded.offsets], "right")
-            lengths.append(np.bincount(owners, minlength=len(ends)))
-            ids.append(np.array(encoded.ids, ID_TYPE))
-        return np.concatenate(lengths), np.concatenate(ids)
+        if len(known_words) < REMEMBERED_WORDS and len(ids) < REMEMBERED_IDS:
+            self.known = pa.concat_arrays(listed), lengths, ids
+        return as_lists(ids, offsets(lengths)).take(slots)
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters as one text, and part their ids at the tokens that end a word."""
+        _, ids = self._encode([" ".join(words)])
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._encode(words)
