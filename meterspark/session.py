@@ -15,8 +15,9 @@ RECOMMENDED_SETTINGS = {
     # sizes of skewed blocks visible when there are thousands of partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A reading takes about four bytes on disk, so even a small file is worth several tasks.
+    # A reading takes about four bytes on disk, so even few bytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a longer method, so have Spark generate several short ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The jobs share many plan fragments; keep their generated code.
