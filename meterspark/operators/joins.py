@@ -95,19 +95,19 @@ def _salt_count(
     # Equal keys hash alike only if their types agree.
     key = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
     if fact_count:
-        seen = table.select(key, fact_count)
+        seen, share = table.select(key.alias("key"), F.col(fact_count).alias("rows")), 1.0
     else:
-        seen = facts.select(key, F.lit(1)).sample(HOT_KEY_SAMPLE, seed=0)
-    hot = measured_once(_hot_keys, seen.toDF("key", "rows"), partitions)
+        seen, share = facts.select(key.alias("key"), F.lit(1).alias("rows")), HOT_KEY_SAMPLE
+    hot = measured_once(_hot_keys, seen, share, partitions)
     return F.coalesce(*[F.when(key.isin(hot[salts]), salts) for salts in hot], F.lit(1))
 
 
-def _hot_keys(seen: DataFrame, partitions: int) -> dict[int, list[int]]:
-    """The keys with more than a partition's share of the rows, by the number of salts they get.
+def _hot_keys(seen: DataFrame, share: float, partitions: int) -> dict[int, list[int]]:
+    """The keys with more than a partition's share of a sample, by the number of salts they get.
 
     There cannot be more such keys than partitions. A miss costs time, never a row.
     """
-    counts = seen.rollup("key").agg(F.sum("rows").alias("rows"))
+    counts = seen.sample(share, seed=0).rollup("key").agg(F.sum("rows").alias("rows"))
     largest = dict(counts.orderBy(F.desc("rows")).take(partitions + 1))
     total, hot = largest.pop(None, 0), defaultdict(list)
     for key, count in largest.items():
