@@ -1,19 +1,43 @@
 """Array helpers for the steps that run on Arrow batches inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # A task's working memory is a small multiple of this, or of its longest text.
 CHUNK_BYTES = 4 * 2**20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def map_batches(
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for long texts, which keeps the memory outside the JVM's heap small.
+
+    Spark's default batch would hold tens of megabytes of text, and is copied several times on both
+    sides. So this limits the session's batches in bytes, unless it has a limit of its own.
+    """
+    if rows.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(BATCH_LIMIT, CHUNK_BYTES * 15 // 16)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

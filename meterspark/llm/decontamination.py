@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.llm.batches import as_lists, chunks
+from meterspark.llm.batches import as_lists, chunks, map_batches
 from meterspark.llm.expressions import ROW_KEY, match_rows, row_key, valid_text
 from meterspark.llm.templates import LITERAL, NAME, Words
 from meterspark.operators.joins import lookup
@@ -87,9 +87,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 yield rows.append_column("item_words", pa.array(total[fits]))
 
     items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
-    windows = items.withColumn("item", F.xxhash64("text")).mapInArrow(
-        cut, f"item_id long, item long, {WINDOW_FIELDS}, kinds array<byte>, item_words long"
-    )
+    schema = f"item_id long, item long, {WINDOW_FIELDS}, kinds array<byte>, item_words long"
+    windows = map_batches(items.withColumn("item", F.xxhash64("text")), cut, schema)
     return windows.withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
 
@@ -109,7 +108,7 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield _window_rows(chunk, words, templates[fits], starts[fits], width)
 
     keyed = docs.select(*row_key(), valid_text())
-    return keyed.mapInArrow(scan, f"doc_id long, digest binary, {WINDOW_FIELDS}")
+    return map_batches(keyed, scan, f"doc_id long, digest binary, {WINDOW_FIELDS}")
 
 
 def _judge(hits: DataFrame, matching: Matching) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.llm.batches import chunks
+from meterspark.llm.batches import chunks, map_batches
 from meterspark.llm.expressions import or_empty
 from meterspark.llm.html_tree import HEADINGS, WIDGETS, Element, Page
 
@@ -58,7 +58,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     raw = pages.select("page_id", F.col("url").cast("string"), or_empty("html").cast("binary"))
     schema = raw.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return raw.mapInArrow(extract, schema).withColumn("n_chars", F.length("text").cast("long"))
+    return map_batches(raw, extract, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str) -> str:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterspark.llm.batches import as_lists, chunks, offsets, split_words
+from meterspark.llm.batches import as_lists, chunks, map_batches, offsets, split_words
 from meterspark.llm.expressions import valid_text
 from meterspark.llm.hmm import HiddenMarkovModel, Lockstep, unstacked
 from meterspark.operators.joins import lookup
@@ -66,7 +66,7 @@ class Vocabulary:
         if not 0 <= own_symbols <= min(common_words, np.iinfo(SYMBOL_TYPE).max - END):
             raise ValueError("There must be fewer symbols than common words, and than 2**16.")
         texts = docs.select(valid_text())
-        partial = texts.mapInArrow(_count_words, "word string, count long, shape int")
+        partial = map_batches(texts, _count_words, "word string, count long, shape int")
         table = materialize(partial.groupBy("word", "shape").agg(F.sum("count").alias("count")))
 
         # Words are chosen by level, a rounded logarithm of their count, which needs no sorting.
@@ -107,7 +107,7 @@ class Vocabulary:
                 yield pa.record_batch(kept | _encode(chunk["text"], shared.value, ends))
 
         texts = docs.select(*carried.columns, valid_text())
-        return texts.mapInArrow(convert, f"{carried.schema.toDDL()}, {added}")
+        return map_batches(texts, convert, f"{carried.schema.toDDL()}, {added}")
 
 
 def score_documents(
@@ -169,7 +169,7 @@ def expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
         yield pa.record_batch([used, *total[used].T.copy()], ["place", *columns])
 
     schema = ", ".join(["place long", *[f"{name} double" for name in columns]])
-    partial = encoded.select("symbols").mapInArrow(count, schema)
+    partial = map_batches(encoded.select("symbols"), count, schema)
     places, *sums = partial.groupBy("place").sum(*columns).toArrow().columns
     shared.unpersist()
     counts = np.zeros((1 + states + len(model.emissions), states))
@@ -190,7 +190,9 @@ def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel
             factors = pa.array(trained.log10_likelihoods(batch) - divisors)
             yield chunk.drop_columns("symbols").append_column("log_factors", factors)
 
-    evaluated = rows.mapInArrow(evaluate, rows.drop("symbols").schema.add("log_factors", "double"))
+    evaluated = map_batches(
+        rows, evaluate, rows.drop("symbols").schema.add("log_factors", "double")
+    )
     occurrences = encoded.select("row", F.explode("rare").alias("word"))
     known = lookup(occurrences, vocabulary.rare, ["word"], "inner", spread_by="row")
     gains = known.groupBy("row").agg(

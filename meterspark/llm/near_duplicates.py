@@ -25,6 +25,7 @@ from meterspark.llm.batches import (
     as_lists,
     chunks,
     hash_strings,
+    map_batches,
     mix,
     offsets,
     split_words,
@@ -144,11 +145,10 @@ def _connect(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     pairs = undirected(_neighbours(shared.where(~crowded)).union(_spokes(shared.where(crowded))))
     links = materialize(confirm(materialize(pairs), sets, similarity.threshold))
     alone = sets.select("node", F.col("node").alias("component"))
+    families = relabelled(alone, connected_components(links))
     in_crowds = materialize(shared.where(crowded).select("node").distinct())
     crowds = lookup(sets, in_crowds, ["node"], "left_semi")
-    return join_similar(
-        relabelled(alone, connected_components(links)), crowds, similarity.threshold
-    )
+    return join_similar(families, crowds, similarity.threshold)
 
 
 def _neighbours(small_buckets: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def _bucket_keys(keyed: DataFrame, similarity: Similarity) -> DataFrame:
             lists = as_lists(keys.view(np.int64), np.arange(chunk.num_rows + 1) * bands)
             yield chunk.drop_columns("text").append_column("keys", lists)
 
-    return keyed.mapInArrow(sketch, "doc_id long, digest binary, keys array<long>")
+    return map_batches(keyed, sketch, "doc_id long, digest binary, keys array<long>")
 
 
 def _item_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +200,7 @@ def _item_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             parities = [parity_bits(each) for each in sets]
             yield pa.record_batch({"node": chunk["node"], "items": items, "parity": parities})
 
-    return texts.mapInArrow(convert, "node long, items array<long>, parity array<long>")
+    return map_batches(texts, convert, "node long, items array<long>, parity array<long>")
 
 
 def _shingles(texts: pa.Array, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:

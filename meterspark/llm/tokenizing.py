@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterspark.llm.batches import as_lists, chunks, offsets, split_words, unroll
+from meterspark.llm.batches import as_lists, chunks, map_batches, offsets, split_words, unroll
 from meterspark.llm.expressions import valid_text
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -55,7 +55,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int)
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
+    return map_batches(texts, cut, PIECE_SCHEMA)
 
 
 def _encodes_words_apart(definition: str) -> bool:

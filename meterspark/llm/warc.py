@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterspark.llm.batches import CHUNK_BYTES, chunks
+from meterspark.llm.batches import CHUNK_BYTES, chunks, map_batches
 from meterspark.llm.expressions import or_empty
 from meterspark.llm.warc_format import BLANK_LINE, GZIP, capture_bytes, parse_records
 from meterspark.operators.joins import lookup
@@ -31,6 +31,8 @@ RECORD_SCHEMA = """
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 RECORD_OVERHEAD_BYTES = 1000
+# What can tie a companion to a capture, from the surest to the last resort.
+RESPONSE_ID, RESPONSE_LINK, COMPANION_LINK, OWN_LINK, OWN_ID = range(5)
 
 
 def write_archives(
@@ -70,7 +72,7 @@ def write_archives(
         revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
         marked = lookup(rows, repeated, ["sha1"], spread_by="page_id")
         marked = marked.withColumn("original", F.when(revisits, F.col("original")))
-        lines = marked.mapInArrow(serialize, "value binary").select(F.col("value").cast("string"))
+        lines = map_batches(marked, serialize, "value binary").select(F.col("value").cast("string"))
         lines.write.text(draft.path, compression="none", lineSep="\0")
         for path in (draft / "part-*.txt").matches():
             archive = Location(draft.spark, f"{path.removesuffix('.txt')}.warc.gz")
@@ -115,14 +117,11 @@ def read_records(
 
     file = F.col("_metadata.file_path")
     refusal = F.raise_error(F.concat(F.lit("Compress this archive with gzip to read it: "), file))
-    return (
-        spark.read.text(path, lineSep=BLANK_LINE.decode())
-        .select(
-            F.when(F.col("_metadata.file_block_start") == 0, file).otherwise(refusal).alias("file"),
-            F.col("value").cast("binary").alias("piece"),
-        )
-        .mapInArrow(parse, schema)
+    stream = spark.read.text(path, lineSep=BLANK_LINE.decode()).select(
+        F.when(F.col("_metadata.file_block_start") == 0, file).otherwise(refusal).alias("file"),
+        F.col("value").cast("binary").alias("piece"),
     )
+    return map_batches(stream, parse, schema)
 
 
 def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> DataFrame:
@@ -195,19 +194,19 @@ def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
 
     own_id, others = F.col("record_id"), F.explode("concurrent_to")
     offers = (
-        mains.select(*offer(own_id, 0, own_id))
-        .union(mains.select(*offer(others, 1, own_id)))
-        .union(companions.select(*offer(own_id, 2, others)))
+        mains.select(*offer(own_id, RESPONSE_ID, own_id))
+        .union(mains.select(*offer(others, RESPONSE_LINK, own_id)))
+        .union(companions.select(*offer(own_id, COMPANION_LINK, others)))
     )
     names = companions.select(
         own_id, F.explode(F.array_append("concurrent_to", own_id)).alias("named")
     )
     reached = lookup(names, materialize(nearest(offers, "named")), ["named"], spread_by="record_id")
     # Following another companion's link goes further towards the response than one's own does.
-    distance = F.when((F.col("named") == own_id) & (F.col("distance") == 2), 3)
+    is_own_link = (F.col("named") == own_id) & (F.col("distance") == COMPANION_LINK)
     reached = reached.withColumns(
         {
-            "distance": F.coalesce(distance, "distance", F.lit(4)),
+            "distance": F.coalesce(F.when(is_own_link, OWN_LINK), "distance", F.lit(OWN_ID)),
             "capture_id": F.coalesce("capture_id", "named"),
         }
     )
