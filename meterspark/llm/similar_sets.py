@@ -94,9 +94,19 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``reach`` is the largest size that the other set can have in that case.
     """
-    items = sets.select("node", F.size("items").alias("size"), F.explode("items").alias("item"))
-    counts = materialize(items.groupBy("item").count().where(F.col("count") > 1))
-    shared = lookup(items, counts, ["item"], "inner", spread_by="node", fact_count="count")
+    size, item = F.size("items").alias("size"), F.explode("items").alias("item")
+    owners = sets.select("node", item).groupBy("item")
+    owners = owners.agg(F.count("*").alias("count"), F.min("node").alias("node"))
+    # One table counts the sets of each shared item and the unshared items of each set.
+    is_shared = F.col("count") > 1
+    keys = F.when(is_shared, F.col("item")), F.when(~is_shared, F.col("node"))
+    counts = materialize(owners.groupBy(*keys).sum("count").toDF("item", "node", "count"))
+
+    # A set with too many items of its own resembles no other, whatever boilerplate it shares.
+    measured = lookup(sets, counts.drop("item").dropna(), ["node"])
+    hopeful = measured.where(F.zeroifnull("count") <= (1 - threshold) * size + SLACK)
+    items = hopeful.select("node", size, item)
+    shared = lookup(items, counts.drop("node").dropna(), ["item"], "inner", spread_by="node")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "item"))
     reaching = shared.withColumn("reach", left * (1 + 1 / threshold) - F.col("size") + SLACK)
     return reaching.where(F.col("reach") >= threshold * F.col("size")).drop("count")
