@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from meterspark.concurrency import run_together
 from meterspark.functions.bands import PRECIPITATION_BANDS
 from meterspark.functions.numeric import degree_hours
-from meterspark.operators.meters import add_building
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
 from meterspark.operators.timeseries import lag_name
@@ -26,7 +25,7 @@ from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.features.encoding import (
     LABEL,
     apply_encodings,
-    encode_in_time_order,
+    encode_out_of_fold,
     learn_encodings,
 )
 from meterspark.plans.features.transformers import KEYS_AND_LABEL, FeaturePreparation
@@ -116,13 +115,11 @@ class InputBuilder:
     def training_rows(
         self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame
     ) -> DataFrame:
-        """The labelled readings with their ``INPUTS``, coded by earlier rows only.
+        """The labelled readings with their ``INPUTS``, coded by the rows of other hours.
 
         A code that held its row's own label would look more reliable than it is in a forecast.
         """
-        label = F.log1p("meter_reading").alias(LABEL)
-        encoded = materialize(encode_in_time_order(readings, buildings)).select("*", label)
-        described = add_building(encoded, register_with_offsets(buildings, self.offsets))
+        described = encode_out_of_fold(readings, register_with_offsets(buildings, self.offsets))
         return self._widened(described, hourly).withColumn("is_seen", F.lit(True))
 
     def _widened(self, encoded: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterspark.operators.covariance import least_squares_by_group
 from meterspark.plans.datasets.combining import hourly_weather
+from meterspark.plans.features.encoding import ENCODED, FOLDS
 from meterspark.plans.forecasting import queries
 from meterspark.plans.forecasting.linear import LINEAR_FEATURES
 from meterspark.plans.forecasting.load_shapes import cluster_profiles
@@ -226,9 +227,18 @@ def test_no_training_row_is_coded_by_its_own_label(spark, odd_dir):
     readings, buildings, weather = Tables(spark, odd_dir).inputs()
     hourly = materialize(hourly_weather(weather))
     builder = InputBuilder.fit(readings, buildings, hourly)
-    expected = stated("target_encode_train", odd_dir)
-    rows = builder.training_rows(readings, buildings, hourly)
-    assert_same_rows(rows.select(expected.column_names), expected)
+    rows = builder.training_rows(readings, buildings, hourly).toPandas().fillna(
+        {"primary_use": "?"}
+    )
+    rows = rows.fillna({"site_id": -1}).assign(y=np.log1p(rows.meter_reading))
+    assert len(rows) == len(labelled(odd_dir))
+    folds = (rows.ts - pd.Timestamp(0)) // pd.Timedelta(hours=1) % FOLDS
+    for (name, fold), own in rows.groupby(["meter_type", folds]):
+        others = rows[(rows.meter_type == name) & (folds != fold)]
+        for code, column in ENCODED.items():
+            seen = others.groupby(column).y.agg(["sum", "size"]).reindex(own[column], fill_value=0)
+            expected = (seen["sum"] + others.y.mean()) / (seen["size"] + 1)
+            np.testing.assert_allclose(own[code], expected)
 
 
 def test_clusters_that_have_not_settled_are_an_error(spark):
