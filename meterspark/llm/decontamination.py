@@ -4,6 +4,9 @@ Both sides are reduced to templates, and windows of the templates are joined on
 matches at one shift between a document and an item form an alignment, which counts only if the
 document fills the item's slots consistently. A Bloom filter of the benchmark's windows, of bounded
 size, keeps the windows that cannot match out of the join.
+
+Many items may share wording, such as an instruction or a whole template. Those that share it in the
+same way are represented by one, so a document with that wording is not paired with each of them.
 """
 
 from collections.abc import Iterator
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from meterspark.llm.batches import as_lists, chunks, map_batches
 from meterspark.llm.expressions import ROW_KEY, match_rows, row_key, valid_text
 from meterspark.llm.templates import LITERAL, NAME, Words
-from meterspark.operators.joins import lookup
+from meterspark.operators.joins import join_on, lookup
 from meterspark.sources.storage import materialize, materialize_result
 
+ITEM_KEY = ("item_id", "item")
 WINDOW_FIELDS = "template long, place long, values array<long>"
 # The filter has one 64-bit word per window, up to 32 MiB. Beyond that it only lets more through.
 MAX_FILTER_WORDS = 2**22
@@ -36,6 +40,9 @@ class Matching:
 
     Consistency is 1 if each of the item's slot values always has the same stand-in and no two
     names share one. It falls with each further stand-in.
+
+    A window that more than ``stock_items`` items have is stock wording. It counts like any other,
+    but a match that rests on it alone is listed once for all the items that it fits alike.
     """
 
     window: int = 8
@@ -43,11 +50,16 @@ class Matching:
     min_share: float = 0.5
     min_item_words: int = 5
     min_consistency: float = 0.8
+    stock_items: int = 32
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_item_words <= self.window:
             raise ValueError("min_item_words must be from 1 to the size of a window.")
 
+    def needed_words(self) -> Column:
+        """How many of a row's ``item_words`` must be matched."""
+        return F.least(F.lit(self.min_words), self.min_share * F.col("item_words"))
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
@@ -55,14 +67,15 @@ def find_contamination(
     """List which documents contain which items of ``benchmark`` (``item_id, text``).
 
     There is one row per distinct id and text of a document and of an item, with ``ROW_KEY``,
-    ``item_id``, ``matched_words``, ``item_words`` and ``changed_slots``, which is 0 for a plain
-    copy. Null and empty texts match nothing.
+    ``item_id``, ``matched_words``, ``item_words``, ``changed_slots``, which is 0 for a plain copy,
+    and ``like_items``. That is 1, unless stock wording matches several items alike; the one with
+    the least id is then listed for them all. Null and empty texts match nothing.
     """
 
     def build() -> DataFrame:
         wanted = materialize(_item_windows(benchmark, matching))
-        seen = _document_windows(docs, wanted)
-        return _judge(lookup(materialize(seen), wanted, ["template"], "inner", "doc_id"), matching)
+        seen = materialize(_document_windows(docs, wanted))
+        return _judge(_hits(seen, wanted, matching), matching)
 
     return materialize_result(docs.sparkSession, build)
 
@@ -84,10 +97,13 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                 fits = (place + width <= total) & (np.minimum(total, matching.window) == width)
                 rows = _window_rows(chunk, words, templates[fits], starts[fits], width)
                 rows = rows.append_column("kinds", _gather(words.kinds, starts[fits], width))
+                patterns = words.slot_patterns(width)[starts[fits]]
+                rows = rows.append_column("pattern", pa.array(patterns.view(np.int64)))
                 yield rows.append_column("item_words", pa.array(total[fits]))
 
     items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
-    schema = f"item_id long, item long, {WINDOW_FIELDS}, kinds array<byte>, item_words long"
+    slots = "kinds array<byte>, pattern long"
+    schema = f"item_id long, item long, {WINDOW_FIELDS}, {slots}, item_words long"
     windows = map_batches(items.withColumn("item", F.xxhash64("text")), cut, schema)
     return windows.withColumnsRenamed({"place": "item_place", "values": "item_values"})
 
@@ -111,12 +127,56 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(keyed, scan, f"doc_id long, digest binary, {WINDOW_FIELDS}")
 
 
+def _hits(seen: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Pair the documents' windows with the items' windows of the same template."""
+
+    def meet(windows: DataFrame) -> DataFrame:
+        return lookup(seen, windows, ["template"], "inner", spread_by="doc_id")
+
+    wanted = wanted.withColumn("like_items", F.lit(1).cast("long"))
+    owners = wanted.select("template", *ITEM_KEY).distinct().groupBy("template").count()
+    crowded = materialize(owners.where(F.col("count") > matching.stock_items).drop("count"))
+    if crowded.isEmpty():
+        return meet(wanted)
+    own, stock = (
+        materialize(lookup(wanted, crowded, ["template"], how, spread_by="item"))
+        for how in ("left_anti", "left_semi")
+    )
+    hits = materialize(meet(own))
+    # An item's stock wording is looked for only in the documents that have some of its own.
+    suspects = hits.select(*ROW_KEY, *ITEM_KEY).distinct()
+    sought = lookup(suspects, stock, ITEM_KEY, "inner", spread_by="doc_id", match_nulls=True)
+    completed = join_on(sought, seen, [*ROW_KEY, "template"], match_nulls=True)
+    represented = meet(materialize(_representatives(stock, matching)))
+    return hits.unionByName(completed).unionByName(represented)
+
+
+def _representatives(stock: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of one item for each set of items that their ``stock`` wording cannot tell apart.
+
+    They have the same templates equally far apart, repeat their slots' values in the same places,
+    and need equally many words. So a document that matches one by that wording matches them all.
+    """
+    windows = F.sort_array(F.collect_list(F.struct("item_place", "template", "pattern")))
+    items = stock.groupBy(*ITEM_KEY, "item_words").agg(
+        windows.alias("windows"), F.min("item_place").alias("first")
+    )
+    layout = F.transform(
+        "windows", lambda each: each.withField("item_place", each.item_place - F.col("first"))
+    )
+    alike = items.groupBy(F.xxhash64(layout), matching.needed_words()).agg(
+        F.min(F.struct(*ITEM_KEY)).alias("least"), F.count("*").alias("like_items")
+    )
+    chosen = materialize(alike.select("least.*", "like_items"))
+    return lookup(stock.drop("like_items"), chosen, ITEM_KEY, "inner", match_nulls=True)
+
+
 def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     """Add up each item's consistent alignments; a group never holds more than its windows."""
-    pair = [*ROW_KEY, "item_id", "item", "item_words"]
+    pair = [*ROW_KEY, *ITEM_KEY, "item_words"]
     slots = F.filter(F.arrays_zip("kinds", "item_values", "values"), lambda s: s.kinds != LITERAL)
     places = F.sequence("item_place", F.col("item_place") + F.size("kinds") - 1)
-    alignments = hits.groupBy(*pair, F.col("place") - F.col("item_place")).agg(
+    alignments = hits.groupBy(*pair, "like_items", F.col("place") - F.col("item_place")).agg(
         _union(slots).alias("slots"), _union(places).alias("places")
     )
 
@@ -128,15 +188,16 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     steady = names + distinct("item_values", False) >= matching.min_consistency * F.size("slots")
     changed = F.size(F.filter("slots", lambda slot: slot["item_values"] != slot["values"]))
     covered = alignments.where(steady).select(
-        *pair, changed.alias("changed"), F.explode("places").alias("place")
+        *pair, "like_items", changed.alias("changed"), F.explode("places").alias("place")
     )
-    totals = covered.groupBy(*pair).agg(
+    totals = covered.groupBy(*pair, "like_items").agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_words"),
         F.max("changed").cast("long").alias("changed_slots"),
     )
-    needed = F.least(F.lit(matching.min_words), matching.min_share * F.col("item_words"))
-    return totals.where(F.col("matched_words") >= needed).select(
-        *ROW_KEY, "item_id", "matched_words", "item_words", "changed_slots"
+    matches = totals.where(F.col("matched_words") >= matching.needed_words()).groupBy(*pair)
+    figures = [F.max(name).alias(name) for name in ("matched_words", "changed_slots", "like_items")]
+    return matches.agg(*figures).select(
+        *ROW_KEY, "item_id", "matched_words", "item_words", "changed_slots", "like_items"
     )
 
 

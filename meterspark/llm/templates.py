@@ -79,6 +79,15 @@ class Words:
         counts = [offsets(kept) for kept in (literal, literal | (self.kinds == NAME))]
         return [2 * (count[width:] - count[:-width]) >= width for count in counts]
 
+    def slot_patterns(self, width: int) -> np.ndarray:
+        """A hash of each window's slots: their kinds, and how far back each value first came."""
+        slots = np.flatnonzero(self.kinds != LITERAL)
+        values_by_text = self.values[slots] ^ mix(self.locate(slots)[0].astype(np.uint64))
+        _, first, which = np.unique(values_by_text, return_index=True, return_inverse=True)
+        marks = self.kinds.astype(np.int64)
+        marks[slots] += (NAME + 1) * (slots - slots[first][which])
+        return window_hashes(mix(marks.view(np.uint64)), width)
+
     def locate(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For some words, the text they are in, their place in it, and its number of words."""
         text = self.bounds.searchsorted(starts, "right") - 1

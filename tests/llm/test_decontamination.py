@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterspark.llm import decontamination
-from meterspark.llm.decontamination import drop_contaminated, find_contamination
+from meterspark.llm.decontamination import Matching, drop_contaminated, find_contamination
 from meterspark.llm.queries import contaminated_documents
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_same_rows, frame, tuples
@@ -55,6 +55,37 @@ def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     assert_same_rows(kept, documents(spark, clean))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_items_that_share_wording_are_listed_once_and_no_document_is_lost(
+    spark, set_conf, broadcast_limit
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    brief, lengthy = prose("brief", 10), prose("lengthy", 20)
+    families = [
+        lambda n: f"{brief} {prose(n, 30)}",
+        lambda n: f"{prose(n, 20 + n % 7)} {lengthy}",
+        lambda n: QUESTION("Alice", n, "kg", 3.5, "kg", "Bob", "Alice", "Bob"),
+        lambda n: QUESTION("Alice", n, "kg", 3.5, "km", "Bob", "Cleo", "Dirk"),
+    ]
+    items = [(n, families[n // 100](n)) for n in range(400)]
+    texts = [
+        f"{brief} {prose('other')}",
+        f"{brief} {prose(57, 3)}",
+        f"{prose('other')} {lengthy}",
+        items[157][1],
+        QUESTION("Chen", 40, "pounds", 7, "pounds", "Dara", "Chen", "Dara"),
+        QUESTION("Chen", 40, "pounds", 7, "miles", "Dara", "Emil", "Femi"),
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark)
+    assert tuples(found.select("doc_id", "item_id", "like_items")) == [
+        (1, 57, 1), (2, 100, 100), (3, 100, 100), (3, 157, 1), (4, 200, 100), (5, 300, 100)
+    ]
+    in_full = find_contamination(docs, benchmark, Matching(stock_items=len(items)))
+    assert tuples(in_full.groupBy("doc_id").count()) == [(1, 1), *[(n, 100) for n in range(2, 6)]]
+    assert found.drop("like_items").exceptAll(in_full.drop("like_items")).isEmpty()
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, [], ITEMS)
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), no_items).count() == 1
