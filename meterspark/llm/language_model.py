@@ -24,10 +24,11 @@ from meterspark.llm.batches import as_lists, chunks, map_batches, offsets, split
 from meterspark.llm.expressions import valid_text
 from meterspark.llm.hmm import HiddenMarkovModel, Lockstep, unstacked
 from meterspark.operators.joins import lookup
-from meterspark.sources.storage import materialize, materialize_result
+from meterspark.sources.storage import Location, materialize, materialize_result
 
 log = logging.getLogger(__name__)
 
+STATES, ITERATIONS = 8, 4
 SMOOTHING = 0.1
 # A shape has a bit each for a final point, for a character that is no letter, and for ASCII.
 SHAPES = 8
@@ -96,7 +97,7 @@ class Vocabulary:
         )
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Replace the ``text`` with its ``symbols``, its ``rare`` words and totals of the rest."""
+        """Store each ``text`` as its ``symbols``, its ``rare`` words and totals of the rest."""
         shared, ends = docs.sparkSession.sparkContext.broadcast(self.common), self.texts
         carried = docs.drop("text")
         added = "n_known long, log_counts double, symbols binary, rare array<string>"
@@ -107,11 +108,72 @@ class Vocabulary:
                 yield pa.record_batch(kept | _encode(chunk["text"], shared.value, ends))
 
         texts = docs.select(*carried.columns, valid_text())
-        return map_batches(texts, convert, f"{carried.schema.toDDL()}, {added}")
+        encoded = map_batches(texts, convert, f"{carried.schema.toDDL()}, {added}")
+        # A batch takes as many steps as its longest text, so texts of like length go together.
+        encoded = encoded.sortWithinPartitions(F.length("symbols"))
+        return materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained model, to be saved and used on other corpora than the one it has learned from."""
+
+    vocabulary: Vocabulary
+    chain: HiddenMarkovModel
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, states: int = STATES, iterations: int = ITERATIONS, **sizes: int
+    ) -> "LanguageModel":
+        """Train on every row. Until it is saved, the model lasts as long as the scratch scope."""
+        vocabulary = Vocabulary.count(docs, **sizes)
+        with Location.scratch_scope():
+            encoded = vocabulary.encode(docs.select("doc_id", "text"))
+            return cls(vocabulary, train(encoded, vocabulary.masses, states, iterations))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Give each row the columns of ``score_documents`` except ``held_out``."""
+
+        def build() -> DataFrame:
+            encoded = self.vocabulary.encode(docs.select("doc_id", "text"))
+            return _scores(encoded, self.vocabulary, self.chain)
+
+        return materialize_result(docs.sparkSession, build)
+
+    def save(self, folder: Location) -> None:
+        """Store the model in a new folder, whole or not at all."""
+        words = self.vocabulary
+        common = words.common.set_column(2, "symbol", words.common["symbol"].cast(pa.int32()))
+        parameters = {
+            "masses": words.masses.tolist(),
+            "totals": [words.tokens, words.distinct, words.texts],
+            "chain": [table.tolist() for table in astuple(self.chain)],
+        }
+        with folder.publishing() as draft:
+            (draft / "rare_words").write_table(words.rare)
+            (draft / "common_words").write_table(folder.spark.createDataFrame(common))
+            (draft / "parameters.json").write_json(parameters)
+
+    @classmethod
+    def load(cls, folder: Location) -> "LanguageModel":
+        """Read a saved model; its rare words stay in the folder."""
+        parameters = (folder / "parameters.json").read_json()
+        common = (folder / "common_words").read_table().toArrow()
+        vocabulary = Vocabulary(
+            common.set_column(2, "symbol", common["symbol"].cast(pa.uint16())),
+            (folder / "rare_words").read_table(),
+            np.array(parameters["masses"]),
+            *parameters["totals"],
+        )
+        return cls(vocabulary, HiddenMarkovModel(*map(np.array, parameters["chain"])))
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, states: int = 8, iterations: int = 4, **sizes: int
+    docs: DataFrame,
+    held_out: Column,
+    states: int = STATES,
+    iterations: int = ITERATIONS,
+    **sizes: int,
 ) -> DataFrame:
     """Train on all rows that are not ``held_out``, and score every row's whole text.
 
@@ -124,9 +186,7 @@ def score_documents(
 
     def build() -> DataFrame:
         vocabulary = Vocabulary.count(marked.where(~F.col("held_out")), **sizes)
-        # A batch takes as many steps as its longest text, so texts of like length go together.
-        encoded = vocabulary.encode(marked).sortWithinPartitions(F.length("symbols"))
-        encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+        encoded = vocabulary.encode(marked)
         model = train(encoded.where(~F.col("held_out")), vocabulary.masses, states, iterations)
         return _scores(encoded, vocabulary, model)
 
@@ -180,7 +240,8 @@ def expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
 def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast((astuple(model), vocabulary.masses))
     n_tokens = (F.length("symbols") / SYMBOL_TYPE.itemsize).cast("long").alias("n_tokens")
-    rows = encoded.select("row", "doc_id", "held_out", n_tokens, "n_known", "log_counts", "symbols")
+    carried = encoded.drop("row", "n_known", "log_counts", "symbols", "rare").columns
+    rows = encoded.select("row", *carried, n_tokens, "n_known", "log_counts", "symbols")
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, log_masses = HiddenMarkovModel(*shared.value[0]), np.log10(shared.value[1])
@@ -201,8 +262,7 @@ def _scores(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel
     log_counts = F.col("log_counts") + F.zeroifnull("gain")
     log_total = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1))
     return evaluated.join(gains, "row", "left").select(
-        "doc_id",
-        "held_out",
+        *carried,
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),

@@ -6,7 +6,7 @@ reliabilities are estimated and a logistic classifier is fitted per kind, which
 plan as literals. Texts are only ever touched by built-in expressions and are never shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ from meterspark.llm.pii_labelers import (
     is_well_formed,
 )
 from meterspark.llm.weak_supervision import estimate_reliabilities, train_classifier
+from meterspark.sources.storage import Location
 
 CONTEXT_CHARS = 40
 BLOCK_CHARS = 1024
@@ -57,6 +58,19 @@ class SpanClassifier:
             {kind: each.tolist() for kind, each in weights.items()},
         )
 
+    def save(self, file: Location) -> None:
+        """Store the classifier in a new file, to treat later batches of documents alike."""
+        with file.publishing() as draft:
+            draft.write_json(asdict(self))
+
+    @classmethod
+    def load(cls, file: Location) -> "SpanClassifier":
+        """Read a saved classifier; one for other labelers or kinds raises ``ValueError``."""
+        saved = cls(**file.read_json())
+        if list(saved.reliabilities) != list(LABELERS) or list(saved.weights) != KINDS:
+            raise ValueError(f"{file} was fitted with other labelers or kinds; fit it again.")
+        return saved
+
     def spans(self, text: Column) -> Column:
         """The personal data in a text as ``kind, start, end, is_base, probability``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterspark.llm.quality_rules import build_ledger
+from meterspark.sources.storage import Location
 
 # Each feature is the logarithm of one count per unit of another.
 RATIOS = {
@@ -112,6 +113,21 @@ class QuadraticDiscriminant:
         odds = self.high.log_density() - self.low.log_density() + self.prior_odds
         return 1 / (1 + F.exp(-odds))
 
+    def save(self, file: Location) -> None:
+        """Store the means and Cholesky factors in a new file, to score corpora without labels."""
+        classes = [[each.mean.tolist(), each.factor.tolist()] for each in (self.low, self.high)]
+        with file.publishing() as draft:
+            draft.write_json({"features": FEATURES, "classes": classes, "odds": self.prior_odds})
+
+    @classmethod
+    def load(cls, file: Location) -> "QuadraticDiscriminant":
+        """Read a saved model; one over other features raises ``ValueError``."""
+        saved = file.read_json()
+        if tuple(saved["features"]) != FEATURES:
+            raise ValueError(f"{file} was fitted on other features; fit it again.")
+        low, high = (Gaussian(*map(np.array, each)) for each in saved["classes"])
+        return cls(low, high, saved["odds"])
+
 
 def _total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterspark.llm.hmm import HiddenMarkovModel, Lockstep, unstacked
-from meterspark.llm.language_model import score_documents
+from meterspark.llm.language_model import LanguageModel, score_documents
 from meterspark.llm.queries import language_model_scores
+from meterspark.sources.storage import Location
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import tuples
 
@@ -95,3 +96,17 @@ def test_without_training_rows_or_any_rows(spark):
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0))
     assert math.isfinite(row.score)
     assert score_documents(documents(spark, []), F.lit(False), iterations=1).count() == 0
+
+
+@pytest.mark.parametrize("training_rows", [0, 12])
+def test_a_saved_model_scores_other_texts_as_if_they_had_been_held_out(
+    spark, tmp_path, training_rows
+):
+    docs = documents(spark, enumerate([*map(prose, range(14)), *ODD_TEXTS]))
+    held_out, folder = F.col("doc_id") >= training_rows, Location(spark, tmp_path / "model")
+    settings = {"iterations": 1, "own_symbols": 100, "common_words": 400}
+    with Location.scratch_scope():
+        LanguageModel.fit(docs.where(~held_out), **settings).save(folder)
+    expected = score_documents(docs, held_out, **settings).where("held_out").drop("held_out")
+    scored = LanguageModel.load(folder).score(docs.where(held_out))
+    assert tuples(scored) == [pytest.approx(row) for row in tuples(expected)]
