@@ -20,7 +20,6 @@ from meterspark.llm.quality_classifier import QuadraticDiscriminant, describe
 from meterspark.llm.quality_rules import BASE_POLICY, PROSE_POLICY, ablate, build_ledger
 from meterspark.llm.tokenizing import tokenize
 from meterspark.llm.url_filter import RULE_SCHEMA, judge_urls
-from meterspark.operators.joins import lookup
 from meterspark.sources.storage import Location, materialize, materialize_result
 from meterspark.sources.summaries import summary_table
 
@@ -34,9 +33,6 @@ URL_RULES = (
 SEQUENCE_TOKENS = 2048
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 0
-LISTED_FIELDS = """
-record_id record_type concurrent_to refers_to payload payload_bytes payload_digest problem
-""".split()
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -150,32 +146,4 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the pages as web archives, each payload once, and list what reads back from them."""
     folder = Location.output(spark, output, [table_path(data_dir, "pages")]) / "archives"
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-
-    def build() -> DataFrame:
-        fields = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
-        page_id = F.regexp_extract(fields, r"(?m)^page-id: (\S+)", 1).try_cast("long")
-        records = warc.read_records(spark, folder.path, LISTED_FIELDS, with_bodies=False)
-        slim = records.withColumn("page_id", page_id).drop("payload")
-        captures = warc.assemble_captures(materialize(slim)).select(
-            "capture_id",
-            F.get("metadata", 0).page_id.alias("page_id"),
-            *[f"response.{name}" for name in ("record_type", "payload_bytes", "payload_digest")],
-            F.col("response.refers_to").alias("original_id"),
-        )
-        captures = materialize(captures)
-        originals = captures.where(F.col("record_type") == "response").select(
-            F.col("capture_id").alias("original_id"),
-            F.col("page_id").alias("refers_to"),
-            F.col("payload_bytes").alias("original_bytes"),
-            F.col("payload_digest").alias("original_digest"),
-        )
-        resolved = lookup(captures, originals.distinct(), ["original_id"], spread_by="capture_id")
-        return resolved.select(
-            "page_id",
-            F.coalesce("original_bytes", "payload_bytes").alias("payload_bytes"),
-            F.coalesce("original_digest", "payload_digest").alias("payload_digest"),
-            "record_type",
-            "refers_to",
-        )
-
-    return materialize_result(spark, build)
+    return warc.read_pages(spark, folder.path, with_content=False)

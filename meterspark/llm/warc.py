@@ -21,7 +21,7 @@ from meterspark.llm.batches import CHUNK_BYTES, chunks, map_batches
 from meterspark.llm.expressions import or_empty
 from meterspark.llm.warc_format import BLANK_LINE, GZIP, capture_bytes, parse_records
 from meterspark.operators.joins import lookup
-from meterspark.sources.storage import Location, materialize
+from meterspark.sources.storage import Location, materialize, materialize_result
 
 RECORD_SCHEMA = """
     record_id string, record_type string, target_uri string, date string,
@@ -30,6 +30,7 @@ RECORD_SCHEMA = """
 """
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
+LINK_FIELDS = ("record_id", "record_type", "concurrent_to", "refers_to", "problem")
 RECORD_OVERHEAD_BYTES = 1000
 # What can tie a companion to a capture, from the surest to the last resort.
 RESPONSE_ID, RESPONSE_LINK, COMPANION_LINK, OWN_LINK, OWN_ID = range(5)
@@ -176,6 +177,60 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 1000) -> Dat
     )
 
 
+def read_pages(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
+    """Read archives back into pages, giving each revisit the payload that it refers to.
+
+    Each capture with a response gives ``page_id, payload_bytes, payload_digest, record_type`` and
+    ``refers_to``, the id of the page that it revisits. Ids come from the metadata, else are null.
+    ``with_content`` adds ``url`` and ``html``, read as UTF-8 with any broken bytes replaced. If a
+    revisit's original is not among the files, all that describes its payload is null.
+    """
+    inherited, own = ["payload_bytes", "payload_digest"], ["record_type"]
+    columns = [*LINK_FIELDS, "payload", *inherited]
+    if with_content:
+        inherited.append("payload")
+        own.append("target_uri")
+        columns.append("target_uri")
+
+    def build() -> DataFrame:
+        notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+        page_id = F.regexp_extract(notes, r"(?m)^page-id: (\S+)", 1).try_cast("long")
+        records = read_records(spark, path, columns, with_content).withColumn("page_id", page_id)
+        records = materialize(records if with_content else records.drop("payload"))
+        captures = assemble_captures(records)
+        flat = captures.where(F.col("response").isNotNull()).select(
+            "capture_id",
+            F.array_min("metadata.page_id").alias("page_id"),
+            *[f"response.{name}" for name in (*own, *inherited)],
+            F.col("response.refers_to").alias("original_id"),
+        )
+        pages = _resolve_revisits(materialize(flat), inherited)
+        listed = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+        if not with_content:
+            return pages.select(listed)
+        html = F.make_valid_utf8(F.col("payload").cast("string"))
+        return pages.select(*listed, F.col("target_uri").alias("url"), html.alias("html"))
+
+    return materialize_result(spark, build)
+
+
+def _resolve_revisits(captures: DataFrame, inherited: Sequence[str]) -> DataFrame:
+    """Give each revisit the ``inherited`` columns of its original, and its id as ``refers_to``."""
+    is_revisit = F.col("record_type") == "revisit"
+    originals = captures.where(~is_revisit).select(
+        F.col("capture_id").alias("original_id"),
+        F.col("page_id").alias("refers_to"),
+        *[F.col(name).alias(f"original_{name}") for name in inherited],
+    )
+    resolved = lookup(captures, originals.distinct(), ["original_id"], spread_by="capture_id")
+    return resolved.withColumns(
+        {
+            name: F.when(is_revisit, F.col(f"original_{name}")).otherwise(F.col(name))
+            for name in inherited
+        }
+    )
+
+
 def _owners(mains: DataFrame, companions: DataFrame) -> DataFrame:
     """The ``capture_id`` of each companion's ``record_id``, from ids alone.
 

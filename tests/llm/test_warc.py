@@ -59,6 +59,26 @@ def test_copies_revisit_the_page_with_the_largest_id(spark, tmp_path, without_br
     check_round_trip(spark, data_folder(tmp_path, pages=pages(spark, rows)))
 
 
+def test_pages_come_back_whole_though_each_payload_is_stored_once(spark, tmp_path):
+    rows = [(n, f"http://a/{n}", html) for n, html in enumerate(["", *AWKWARD] * 3)]
+    folder = Location(spark, tmp_path / "archives")
+    warc.write_archives(pages(spark, rows), folder)
+    assert tuples(warc.read_pages(spark, folder.path).select("page_id", "url", "html")) == rows
+
+
+def test_a_revisit_without_its_original_has_no_payload(spark, tmp_path):
+    # The first payload is broken UTF-8 on purpose.
+    records = [record("resource", "a", block=b"a\xff"), record("request", "q", "lost")]
+    for original in ("a", "lost"):
+        link = f"WARC-Refers-To: <{original}>\r\n"
+        records.append(record("revisit", f"of-{original}", block=b"", extra=link))
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    found = warc.read_pages(spark, str(tmp_path)).select("record_type", "payload_bytes", "html")
+    assert tuples(found) == [
+        ("resource", 2, "a\ufffd"), ("revisit", 2, "a\ufffd"), ("revisit", None, None)
+    ]
+
+
 def test_an_empty_table(spark, tmp_path):
     check_round_trip(spark, data_folder(tmp_path, pages=pages(spark, [])))
 
