@@ -29,6 +29,17 @@ FURNITURE_WORDS = frozenset(
     toolbar""".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Within a line, a word such as comment may well label content, as in highlighted code.
+ADVERT_WORDS = frozenset("ad ads advert advertisement sponsored".split())
+# Headings of what follows an article, in English, German, French and Spanish.
+APPENDIX_HEADING = re.compile(
+    r"""(?:\d+\ |readers?['’]?\ |user\ )?
+    (?: comments? | replies | responses | kommentare? | commentaires? | comentarios?
+      | leave\ a\ (?:comment|reply) | (?:related|more)\ (?:articles|posts|stories) )
+    (?:\ ?\(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+COPYRIGHT_MARKS = ("©", "Copyright ©", "Copyright (c)", "All rights reserved")
 LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Labels such as has-sidebar or tag-social tell what an element has or is about, not what it is.
 DESCRIPTIVE_LABEL = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_][\w-]*")
@@ -40,6 +51,7 @@ HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=[
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 25
+HEADLINE_FACTOR = 1.5
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
 MAX_LIST_LINK_DENSITY = 0.7
@@ -63,8 +75,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, in page order and joined by one space."""
-    page = Page(html)
-    labels = {element: _label_words(element) for element in page.elements}
+    page = Page(html, _is_foreign)
+    labels = {element: _label_words(element.attributes) for element in page.elements}
     furniture = _furniture(page, labels)
     blocks = [block for block in page.blocks if block[0] not in furniture]
     if not blocks:
@@ -73,15 +85,22 @@ def main_text(html: str) -> str:
     linked = _totals(page, [(element, count) for element, _, count in blocks])
     density = {element: linked[element] / count for element, count in chars.items() if count}
 
+    received = _points(blocks)
+    for container in {element.parent for element, _, _ in blocks if element.tag == "h1"}:
+        received[container] *= HEADLINE_FACTOR
     scores = {
         element: (points + CONTENT_BONUS * _is_content(element, labels)) * (1 - density[element])
-        for element, points in _points(blocks).items()
+        for element, points in received.items()
     }
     best = _widened(max(scores, key=scores.get), chars)
     enough = SIBLING_SHARE * max(scores.values())
+    has_headline = next(element for element, _, _ in blocks if best.holds(element)).tag == "h1"
+    notices = {element for element, text, _ in blocks if text.startswith(COPYRIGHT_MARKS)}
 
     def continues(sibling: Element) -> bool:
-        if density[sibling] > MAX_SIBLING_LINK_DENSITY:
+        if density[sibling] > MAX_SIBLING_LINK_DENSITY or sibling in notices:
+            return False
+        if has_headline and sibling.number < best.number:
             return False
         if best.tag in ("article", "main"):
             return sibling.tag == "h1"
@@ -138,7 +157,7 @@ def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
     chars = _totals(page, [(element, len(text)) for element, text, _ in page.blocks])
     mains = _totals(page, [(each, 1) for each in page.elements if each.tag == "main"])
     headlines = _totals(page, [(each, 1) for each in page.elements if each.tag == "h1"])
-    furniture, in_article, in_header = set(), set(), set()
+    furniture, in_article, in_header, appended = set(), set(), set(), _appendices(page)
     for element in page.elements[1:]:
         tag, parent = element.tag, element.parent
         if tag == "article" or parent in in_article:
@@ -147,15 +166,39 @@ def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
         suspect = tag == "form" or (tag != "body" and labels[element] & FURNITURE_WORDS)
         is_major = tag == "article" or 2 * chars[element] > chars[page.elements[0]]
         wraps = mains[element] or (headlines[element] and is_major)
-        if parent in furniture or tag in FURNITURE_TAGS or _is_hidden(element):
+        if parent in furniture or tag in FURNITURE_TAGS or _is_hidden(element.attributes):
+            furniture.add(element)
+        elif not wraps and (suspect or element in appended):
             furniture.add(element)
-        elif not wraps and (suspect or (is_header and element not in in_article)):
+        elif not wraps and is_header and element not in in_article:
             furniture.add(element)
         elif (is_header and not wraps) or parent in in_header:
             in_header.add(element)
     return furniture | {element for element in in_header if element.tag not in HEADINGS}
 
 
+def _appendices(page: Page) -> set[Element]:
+    """Headings such as "3 comments", each with the siblings that follow it.
+
+    If a sibling of the heading's rank opens another subject, it was just a section of the article.
+    """
+    openers = {
+        element
+        for element, text, _ in page.blocks
+        if element.tag in HEADINGS and element.tag != "h1" and APPENDIX_HEADING.fullmatch(text)
+    }
+    by_parent: dict[Element, list[Element]] = {}
+    for element in page.elements:
+        if element in openers:
+            by_parent.setdefault(element.parent, []).append(element)
+        elif appendix := by_parent.get(element.parent):
+            if element.tag in HEADINGS and element.tag <= appendix[0].tag:
+                appendix.clear()
+            else:
+                appendix.append(element)
+    return set().union(*by_parent.values())
+
+
 def _totals(page: Page, amounts: list[tuple[Element, int]]) -> Counter:
     """Each element's amounts plus those of all elements within it."""
     totals = Counter()
@@ -167,8 +210,8 @@ def _totals(page: Page, amounts: list[tuple[Element, int]]) -> Counter:
     return totals
 
 
-def _label_words(element: Element) -> set[str]:
-    values = DESCRIPTIVE_LABEL.sub("", " ".join(LABELS.findall(element.attributes)))
+def _label_words(attributes: str) -> set[str]:
+    values = DESCRIPTIVE_LABEL.sub("", " ".join(LABELS.findall(attributes)))
     return {word.lower() for word in LABEL_WORD.findall(values)}
 
 
@@ -176,7 +219,11 @@ def _is_content(element: Element, labels: dict[Element, set[str]]) -> bool:
     return element.tag in ("article", "main") or bool(labels[element] & CONTENT_WORDS)
 
 
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes.lower()
+def _is_foreign(attributes: str) -> bool:
+    return _is_hidden(attributes) or bool(_label_words(attributes) & ADVERT_WORDS)
+
+
+def _is_hidden(attributes: str) -> bool:
+    attributes = attributes.lower()
     bare = QUOTED.sub("", attributes).split()
     return "hidden" in bare or "hidden=" in bare or bool(HIDDEN.search(attributes))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 # Elements that break the flow of text. All others, such as b or span, do not divide a block.
@@ -14,6 +15,8 @@ BLOCK_TAGS = frozenset(
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 # Controls and embedded content: they may sit inside a paragraph, and their text is never content.
 WIDGETS = frozenset("audio button canvas label noscript object select svg template video".split())
+# Elements within a line that can wrap text which is not part of it, such as a hidden hint.
+WRAPPERS = frozenset("a b em i ins small span strong".split())
 # The open elements that a start tag closes because their end tags are optional.
 CLOSED_BY = {
     "li": {"li"},
@@ -53,14 +56,16 @@ class Page:
     """A page's ``elements`` in order of opening, and its ``blocks`` as (element, text, linked).
 
     Character references are decoded and white space is collapsed; ``linked`` counts the characters
-    inside links. Reading takes linear time and no recursion.
+    inside links. The text of one of the ``WRAPPERS`` is left out, at most to the end of its block,
+    if ``is_foreign`` holds for its attributes. Reading takes linear time and no recursion.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, is_foreign: Callable[[str], bool]):
         self.elements = [Element("html", "", None, 0)]
         self.blocks: list[tuple[Element, str, int]] = []
         self._current, self._open = self.elements[0], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
+        self._is_foreign, self._muting = is_foreign, []
         position = 0
         for markup in MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -73,11 +78,13 @@ class Page:
             element.parent.last = max(element.parent.last, element.last)
 
     def _add_text(self, text: str) -> None:
-        if text:
+        if text and not self._muting:
             self._parts.append(unescape(text))
             self._linked += self._in_link and len(self._parts[-1].strip())
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag in WRAPPERS:
+            self._follow_wrapper(tag, attributes, is_end)
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
         elif tag in ("br", "hr"):
@@ -89,6 +96,15 @@ class Page:
             elif not (tag in WIDGETS and attributes.endswith("/")):
                 self._start(tag, attributes)
 
+    def _follow_wrapper(self, tag: str, attributes: str, is_end: bool) -> None:
+        is_nested = tag in self._muting[-1:]
+        if is_end:
+            if is_nested:
+                self._muting.pop()
+        elif not attributes.endswith("/"):
+            if is_nested or (attributes and not self._muting and self._is_foreign(attributes)):
+                self._muting.append(tag)
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in WIDGETS:
             while self._current.tag == "p" or self._current.tag in CLOSED_BY.get(tag, ()):
@@ -106,4 +122,4 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append((self._current, text, min(self._linked, len(text))))
-        self._parts, self._linked = [], 0
+        self._parts, self._linked, self._muting = [], 0, []

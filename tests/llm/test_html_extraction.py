@@ -31,6 +31,10 @@ LAYOUTS = {
     f"<div><p>{TWO}<ul><li>a<li>b</ul><p>End.</div></div>",
     "sections": f"<article><header><h1>Title</h1><p>By someone</header><section><p>{ONE}</section>"
     f"<section><h2>Part</h2><p>{TWO}</section><section><ul><li>a<li>b</ul>End.</section></article>",
+    "unlabelled comments": f"<div>{BODY}</div><div><h3>9 Comments</h3>"
+    f'{f"<div><h4>Someone</h4><p>{NOISE}</div>" * 9}</div>',
+    "appended comments": f"<article>{BODY}<h2>Comments (1)</h2><p>{NOISE}<h2>Leave a reply</h2>",
+    "unlabelled notices": f"<p>{NOISE}</p><div>{BODY}</div><p>&copy; {NOISE}",
     "scripts": f"<title>x</title><SCRIPT>a = '</p><div>'</SCRIPT><style>p {{}}</style>"
     f'<!-- <p>{NOISE} --><div title="a > b">{BODY}',
 }
@@ -46,6 +50,10 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p> a\n\t<b>b</b>c<br>d &amp;lt; &#x1F600;&eacute; 1 < 2</p>", "a bc d &lt; 😀é 1 < 2"),
         ("just text", "just text"),
+        ("<p>a<span hidden>x<span>y</span>z</span>b <ins class=ad>x</ins>c", "ab c"),
+        ("<p>a<span hidden>never closed<p>b <i hidden/>c", "a b c"),
+        ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
+        ("<h2>Comments</h2><p>a<h2>Loops</h2><p>b", "Comments a Loops b"),
         ("<nav>only a menu</nav>", ""),
         ("</div></p>kept<script>never closed", "kept"),
         ("kept<a href='never closed", "kept"),
