@@ -1,4 +1,9 @@
-"""A hidden Markov model over integer symbols, evaluated on many sequences at once."""
+"""A hidden Markov model over integer symbols, evaluated on many sequences at once.
+
+The recursions advance all sequences together, so they take as many steps as the longest one has
+symbols. A long sequence is therefore cut into blocks that advance side by side. Nothing is lost at
+the seams: the product of each block's matrices carries the state across it in both directions.
+"""
 
 from dataclasses import dataclass
 
@@ -6,21 +11,40 @@ import numpy as np
 
 from meterspark.llm.batches import offsets, unroll
 
+# Sequences of more symbols than the first number are cut into blocks of the second.
+LONGEST_WHOLE, BLOCK = 4096, 256
+
 
 class Lockstep:
     """Non-empty sequences, rearranged so that the symbols of each time step lie side by side.
 
-    Longer sequences come first, so those still running at a step are a prefix of the step before.
+    Each whole sequence and each block has a lane. Longer lanes come first, so those still running
+    at a step are a prefix of the step before. ``cut`` lists the lanes of blocks, ``seams`` those of
+    each two neighbouring blocks, and ``seam_places`` where the earlier one's last symbol lies.
     """
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
-        order = np.argsort(-lengths, kind="stable")
-        running = len(lengths) - np.bincount(lengths).cumsum()[:-1]
-        step, rank = unroll(running)
-        self.sequence = order[rank]
-        self.symbols = symbols[offsets(lengths)[self.sequence] + step].astype(np.int64)
+    def __init__(
+        self,
+        symbols: np.ndarray,
+        lengths: np.ndarray,
+        longest_whole: int = LONGEST_WHOLE,
+        block: int = BLOCK,
+    ):
+        widths = np.where(lengths > longest_whole, block, lengths)
+        owner, nth = unroll(-(-lengths // widths))
+        sizes = np.minimum(lengths[owner] - nth * widths[owner], widths[owner])
+        order = np.argsort(-sizes, kind="stable")
+        running = len(sizes) - np.bincount(sizes).cumsum()[:-1]
+        step, lane = unroll(running)
+        self.sequence = owner[order][lane]
+        self.symbols = symbols[offsets(sizes)[order][lane] + step].astype(np.int64)
         self.steps = list(zip(offsets(running).tolist(), running.tolist()))
 
+        lanes, later = np.argsort(order), np.flatnonzero(nth)
+        self.cut = np.sort(lanes[sizes < lengths[owner]])
+        self.seams = np.column_stack([lanes[later - 1], lanes[later]])
+        self.seam_places = offsets(running)[sizes[later - 1] - 1] + lanes[later - 1]
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -32,14 +56,18 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, batch: Lockstep) -> np.ndarray:
         """Each sequence's exact likelihood: the product of its forward scaling factors."""
-        return np.bincount(batch.sequence, np.log10(self._forward(batch)[1][:, 0]))
+        _, scales = self._forward(batch, self._lane_ends(batch)[0])
+        return np.bincount(batch.sequence, np.log10(scales[:, 0]))
 
     def expected_counts(self, batch: Lockstep) -> np.ndarray:
         """How often each start, move and emission is used, stacked in one table."""
-        beliefs, scales = self._forward(batch)
+        entries, beyond = self._lane_ends(batch)
+        beliefs, scales = self._forward(batch, entries)
         counts = np.zeros((1 + len(self.moves) + len(self.emissions), len(self.moves)))
         start, moves, emissions = unstacked(counts)
-        backward = np.ones((batch.steps[0][1], len(self.moves)))
+        earlier, later = batch.seams.T
+        moves += beliefs[batch.seam_places].T.dot(beyond[earlier])
+        backward = beyond.dot(self.moves.T)
         for (at, size), (before, _) in zip(batch.steps[:0:-1], batch.steps[-2::-1]):
             now = slice(at, at + size)
             beliefs[now] *= backward[:size]
@@ -49,17 +77,16 @@ class HiddenMarkovModel:
             moves += beliefs[before : before + size].T.dot(ahead)
             ahead.dot(self.moves.T, out=backward[:size])
         beliefs[: len(backward)] *= backward
-        start += beliefs[: len(backward)].sum(axis=0)
+        start += np.delete(beliefs[: len(backward)], later, axis=0).sum(axis=0)
         moves *= self.moves
         for state, posterior in enumerate(beliefs.T):
             emissions[:, state] = np.bincount(batch.symbols, posterior, len(emissions))
         return counts
 
-    def _forward(self, batch: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, batch: Lockstep, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state's distribution after each symbol, and that symbol's probability beforehand."""
         beliefs = self.emissions.take(batch.symbols, axis=0)
         scales, ones = np.empty((len(beliefs), 1)), np.ones((len(self.moves), 1))
-        expected = np.tile(self.start, (batch.steps[0][1], 1))
         for at, size in batch.steps:
             belief = beliefs[at : at + size]
             belief *= expected[:size]
@@ -67,6 +94,37 @@ class HiddenMarkovModel:
             expected = belief.dot(self.moves)
         return beliefs, scales
 
+    def _lane_ends(self, batch: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+        """What each lane needs to know of the symbols before it and of those beyond it.
+
+        These are the distribution of its first state, and how much likelier than expected the
+        rest of the sequence is from each state that may follow its last.
+        """
+        entries = np.tile(self.start, (batch.steps[0][1], 1))
+        beyond, seams = np.ones_like(entries), batch.seams.tolist()
+        transfers = dict(zip(batch.cut.tolist(), self._transfers(batch)))
+        for earlier, later in seams:
+            entry = entries[earlier].dot(transfers[earlier])
+            entries[later] = entry / entry.sum()
+        for earlier, later in reversed(seams):
+            rest = transfers[later].dot(beyond[later])
+            beyond[earlier] = rest / entries[later].dot(rest)
+        return entries, beyond
+
+    def _transfers(self, batch: Lockstep) -> np.ndarray:
+        """Up to a factor, the probability of each block and the state after it, by first state."""
+        states = len(self.moves)
+        products, ones = np.tile(np.eye(states), (len(batch.cut), 1, 1)), np.ones((states**2, 1))
+        for at, size in batch.steps:
+            if not (count := batch.cut.searchsorted(size)):
+                break
+            product = products[:count]
+            emitted = self.emissions.take(batch.symbols[at + batch.cut[:count]], axis=0)
+            emitted /= product.reshape(count, -1).dot(ones)
+            weighted = (product * emitted[:, None]).reshape(-1, states)
+            weighted.dot(self.moves, out=product.reshape(-1, states))
+        return products
+
 
 def unstacked(table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of a table that stacks a row for the start, one per state and one per symbol."""

@@ -30,7 +30,8 @@ def baseline(rows, is_held_out):
         yield key, is_held_out(key), len(own), sum(map(bool, own)), counts.total(), score
 
 
-def test_likelihoods_and_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize(("longest_whole", "block"), [(5, 5), (1, 1), (2, 2), (1, 3), (4, 4)])
+def test_likelihoods_and_counts_equal_sums_over_all_paths(longest_whole, block):
     rng = np.random.default_rng(0)
     model = HiddenMarkovModel(
         *[rng.dirichlet([1] * 3, n) for n in (None, 3)], rng.dirichlet([1] * 4, 3).T
@@ -52,11 +53,23 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
             ):
                 for cell in cells:
                     table[cell] += probability / likelihoods[-1]
-    batch = Lockstep(np.concatenate(sequences), np.array([len(each) for each in sequences]))
+    lengths = np.array([len(each) for each in sequences])
+    batch = Lockstep(np.concatenate(sequences), lengths, longest_whole, block)
     assert model.log10_likelihoods(batch) == pytest.approx(np.log10(likelihoods))
     assert model.expected_counts(batch) == pytest.approx(counts)
 
 
+def test_a_long_sequence_takes_few_steps_and_gives_the_same_figures():
+    rng, lengths = np.random.default_rng(0), np.array([7, 20_001, 5120, 300])
+    moves, emissions = 0.999 * np.eye(4) + 0.00025, rng.dirichlet([0.1] * 900, 4).T + 1e-30
+    model = HiddenMarkovModel(rng.dirichlet([1] * 4), moves, emissions)
+    symbols = rng.integers(0, 900, lengths.sum())
+    cut, whole = Lockstep(symbols, lengths), Lockstep(symbols, lengths, lengths.max())
+    assert (len(cut.steps), len(whole.steps)) == (300, 20_001)
+    assert model.log10_likelihoods(cut) == pytest.approx(model.log10_likelihoods(whole), rel=1e-12)
+    assert model.expected_counts(cut) == pytest.approx(model.expected_counts(whole), rel=1e-9)
+
+
 def test_the_model_beats_the_baseline_on_held_out_samples(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     found = tuples(language_model_scores(spark, sample_dir))
