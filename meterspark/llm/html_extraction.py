@@ -22,13 +22,16 @@ PARAGRAPHS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre u
 FURNITURE_TAGS = WIDGETS | {"aside", "dialog", "footer", "menu", "nav"}
 # Words in a class, id or role that mark page furniture, and those that mark content.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertisements advertising alert banner
+    banners breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
+    cookie cookies copyright dialog discussion disqus footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice notices pager pagination popup promo promos related replies reply
+    respond share sharing sidebar sidenav signup social sponsor sponsored submenu subscribe toolbar
+    topbar""".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# Furniture after which the frame of a whole page may be named, as in sidebar-right.
+LAYOUT_WORDS = frozenset("footer menu nav navbar navigation sidebar sidenav topbar".split())
 # Within a line, a word such as comment may well label content, as in highlighted code.
 ADVERT_WORDS = frozenset("ad ads advert advertisement sponsored".split())
 # Headings of what follows an article, in English, German, French and Spanish.
@@ -41,8 +44,10 @@ APPENDIX_HEADING = re.compile(
 )
 COPYRIGHT_MARKS = ("©", "Copyright ©", "Copyright (c)", "All rights reserved")
 LABELS = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Labels such as has-sidebar or tag-social tell what an element has or is about, not what it is.
-DESCRIPTIVE_LABEL = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_][\w-]*")
+# Labels such as has-sidebar or comments-open tell what an element has or is about, not what it is.
+DESCRIPTIVE_LABEL = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_][\w-]*|comments[-_](?:closed|enabled|open))"
+)
 LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 HIDDEN = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""")
@@ -65,7 +70,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            texts = [main_text(html.decode(errors="replace")) for html in chunk["html"].to_pylist()]
+            sources = chunk["html"].to_pylist()
+            texts = [main_text(source.decode("utf-8-sig", "replace")) for source in sources]
             yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     raw = pages.select("page_id", F.col("url").cast("string"), or_empty("html").cast("binary"))
@@ -76,8 +82,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article, in page order and joined by one space."""
     page = Page(html, _is_foreign)
-    labels = {element: _label_words(element.attributes) for element in page.elements}
-    furniture = _furniture(page, labels)
+    labels = _labels(page)
+    furniture = _furniture(page, labels, set())
+    if frames := _frames(page, labels, furniture):
+        furniture = _furniture(page, labels, frames)
     blocks = [block for block in page.blocks if block[0] not in furniture]
     if not blocks:
         return ""
@@ -94,6 +102,9 @@ def main_text(html: str) -> str:
     }
     best = _widened(max(scores, key=scores.get), chars)
     enough = SIBLING_SHARE * max(scores.values())
+    for element in reversed(page.elements[1:]):
+        if element in scores and chars[element.parent] == chars[element]:
+            scores[element.parent] = max(scores[element], scores.get(element.parent, 0))
     has_headline = next(element for element, _, _ in blocks if best.holds(element)).tag == "h1"
     notices = {element for element, text, _ in blocks if text.startswith(COPYRIGHT_MARKS)}
 
@@ -148,24 +159,26 @@ def _widened(best: Element, chars: Counter) -> Element:
     return best
 
 
-def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
+def _furniture(page: Page, labels: dict[Element, set[str]], frames: set[Element]) -> set[Element]:
     """The elements that are, or lie in, menus, adverts, comments and the like.
 
-    A form or a labelled element may also wrap the whole page. It is spared if it holds the main
-    element, or the headline and most of the text. An article's header keeps its headings.
+    A form or a labelled element may also wrap the whole page. It is spared if it is one of the
+    ``frames``, or holds the main element, or the headline and most of the prose. An article's
+    header keeps its headings.
     """
-    chars = _totals(page, [(element, len(text)) for element, text, _ in page.blocks])
+    chars = _prose(page)
     mains = _totals(page, [(each, 1) for each in page.elements if each.tag == "main"])
     headlines = _totals(page, [(each, 1) for each in page.elements if each.tag == "h1"])
-    furniture, in_article, in_header, appended = set(), set(), set(), _appendices(page)
+    appended = _appendices(page) | _other_articles(page, labels)
+    furniture, in_article, in_header = set(), set(), set()
     for element in page.elements[1:]:
         tag, parent = element.tag, element.parent
         if tag == "article" or parent in in_article:
             in_article.add(element)
-        is_header = tag == "header" or "header" in labels[element]
+        is_header = tag == "header" or (tag != "body" and "header" in labels[element])
         suspect = tag == "form" or (tag != "body" and labels[element] & FURNITURE_WORDS)
         is_major = tag == "article" or 2 * chars[element] > chars[page.elements[0]]
-        wraps = mains[element] or (headlines[element] and is_major)
+        wraps = element in frames or mains[element] or (headlines[element] and is_major)
         if parent in furniture or tag in FURNITURE_TAGS or _is_hidden(element.attributes):
             furniture.add(element)
         elif not wraps and (suspect or element in appended):
@@ -177,6 +190,37 @@ def _furniture(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
     return furniture | {element for element in in_header if element.tag not in HEADINGS}
 
 
+def _frames(page: Page, labels: dict[Element, set[str]], furniture: set[Element]) -> set[Element]:
+    """If nothing but furniture was found, the elements that may frame the page instead.
+
+    They hold most of the prose beside some furniture, and are named after nothing but layout.
+    """
+    places = {each for each in page.elements if each.tag in ("article", "main")}
+    if (places | {each for each, text, linked in page.blocks if linked < len(text)}) - furniture:
+        return set()
+    parts = [e for e in page.elements[1:] if e.tag in FURNITURE_TAGS or labels[e] & LAYOUT_WORDS]
+    held = _totals(page, [(part.parent, 1) for part in parts if part.tag not in WIDGETS])
+    chars = _prose(page)
+    return {
+        element
+        for element in held
+        if 2 * chars[element] > chars[page.elements[0]]
+        and labels[element] & FURNITURE_WORDS <= LAYOUT_WORDS
+    }
+
+
+def _other_articles(page: Page, labels: dict[Element, set[str]]) -> set[Element]:
+    """Series of article elements, such as teasers or replies, after a headline's own paragraphs."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    if len(articles) < 2:
+        return set()
+    headed = {element.parent for element, _, _ in page.blocks if element.tag == "h1"}
+    stories = {each for each in headed if each.tag != "main" and _is_content(each, labels)}
+    told = [each.number for each, _, _ in page.blocks if each.tag == "p" and each.parent in stories]
+    start, counts = min(told, default=len(page.elements)), Counter(a.parent for a in articles)
+    return {each for each in articles if each.number > start and counts[each.parent] > 1}
+
+
 def _appendices(page: Page) -> set[Element]:
     """Headings such as "3 comments", each with the siblings that follow it.
 
@@ -210,6 +254,21 @@ def _totals(page: Page, amounts: list[tuple[Element, int]]) -> Counter:
     return totals
 
 
+def _prose(page: Page) -> Counter:
+    """Each element's characters outside links and headings."""
+    blocks = [block for block in page.blocks if block[0].tag not in HEADINGS]
+    return _totals(page, [(element, len(text) - linked) for element, text, linked in blocks])
+
+
+def _labels(page: Page) -> dict[Element, set[str]]:
+    """Each element's label words. A heading that is labelled with its own words has none."""
+    labels = {element: _label_words(element.attributes) for element in page.elements}
+    for element, text, _ in page.blocks:
+        if element.tag in HEADINGS and labels[element] == set(LABEL_WORD.findall(text.lower())):
+            labels[element] = set()
+    return labels
+
+
 def _label_words(attributes: str) -> set[str]:
     values = DESCRIPTIVE_LABEL.sub("", " ".join(LABELS.findall(attributes)))
     return {word.lower() for word in LABEL_WORD.findall(values)}

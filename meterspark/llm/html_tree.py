@@ -38,6 +38,8 @@ MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Python refuses to convert thousands of digits, and eight are already beyond every code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -79,7 +81,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muting:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += self._in_link and len(self._parts[-1].strip())
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:

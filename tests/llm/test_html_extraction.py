@@ -35,6 +35,10 @@ LAYOUTS = {
     f'{f"<div><h4>Someone</h4><p>{NOISE}</div>" * 9}</div>',
     "appended comments": f"<article>{BODY}<h2>Comments (1)</h2><p>{NOISE}<h2>Leave a reply</h2>",
     "unlabelled notices": f"<p>{NOISE}</p><div>{BODY}</div><p>&copy; {NOISE}",
+    "teasers": f'<div class="story">{BODY}</div><div>{f"<article><p>{NOISE}</article>" * 9}</div>',
+    "nested replies": f'<article>{BODY}<section>{f"<article><p>{NOISE}</article>" * 9}</section>',
+    "wrapped siblings": f"<div><div><div><h1>Title</h1><p>{ONE}</div></div>"
+    f"{'<div>' * 4}<h2>Part</h2><p>{TWO}<ul><li>a<li>b</ul><p>End.",
     "scripts": f"<title>x</title><SCRIPT>a = '</p><div>'</SCRIPT><style>p {{}}</style>"
     f'<!-- <p>{NOISE} --><div title="a > b">{BODY}',
 }
@@ -45,6 +49,38 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<body class="header-fixed"><div>{}</div>',
+        "<form><nav>menu</nav><div>{}</div></form>",
+        '<div class="layout sidebar-right"><article>{}</article><aside>more</aside></div>',
+        '<a href="#a">Skip</a><div id="content-sidebar-wrap"><div>{}</div><p class="sidebar">more',
+        '<article class="post comments-open">{}</article>',
+    ],
+)
+def test_an_article_without_a_headline_is_not_lost_with_its_frame(frame):
+    assert main_text(frame.format(f"<p>{ONE}</p><p>{TWO}</p>")) == f"{ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        f'<div class="cookie"><p>{NOISE}</p><footer>OK</footer></div>',
+        f"<form><p>{NOISE}</p><button>Send</button></form>",
+        f'<div id="comments"><article><p>{NOISE}</p><footer>Someone</footer></article></div>',
+        f'<article></article><div class="sidebar"><nav>menu</nav><p>{NOISE}</div>',
+        "<header><h1>The name of the site</h1></header><article></article>",
+    ],
+)
+def test_a_page_of_furniture_has_no_text(source):
+    assert main_text(source) == ""
+
+
+def test_a_reference_may_have_any_number_of_digits():
+    assert main_text(f"<p>&#{'9' * 5000};&#{'0' * 5000}65;") == "\ufffdA"
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
@@ -54,6 +90,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a<span hidden>never closed<p>b <i hidden/>c", "a b c"),
         ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
         ("<h2>Comments</h2><p>a<h2>Loops</h2><p>b", "Comments a Loops b"),
+        ('<p>a<h2 id="social-impact">Social impact</h2><p>b', "a Social impact b"),
+        ("<header><h1>The name of the site</h1></header><div><p>Brief.</div>", "Brief."),
         ("<nav>only a menu</nav>", ""),
         ("</div></p>kept<script>never closed", "kept"),
         ("kept<a href='never closed", "kept"),
@@ -81,6 +119,10 @@ def test_every_row_gets_its_whole_text(spark):
     assert extract_articles(pages(spark, [])).count() == 0
 
 
+def test_a_byte_order_mark_is_no_text(spark):
+    assert extract_articles(pages(spark, [(1, "u", "\ufeff<p>a")])).first().text == "a"
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     def article(source):
         inside = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
