@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from meterspark.llm.batches import CHUNK_BYTES, chunks, map_batches
 from meterspark.llm.expressions import or_empty
+from meterspark.llm.http_bodies import with_html
 from meterspark.llm.warc_format import BLANK_LINE, GZIP, capture_bytes, parse_records
 from meterspark.operators.joins import lookup
 from meterspark.sources.storage import Location, materialize, materialize_result
@@ -182,15 +183,15 @@ def read_pages(spark: SparkSession, path: str, with_content: bool = True) -> Dat
 
     Each capture with a response gives ``page_id, payload_bytes, payload_digest, record_type`` and
     ``refers_to``, the id of the page that it revisits. Ids come from the metadata, else are null.
-    ``with_content`` adds ``url`` and ``html``, read as UTF-8 with any broken bytes replaced. If a
-    revisit's original is not among the files, all that describes its payload is null.
+    ``with_content`` adds ``url`` and ``html``, decoded as ``with_html`` describes. If a revisit's
+    original is not among the files, all that describes its payload is null.
     """
     inherited, own = ["payload_bytes", "payload_digest"], ["record_type"]
     columns = [*LINK_FIELDS, "payload", *inherited]
     if with_content:
-        inherited.append("payload")
+        inherited += ["http_head", "payload"]
         own.append("target_uri")
-        columns.append("target_uri")
+        columns += ["http_head", "target_uri"]
 
     def build() -> DataFrame:
         notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
@@ -208,8 +209,8 @@ def read_pages(spark: SparkSession, path: str, with_content: bool = True) -> Dat
         listed = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         if not with_content:
             return pages.select(listed)
-        html = F.make_valid_utf8(F.col("payload").cast("string"))
-        return pages.select(*listed, F.col("target_uri").alias("url"), html.alias("html"))
+        url = F.col("target_uri").alias("url")
+        return with_html(pages.select(*listed, url, "http_head", "payload"))
 
     return materialize_result(spark, build)
 

@@ -79,6 +79,18 @@ def test_a_revisit_without_its_original_has_no_payload(spark, tmp_path):
     ]
 
 
+def test_a_revisit_is_decoded_by_the_headers_of_its_original(spark, tmp_path):
+    http, body = "Content-Type: application/http\r\n", gzip.compress("<p>Köln".encode("latin-1"))
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset=latin1"
+    link = f"{http}WARC-Refers-To: <a>\r\n"
+    (tmp_path / "a.warc").write_bytes(
+        record("response", "a", block=head + b"\r\n\r\n" + body, extra=http)
+        + record("revisit", "b", block=b"HTTP/1.1 304 Not Modified\r\n\r\n", extra=link)
+    )
+    found = warc.read_pages(spark, str(tmp_path)).select("payload_bytes", "html")
+    assert tuples(found) == [(len(body), "<p>Köln")] * 2
+
+
 def test_an_empty_table(spark, tmp_path):
     check_round_trip(spark, data_folder(tmp_path, pages=pages(spark, [])))
 
