@@ -37,6 +37,7 @@ class Matching:
     Consistent alignments of windows of ``window`` words must cover ``min_words`` of the item's
     words or the share ``min_share`` of them. A shorter item must match whole, and one with fewer
     than ``min_item_words`` is too commonplace ever to match. Case and punctuation are ignored.
+    Stretches that are mostly numbers, such as sums, match only with their own values.
 
     Consistency is 1 if each of the item's slot values always has the same stand-in and no two
     names share one. It falls with each further stand-in.
@@ -92,7 +93,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         for chunk in chunks(batches, max_bytes=2**20):
             words = Words.of(chunk["text"])
             for width in range(matching.min_item_words, matching.window + 1):
-                templates, starts = _select(words.templates(width), words.is_distinctive(width))
+                forms = words.templates(width)
+                templates, starts = _select(forms, [np.ones(len(form), bool) for form in forms])
                 _, place, total = words.locate(starts)
                 fits = (place + width <= total) & (np.minimum(total, matching.window) == width)
                 rows = _window_rows(chunk, words, templates[fits], starts[fits], width)

@@ -6,18 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterspark.llm.batches import hash_strings, mix, offsets, split_words, window_hashes
+from meterspark.llm.batches import hash_strings, mix, offsets, split_words, unroll, window_hashes
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 # Everything but letters and digits separates words, except a point or comma inside one, as in 3.5.
 SEPARATORS = r"[^\pL\pN\pM\s.,]+|[.,]\B"
 
 # English numbers that are written as words.
-NUMBER_WORDS = """
-zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-thousand million billion dozen half
-""".split()
+ONES = "zero one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = ["half", *ONES, *TEENS, *TENS, *SCALES]
 # Units of length, mass, volume, time, money and others; each may also take a plural s.
 UNITS = """
 mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre
@@ -25,6 +25,8 @@ inch inches foot feet ft yard mile mph mg g kg gram kilogram ton tonne ounce oz
 ml l liter litre milliliter millilitre gallon pint cup second minute hour day week month year
 cent dollar euro yen rupee usd eur percent degree celsius fahrenheit watt kw kwh volt joule
 """.split()
+# Rewrites that make a word of the unit in 5km and in 20%.
+UNIT_REWRITES = {rf"(?i)([0-9])((?:{'|'.join(UNITS)})s?)\b": r"\1 \2", "([0-9]) ?%": r"\1 percent "}
 # Words that are capitalised because they open a sentence, and are never names.
 OPENERS = """
 a an the this that these those each every all some i he she it we you they his her its their there
@@ -35,7 +37,10 @@ how what when where which who why is are was were do does did can find compute s
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in one row: their lower-case hashes and their slot kinds."""
+    """The words of several texts in one row: their lower-case hashes and their slot kinds.
+
+    A number such as "two hundred forty-one" is one word, so that 241 can stand in for it.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
@@ -44,40 +49,44 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts into words, and decide once for each distinct word what it stands for."""
-        words, bounds = split_words(pc.replace_substring_regex(texts, SEPARATORS, " "))
+        for pattern, replacement in (*UNIT_REWRITES.items(), (SEPARATORS, " ")):
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+        words, bounds = split_words(texts)
         coded = pc.dictionary_encode(words)
-        lower = pc.utf8_lower(coded.dictionary)
-
-        def among(listed: list[str]) -> pa.Array:
-            return pc.is_in(lower, pa.array(listed, lower.type))
-
-        numeric = pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1))
+        lower, codes = pc.utf8_lower(coded.dictionary), coded.indices.to_numpy()
+        numeric = _mask(pc.utf8_is_numeric(pc.utf8_slice_codeunits(lower, 0, 1)))
+        capitalised = _mask(pc.utf8_is_title(pc.utf8_slice_codeunits(coded.dictionary, 0, 2)))
         tests = {
-            NUMBER: pc.or_(numeric, among(NUMBER_WORDS)),
-            UNIT: among(UNITS + [f"{unit}s" for unit in UNITS]),
-            NAME: pc.and_not(pc.utf8_is_title(coded.dictionary), among(OPENERS)),
+            NUMBER: numeric | _among(lower, NUMBER_WORDS),
+            UNIT: _among(lower, UNITS + [f"{unit}s" for unit in UNITS]),
+            NAME: capitalised & ~_among(lower, OPENERS),
         }
-        masks = [mask.to_numpy(zero_copy_only=False) for mask in tests.values()]
-        kinds, codes = np.select(masks, list(tests), LITERAL), coded.indices.to_numpy()
-        return cls(hash_strings(lower)[codes], kinds.astype(np.int8)[codes], bounds)
+        kinds = np.select(list(tests.values()), list(tests), LITERAL).astype(np.int8)[codes]
+
+        after_number = np.flatnonzero((kinds[:-1] == NUMBER) & (kinds[1:] == NUMBER)) + 1
+        first, second = (lower.take(codes[at]) for at in (after_number - 1, after_number))
+        continues = (
+            (_among(first, TENS) & _among(second, ONES))
+            | (_among(first, SCALES) & _among(second, NUMBER_WORDS))
+            | _among(second, SCALES)
+        )
+        single = cls(hash_strings(lower)[codes], kinds, bounds)
+        return single._joined(np.setdiff1d(after_number[continues], bounds))
 
     def templates(self, width: int) -> list[np.ndarray]:
         """The template hash of the window at each word, with names replaced and with names kept.
 
         Names are told by their capitals, so the second form finds a copy whose case was changed.
+        A template that is over half placeholders would fit any list or table, so such a window
+        keeps its names, and if that is not enough all its values.
         """
         placeholders = mix(np.arange(NAME + 1, dtype=np.uint64))[self.kinds]
-        literal = self.kinds == LITERAL
-        return [
-            window_hashes(np.where(kept, self.values, placeholders), width)
-            for kept in (literal, literal | (self.kinds == NAME))
-        ]
-
-    def is_distinctive(self, width: int) -> list[np.ndarray]:
-        """For both forms, whether at least half of the window at each word is fixed wording."""
-        literal = self.kinds == LITERAL
-        counts = [offsets(kept) for kept in (literal, literal | (self.kinds == NAME))]
-        return [2 * (count[width:] - count[:-width]) >= width for count in counts]
+        literal, forms = self.kinds == LITERAL, [window_hashes(self.values, width)]
+        for kept in (literal | (self.kinds == NAME), literal):
+            looser, count = np.where(kept, self.values, placeholders), offsets(kept)
+            distinctive = 2 * (count[width:] - count[:-width]) >= width
+            forms.insert(0, np.where(distinctive, window_hashes(looser, width), forms[0]))
+        return forms[:2]
 
     def slot_patterns(self, width: int) -> np.ndarray:
         """A hash of each window's slots: their kinds, and how far back each value first came."""
@@ -92,3 +101,20 @@ class Words:
         """For some words, the text they are in, their place in it, and its number of words."""
         text = self.bounds.searchsorted(starts, "right") - 1
         return text, starts - self.bounds[text], np.diff(self.bounds)[text]
+
+    def _joined(self, places: np.ndarray) -> "Words":
+        """Make the word at each of some places a part of the word before it."""
+        if not len(places):
+            return self
+        heads = np.delete(np.arange(len(self.values)), places)
+        _, nth = unroll(np.diff(heads, append=len(self.values)))
+        values = np.add.reduceat(self.values * (2 * nth + 1).view(np.uint64), heads)
+        return Words(values, self.kinds[heads], heads.searchsorted(self.bounds))
+
+
+def _among(words: pa.Array, listed: list[str]) -> np.ndarray:
+    return _mask(pc.is_in(words, pa.array(listed, words.type)))
+
+
+def _mask(flags: pa.Array) -> np.ndarray:
+    return flags.to_numpy(zero_copy_only=False)

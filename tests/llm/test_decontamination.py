@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from meterspark.llm import decontamination
 from meterspark.llm.decontamination import Matching, drop_contaminated, find_contamination
 from meterspark.llm.queries import contaminated_documents
+from meterspark.llm.templates import Words
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_same_rows, frame, tuples
 
@@ -48,6 +50,31 @@ def test_copies_and_consistent_variants_are_found(spark, set_conf, monkeypatch,
     assert tuples(found.select("doc_id", "item_id", "changed_slots")) == expected
 
 
+def test_sums_match_by_their_values_and_quantities_in_any_spelling(spark):
+    trip = "{} ran {} and then walked {} of the {} that were left".format
+    total = "compute 1234 + 5678 * 91 - 1213 / 14 + 16 * 17"
+    texts = [
+        f"{prose(0)} {total.upper()}, about twenty",
+        "five",
+        "compute 11 + 12 * 13 - 15 / 18 + 19 * 20",
+        trip("McCoy", "two hundred forty-one miles", "thirty percent", "3 million feet"),
+        trip("Tom", "5 km", "20 %", "8m"),
+        trip("Tom", "fast", "most", "streets"),
+        "",
+    ]
+    items = frame(spark, [(1, total), (2, trip("Tom", "5km", "20%", "8 m"))], ITEMS)
+    found = find_contamination(documents(spark, enumerate(texts)).coalesce(1), items)
+    assert tuples(found.select("doc_id", "item_id", "matched_words", "changed_slots")) == [
+        (0, 1, 8, 0), (3, 2, 16, 6), (4, 2, 16, 0)
+    ]
+
+
+def test_a_number_does_not_run_on_into_the_next_text():
+    words = Words.of(pa.array(["twenty", "", "five", "twenty-five", "twenty five", ""]))
+    assert words.bounds.tolist() == [0, 1, 1, 2, 3, 4, 4]
+    assert len(set(words.values)) == 3
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     clean = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (3, None)]
     docs = documents(spark, [*clean, (1, ORIGINAL), (None, ORIGINAL), (2, ORIGINAL), (2, ORIGINAL)])
