@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return documents with the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from meterspark.llm.packing import pack
 from meterspark.llm.pii import redact
 from meterspark.llm.quality_rules import filter_documents
 from meterspark.llm.queries import SEQUENCE_TOKENS, read_table, table_path, token_pieces
+from meterspark.session import build_session
 from meterspark.sources.storage import Location
 
 
@@ -66,3 +68,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             folder = lasting if stage is packing else passing
             docs = (folder / name).stage(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and report how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder to store the stages in")
+    arguments, spark = parser.parse_args(), build_session()
+    run(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        rows = (Location(spark, arguments.output) / name).read_table().count()
+        print(f"{name:18}{rows:>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
