@@ -1,5 +1,6 @@
 """Helpers to build small inputs and to compare results."""
 
+import re
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,29 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(*frames):
+    """For each shuffle in the plans of some DataFrames, the names of the columns that it moves."""
+    plans = [
+        rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for rows in frames
+    ]
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def stored_shuffles():
+    """Yield a list that gathers ``shuffles_of`` every table that the block stores."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        shuffles.extend(shuffles_of(writer._df))
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield shuffles
+
+
 def records_read(spark, action):
     """The number of records that the Spark jobs started by ``action`` read from files."""
     context, group = spark.sparkContext, uuid.uuid4().hex
