@@ -21,7 +21,6 @@ from meterspark.functions.numeric import degree_hours
 from meterspark.operators.moments import Moments, collect_moments
 from meterspark.operators.regression import LinearFit, fit_linear
 from meterspark.operators.timeseries import lag_name
-from meterspark.plans.datasets.combining import add_weather
 from meterspark.plans.features.encoding import (
     LABEL,
     apply_encodings,
@@ -110,7 +109,7 @@ class InputBuilder:
     def build(self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame) -> DataFrame:
         """Add the ``INPUTS`` and ``is_seen`` to readings of any period."""
         register = register_with_offsets(buildings, self.offsets)
-        return self._widened(apply_encodings(readings, register, self.encodings), hourly)
+        return self._prepared(apply_encodings(readings, register, self.encodings, hourly))
 
     def training_rows(
         self, readings: DataFrame, buildings: DataFrame, hourly: DataFrame
@@ -119,11 +118,11 @@ class InputBuilder:
 
         A code that held its row's own label would look more reliable than it is in a forecast.
         """
-        described = encode_out_of_fold(readings, register_with_offsets(buildings, self.offsets))
-        return self._widened(described, hourly).withColumn("is_seen", F.lit(True))
+        wide = encode_out_of_fold(readings, register_with_offsets(buildings, self.offsets), hourly)
+        return self._prepared(wide).withColumn("is_seen", F.lit(True))
 
-    def _widened(self, encoded: DataFrame, hourly: DataFrame) -> DataFrame:
-        features = self.preparation.transform(add_local_time(add_weather(encoded, hourly)))
+    def _prepared(self, wide: DataFrame) -> DataFrame:
+        features = self.preparation.transform(add_local_time(wide))
         rain = {
             name: F.col("precip_depth_1_hr_bin").eqNullSafe(label).cast("int")
             for name, label in RAIN_INDICATORS.items()

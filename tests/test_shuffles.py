@@ -1,10 +1,18 @@
 """The jobs over all readings move them seldom, and only while they are narrow."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterspark import catalog
+from meterspark.functions.timestamps import hour_start
+from meterspark.operators import blocks, joins
+from meterspark.plans.datasets import combining
 from meterspark.plans.features import matrix
-from tests.support import assert_same_rows, stated, stored_shuffles
+from meterspark.plans.forecasting.model import InputBuilder
+from meterspark.plans.weather.preparation import impute
+from meterspark.sources.storage import materialize
+from meterspark.sources.tables import Tables
+from tests.support import assert_same_rows, frame, shuffles_of, stated, stored_shuffles
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -26,3 +34,45 @@ def test_the_matrix_splits_days_that_are_too_large_for_a_task(spark, odd_dir, mo
     monkeypatch.setattr(matrix, "MAX_DAY_ROWS", 1)
     shuffles = shuffles_of_job(spark, "model_matrix", odd_dir)
     assert sum("_time" in columns for columns in shuffles) > 1
+
+
+def test_model_inputs_meet_their_codes_after_the_shuffle(spark, odd_dir, set_conf):
+    readings, buildings, weather = Tables(spark, odd_dir).inputs()
+    inputs = readings, buildings, materialize(combining.hourly_weather(weather))
+    builder = InputBuilder.fit(*inputs)
+    shuffled = [builder.training_rows(*inputs), builder.build(*inputs)]
+    of_readings = [columns for columns in shuffles_of(*shuffled) if "meter_reading" in columns]
+    assert of_readings
+    assert not {"building_code", "square_feet", "air_temperature"} & set().union(*of_readings)
+    training, scored = [rows.toArrow() for rows in shuffled]
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(training, builder.training_rows(*inputs))
+    assert_same_rows(scored, builder.build(*inputs))
+
+
+def test_weather_is_imputed_in_one_shuffle_unless_a_site_is_huge(spark, odd_dir, monkeypatch):
+    weather = Tables(spark, odd_dir).weather()
+    gathered = impute(weather)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 2)
+    spread = impute(weather)
+    assert [len(shuffles_of(rows)) for rows in (gathered, spread)] == [1, 2]
+    assert_same_rows(gathered, spread)
+
+
+def test_widening_shares_out_a_hot_hour_and_equals_plain_joins(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    number, is_hot = F.col("id"), F.col("id") % 2 == 0
+    readings = spark.range(4000).select(
+        F.when(is_hot, 7).when(number % 53 > 0, number % 13).alias("building_id"),
+        hour_start(F.when(is_hot, 5).when(number % 47 > 0, number % 501)).alias("ts"),
+        number.alias("row_id"),
+    )
+    entries = [(n, n % 3, n) for n in range(10)] + [(1, 1, 1), (2, 0, 9), (11, None, 4)]
+    register = frame(spark, entries, "building_id int, site_id int, floor_count int")
+    hourly = spark.range(900).select(
+        (number % 2).alias("site_id"), hour_start(F.floor(number / 2)).alias("ts"), "id"
+    )
+    wide = combining.widen(readings, register, ["building_id"], hourly)
+    plain = readings.join(register, "building_id", "left").join(hourly, ["site_id", "ts"], "left")
+    assert_same_rows(wide, plain.select(wide.columns))
+    assert max(n for _, n in wide.groupBy(F.spark_partition_id()).count().collect()) < 1000
