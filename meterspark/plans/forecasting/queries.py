@@ -60,9 +60,10 @@ def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     readings, buildings = tables.readings(), tables.buildings()
     hourly, cutoff = _weather_and_cutoff(tables)
-    halves = half_conditions(cutoff)
-    model = ForecastModel.fit(readings.where(halves["train"]), buildings, hourly)
-    forecast = model.predict(labelled_rows(readings.where(halves["holdout"])), buildings, hourly)
+    is_train, is_holdout = half_conditions(cutoff).values()
+    model = ForecastModel.fit(readings.where(is_train), buildings, hourly)
+    holdout = labelled_rows(readings.where(is_holdout))
+    forecast = model.predict(holdout, buildings, hourly.where(is_holdout))
     return forecast.select(*READING, "meter_reading", "prediction")
 
 

@@ -7,7 +7,7 @@ from meterspark import catalog
 from meterspark.functions.timestamps import hour_start
 from meterspark.operators import blocks, joins
 from meterspark.plans.datasets import combining
-from meterspark.plans.features import matrix
+from meterspark.plans.features import encoding, matrix
 from meterspark.plans.forecasting.model import InputBuilder
 from meterspark.plans.weather.preparation import impute
 from meterspark.sources.storage import materialize
@@ -76,3 +76,24 @@ def test_widening_shares_out_a_hot_hour_and_equals_plain_joins(spark, monkeypatc
     plain = readings.join(register, "building_id", "left").join(hourly, ["site_id", "ts"], "left")
     assert_same_rows(wide, plain.select(wide.columns))
     assert max(n for _, n in wide.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
+@pytest.fixture
+def joined_weather(monkeypatch):
+    """The first and last hour of each weather table that the models' readings are joined to."""
+    spans = []
+
+    def recording(readings, described, on, hourly, **options):
+        spans.append(hourly.agg(F.min("ts"), F.max("ts")).first())
+        return combining.widen(readings, described, on, hourly, **options)
+
+    monkeypatch.setattr(encoding, "widen", recording)
+    return spans
+
+
+def test_the_holdout_forecast_shuffles_no_codes_and_no_past_weather(spark, odd_dir, joined_weather):
+    with stored_shuffles() as shuffles:
+        catalog.jobs()["holdout_forecast"](spark, odd_dir)
+    assert not any({"meter_reading", "building_code"} <= columns for columns in shuffles)
+    _, (first_hour, _) = joined_weather
+    assert first_hour >= stated("time_cutoff", odd_dir)[0][0].as_py()
