@@ -44,10 +44,11 @@ def rank_features(
     also tells how far the feature by itself improves on the type's mean. All refits work on the
     moments from one pass. There are no rows if no meter type has readings in both halves.
     """
-    train, holdout = (readings.where(member) for member in half_conditions(cutoff).values())
+    is_train, is_holdout = half_conditions(cutoff).values()
+    train, holdout = readings.where(is_train), readings.where(is_holdout)
     builder = InputBuilder.fit(train, buildings, hourly)
-    rows = builder.training_rows(train, buildings, hourly).unionByName(
-        builder.build(labelled_rows(holdout), buildings, hourly)
+    rows = builder.training_rows(train, buildings, hourly.where(is_train)).unionByName(
+        builder.build(labelled_rows(holdout), buildings, hourly.where(is_holdout))
     )
     rows = rows.withColumn("half", half_name(cutoff))
     moments = collect_moments(rows, [*INPUTS, LABEL], ["half", "meter_type", "is_seen"])

@@ -97,3 +97,9 @@ def test_the_holdout_forecast_shuffles_no_codes_and_no_past_weather(spark, odd_d
     assert not any({"meter_reading", "building_code"} <= columns for columns in shuffles)
     _, (first_hour, _) = joined_weather
     assert first_hour >= stated("time_cutoff", odd_dir)[0][0].as_py()
+
+
+def test_ranking_features_shuffles_each_hour_of_weather_once(spark, odd_dir, joined_weather):
+    catalog.jobs()["feature_importance"](spark, odd_dir)
+    (_, last_training_hour), (first_holdout_hour, _) = joined_weather
+    assert last_training_hour < first_holdout_hour
