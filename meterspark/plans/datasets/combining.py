@@ -10,7 +10,7 @@ from meterspark.operators.joins import join_on, lookup
 from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.sizing import can_broadcast, size_in_memory
 from meterspark.operators.timeseries import add_lags
-from meterspark.plans.datasets.site_blocks import DAY_LANES, DISTINGUISHING, LANE, SiteBlocks
+from meterspark.plans.datasets.site_blocks import DAY_LANES, LANE, SiteBlocks
 from meterspark.plans.weather.preparation import (
     LAGGED_MEASURES,
     LAG_HOURS,
@@ -32,10 +32,17 @@ def hourly_weather(
     return add_lags(impute(weather), SITE, lagged, lag_hours)
 
 
-def add_weather(rows: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Add the stored ``hourly`` weather of each row's site at exactly its raw time."""
-    present = [name for name in DISTINGUISHING if name in rows.columns]
-    return lookup(rows, hourly, SITE_HOUR, spread_by=F.hash(*present) if present else None)
+def add_weather(rows: DataFrame, hourly: DataFrame, by_site: bool = False) -> DataFrame:
+    """Add the stored ``hourly`` weather of each row's site at exactly its raw time.
+
+    Small weather is broadcast, unless ``by_site`` asks for the shuffle that large weather takes.
+    That leaves each meter in a few tasks, so the partial results of an aggregation per meter grow
+    with the meters alone, not with the meters times the tasks.
+    """
+    if not by_site and can_broadcast(hourly):
+        return join_on(rows, F.broadcast(hourly), SITE_HOUR, "left")
+    blocks = SiteBlocks(rows, size_in_memory(hourly))
+    return blocks.with_weather(blocks.dealt(), hourly)
 
 
 def widen(

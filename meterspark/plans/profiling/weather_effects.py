@@ -44,7 +44,8 @@ def temperature_response(readings: DataFrame, buildings: DataFrame, hourly: Data
         )
         for lag in LAGS
     ]
-    meters = add_weather(sited, hourly).groupBy(*METER).agg(F.array(*per_lag).alias("lags"))
+    rows = add_weather(sited, hourly, by_site=True)
+    meters = rows.groupBy(*METER).agg(F.array(*per_lag).alias("lags"))
     return decode_meter(meters.select(*METER, F.inline("lags")))
 
 

@@ -103,3 +103,19 @@ def test_ranking_features_shuffles_each_hour_of_weather_once(spark, odd_dir, joi
     catalog.jobs()["feature_importance"](spark, odd_dir)
     (_, last_training_hour), (first_holdout_hour, _) = joined_weather
     assert last_training_hour < first_holdout_hour
+
+
+@pytest.mark.parametrize(("threshold", "options"), [("-1", {}), ("10m", {"by_site": True})])
+def test_adding_weather_leaves_each_meter_in_a_few_tasks(spark, set_conf, threshold, options):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    set_conf("spark.sql.shuffle.partitions", "48")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    number = F.col("id")
+    hourly = spark.range(20_000).select(
+        (number % 20).alias("site_id"), hour_start(F.floor(number / 20)).alias("ts"), "id"
+    )
+    readings = hourly.select(F.col("site_id").alias("building_id"), "site_id", "ts")
+    rows = combining.add_weather(readings, hourly, **options)
+    rows = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.id) == list(range(20_000))
+    assert rows.groupby("building_id").task.nunique().max() <= 16
