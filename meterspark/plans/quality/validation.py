@@ -1,5 +1,6 @@
 """Check what the joins and models take for granted, row by row and key by key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from meterspark.functions import all_present
 from meterspark.functions.meters import is_known_meter
 from meterspark.functions.timestamps import is_on_the_hour
+from meterspark.operators.blocks import ROWS_PER_TASK
+from meterspark.operators.joins import tasks_per_key
 from meterspark.operators.meters import add_building
 from meterspark.operators.ordering import repeat_rows
+from meterspark.schemas import METER
 from meterspark.sources.storage import Location
 
 
@@ -49,12 +53,8 @@ def sort_out(
     checked = add_building(readings, register).select(
         *readings.columns, _first_flaw().alias("status")
     )
-    distinct = (
-        checked.where(F.isnull("status"))
-        .groupBy(*readings.columns)
-        .agg(F.count("*").alias("deliveries"))
-    )
-    valid = (output / "valid").stage(lambda: distinct)
+    sound = checked.where(F.isnull("status"))
+    valid = (output / "valid").stage(lambda: _count_deliveries(sound, readings))
 
     surplus = valid.withColumns({"deliveries": F.col("deliveries") - 1, "status": F.lit("repeat")})
     flawed = checked.where(F.isnotnull("status")).unionByName(repeat_rows(surplus, "deliveries"))
@@ -68,6 +68,22 @@ def status_counts(valid: DataFrame, quarantine: DataFrame) -> DataFrame:
     return statuses.groupBy("building_id", "status").agg(F.count("*").alias("row_count"))
 
 
+def _count_deliveries(sound: DataFrame, readings: DataFrame) -> DataFrame:
+    """The distinct rows among the ``sound`` part of ``readings``, with their ``deliveries``.
+
+    Nearly all rows are distinct, so combining them before the shuffle would save nothing and hold
+    a whole input split in memory. They are counted after it, in tasks of bounded size. Only a
+    meter and time with more than a task's share of the rows is still combined first.
+    """
+    key, columns = [*METER, "ts"], readings.columns
+    needed = math.ceil(readings.count() / ROWS_PER_TASK)
+    partitions = max(needed, readings.sparkSession.sparkContext.defaultParallelism)
+    is_hot = tasks_per_key(readings, key, partitions) > 1
+    parts = sound.where(~is_hot).repartition(partitions, *key), sound.where(is_hot)
+    usual, hot = (part.groupBy(*columns).agg(F.count("*").alias("deliveries")) for part in parts)
+    return usual.union(hot)
+
+
 def _first_flaw() -> Column:
     return (
         F.when(F.isnull("ts"), "null_time")

@@ -1,5 +1,6 @@
 """The jobs over all readings move them seldom, and only while they are narrow."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +10,20 @@ from meterspark.operators import blocks, joins
 from meterspark.plans.datasets import combining
 from meterspark.plans.features import encoding, matrix
 from meterspark.plans.forecasting.model import InputBuilder
+from meterspark.plans.quality import validation
 from meterspark.plans.weather.preparation import impute
 from meterspark.sources.storage import materialize
 from meterspark.sources.tables import Tables
-from tests.support import assert_same_rows, frame, shuffles_of, stated, stored_shuffles
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    shuffles_of,
+    stated,
+    stored_shuffles,
+    tuples,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -119,3 +130,15 @@ def test_adding_weather_leaves_each_meter_in_a_few_tasks(spark, set_conf, thresh
     rows = rows.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(rows.id) == list(range(20_000))
     assert rows.groupby("building_id").task.nunique().max() <= 16
+
+
+def test_validation_counts_repeats_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    rows = [(1, 0, at(n), 0.0) for n in range(4000)]
+    rows += [(1, 0, at(), 0.0)] * 1000 + [(1, 0, at(1), -0.0), (1, 0, at(), 2.0)]
+    data = write_tables(tmp_path / "data", readings_train=rows, buildings=[(1, 1)])
+    counts = catalog.jobs()["validate_readings"](spark, data, str(tmp_path / "output"))
+    assert tuples(counts) == [(1, "repeat", 1001), (1, "valid", 4001)]
+    files = (tmp_path / "output" / "valid").glob("part-*")
+    assert max(pq.read_metadata(path).num_rows for path in files) < 300
