@@ -84,7 +84,7 @@ def enrich(
 ) -> DataFrame:
     """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
     register = register_with_offsets(buildings, offsets)
-    wide = add_weather(add_building(readings, register), hourly)
+    wide = widen(readings, register, ["building_id"], hourly)
     ordered = wide.select(*[name for name in wide.columns if name != "hour_offset"], "hour_offset")
     return add_local_time(decode_meter(ordered))
 
