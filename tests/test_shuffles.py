@@ -144,7 +144,7 @@ def test_validation_counts_repeats_in_tasks_of_bounded_size(spark, tmp_path, mon
     assert max(pq.read_metadata(path).num_rows for path in files) < 300
 
 
-@pytest.mark.parametrize("name", ["combine_train"])
+@pytest.mark.parametrize("name", ["combine_train", "train_features"])
 def test_readings_meet_their_building_and_weather_after_the_shuffle(spark, odd_dir, name):
     shuffles = shuffles_of_job(spark, name, odd_dir)
     of_readings = [columns for columns in shuffles if "meter_reading" in columns]
