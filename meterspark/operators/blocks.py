@@ -37,9 +37,11 @@ def gather_small_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not total or largest > ROWS_PER_TASK:
         return frame
     needed = math.ceil(total / ROWS_PER_TASK)
-    if needed <= int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unless their number is given, adaptive execution may merge the tasks down to one per core.
+    if needed <= min(partitions, frame.sparkSession.sparkContext.defaultParallelism):
         return frame.repartition(*keys)
-    return frame.repartition(needed, *keys)
+    return frame.repartition(max(needed, partitions), *keys)
 
 
 def lookup_in_block(
@@ -48,10 +50,15 @@ def lookup_in_block(
     on: Sequence[str],
     match_nulls: bool = False,
     where: Column | None = None,
+    merge: bool = False,
 ) -> DataFrame:
-    """Add the other columns of ``table`` to ``facts``, both dealt into equally many blocks."""
+    """Add the other columns of ``table`` to ``facts``, both dealt into equally many blocks.
+
+    ``merge`` sorts both sides instead of hashing the table, and leaves a block in order of ``on``.
+    """
     matches = F.col(BLOCK) == F.col("_table_block")
     if where is not None:
         matches &= where
-    table = table.withColumnRenamed(BLOCK, "_table_block").hint("shuffle_hash")
+    strategy = "merge" if merge else "shuffle_hash"
+    table = table.withColumnRenamed(BLOCK, "_table_block").hint(strategy)
     return join_on(facts, table, on, "left", match_nulls, matches).drop("_table_block")

@@ -10,7 +10,7 @@ from meterspark.operators.joins import join_on, lookup
 from meterspark.operators.meters import add_building, decode_meter
 from meterspark.operators.sizing import can_broadcast, size_in_memory
 from meterspark.operators.timeseries import add_lags
-from meterspark.plans.datasets.site_blocks import DAY_LANES, LANE, SiteBlocks
+from meterspark.plans.datasets.site_blocks import DAY_LANES, LANE, PLACEMENT, SiteBlocks
 from meterspark.plans.weather.preparation import (
     LAGGED_MEASURES,
     LAG_HOURS,
@@ -41,8 +41,7 @@ def add_weather(rows: DataFrame, hourly: DataFrame, by_site: bool = False) -> Da
     """
     if not by_site and can_broadcast(hourly):
         return join_on(rows, F.broadcast(hourly), SITE_HOUR, "left")
-    blocks = SiteBlocks(rows, size_in_memory(hourly))
-    return blocks.with_weather(blocks.dealt(), hourly)
+    return SiteBlocks(rows, size_in_memory(hourly)).with_weather(hourly).drop(*PLACEMENT)
 
 
 def widen(
@@ -52,11 +51,15 @@ def widen(
     hourly: DataFrame,
     match_nulls: bool = False,
     lane: Column | None = None,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Add a table that has ``building_id`` and ``site_id``, and that site's ``hourly`` weather.
 
     The readings take only their site into the weather's shuffle and meet all other columns after
     it. If ``described`` changes with time, it has a ``LANE`` that ``lane`` derives from ``ts``.
+
+    Ask for ``in_time_order`` if the result is to be stored. Shuffled readings of one site and hour
+    then lie together, and their equal weather makes runs that are small and quick to encode.
     """
     keys = list(on)
     columns = [*readings.columns, *described.drop(*keys, LANE).columns]
@@ -68,23 +71,27 @@ def widen(
 
     sited = add_building(readings, described.select("building_id", *SITE).distinct())
     if can_broadcast(described):
-        blocks = SiteBlocks(sited, size_in_memory(hourly), lane)
+        blocks = SiteBlocks(sited, size_in_memory(hourly), lane, in_time_order)
         table = F.broadcast(described.withColumnRenamed("site_id", "_site"))
         same_site = F.col("site_id").eqNullSafe(F.col("_site"))
-        rows = join_on(blocks.dealt(), table, keys, "left", match_nulls, same_site)
+        rows = join_on(blocks.with_weather(hourly), table, keys, "left", match_nulls, same_site)
     else:
         copied = size_in_memory(described) * (DAY_LANES if lane is None else 1)
-        blocks = SiteBlocks(sited, size_in_memory(hourly) + copied, lane)
-        rows = blocks.dealt_with(described, keys, match_nulls)
-    return blocks.with_weather(rows, hourly).select(*columns, *hourly.drop(*SITE_HOUR).columns)
+        blocks = SiteBlocks(sited, size_in_memory(hourly) + copied, lane, in_time_order)
+        rows = blocks.with_weather_and_building(hourly, described, keys, match_nulls)
+    return rows.select(*columns, *hourly.drop(*SITE_HOUR).columns)
 
 
 def enrich(
-    readings: DataFrame, buildings: DataFrame, hourly: DataFrame, offsets: DataFrame
+    readings: DataFrame,
+    buildings: DataFrame,
+    hourly: DataFrame,
+    offsets: DataFrame,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Widen readings from stored hourly weather and offsets, neither losing nor adding a row."""
     register = register_with_offsets(buildings, offsets)
-    wide = widen(readings, register, ["building_id"], hourly)
+    wide = widen(readings, register, ["building_id"], hourly, in_time_order=in_time_order)
     ordered = wide.select(*[name for name in wide.columns if name != "hour_offset"], "hour_offset")
     return add_local_time(decode_meter(ordered))
 
@@ -96,23 +103,24 @@ def combine_tables(
     offsets: DataFrame | None = None,
     lagged: Sequence[str] = LAGGED_MEASURES,
     lag_hours: int = LAG_HOURS,
+    in_time_order: bool = False,
 ) -> DataFrame:
     """Build the wide table of one split from its three raw tables.
 
     Without ``offsets`` they are learned from ``weather``, which is right for the training split
-    only; pass those of the training weather for any other.
+    only; pass those of the training weather for any other. See ``widen`` for ``in_time_order``.
     """
     hourly = materialize(hourly_weather(weather, lagged, lag_hours))
     if offsets is None:
         offsets = materialize(clock_offsets(hourly))
-    return enrich(readings, buildings, hourly, offsets)
+    return enrich(readings, buildings, hourly, offsets, in_time_order)
 
 
-def combine_test_tables(tables: Tables) -> DataFrame:
+def combine_test_tables(tables: Tables, in_time_order: bool = False) -> DataFrame:
     """Build the wide test table from test weather, on the clocks of the training weather."""
     hourly, offsets = run_together(
         tables.spark,
         lambda: materialize(hourly_weather(tables.weather("test"))),
         lambda: learn_offsets(tables.weather("train")),
     )
-    return enrich(tables.readings("test"), tables.buildings(), hourly, offsets)
+    return enrich(tables.readings("test"), tables.buildings(), hourly, offsets, in_time_order)

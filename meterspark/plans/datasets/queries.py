@@ -18,14 +18,14 @@ def combine_train(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store every training reading with its building, weather, weather lags and local time."""
     tables = Tables(spark, data_dir)
     stored = tables.output(output, *TRAIN_TABLES) / "combined_train"
-    return stored.stage(lambda: combine_tables(*tables.inputs("train")))
+    return stored.stage(lambda: combine_tables(*tables.inputs("train"), in_time_order=True))
 
 
 def combine_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the wide test table, on the clocks that were learned from the training weather."""
     tables = Tables(spark, data_dir)
     stored = tables.output(output, *TEST_TABLES) / "combined_test"
-    return stored.stage(lambda: combine_test_tables(tables))
+    return stored.stage(lambda: combine_test_tables(tables, in_time_order=True))
 
 
 def split_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def split_by_time(spark: SparkSession, data_dir: str, output: str | None = None)
         cutoff, combined = run_together(
             spark,
             lambda: splitting.find_cutoff(tables.readings()),
-            lambda: combine_tables(*tables.inputs()),
+            lambda: combine_tables(*tables.inputs(), in_time_order=True),
         )
         return stack_tables("split", splitting.store_halves(combined, cutoff, folder).halves)
 

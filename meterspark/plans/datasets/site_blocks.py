@@ -16,6 +16,8 @@ from meterspark.schemas import SITE, SITE_HOUR
 
 LANE = "_lane"
 DAY_LANES = 16
+# The columns that rows gain by being dealt into blocks.
+PLACEMENT = (BLOCK, LANE, "_salt")
 # What tells apart the rows of one site and time, such as all those without a time.
 DISTINGUISHING = ("building_id", "row_id", "meter_reading")
 
@@ -24,24 +26,32 @@ class SiteBlocks:
     """The blocks for ``rows`` that have a site and a time, and look up ``table_bytes`` in all.
 
     ``lane`` numbers a time's lane. By default, whole days take turns among ``DAY_LANES``.
+    ``in_time_order`` sorts each block by time and site, before any lookup has widened its rows.
     """
 
-    def __init__(self, rows: DataFrame, table_bytes: int, lane: Column | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        table_bytes: int,
+        lane: Column | None = None,
+        in_time_order: bool = False,
+    ):
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(partitions, math.ceil(table_bytes / MAX_HASH_BYTES_PER_TASK))
         self.lane = day_block(DAY_LANES) if lane is None else lane
         self.rows = rows.withColumn(LANE, self.lane)
         self.salts = tasks_per_key(self.rows, [*SITE, LANE], self.count)
         self.row_hash = F.hash("ts", *[name for name in DISTINGUISHING if name in rows.columns])
+        self.in_time_order = in_time_order
 
-    def dealt(self) -> DataFrame:
-        """The rows in their blocks."""
-        return self._deal(self.rows, F.pmod(self.row_hash, self.salts))
+    def with_weather(self, hourly: DataFrame) -> DataFrame:
+        """The rows in their blocks, with their ``hourly`` weather."""
+        return self._meet_weather(F.pmod(self.row_hash, self.salts), hourly)
 
-    def dealt_with(
-        self, described: DataFrame, on: Sequence[str], match_nulls: bool = False
+    def with_weather_and_building(
+        self, hourly: DataFrame, described: DataFrame, on: Sequence[str], match_nulls: bool = False
     ) -> DataFrame:
-        """The rows in their blocks, with what they look up in a table by building and site.
+        """As ``with_weather``, and with what the rows look up in a table by building and site.
 
         If the table has no ``LANE``, each of the ``DAY_LANES`` gets a copy. Within a lane a
         building's rows stay together, so that only hot buildings need further copies.
@@ -55,14 +65,14 @@ class SiteBlocks:
         table = self._deal(described, F.explode(salts)).withColumnRenamed("site_id", "_site")
         keys = list(dict.fromkeys([*on, LANE, "_salt"]))
         same_site = F.col("site_id").eqNullSafe(F.col("_site"))
-        rows = self._deal(self.rows, row_salt)
+        rows = self._meet_weather(row_salt, hourly)
         return lookup_in_block(rows, table, keys, match_nulls, same_site).drop("_site")
 
-    def with_weather(self, dealt: DataFrame, hourly: DataFrame) -> DataFrame:
-        """Add the ``hourly`` weather to ``dealt`` rows, as the last lookup in their blocks."""
+    def _meet_weather(self, row_salt: Column, hourly: DataFrame) -> DataFrame:
         salts = F.explode(F.sequence(F.lit(0), self.salts - 1))
         weather = self._deal(hourly.withColumn(LANE, self.lane), salts).drop(LANE, "_salt")
-        return lookup_in_block(dealt, weather, SITE_HOUR).drop(BLOCK, LANE, "_salt")
+        rows = self._deal(self.rows, row_salt)
+        return lookup_in_block(rows, weather, SITE_HOUR, merge=self.in_time_order)
 
     def _deal(self, frame: DataFrame, salt: Column) -> DataFrame:
         start = F.hash(F.col("site_id").cast("bigint")).cast("bigint")

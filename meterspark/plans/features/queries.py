@@ -31,7 +31,9 @@ def train_features(spark: SparkSession, data_dir: str, output: str | None = None
     """Store the model features of the clean training readings, with their keys and label."""
     tables, preparation = Tables(spark, data_dir), FeaturePreparation(keep=KEYS_AND_LABEL)
     stored = tables.output(output, *TRAIN_TABLES) / "train_features"
-    return stored.stage(lambda: preparation.transform(_clean_training_rows(tables)))
+    return stored.stage(
+        lambda: preparation.transform(_clean_training_rows(tables, in_time_order=True))
+    )
 
 
 def test_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,7 +43,9 @@ def test_features(spark: SparkSession, data_dir: str, output: str | None = None)
     saved, stored = folder / "feature_preparation", folder / "test_features"
     saved.ensure(lambda draft: FeaturePreparation(keep=KEYS_AND_LABEL).save(draft.path))
     preparation = FeaturePreparation.load(saved.path)
-    return stored.stage(lambda: preparation.transform(combine_test_tables(tables)))
+    return stored.stage(
+        lambda: preparation.transform(combine_test_tables(tables, in_time_order=True))
+    )
 
 
 def model_matrix(
@@ -130,4 +134,5 @@ def target_encode_test(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _clean_training_rows(tables: Tables, **options) -> DataFrame:
-    return clean_rows(combine_tables(*tables.inputs("train"), **options))
+    readings, buildings, weather = tables.inputs("train")
+    return combine_tables(clean_rows(readings), buildings, weather, **options)

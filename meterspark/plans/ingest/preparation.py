@@ -40,7 +40,7 @@ def prepare_features(
     offsets = (folder / "site_offsets").stage(lambda: clock_offsets(train_weather))
 
     def features(readings: DataFrame, hourly: DataFrame) -> DataFrame:
-        combined = enrich(readings.drop("folder"), register, hourly, offsets)
+        combined = enrich(readings.drop("folder"), register, hourly, offsets, in_time_order=True)
         return FeaturePreparation(skip=settings.skip, keep=KEYS_AND_LABEL).transform(combined)
 
     train_readings = clean_rows(loaded["readings_train"], settings.faulty).drop("row_id")

@@ -25,6 +25,9 @@ from meterspark.concurrency import for_each
 log = logging.getLogger(__name__)
 
 ORIGIN_FILE = "_origin.json"
+# Parquet's size histograms take time for every value, and Spark never reads them. The minimums,
+# maximums and null counts that let a scan skip rows are still written.
+PARQUET_OPTIONS = {"parquet.size.statistics.enabled": "false"}
 
 
 @dataclass
@@ -187,7 +190,7 @@ class Location:
         def write(draft: Location) -> None:
             nonlocal schema
             frame = build()
-            frame.write.parquet(draft.path)
+            frame.write.options(**PARQUET_OPTIONS).parquet(draft.path)
             schema = frame.schema
 
         self.ensure(write)
@@ -233,7 +236,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which outlives any executor."""
     table = Location.scratch(frame.sparkSession) / "rows"
-    frame.write.parquet(table.path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(table.path)
     return table.read_table(frame.schema)
 
 

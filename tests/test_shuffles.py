@@ -12,6 +12,7 @@ from meterspark.plans.features import encoding, matrix
 from meterspark.plans.forecasting.model import InputBuilder
 from meterspark.plans.quality import validation
 from meterspark.plans.weather.preparation import impute
+from meterspark.schemas import SITE_HOUR
 from meterspark.sources.storage import materialize
 from meterspark.sources.tables import Tables
 from tests.support import (
@@ -150,3 +151,46 @@ def test_readings_meet_their_building_and_weather_after_the_shuffle(spark, odd_d
     of_readings = [columns for columns in shuffles if "meter_reading" in columns]
     assert of_readings
     assert not {"primary_use", "square_feet", "air_temperature"} & set().union(*of_readings)
+
+
+@pytest.fixture(scope="module")
+def by_building_dir(tmp_path_factory):
+    """Tables whose readings come building by building, each with its latest hour first."""
+    keys = [(building, 0, at(hour)) for building in range(6) for hour in range(47, -1, -1)]
+    weather = [(site, at(hour), float(hour % 24 + site)) for site in (0, 1) for hour in range(48)]
+    return write_tables(
+        tmp_path_factory.mktemp("by_building"),
+        readings_train=[(*key, float(n)) for n, key in enumerate(keys)],
+        readings_test=[(n, *key) for n, key in enumerate(keys)],
+        buildings=[(building, building % 2, "Office", 100 * building) for building in range(6)],
+        weather_train=weather,
+        weather_test=weather,
+    )
+
+
+# A threshold of 200 bytes lets the register be broadcast, but not the weather.
+@pytest.mark.parametrize("threshold", ["-1", "200"])
+@pytest.mark.parametrize(
+    "name", ["train_features", "test_features", "combine_train", "combine_test"]
+)
+def test_wide_rows_are_stored_in_runs_of_equal_weather(
+    spark, by_building_dir, tmp_path, set_conf, name, threshold
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = catalog.jobs()[name](spark, by_building_dir, str(tmp_path))
+    assert_same_rows(stored, stated(name, by_building_dir))
+    files = [pq.read_table(path).select(SITE_HOUR) for path in tmp_path.rglob("part-*.parquet")]
+    assert sum(keys.num_rows for keys in files) == 6 * 48
+    for keys in files:
+        assert keys.equals(keys.sort_by([("ts", "ascending"), ("site_id", "ascending")]))
+
+
+def test_gathered_groups_are_not_merged_into_oversized_tasks(spark, set_conf, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 1000)
+    set_conf("spark.sql.shuffle.partitions", str(4 * cores))
+    rows = spark.range(2000 * cores).select(F.floor(F.col("id") / 10).alias("site_id"))
+    gathered = blocks.gather_small_groups(rows, ["site_id"])
+    tasks = gathered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks.groupby("site_id").task.nunique().max() == 1
+    assert tasks.groupby("task").size().max() <= 1000
